@@ -17,7 +17,10 @@ _TABLE = [SITE, "table_name"]
 
 
 def view_verdicts(
-    catalog: DataFrame, slot: str, custom_views: Sequence[str] = (), failed_views: Sequence[str] = ()
+    catalog: DataFrame,
+    slot: str,
+    custom_views: Sequence[str] = (),
+    failed_views: Sequence[str] = (),
 ) -> DataFrame:
     """Judge each public view: ``ok`` if it reads ``slot`` and ``wrong`` if not.
 
@@ -26,11 +29,14 @@ def view_verdicts(
     its views is wrong.
     """
     name, source = F.lower("table_name"), F.col("view_source")
-    views = _in_schema(catalog, PUBLIC).select(*_TABLE, source).distinct()
-    views = views.groupBy(*_TABLE).agg(F.min(source).alias("view_source")).withColumn("_name", name)
-    tables = _in_schema(catalog, slot).select(SITE, name.alias("_name"), F.lit(True).alias("_table"))
+    views = (
+        _in_schema(catalog, PUBLIC)
+        .groupBy(*_TABLE)
+        .agg(name.alias("_name"), F.min(source).alias("view_source"))
+    )
+    tables = _in_schema(catalog, slot).select(SITE, name.alias("_name"), F.lit(True).alias("_held"))
     verdict = (
-        F.when(F.col("_table").isNull() & ~name.isin(_lower(custom_views)), "unmanaged")
+        F.when(F.col("_held").isNull() & ~name.isin(_lower(custom_views)), "unmanaged")
         .when(name.isin(_lower(failed_views)), "ignored")
         .when(schema_part(source) == slot, "ok")
         .otherwise("wrong")
@@ -52,7 +58,7 @@ def tables_without_view(catalog: DataFrame, slot: str) -> DataFrame:
     shown = F.when(
         ~F.col("column_name").isin(*PROVENANCE), F.struct("ordinal_position", "column_name")
     )
-    names = F.col("_shown.column_name")
+    listed = F.when(F.size("_shown") == 0, "*").otherwise(F.array_join("_shown.column_name", ","))
     return (
         attach(_in_schema(catalog, slot), views, _TABLE, "left_anti")
         .groupBy(*_TABLE)
@@ -60,7 +66,7 @@ def tables_without_view(catalog: DataFrame, slot: str) -> DataFrame:
         .select(
             *_TABLE,
             qualify(F.lit(slot), F.col("table_name")).alias("qualified_name"),
-            F.when(F.size(names) == 0, "*").otherwise(F.array_join(names, ",")).alias("view_columns"),
+            listed.alias("view_columns"),
         )
     )
 

@@ -73,18 +73,15 @@ class Json:
 
     @property
     def string(self) -> Column:
-        """The content of a string; null for anything else."""
-        return self._only("string")
+        """The content of a string; null for anything else, since only strings cast to binary."""
+        return self.cast("binary").cast("string")
 
     @property
     def integer(self) -> Column:
         """The value of a 64-bit integer; null for anything else, ``"7"`` and ``7.0`` included."""
-        return self._only("bigint")
+        return F.when(F.schema_of_variant(self.value) == "BIGINT", self.cast("bigint"))
 
     @property
     def canonical_text(self) -> Column:
         """The value with sorted members, uniform escapes and no white space between tokens."""
         return F.to_json(self.value)
-
-    def _only(self, spark_type: str) -> Column:
-        return F.when(F.schema_of_variant(self.value) == spark_type.upper(), self.cast(spark_type))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Every character with the Unicode White_Space property. Spark's own trim knows only the space.
@@ -33,9 +35,13 @@ def matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
-def key_text(value: Column) -> Column:
-    """A key value as people compare it: trimmed text, with null as the empty string."""
-    return F.coalesce(trimmed(value.cast("string")), F.lit(""))
+def key_texts(rows: DataFrame, key: Sequence[str]) -> dict[str, Column]:
+    """A key as people compare it, named ``key_<column>``: trimmed text, with null as empty."""
+    types = {name.lower(): kind for name, kind in rows.dtypes}
+    texts = (trimmed(name) if types[name.lower()] == "string" else F.col(name) for name in key)
+    return {
+        f"key_{name}": F.coalesce(text.cast("string"), F.lit("")) for name, text in zip(key, texts)
+    }
 
 
 def key_names(key_list: Column | str) -> Column:

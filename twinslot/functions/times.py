@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from twinslot.functions.expressions import let, or_zero
+from twinslot.functions.expressions import let
 from twinslot.functions.text import trimmed
 
 # What the source writes in place of a finish time that it does not have.
@@ -16,10 +16,11 @@ FINISH_PLACEHOLDERS = ("", "null", "none", "undefined", "0", "00000000")
 _MOMENT = (
     r"\A(?!0000)([0-9]{4})(-?)([0-9]{2})\2([0-9]{2})"
     r"(?:T([01][0-9]|2[0-3]):([0-5][0-9])(?::([0-5][0-9]))?"
-    r"(?:Z|([+-])([01][0-9]|2[0-3])(?::?([0-5][0-9]))?)?)?\z"
+    r"(?:Z|(?<sign>[+-])([01][0-9]|2[0-3])(?::?([0-5][0-9]))?)?)?\z"
 )
-_DATE_AND_TIME_GROUPS = (1, 3, 4, 5, 6, 7)
-_OFFSET_SIGN, _OFFSET_HOURS, _OFFSET_MINUTES = 8, 9, 10
+# Year, month, day, hour, minute, second, and the signed hours and minutes of the offset. The
+# leading zeros stand in for the parts that are left out.
+_MOMENT_NUMBERS = "$1 $3 $4 0$5 0$6 0$7 ${sign}0$9 ${sign}0$10"
 
 
 def moment(value: datetime) -> Column:
@@ -62,13 +63,15 @@ def utc_text(time: Column) -> Column:
 
 
 def _moment_in_utc(text: Column) -> Column:
-    def number(group: int) -> Column:
-        return or_zero(F.regexp_extract(text, _MOMENT, group).try_cast("int"))
+    def in_utc(numbers: Column) -> Column:
+        local = F.try_make_timestamp_ntz(*(numbers[index] for index in range(6)))
+        return local - F.make_dt_interval(hours=numbers[6], mins=numbers[7])
 
-    local = F.try_make_timestamp_ntz(*map(number, _DATE_AND_TIME_GROUPS))
-    sign = F.when(F.regexp_extract(text, _MOMENT, _OFFSET_SIGN) == "-", -1).otherwise(1)
-    offset = F.make_dt_interval(mins=sign * (number(_OFFSET_HOURS) * 60 + number(_OFFSET_MINUTES)))
-    return let(local - offset, lambda utc: F.when(F.year(utc).between(1, 9999), iso_text(utc)))
+    numbers = F.split(F.regexp_replace(text, _MOMENT, _MOMENT_NUMBERS), " ").cast("array<int>")
+    return let(
+        F.when(text.rlike(_MOMENT), let(numbers, in_utc)),
+        lambda utc: F.when(F.year(utc).between(1, 9999), iso_text(utc)),
+    )
 
 
 def day_text(time: Column) -> Column:

@@ -13,7 +13,7 @@ from twinslot.model import SITE
 from twinslot.operators.joins import attach
 from twinslot.operators.provenance import align
 from twinslot.plans.configuration import CONFIG, PENDING
-from twinslot.sources.status_reports import latest_reports
+from twinslot.sources.status_reports import latest_reports, table_statuses
 from twinslot.store import Store, Version
 
 REPORT = "report.discovery"
@@ -67,7 +67,7 @@ def _states(polls: DataFrame, config: DataFrame, requested: Sequence[str] | None
     offered, name = F.col("_offered"), F.col("table_name")
     names = (
         latest_reports(polls)
-        .select(SITE, F.coalesce("entries.table_name", F.array()).alias("_offered"))
+        .select(SITE, F.coalesce(F.map_keys(table_statuses()), F.array()).alias("_offered"))
         .select(
             SITE,
             F.size(offered).alias("_offered_count"),

@@ -31,8 +31,8 @@ from twinslot.operators.merge import (
     written_rows,
 )
 from twinslot.operators.provenance import align, stamp, with_safe_names, without_provenance
-from twinslot.session import concurrently, materialize
-from twinslot.store import Store, StoredTable, Version
+from twinslot.session import materialize, side_by_side
+from twinslot.store import Part, Store, StoredTable, Version
 
 # The columns that describe a delivery rather than the delivered table.
 EXTRACT_SCOPE = (SITE, "extract_id")
@@ -56,7 +56,9 @@ class Delivery:
         """``rows`` with this delivery's provenance, in the columns and types of ``stored``."""
         return align(stamp(rows, self.source, self.load_time), stored.schema)
 
-    def incoming(self, stored: DataFrame, key: Sequence[str], rule: MergeRule = UPSERT) -> DataFrame:
+    def incoming(
+        self, stored: DataFrame, key: Sequence[str], rule: MergeRule = UPSERT
+    ) -> DataFrame:
         """One row per complete key, ready to be merged into ``stored`` under ``rule``."""
         needed = [
             field
@@ -78,7 +80,7 @@ def merge_delivery(
     With ``strict``, an extract with a repeated or null key fails before anything is written.
     """
     if strict:
-        require_sound_keys(delivery.rows, EXTRACT_SCOPE, store.current().tables[name].key)
+        require_sound_keys(delivery.rows, EXTRACT_SCOPE, store.current().table(name).key)
     return merge_deliveries(store, name, [(delivery, rule)])
 
 
@@ -89,12 +91,13 @@ def merge_deliveries(
 
     def rewrite(table: StoredTable, stored: DataFrame) -> tuple[StoredTable, StoredTable]:
         steps = [(delivery.incoming(stored, table.key, rule), rule) for delivery, rule in turns]
-        loaded = store.write(name, merge_in_turn(stored, steps, table.key), table.key)
-        return loaded.select(*table.columns), loaded
+        merged = merge_in_turn(stored, steps, table.key, table.colocated)
+        loaded = store.rewrite(name, table, merged)
+        return loaded.without(ACTION), loaded
 
     base = store.current()
     delivered = union_all((delivery.rows for delivery, _ in turns), fill_missing=True)
-    return _load(store, base, "merge", name, base.tables[name], delivered, rewrite)
+    return _load(store, base, "merge", name, base.table(name), delivered, rewrite)
 
 
 def patch_delivery(
@@ -103,11 +106,10 @@ def patch_delivery(
     """Merge a delivery that is small beside the table, writing only the rows that it touches."""
 
     def patch(table: StoredTable, stored: DataFrame) -> tuple[StoredTable, StoredTable]:
-        incoming = materialize(delivery.incoming(stored, table.key, rule))
-        return write_increment(store, name, table, incoming, rule)
+        return write_increment(store, name, table, delivery.incoming(stored, table.key, rule), rule)
 
     base = store.current()
-    return _load(store, base, "patch", name, base.tables[name], delivery.rows, patch)
+    return _load(store, base, "patch", name, base.table(name), delivery.rows, patch)
 
 
 def write_increment(
@@ -118,13 +120,17 @@ def write_increment(
     Returns the merged table and the rows that were written.
     """
 
-    def size(parts: Sequence) -> int:
+    def size(parts: Sequence[Part]) -> int:
         return sum(store.files.size(part.path) for part in parts)
 
     stored = store.read(table)
-    if len(table.patches) >= MAX_PATCHES or size(table.patches) > MAX_PATCH_SHARE * size(table.parts):
-        loaded = store.write(name, merge(stored, incoming, table.key, rule), table.key)
-        return loaded.select(*table.columns), loaded
+    too_large = size(table.patches) > MAX_PATCH_SHARE * size(table.parts)
+    if too_large or len(table.patches) >= MAX_PATCHES:
+        merged = merge(stored, table.colocated(incoming), table.key, rule)
+        loaded = store.rewrite(name, table, merged)
+        return loaded.without(ACTION), loaded
+    # Once it is written, Spark knows its size and can broadcast the keys of a small delivery.
+    incoming = table.colocated(materialize(incoming))
     loaded = store.write(name, written_rows(stored, incoming, table.key, rule), table.key)
     return table.patched(loaded), loaded
 
@@ -132,7 +138,7 @@ def write_increment(
 def insert_absent(store: Store, name: str, delivery: Delivery) -> Version:
     """Add the first delivery of each key that is not stored yet, after cleaning the keys."""
     base = store.current()
-    key = base.tables[name].key
+    key = base.table(name).key
     cleaned = dedupe.clean_key(delivery.rows, key)
 
     def extend(table: StoredTable, stored: DataFrame) -> tuple[StoredTable, StoredTable]:
@@ -140,15 +146,15 @@ def insert_absent(store: Store, name: str, delivery: Delivery) -> Version:
         absent = rows_without_keys(delivery.stamped_like(stored, first), stored, key)
         return _extend(store, name, table, absent)
 
-    return _load(store, base, "insert", name, base.tables[name], cleaned, extend)
+    return _load(store, base, "insert", name, base.table(name), cleaned, extend)
 
 
 def append_delivery(store: Store, name: str, delivery: Delivery) -> Version:
     """Add every delivered row, replays once. The table has no key from then on."""
     base = store.current()
-    table = base.tables[name]
+    table = base.table(name)
     stored = store.read(table)
-    if table.patches:
+    if table.patches or table.buckets:
         table = store.write(name, stored)
     rows = delivery.stamped_like(stored, delivery.rows.dropDuplicates([ROW_ID]))
     extended, loaded = _extend(store, name, replace(table, key=()), rows)
@@ -186,7 +192,7 @@ def publish_change_feed(
     real updates for downstream readers, and ``report.<table>`` counts the actions per site.
     """
     base = store.current()
-    stored, key = store.read(name, base), base.tables[name].key
+    stored, key = store.read(name, base), base.table(name).key
     values = [column for column in without_provenance(stored).columns if column not in key]
     actions = change_feed(stored, delivery.incoming(stored, key, rule), key, values, rule)
     route = F.when(F.col(ACTION).isin(INSERT, UPDATE), "passed").otherwise("held")
@@ -226,12 +232,10 @@ def _load(
     write: Callable[[StoredTable, DataFrame], tuple[StoredTable, StoredTable]],
 ) -> Version:
     """Commit the new table and the loaded rows that ``write`` returns, with the rejected rows."""
-    rejected = f"rejected.{name}"
-    writes = {
-        name: lambda: write(table, store.read(table)),
-        rejected: lambda: store.write(rejected, dedupe.with_null_key(delivered, table.key)),
-    }
-    written = concurrently(store.spark, lambda output: writes[output](), writes)
-    merged, loaded = written[name]
-    tables = {name: merged, f"loaded.{name}": loaded, rejected: written[rejected]}
+    (merged, loaded), rejected = side_by_side(
+        store.spark,
+        lambda: write(table, store.read(table)),
+        lambda: store.write(f"rejected.{name}", dedupe.with_null_key(delivered, table.key)),
+    )
+    tables = {name: merged, f"loaded.{name}": loaded, f"rejected.{name}": rejected}
     return store.commit(base, job, tables)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from twinslot.model import PROVENANCE
 from twinslot.operators.provenance import ensure_provenance, owned_by
-from twinslot.store import Store, Version
+from twinslot.store import Store, StoredTable, Version
 
 
 def add_provenance(store: Store, names: Sequence[str], source: str, load_time: datetime) -> Version:
@@ -18,7 +18,7 @@ def add_provenance(store: Store, names: Sequence[str], source: str, load_time: d
     upgraded = {
         name: ensure_provenance(store.read(name, base), source, load_time)
         for name in names
-        if not PROVENANCE.keys() <= base.tables[name].columns.keys()
+        if not PROVENANCE.keys() <= base.table(name).columns.keys()
     }
     if not upgraded:
         return base
@@ -26,16 +26,32 @@ def add_provenance(store: Store, names: Sequence[str], source: str, load_time: d
 
 
 def split_by_source(store: Store, name: str, source: str) -> Version:
-    """Write, in one pass, the rows of ``source`` as ``owned.<name>`` and all others, those without
-    an owner too, as ``rest.<name>``."""
+    """Write the rows of ``source`` as ``owned.<name>`` and all others as ``rest.<name>``.
+
+    Both are written in one pass. Rows without an owner go to the rest.
+    """
     base = store.current()
     subset = F.when(owned_by(source), "owned").otherwise("rest")
     rows = store.read(name, base).withColumn("subset", subset)
-    both = store.write(f"split.{name}", rows, base.tables[name].key, partition_by=["subset"])
+    both = store.write(f"split.{name}", rows, base.table(name).key, partition_by=["subset"])
     subsets = {f"{subset}.{name}": both.where("subset", subset) for subset in ("owned", "rest")}
     return store.commit(base, f"split {source}", subsets)
 
 
+def bucket_by_key(store: Store, name: str, buckets: int) -> Version:
+    """Shuffle a table by its key once, so that no later merge or read of a patch has to.
+
+    Every job keeps the buckets. Choose so many that each holds at most about a gigabyte.
+    """
+    base = store.current()
+    table = base.table(name)
+    if not table.key or buckets < 1:
+        raise ValueError("bucketing needs a table with a key and at least one bucket")
+    layout = StoredTable(table.columns, table.key, buckets=buckets)
+    bucketed = store.rewrite(name, layout, layout.colocated(store.read(table)))
+    return store.commit(base, "bucket", {name: bucketed})
+
+
 def compact(store: Store, names: Sequence[str] | None = None) -> Version:
     """Rewrite tables that consist of several parts or patches, so that they are cheap to read."""
     base = store.current()

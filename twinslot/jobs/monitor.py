@@ -11,7 +11,7 @@ from twinslot.operators.dedupe import last_per_key
 from twinslot.operators.joins import attach
 from twinslot.operators.ordered_groups import OrderedGroups
 from twinslot.session import materialize
-from twinslot.sources.status_reports import POLL, POLL_ORDER, read_reports
+from twinslot.sources.status_reports import POLL, POLL_ORDER, read_reports, report_digest
 from twinslot.store import Store, StoredTable, Version
 
 CHANGE_LOG = "log.status_changes"
@@ -46,7 +46,7 @@ def write_changes(store: Store, base: Version, polls: DataFrame) -> dict[str, St
     log = judged.where("verdict", "changed").select(*_LOG_COLUMNS)
     seen = last_reports.unionByName(store.read(judged.select(*last_reports.columns)))
     return {
-        CHANGE_LOG: base.appended(CHANGE_LOG, log),
+        CHANGE_LOG: store.appended(base, CHANGE_LOG, log),
         LAST_REPORTS: store.write(LAST_REPORTS, last_per_key(seen, [SITE], POLL_ORDER), [SITE]),
     }
 
@@ -57,7 +57,7 @@ def _judge(polls: DataFrame, last_reports: DataFrame) -> DataFrame:
     remembered = F.struct(F.struct(*POLL_ORDER).alias("position"), "digest", "change_no")
     last, previous = F.col("_last"), F.col("_previous")
     reports = attach(
-        read_reports(polls).select(*POLL, "digest", "body"),
+        read_reports(polls).select(*POLL, report_digest().alias("digest"), "body"),
         last_reports.select(SITE, remembered.alias("_last")),
         [SITE],
     ).where(last.isNull() | (F.struct(*POLL_ORDER) > last["position"]))

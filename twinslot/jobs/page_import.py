@@ -12,10 +12,11 @@ A site loads all its planned tables or none, and never holds up another site.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import cached_property
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,10 +28,9 @@ from twinslot.operators.delta import changed_since, import_type
 from twinslot.operators.joins import attach, union_all
 from twinslot.operators.merge import ACTION, INSERT, UPDATE, MergeRule, merge
 from twinslot.operators.provenance import align, ensure_provenance, stamp
-from twinslot.plans.configuration import setup_prevents_load
 from twinslot.plans.gate import LoadMarks, site_verdicts
-from twinslot.plans.loads import delta_from, offered_tables
-from twinslot.session import concurrently
+from twinslot.plans.loads import delta_from, selection_checks
+from twinslot.session import concurrently, materialize
 from twinslot.sources.extracts import judge_extracts, latest_extracts
 from twinslot.sources.json_pages import json_pages, read_records
 from twinslot.store import Store, StoredTable, Version
@@ -45,7 +45,8 @@ FAILED = "failed"
 
 _TABLE = [SITE, "table_name"]
 _MARK_COLUMNS = ("report_start", "report_finish")
-_FETCHED = "_fetched"
+_RECORDS = "_records"
+_LAST_RUN = "last_import"
 
 
 def nightly_run(
@@ -97,15 +98,9 @@ def correction_run(
 ) -> ImportRun:
     """Reload hand-picked tables in full, without waiting for a fresh report or moving marks."""
     selected = _selected(specs, selection)
-    names = F.lit([spec.source_name for spec in selected])
-    requested = config.select(SITE).distinct().withColumn("table_name", F.explode(names))
-    stop_reason = (
-        F.when(~F.col("enabled").eqNullSafe(True), "unknown_table")
-        .when(setup_prevents_load(), "not_ready")
-        .when(F.col("status").isNull(), "missing_tables")
-    )
-    known = requested.join(config, _TABLE, "left").join(offered_tables(polls), _TABLE, "left")
-    return ImportRun(store, run_id, _plan(known, stop_reason=stop_reason), pages, selected, load_time)
+    checks = selection_checks([spec.source_name for spec in selected], config, polls)
+    plan = _plan(checks, stop_reason=F.col("stop_reason"))
+    return ImportRun(store, run_id, plan, pages, selected, load_time)
 
 
 def purge_run(
@@ -148,132 +143,128 @@ class ImportRun:
     def load(self, spec: TableSpec) -> StoredTable:
         """Write one table's next version beside the published one."""
         name = qualified(BLUE, spec.name)
+        table = self._base.table(name)
 
         def write() -> dict[str, StoredTable]:
-            return {name: self.store.write(name, self._merged(spec), spec.site_key)}
+            return {name: self.store.rewrite(name, table, self._merged(spec, table))}
 
         return self.store.once(f"{self.run_id}/{name}", write)[name]
 
     def finish(self) -> Version:
         """Load what is left, verify it, and publish it with ``report.import``."""
-        store, done = self.store, f"{self.store.root}/steps/{self.run_id}/published"
-        latest = store.current()
-        if store.files.exists(done) or latest.state.get("last_import") == self.run_id:
+        store, latest = self.store, self.store.current()
+        if latest.state.get(_LAST_RUN) == self.run_id:
             return latest
-        decisions = store.read(self._checked["decisions"])
+        base, decisions = self._base, self._decisions
         loaded = concurrently(store.spark, self.load, self.specs)
 
-        frames = {REPORT: self._report(decisions, loaded)}
+        frames = {REPORT: self._report(loaded)}
         if self.moves_marks:
-            frames[MARKS] = self._next_marks(decisions)
-        tables = store.write_all(latest, frames)
+            frames[MARKS] = _next_marks(store, base, decisions)
+        tables = store.write_all(base, frames)
         _require_balance(store.read(tables[REPORT]))
         for spec, table in loaded.items():
-            shown = (name for name in table.columns if name not in (ACTION, _FETCHED))
-            tables[qualified(BLUE, spec.name)] = table.select(*shown)
+            tables[qualified(BLUE, spec.name)] = table.without(ACTION, _RECORDS)
 
-        base = replace(latest, tables={**latest.tables, **self._started_from})
-        version = store.commit(base, f"import {self.run_id}", tables, {"last_import": self.run_id})
-        store.files.claim(done, {"version": version.number})
+        version = store.commit(base, f"import {self.run_id}", tables, {_LAST_RUN: self.run_id})
         open_views(store, version)
         return version
 
     @cached_property
-    def _started_from(self) -> dict[str, StoredTable]:
+    def _base(self) -> Version:
         """The tables as the run first found them, so that a restart continues from the same."""
-
-        def find() -> dict[str, StoredTable]:
-            tables = self.store.current().tables
-            names = [qualified(BLUE, spec.name) for spec in self.specs]
-            if self.moves_marks and MARKS in tables:
-                names.append(MARKS)
-            return {name: tables[name] for name in names}
-
-        return self.store.once(f"{self.run_id}/start", find)
+        latest = self.store.current()
+        tables = self.store.once(f"{self.run_id}/start", lambda: latest.tables)
+        return replace(latest, tables=tables)
 
     @cached_property
     def _checked(self) -> dict[str, StoredTable]:
-        """The ``decisions``, and the records of each table, parsed once for check and merge."""
-
-        def check() -> dict[str, StoredTable]:
-            store = self.store
-            plan = store.read(store.write("plan", self.plan))
-            admitted = plan.where(F.col("stop_reason").isNull()).select(*_TABLE)
-            allowed = attach(self.pages, admitted, _TABLE, "left_semi")
-            pages = {
-                spec: (latest_extracts if spec in self.purged else json_pages)(allowed, spec)
-                for spec in self.specs
-            }
+        return self.store.once(f"{self.run_id}/check", self._check)
 
-            def stage(spec: TableSpec) -> StoredTable:
-                return store.write(f"records.{spec.name}", read_records(pages[spec], spec))
+    @cached_property
+    def _decisions(self) -> DataFrame:
+        return self.store.read(self._checked["decisions"])
+
+    def _check(self) -> dict[str, StoredTable]:
+        """Parse the admitted sites' pages, once for check and merge, and decide on each site."""
+        store, plan = self.store, materialize(self.plan)
+        admitted = plan.where(F.col("stop_reason").isNull()).select(*_TABLE)
+        allowed = attach(self.pages, admitted, _TABLE, "left_semi")
+        pages = {
+            spec: (latest_extracts if spec in self.purged else json_pages)(allowed, spec)
+            for spec in self.specs
+        }
 
-            staged = concurrently(store.spark, stage, self.specs)
-            records = {spec: store.read(table) for spec, table in staged.items()}
-            decisions = _decide(plan, judge_extracts(union_all(pages.values()), records))
-            return {
-                "decisions": store.write("decisions", decisions),
-                **{f"records.{spec.name}": table for spec, table in staged.items()},
-            }
+        def stage(spec: TableSpec) -> StoredTable:
+            return store.write(f"records.{spec.name}", read_records(pages[spec], spec))
 
-        return self.store.once(f"{self.run_id}/check", check)
+        staged = concurrently(store.spark, stage, self.specs)
+        records = {spec: store.read(table) for spec, table in staged.items()}
+        decisions = _decide(plan, judge_extracts(union_all(pages.values()), records))
+        return {
+            "decisions": store.write("decisions", decisions),
+            **{f"records.{spec.name}": table for spec, table in staged.items()},
+        }
 
     def _stored(self, spec: TableSpec) -> DataFrame:
-        rows = self.store.read(self._started_from[qualified(BLUE, spec.name)])
+        rows = self.store.read(qualified(BLUE, spec.name), self._base)
         return ensure_provenance(rows, CORE, self.load_time)
 
-    def _merged(self, spec: TableSpec) -> DataFrame:
-        stored = self._stored(spec)
-        loads = self.store.read(self._checked["decisions"]).where(_is_one_of([spec]) & _has_loaded())
-        staged = self.store.read(self._checked[f"records.{spec.name}"])
-        records = (
-            attach(staged, loads.select(SITE, "delta_from"), [SITE], "inner")
-            .where(changed_since(staged, spec.delta_columns, F.col("delta_from")))
+    def _fetched(self, spec: TableSpec) -> DataFrame:
+        """The records of the sites that load, less those that the delta rule leaves out."""
+        records = self.store.read(self._checked[f"records.{spec.name}"])
+        days = self._decisions.where(_loads([spec])).select(SITE, "delta_from")
+        return (
+            attach(records, days, [SITE], "inner")
+            .where(changed_since(records, spec.delta_columns, F.col("delta_from")))
             .select(SITE, "extract_id", *spec.columns)
         )
-        latest = last_per_key(records, spec.site_key, ["extract_id"], F.count("*").alias(_FETCHED))
-        fields = [*stored.schema, latest.schema[_FETCHED]]
-        incoming = align(stamp(latest, CORE, self.load_time), fields)
-        if spec not in self.purged:
-            return merge(stored, incoming, spec.site_key, carry=[_FETCHED])
-        kept = attach(stored, loads.select(SITE), [SITE], "left_anti")
-        return kept.unionByName(incoming.withColumn(ACTION, F.lit(INSERT)), allowMissingColumns=True)
 
-    def _report(self, decisions: DataFrame, loaded: dict[TableSpec, StoredTable]) -> DataFrame:
-        def old_and_new_rows(spec: TableSpec) -> DataFrame:
-            new = self.store.read(loaded[spec]).select(SITE, ACTION, _FETCHED, F.lit(1).alias("new"))
-            both = new.unionByName(self._stored(spec).select(SITE), allowMissingColumns=True)
-            return both.withColumn("table_name", F.lit(spec.source_name))
+    def _merged(self, spec: TableSpec, table: StoredTable) -> DataFrame:
+        stored, count = self._stored(spec), F.count("*").alias(_RECORDS)
+        latest = last_per_key(self._fetched(spec), spec.site_key, ["extract_id"], count)
+        fields = [*stored.schema, latest.schema[_RECORDS]]
+        incoming = table.colocated(align(stamp(latest, CORE, self.load_time), fields))
+        if spec not in self.purged:
+            return merge(stored, incoming, spec.site_key, carry=[_RECORDS])
+        emptied = self._decisions.where(_loads([spec])).select(SITE)
+        kept = table.colocated(attach(stored, emptied, [SITE], "left_anti"))
+        return union_all([kept, incoming.withColumn(ACTION, F.lit(INSERT))], fill_missing=True)
+
+    def _report(self, loaded: dict[TableSpec, StoredTable]) -> DataFrame:
+        """Count the rows before, the fetched ones and those written, in a single aggregate."""
+
+        def rows_by_stage(spec: TableSpec) -> Iterator[DataFrame]:
+            stages = {
+                "before": self._stored(spec).select(SITE),
+                "fetched": self._fetched(spec).select(SITE),
+                "published": self.store.read(loaded[spec]).select(SITE, ACTION, _RECORDS),
+            }
+            for name, rows in stages.items():
+                yield rows.withColumns({"table_name": F.lit(spec.source_name), "of": F.lit(name)})
 
         counts = {
-            "rows_fetched": F.sum(_FETCHED),
+            "rows_fetched": F.count_if(F.col("of") == "fetched"),
             "rows_inserted": F.count_if(F.col(ACTION) == INSERT),
             "rows_updated": F.count_if(F.col(ACTION) == UPDATE),
-            "rows_published": F.count("new"),
-            "rows_before": F.count_if(F.col("new").isNull()),
+            "rows_superseded": F.sum(F.col(_RECORDS) - 1),
+            "rows_published": F.count_if(F.col("of") == "published"),
+            "rows_before": F.count_if(F.col("of") == "before"),
         }
         totals = (
-            union_all(map(old_and_new_rows, self.specs))
+            union_all(chain.from_iterable(map(rows_by_stage, self.specs)), fill_missing=True)
             .groupBy(*_TABLE)
             .agg(*(count.alias(name) for name, count in counts.items()))
         )
-        purged = F.when(_is_one_of(self.purged) & _has_loaded(), F.col("rows_before"))
-        return decisions.join(totals, _TABLE, "left").select(
+        return self._decisions.join(totals, _TABLE, "left").select(
             *_TABLE,
             "status",
             "reason",
             import_type(F.col("delta_from")).alias("import_type"),
             *(or_zero(name).alias(name) for name in counts),
-            or_zero(purged).alias("rows_purged"),
+            or_zero(F.when(_loads(self.purged), F.col("rows_before"))).alias("rows_purged"),
         )
 
-    def _next_marks(self, decisions: DataFrame) -> DataFrame:
-        moved = decisions.where(F.col("status") == SUCCESS).select(SITE, *_MARK_COLUMNS).distinct()
-        if MARKS not in self._started_from:
-            return moved
-        saved = self.store.read(self._started_from[MARKS])
-        return merge(saved, moved, [SITE], MergeRule(null_keeps=True)).drop(ACTION)
-
 
 def _selected(specs: Sequence[TableSpec], selection: Sequence[str]) -> list[TableSpec]:
     names = select_tables(selection, [spec.name for spec in specs])
@@ -284,8 +275,9 @@ def _is_one_of(specs: Sequence[TableSpec]) -> Column:
     return F.col("table_name").isin([spec.source_name for spec in specs])
 
 
-def _has_loaded() -> Column:
-    return (F.col("status") == SUCCESS) & (F.col("extracts") > 0)
+def _loads(specs: Sequence[TableSpec]) -> Column:
+    """Whether a decision is on one of these tables, at a site that has sound extracts of it."""
+    return _is_one_of(specs) & (F.col("status") == SUCCESS) & (F.col("extracts") > 0)
 
 
 def _plan(tables: DataFrame, **columns: Column) -> DataFrame:
@@ -312,9 +304,26 @@ def _decide(plan: DataFrame, verdicts: DataFrame) -> DataFrame:
     )
 
 
+def _next_marks(store: Store, base: Version, decisions: DataFrame) -> DataFrame:
+    """A site with no extract of a delta table keeps its marks, or those days would never load."""
+    caught_up = F.col("delta_from").isNull() | F.col("extracts").isNotNull()
+    moved = (
+        decisions.where(F.col("status") == SUCCESS)
+        .groupBy(SITE, *_MARK_COLUMNS)
+        .agg(F.bool_and(caught_up).alias("caught_up"))
+        .where("caught_up")
+        .drop("caught_up")
+    )
+    if MARKS not in base.tables:
+        return moved
+    return merge(store.read(MARKS, base), moved, [SITE], MergeRule(null_keeps=True)).drop(ACTION)
+
+
 def _require_balance(report: DataFrame) -> None:
     """Check, on the rows as read back, that the import lost none and doubled none."""
-    expected = F.col("rows_before") - F.col("rows_purged") + F.col("rows_inserted")
-    unbalanced = report.where(F.col("rows_published") != expected).first()
+    unbalanced = report.where(
+        "rows_published != rows_before - rows_purged + rows_inserted"
+        " OR rows_fetched != rows_inserted + rows_updated + rows_superseded"
+    ).first()
     if unbalanced:
         raise LoadRefused(f"the written rows do not add up: {unbalanced.asDict()}")

@@ -15,6 +15,8 @@ from twinslot.store import Store, StoredTable, Version
 
 REPORT = "report.restore"
 
+_ROLES = ("removed", "stays", "restored")
+
 
 def failed_sites(task_results: DataFrame, job: str = "import") -> DataFrame:
     """The sites whose last run of ``job`` has a task that did not succeed."""
@@ -42,13 +44,13 @@ def restore_source(store: Store, names: Sequence[str], sites: DataFrame, source:
     sites = materialize(sites.select(SITE))
     staged, published = {}, {}
     for name in names:
-        table = base.tables[qualified(GREEN, name)]
+        table = base.table(qualified(GREEN, name))
         rows = store.read(base.tables.get(qualified(BLUE, name)) or StoredTable(table.columns))
         staged[name] = store.read(table)
         published[name] = align(rows, staged[name].schema).where(owned_by(source))
 
     def count_effects(name: str) -> DataFrame:
-        key = base.tables[qualified(GREEN, name)].key
+        key = base.table(qualified(GREEN, name)).key
         return _effects(staged[name], published[name], key, sites, source).withColumn(
             "table_name", F.lit(name)
         )
@@ -81,16 +83,22 @@ def restore_source(store: Store, names: Sequence[str], sites: DataFrame, source:
 def _effects(
     staged: DataFrame, published: DataFrame, key: Sequence[str], sites: DataFrame, source: str
 ) -> DataFrame:
-    keys = staged.select(*key, owned_by(source).alias("removed"), F.lit(False).alias("restored"))
-    copies = published.select(*key, F.lit(True).alias("restored"))
+    """Per site, the rows that a restore would remove and restore, and the keys it would double."""
+    group = key or [SITE]
+    roles = [
+        staged.select(*group, F.when(owned_by(source), "removed").otherwise("stays").alias("role")),
+        published.select(*group, F.lit("restored").alias("role")),
+    ]
+    counts = (F.count_if(F.col("role") == role).alias(role) for role in _ROLES)
+    conflict = F.lit(bool(key)) & (F.col("restored") > 0) & (F.col("stays") > 0)
     return (
-        attach(keys.unionByName(copies, allowMissingColumns=True), sites, [SITE], "left_semi")
-        .groupBy(*key)
-        .agg(F.bool_or("removed").alias("removed"), F.bool_or("restored").alias("restored"))
+        attach(union_all(roles), sites, [SITE], "left_semi")
+        .groupBy(*group)
+        .agg(*counts)
         .groupBy(SITE)
         .agg(
-            F.count_if("removed").alias("rows_removed"),
-            F.count_if("restored").alias("rows_restored"),
-            F.count_if(F.col("restored") & ~F.col("removed")).alias("key_conflicts"),
+            F.sum("removed").alias("rows_removed"),
+            F.sum("restored").alias("rows_restored"),
+            F.count_if(conflict).alias("key_conflicts"),
         )
     )

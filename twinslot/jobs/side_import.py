@@ -76,7 +76,7 @@ def run_side_import(
 
     written = concurrently(store.spark, load, names)
     tables = {
-        qualified(slot, name): _without_actions(table)
+        qualified(slot, name): table.without(ACTION)
         for name, slots in written.items()
         for slot, table in slots.items()
     }
@@ -92,7 +92,7 @@ def sync_source(
     Tables without a key are left out. ``report.source_sync`` counts the rows per site and table.
     """
     base = store.current()
-    staging = {name: base.tables[qualified(GREEN, name)] for name in names}
+    staging = {name: base.table(qualified(GREEN, name)) for name in names}
     synced = concurrently(
         store.spark,
         lambda name: _sync(store, base, name, staging[name], source, protected_source),
@@ -102,8 +102,9 @@ def sync_source(
         return base
     report = _actions(store, synced).groupBy(*_TABLE).agg(*action_counts())
     report = report.withColumn("rows_synced", F.col("rows_inserted") + F.col("rows_updated"))
-    tables = {qualified(BLUE, name): _without_actions(table) for name, table in synced.items()}
-    return store.commit(base, "source sync", {**tables, SYNC_REPORT: store.write(SYNC_REPORT, report)})
+    tables = {qualified(BLUE, name): table.without(ACTION) for name, table in synced.items()}
+    tables[SYNC_REPORT] = store.write(SYNC_REPORT, report)
+    return store.commit(base, "source sync", tables)
 
 
 def _outcomes(
@@ -121,7 +122,7 @@ def _outcomes(
         )
         for name in staging
     ]
-    tables = config.groupBy(SITE).agg(F.array(*known).alias("tables")).select(SITE, F.inline("tables"))
+    tables = config.groupBy(SITE).agg(F.inline(F.array(*known)))
 
     def faulty_sites(name: str) -> DataFrame:
         key = [column for column in staging[name].key if column != SITE]
@@ -146,11 +147,12 @@ def _stage(
     stored = store.read(table)
     if table.key:
         rule = MergeRule(protected_source=protected_source)
-        rows = merge(stored, delivery.incoming(stored, table.key), table.key, rule)
+        incoming = table.colocated(delivery.incoming(stored, table.key))
+        rows = merge(stored, incoming, table.key, rule)
     else:
         added = delivery.stamped_like(stored, delivery.rows.dropDuplicates([ROW_ID]))
         rows = stored.unionByName(added.withColumn(ACTION, F.lit(INSERT)), allowMissingColumns=True)
-    return store.write(qualified(GREEN, name), rows, table.key)
+    return store.rewrite(qualified(GREEN, name), table, rows)
 
 
 def _sync(
@@ -162,17 +164,14 @@ def _sync(
     protected_source: str,
     sites: DataFrame | None = None,
 ) -> StoredTable:
-    staged, target = _without_actions(staged), qualified(BLUE, name)
-    published = store.read(base.tables.get(target) or StoredTable(staged.columns))
+    target = qualified(BLUE, name)
+    table = base.tables.get(target) or StoredTable(staged.without(ACTION).columns, staged.key)
+    published = store.read(table)
     origin = align(store.read(staged), published.schema)
     if sites is not None:
         origin = attach(origin, sites, [SITE], "left_semi")
-    rows = copy_source_rows(published, origin, staged.key, source, protected_source)
-    return store.write(target, rows, staged.key)
-
-
-def _without_actions(table: StoredTable) -> StoredTable:
-    return table.select(*(name for name in table.columns if name != ACTION))
+    rows = copy_source_rows(published, table.colocated(origin), table.key, source, protected_source)
+    return store.rewrite(target, table, rows)
 
 
 def _actions(store: Store, tables: Mapping[str, StoredTable]) -> DataFrame:

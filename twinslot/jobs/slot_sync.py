@@ -37,7 +37,9 @@ _OUTCOME_COLUMNS = {
 logger = logging.getLogger(__name__)
 
 
-def sync_slots(store: Store, synced_at: datetime, selection: Sequence[str] | None = None) -> Version:
+def sync_slots(
+    store: Store, synced_at: datetime, selection: Sequence[str] | None = None
+) -> Version:
     """Replace each site's staged rows by its published ones, in all tables or the selected.
 
     A site without published rows in a table is ``skipped`` and keeps its staged ones. A table

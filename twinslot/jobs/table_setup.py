@@ -18,7 +18,7 @@ from twinslot.operators.joins import union_all
 from twinslot.operators.merge import ACTION, MergeRule, merge
 from twinslot.plans.configuration import BLOCKED, CONFIG, PENDING, READY
 from twinslot.plans.structure import FINGERPRINTS, column_faults, effective_key, with_fingerprints
-from twinslot.sources.definitions import FETCH_ORDER, declared_columns, read_fetches
+from twinslot.sources.definitions import FETCH_ORDER
 from twinslot.store import Store, StoredTable, Version
 
 SCHEMAS = "admin.table_schemas"
@@ -68,14 +68,15 @@ def run_setup(
             SUMMARY: setup_counts(as_tasks, [SITE]),
         },
     )
-    tables[SCHEMAS] = base.appended(SCHEMAS, tables[SCHEMAS])
+    tables[SCHEMAS] = store.appended(base, SCHEMAS, tables[SCHEMAS])
     tables[OUTCOMES] = decided.select(*_TARGET, "outcome", "created", *_CHANGES, "columns_count")
     return store.commit(base, "setup", tables)
 
 
 def created_table(store: Store, site_id: int, table_name: str, slot: str) -> StoredTable:
     """A table that setup created, still empty, with its types and key; open it with the store."""
-    wanted = all_of(F.col(name) == value for name, value in zip(_TARGET, (site_id, table_name, slot)))
+    target = zip(_TARGET, (site_id, table_name, slot))
+    wanted = all_of(F.col(name) == value for name, value in target)
     found = store.read(SCHEMAS).where(wanted).orderBy("ordinal").collect()
     if not found:
         raise LookupError(f"setup has not created {slot}.{table_name} for site {site_id}")
@@ -87,17 +88,12 @@ def created_table(store: Store, site_id: int, table_name: str, slot: str) -> Sto
 
 def _structures(config: DataFrame, definitions: DataFrame) -> DataFrame:
     """Per site and upper-case ``_name``: the ``current`` fetch and the ``first`` usable one."""
-    fetch = F.struct(*FETCH_ORDER, "definition", "keys_payload")
-    chosen = definitions.groupBy(SITE, F.upper("table_name").alias("table_name")).agg(
-        F.max(fetch).alias("current"),
-        F.min(F.when(F.size(declared_columns()) > 0, fetch)).alias("first"),
-    )
-    fetches = chosen.select(*_TABLE, F.inline(F.array_distinct(F.array("current", "first"))))
-    described = with_fingerprints(read_fetches(fetches.where(F.col("def_id").isNotNull())), config)
     structure = F.struct(*FETCH_ORDER, *FINGERPRINTS, "columns", "keys_csv")
-    usable = F.when(F.col("fingerprint_api") != "", F.struct(*FETCH_ORDER, *FINGERPRINTS))
-    return described.groupBy(SITE, F.col("table_name").alias("_name")).agg(
-        F.max(structure).alias("current"), F.min(usable).alias("first")
+    usable = F.when(F.size("columns") > 0, F.struct(*FETCH_ORDER, *FINGERPRINTS))
+    return (
+        with_fingerprints(definitions, config)
+        .groupBy(SITE, F.upper("table_name").alias("_name"))
+        .agg(F.max(structure).alias("current"), F.min(usable).alias("first"))
     )
 
 
@@ -114,33 +110,35 @@ def _decide(
         name: F.when(F.col("setup_status") != PENDING, F.coalesce(name, f"first.{name}"))
         for name in FINGERPRINTS
     }
-    faults = F.array_compact(column_faults(F.col("table_name"), columns))
     targets = (
         config.where("enabled")
         .withColumns({"_name": F.upper("table_name"), "_stored_name": F.lower("table_name")})
         .join(_structures(config, definitions), [SITE, "_name"], "left")
         .join(stored_in, [SITE, "_stored_name"], "left")
-        .withColumns({**accepted, "_has_faults": F.array_size(faults) > 0})
+        .withColumns(accepted)
         .withColumn("target_slot", F.explode(F.lit(list(slots))))
     )
 
     changed = [F.col(name).isNotNull() & (F.col(name) != current[name]) for name in FINGERPRINTS]
     absent = ~F.array_contains("_stored_in", F.col("target_slot")).eqNullSafe(True)
-    outcome = (
+    faults = F.array_compact(column_faults(F.col("table_name"), columns))
+    verdict = (
         F.when(columns.isNull() | (F.size(columns) == 0), ERROR)
         .when(changed[0] | changed[1], BLOCKED)
-        .when(absent & F.col("_has_faults"), ERROR)
+        .when(absent & (F.size(faults) > 0), ERROR)
         .otherwise(READY)
     )
+    outcome = F.col("outcome")
+    key = effective_key(F.col("primary_key"), current["keys_csv"])
     ready, blocked = outcome == READY, outcome == BLOCKED
-    return targets.select(
+    return targets.withColumn("outcome", verdict).select(
         *_TARGET,
-        outcome.alias("outcome"),
+        outcome,
         (ready & absent).alias("created"),
         *((blocked & differs).alias(name) for name, differs in zip(_CHANGES, changed)),
         F.when(outcome == ERROR, 0).otherwise(F.size(columns)).alias("columns_count"),
         F.when(ready & absent, columns).alias("columns"),
-        F.when(ready, effective_key(F.col("primary_key"), current["keys_csv"])).alias("primary_key"),
+        F.when(ready, key).alias("primary_key"),
         *(F.when(ready, current[name]).otherwise(F.col(name)).alias(name) for name in FINGERPRINTS),
     )
 

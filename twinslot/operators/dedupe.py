@@ -26,7 +26,7 @@ def with_null_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def clean_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Trim and upper-case the text columns of ``key``; one left empty becomes null."""
-    texts = [name for name, kind in rows.dtypes if name in key and kind == "string"]
+    texts = [name for name, kind in rows.select(*key).dtypes if kind == "string"]
     return rows.withColumns({name: F.nullif(F.upper(trimmed(name)), F.lit("")) for name in texts})
 
 

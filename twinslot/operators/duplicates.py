@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinslot.functions.expressions import any_null, names_where
-from twinslot.functions.text import key_text
+from twinslot.functions.text import key_texts
 from twinslot.model import LoadRefused
 from twinslot.operators.joins import attach
 from twinslot.operators.ordered_groups import OrderedGroups
@@ -64,10 +64,7 @@ def faulty_keys(rows: DataFrame, scope: Sequence[str], key: Sequence[str]) -> Da
     keyed, group = _with_key_texts(rows, scope, key)
     return (
         keyed.groupBy(*group)
-        .agg(
-            (F.min(ROW_ID) < F.max(ROW_ID)).alias("repeated"),
-            F.bool_or(any_null(key)).alias("null_key"),
-        )
+        .agg(_has_several_rows().alias("repeated"), F.bool_or(any_null(key)).alias("null_key"))
         .where(F.col("repeated") | F.col("null_key"))
     )
 
@@ -76,18 +73,20 @@ def duplicate_members(
     rows: DataFrame, scope: Sequence[str], key: Sequence[str], show: Sequence[str]
 ) -> DataFrame:
     """Every row with a repeated key, with its ``group_size``, ``member_no`` and ``show``."""
-    members, group = _members(rows, scope, key)
+    members, group = _candidates(rows, scope, key)
     members = materialize(members.select(ROW_ID, *group, *show).distinct())
-    sizes = members.groupBy(*group).agg(F.count("*").alias("group_size"))
+    sizes = members.groupBy(*group).agg(F.count("*").alias("group_size")).where("group_size > 1")
     numbered = OrderedGroups(members, group, [ROW_ID]).row_number(members, "member_no")
-    return attach(numbered, sizes, group).select(ROW_ID, *group, "group_size", "member_no", *show)
+    return attach(numbered, sizes, group, "inner").select(
+        ROW_ID, *group, "group_size", "member_no", *show
+    )
 
 
 def duplicate_differences(
     rows: DataFrame, scope: Sequence[str], key: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
     """One row per repeated key, naming those of ``columns`` in which its rows disagree."""
-    members, group = _members(rows, scope, key)
+    members, group = _candidates(rows, scope, key)
     texts = {name: F.coalesce(F.col(name).cast("string"), F.lit(NULL_TEXT)) for name in columns}
     differing = names_where({name: F.min(text) != F.max(text) for name, text in texts.items()})
     return (
@@ -95,6 +94,7 @@ def duplicate_differences(
         .distinct()
         .groupBy(*group)
         .agg(F.count("*").alias("group_size"), differing.alias("differing_columns"))
+        .where("group_size > 1")
         .withColumn("identical", F.col("differing_columns") == "")
     )
 
@@ -103,7 +103,7 @@ def refused_samples(
     rows: DataFrame, scope: Sequence[str], key: Sequence[str], sample_size: int
 ) -> DataFrame:
     """The first rows of each refused extract, with ``sample_no`` and ``rows_not_shown``."""
-    refused = faulty_keys(rows, scope, key).select(*scope).distinct()
+    refused = materialize(faulty_keys(rows, scope, key).select(*scope).distinct())
     suspect = attach(rows, refused, scope, "left_semi")
     not_shown = F.greatest(F.count_distinct(ROW_ID) - sample_size, F.lit(0))
     totals = suspect.groupBy(*scope).agg(not_shown.alias("rows_not_shown"))
@@ -116,13 +116,23 @@ def refused_samples(
 def _with_key_texts(
     rows: DataFrame, scope: Sequence[str], key: Sequence[str]
 ) -> tuple[DataFrame, list[str]]:
-    texts = {f"key_{name}": key_text(F.col(name)) for name in key}
+    texts = key_texts(rows, key)
     return rows.withColumns(texts), [*scope, *texts]
 
 
-def _members(
+def _candidates(
     rows: DataFrame, scope: Sequence[str], key: Sequence[str]
 ) -> tuple[DataFrame, list[str]]:
+    """The rows that share the hash of their key with another, which all duplicates do.
+
+    Grouping on one number is much cheaper than on the key's texts. Callers group the few rows that
+    are left by the texts themselves, which drops any that only collided.
+    """
     keyed, group = _with_key_texts(rows, scope, key)
-    repeated = faulty_keys(rows, scope, key).where("repeated").select(*group)
-    return attach(keyed, repeated, group, "left_semi"), group
+    hashed = keyed.withColumn("_hash", F.xxhash64(*group))
+    shared = hashed.groupBy("_hash").agg(_has_several_rows().alias("shared")).where("shared")
+    return hashed.join(materialize(shared.select("_hash")), "_hash", "left_semi"), group
+
+
+def _has_several_rows() -> Column:
+    return F.min(ROW_ID) < F.max(ROW_ID)

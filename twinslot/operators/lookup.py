@@ -5,10 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from twinslot.functions.expressions import any_of
-from twinslot.functions.text import key_text
+from twinslot.functions.text import key_texts
 from twinslot.operators.pairs import differs, new, old, pair_rows
 
 
@@ -30,9 +29,9 @@ def match_as_text(
     ``exact_match`` is false where the two keys differ in padding, so that a merge would store the
     row a second time.
     """
-    texts = {f"key_{name}": key_text(F.col(name)) for name in key}
+    texts = key_texts(base, key)
     stored = base.select(*scope, *key).withColumns(texts)
-    asked = rows.select(row_id, *scope, *key).distinct().withColumns(texts)
+    asked = rows.select(row_id, *scope, *key).distinct().withColumns(key_texts(rows, key))
     return pair_rows(stored, asked, [*scope, *texts], "inner").select(
         new(row_id), *scope, *map(old, key), (~any_of(map(differs, key))).alias("exact_match")
     )

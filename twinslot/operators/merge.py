@@ -6,7 +6,7 @@ All functions expect ``incoming`` to hold at most one row per key and no null ke
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -15,7 +15,16 @@ from pyspark.sql import functions as F
 
 from twinslot.functions.expressions import any_of
 from twinslot.model import SOURCE
-from twinslot.operators.pairs import differs, is_incoming, is_stored, new, old, packed, pair_rows
+from twinslot.operators.pairs import (
+    PRESENT,
+    differs,
+    is_incoming,
+    is_stored,
+    marked,
+    new,
+    old,
+    pair_rows,
+)
 from twinslot.operators.provenance import owned_by
 
 ACTION = "_action"
@@ -89,34 +98,42 @@ def merge(
 
 
 def merge_in_turn(
-    base: DataFrame, steps: Sequence[tuple[DataFrame, MergeRule]], key: Sequence[str]
+    base: DataFrame,
+    steps: Sequence[tuple[DataFrame, MergeRule]],
+    key: Sequence[str],
+    colocate: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
-    """Apply several merges one after another, shuffling ``base`` only once.
+    """Apply several merges one after another, in a single join with ``base``.
 
-    A key's ``_action`` is that of the first step that writes it.
+    ``colocate`` may partition the incoming rows like ``base``. A key's ``_action`` is that of the
+    first step that writes it.
     """
     if len(steps) == 1:
-        return merge(base, steps[0][0], key, steps[0][1])
+        incoming, rule = steps[0]
+        return merge(base, colocate(incoming), key, rule)
     values = [name for name in base.columns if name not in key]
+    names = [*values, PRESENT]
     offers = [
-        incoming.select(*key, packed(values).alias(f"_step_{number}"))
-        for number, (incoming, _) in enumerate(steps)
+        marked(incoming).select(*key, *(F.col(name).alias(f"_{step}_{name}") for name in names))
+        for step, (incoming, _) in enumerate(steps)
     ]
-    rows = base.select(*key, packed(values).alias("old"), F.lit(None).alias(ACTION)).join(
-        reduce(lambda left, right: left.join(right, list(key), "full"), offers), list(key), "full"
-    )
-    for number, (_, rule) in enumerate(steps):
-        action, earlier = F.col("_step_action"), F.col(ACTION)
-        merged = packed([_value(name, rule, action) for name in values])
-        rows = (
-            rows.withColumn("new", F.col(f"_step_{number}"))
-            .withColumn("_step_action", rule.action())
-            .withColumn("old", F.when(action.isin(INSERT, UPDATE), merged).otherwise(F.col("old")))
-            .withColumn(ACTION, F.coalesce(F.nullif(earlier, F.lit(SKIPPED)), action, earlier))
+    offered = reduce(lambda left, right: left.join(right, list(key), "full"), offers)
+    rows = marked(base).join(colocate(offered), list(key), "full").withColumn(ACTION, F.lit(None))
+
+    action, earlier = F.col("_step_action"), F.col(ACTION)
+    for step, (_, rule) in enumerate(steps):
+        incoming_row = F.struct(*(F.col(f"_{step}_{name}").alias(name) for name in names))
+        pairs = rows.alias("old").withColumn("new", incoming_row)
+        rows = pairs.withColumn("_step_action", rule.action()).withColumns(
+            {
+                **{name: _value(name, rule, action) for name in values},
+                PRESENT: F.when(is_stored() | (action == INSERT), True),
+                ACTION: F.coalesce(F.nullif(earlier, F.lit(SKIPPED)), action, earlier),
+            }
         )
-    return rows.where(is_stored()).select(
-        *(name if name in key else old(name).alias(name) for name in base.columns), ACTION
-    )
+    if not all(rule.insert_new for _, rule in steps):
+        rows = rows.where(PRESENT)
+    return rows.select(*base.columns, ACTION)
 
 
 def written_rows(

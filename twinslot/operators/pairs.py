@@ -7,21 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_PRESENT = "_present"
+PRESENT = "_present"
 
 
 def pair_rows(base: DataFrame, incoming: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """Join ``base`` (left) and ``incoming`` (right) for use with the other functions here."""
     if not key:
         raise ValueError("rows cannot be matched without a key")
-    stored = base.withColumn(_PRESENT, F.lit(True)).alias("old")
-    offered = incoming.withColumn(_PRESENT, F.lit(True)).alias("new")
-    return stored.join(offered, list(key), how)
+    return marked(base).alias("old").join(marked(incoming).alias("new"), list(key), how)
 
 
-def packed(columns: Sequence[Column | str]) -> Column:
-    """A row as a struct that can stand in for one side of a pair, named ``old`` or ``new``."""
-    return F.struct(*columns, F.lit(True).alias(_PRESENT))
+def marked(rows: DataFrame) -> DataFrame:
+    """Add a column by which, after an outer join, a missing row differs from one of nulls."""
+    return rows.withColumn(PRESENT, F.lit(True))
 
 
 def old(column: str) -> Column:
@@ -33,11 +31,11 @@ def new(column: str) -> Column:
 
 
 def is_stored() -> Column:
-    return old(_PRESENT).isNotNull()
+    return old(PRESENT).isNotNull()
 
 
 def is_incoming() -> Column:
-    return new(_PRESENT).isNotNull()
+    return new(PRESENT).isNotNull()
 
 
 def differs(column: str) -> Column:

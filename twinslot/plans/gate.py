@@ -8,19 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinslot.functions.text import non_empty
+from twinslot.functions.times import seconds_between
 from twinslot.model import SITE
 from twinslot.operators.joins import attach
 from twinslot.operators.ordered_groups import OrderedGroups
 from twinslot.plans.configuration import setup_prevents_load
 from twinslot.session import materialize
-from twinslot.sources.status_reports import (
-    OK,
-    POLL,
-    POLL_ORDER,
-    latest_reports,
-    read_reports,
-    with_report_times,
-)
+from twinslot.sources import status_reports as source
+from twinslot.sources.status_reports import OK, POLL, POLL_ORDER
 
 
 @dataclass(frozen=True)
@@ -41,11 +36,12 @@ class LoadMarks:
         """Add ``last_start`` and ``last_finish``, null for a site that never loaded."""
         start = F.lit(self.report_start or None).cast("string")
         finish = F.lit(self.report_finish or None).cast("string")
-        columns = rows.columns
         if self.sites is not None:
-            rows = attach(rows, self.sites, [SITE])
-            start, finish = F.coalesce("report_start", start), F.coalesce("report_finish", finish)
-        return rows.select(*columns, start.alias("last_start"), finish.alias("last_finish"))
+            own = F.struct("report_start", "report_finish").alias("_own")
+            rows = attach(rows, self.sites.select(SITE, own), [SITE])
+            start = F.coalesce("_own.report_start", start)
+            finish = F.coalesce("_own.report_finish", finish)
+        return rows.withColumns({"last_start": start, "last_finish": finish}).drop("_own")
 
 
 def site_verdicts(
@@ -57,13 +53,13 @@ def site_verdicts(
     ``missing_tables``, ``not_ready`` and ``go``. ``force`` skips only the test for staleness.
     ``report_start`` and ``report_finish`` are the marks to save if the site loads.
     """
-    reports = with_report_times(latest_reports(polls)).select(
+    reports = source.latest_reports(polls).select(
         SITE,
         "poll_id",
-        F.col("start").alias("report_start"),
-        non_empty(F.col("finish")).alias("finished"),
-        F.when(F.col("finish_valid"), F.col("finish_utc")).alias("report_finish"),
-        _status_by_table().alias("statuses"),
+        source.report_start().alias("report_start"),
+        non_empty(source.report_finish()).alias("finished"),
+        source.comparable_finish().alias("report_finish"),
+        source.table_statuses().alias("statuses"),
     )
     enabled = F.col("enabled")
     sites = (
@@ -89,9 +85,9 @@ def site_verdicts(
 def tables_not_offered(polls: DataFrame, config: DataFrame) -> DataFrame:
     """For every finished report, the enabled tables that are ``absent`` from it or ``not_ok``."""
     reports = (
-        read_reports(polls)
-        .where(non_empty(F.col("finish")))
-        .select("poll_id", SITE, _status_by_table().alias("statuses"))
+        source.read_reports(polls)
+        .where(non_empty(source.report_finish()))
+        .select("poll_id", SITE, source.table_statuses().alias("statuses"))
     )
     listed = F.array_contains(F.map_keys("statuses"), F.upper("table_name"))
     return (
@@ -114,10 +110,10 @@ def freshness_decisions(polls: DataFrame) -> DataFrame:
     A placeholder cannot be compared; it starts an import, as missing one would be worse.
     """
     order = OrderedGroups(polls, [SITE], POLL_ORDER)
-    reports = with_report_times(read_reports(polls)).select(
+    reports = source.read_reports(polls).select(
         *POLL,
-        non_empty(F.col("finish")).alias("finished"),
-        F.when(F.col("finish_valid"), F.col("finish_utc")).alias("finish"),
+        non_empty(source.report_finish()).alias("finished"),
+        source.comparable_finish().alias("finish"),
     )
     if order.is_split:
         reports = materialize(reports)
@@ -139,8 +135,26 @@ def freshness_decisions(polls: DataFrame) -> DataFrame:
     )
 
 
-def _status_by_table() -> Column:
-    return F.map_from_arrays("entries.table_name", "entries.status")
+def waits_for_reports(polls: DataFrame) -> DataFrame:
+    """For each report that starts an import: the polls since the previous one, and their span.
+
+    ``attempts`` includes the poll itself, and ``failed_attempts`` are those without a report.
+    """
+    decisions = freshness_decisions(polls).select("poll_id", "starts_import")
+    attempts = materialize(polls.select(*POLL).join(decisions, "poll_id", "left"))
+    starts = F.col("starts_import").eqNullSafe(True)
+    counted = OrderedGroups(attempts, [SITE], POLL_ORDER).running_count(attempts, "_starts", starts)
+    waited = seconds_between(F.min("polled_at"), F.max("polled_at"))
+    return (
+        counted.groupBy(SITE, (F.col("_starts") + (~starts).cast("int")).alias("import_no"))
+        .agg(
+            F.max(F.when(starts, F.col("poll_id"))).alias("poll_id"),
+            F.count("*").alias("attempts"),
+            F.count_if(F.col("starts_import").isNull()).alias("failed_attempts"),
+            F.floor(waited).cast("bigint").alias("waited_seconds"),
+        )
+        .where(F.col("poll_id").isNotNull())
+    )
 
 
 def _source_status() -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,6 +67,20 @@ def readiness(requested: DataFrame, config: DataFrame) -> DataFrame:
     )
 
 
+def selection_checks(names: Sequence[str], config: DataFrame, polls: DataFrame) -> DataFrame:
+    """For each configured site and hand-picked table, the ``stop_reason``; null if it may load."""
+    table = [SITE, "table_name"]
+    sites = config.select(SITE).distinct()
+    requested = sites.withColumn("table_name", F.explode(F.lit(list(names))))
+    stop_reason = (
+        F.when(~F.col("enabled").eqNullSafe(True), "unknown_table")
+        .when(setup_prevents_load(), "not_ready")
+        .when(F.col("status").isNull(), "missing_tables")
+    )
+    known = requested.join(config, table, "left").join(offered_tables(polls), table, "left")
+    return known.select(*table, stop_reason.alias("stop_reason"))
+
+
 def page_requests(tables: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
     """One row per page needed to fetch the ``row_count`` rows of each row of ``tables``.
 

@@ -10,10 +10,10 @@ from twinslot.functions.expressions import any_of
 from twinslot.functions.text import SAFE_NAME, key_names, matches, non_empty, trimmed
 from twinslot.model import BLUE, PROVENANCE, SITE
 from twinslot.operators.dedupe import last_per_key
-from twinslot.operators.joins import attach
+from twinslot.operators.joins import attach, union_all
 from twinslot.operators.ordered_groups import OrderedGroups
 from twinslot.session import materialize
-from twinslot.sources.definitions import FETCH, FETCH_ORDER, read_fetches
+from twinslot.sources.definitions import FETCH, FETCH_ORDER, typed_columns, with_columns, with_keys
 
 FINGERPRINTS = ("fingerprint_api", "fingerprint_local")
 
@@ -25,7 +25,9 @@ NO_KEY = "NO_PRIMARY_KEY"
 
 def fingerprint(columns: Column, type_field: str, key_list: Column) -> Column:
     """SHA-256 of a structure. The order of columns matters; the order and case of keys do not."""
-    typed = F.transform(columns, lambda item: F.concat_ws(":", item["column_name"], item[type_field]))
+    typed = F.transform(
+        columns, lambda column: F.concat_ws(":", column["column_name"], column[type_field])
+    )
     keys = F.when(key_list == "", NO_KEY).otherwise(
         F.array_join(F.sort_array(key_names(key_list)), ",")
     )
@@ -38,11 +40,13 @@ def effective_key(configured: Column, from_source: Column) -> Column:
     return F.when(non_empty(configured), configured).otherwise(from_source)
 
 
-def with_fingerprints(fetches: DataFrame, config: DataFrame) -> DataFrame:
-    """Add the fingerprints of the structure as the source declares it and as the store holds it.
+def with_fingerprints(definitions: DataFrame, config: DataFrame) -> DataFrame:
+    """Each fetch with its ``columns``, ``keys_csv`` and two fingerprints.
 
-    Both are empty for a fetch without columns.
+    One is of the structure as the source declares it, the other as the store holds it. Both are
+    empty for a fetch without columns.
     """
+    fetches = with_keys(with_columns(definitions))
     configured = config.select(SITE, F.col("table_name").alias("_name"), "primary_key")
     columns, source_key = F.col("columns"), F.col("keys_csv")
     hashes = (
@@ -76,17 +80,21 @@ def column_faults(table_name: Column, columns: Column) -> Column:
 
 def faulty_columns(definitions: DataFrame) -> DataFrame:
     """One row per fetched column whose name or type is unsafe or not allowed."""
-    columns = F.col("columns")
+    text, columns = ["table_name", "definition"], F.col("columns")
     checked = F.zip_with(
         columns,
         column_faults(F.col("table_name"), columns),
         lambda column, fault: column.dropFields("type_original").withField("fault", fault),
     )
-    return (
-        read_fetches(definitions)
-        .select(*FETCH, F.posexplode(checked).alias("index", "column"))
-        .select("def_id", (F.col("index") + 1).alias("ordinal"), SITE, "table_name", "column.*")
-        .where(F.col("fault").isNotNull())
+    faults = (
+        definitions.select(*text)
+        .distinct()
+        .withColumn("columns", typed_columns())
+        .select(*text, F.posexplode(checked).alias("index", "column"))
+        .where(F.col("column.fault").isNotNull())
+    )
+    return attach(definitions, faults, text, "inner").select(
+        "def_id", (F.col("index") + 1).alias("ordinal"), SITE, "table_name", "column.*"
     )
 
 
@@ -102,7 +110,7 @@ def drift_history(definitions: DataFrame, config: DataFrame, catalog: DataFrame)
         .distinct()
     )
     order = OrderedGroups(definitions, [SITE, "table_name"], FETCH_ORDER)
-    fetches = with_fingerprints(read_fetches(definitions), config).drop("columns", "keys_csv")
+    fetches = with_fingerprints(definitions, config).drop("columns", "keys_csv")
     if order.is_split:
         fetches = materialize(fetches)
     compared = order.previous(fetches, "_old", FINGERPRINTS).withColumn(
@@ -132,47 +140,39 @@ def structure_changes(definitions: DataFrame, catalog: DataFrame, slot: str = BL
 
     Tables that are not stored, or whose latest fetch has no columns, are not compared.
     """
-    table = [SITE, "table_name"]
-    latest = last_per_key(
-        definitions.withColumn("table_name", F.lower("table_name")), table, FETCH_ORDER
+    table, column = [SITE, "table_name"], [SITE, "table_name", "column_name"]
+    named = definitions.drop("keys_payload").withColumn("table_name", F.lower("table_name"))
+    fetched = (
+        last_per_key(named, table, FETCH_ORDER)
+        .select(*table, F.posexplode(typed_columns()).alias("index", "column"))
+        .select(*table, "column.column_name", F.struct("index", "column.type_target").alias("new"))
     )
-    in_order = F.struct("ordinal_position", "column_name", "type_name")
     stored = (
         with_type_names(catalog)
         .where((F.col("table_schema") == slot) & ~F.col("column_name").isin(*PROVENANCE))
-        .groupBy(*table)
-        .agg(F.sort_array(F.collect_list(in_order), asc=False).alias("stored"))
-    )
-    # Both lists run backwards, so that a search finds the last column of a repeated name.
-    both = (
-        read_fetches(latest)
-        .join(stored, table)
         .select(
             *table,
-            F.transform("stored.column_name", lambda name: F.upper(name)).alias("old_names"),
-            F.col("stored.type_name").alias("old_types"),
-            F.reverse("columns.column_name").alias("new_names"),
-            F.reverse("columns.type_target").alias("new_types"),
+            F.upper("column_name").alias("column_name"),
+            F.struct("ordinal_position", "column_name", "type_name").alias("old"),
         )
     )
-
-    def type_in(side: str, name: Column) -> Column:
-        index = F.array_position(f"{side}_names", name).cast("int") - 1
-        return F.get(f"{side}_types", index).alias(f"{side}_type")
-
-    names = F.when(F.size("new_names") > 0, F.array_union("old_names", "new_names"))
-    columns = F.transform(
-        names,
-        lambda name: F.struct(name.alias("column_name"), type_in("old", name), type_in("new", name)),
+    # Of a repeated name, the last column counts on both sides.
+    types = materialize(
+        union_all([stored, fetched], fill_missing=True)
+        .groupBy(*column)
+        .agg(
+            F.max("old")["type_name"].alias("old_type"),
+            F.max("new")["type_target"].alias("new_type"),
+        )
     )
+
     old, new = F.col("old_type"), F.col("new_type")
+    on_both_sides = (F.count(old) > 0) & (F.count(new) > 0)
+    comparable = types.groupBy(*table).agg(on_both_sides.alias("comparable")).where("comparable")
     change = (
         F.when(old.isNull(), "+")
         .when(new.isNull(), "-")
-        .when(comparable_type(old) != comparable_type(new), "~")
-    )
-    return (
-        both.select(*table, F.inline(columns))
-        .select(*table, "column_name", change.alias("change"), old, new)
-        .where(F.col("change").isNotNull())
+        .when((old != new) & (comparable_type(old) != comparable_type(new)), "~")
     )
+    changes = types.select(*column, change.alias("change"), old, new).dropna(subset="change")
+    return attach(changes, comparable, table, "left_semi")

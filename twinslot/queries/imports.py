@@ -30,7 +30,7 @@ def import_resume(spark: SparkSession, folder: str) -> DataFrame:
     reopened = Store(spark, store.root)
     report = reopened.read(page_import.REPORT, _nightly_run(inputs, reopened).finish())
     admitted = report.where(F.col("status") != page_import.STOPPED)
-    return admitted.drop("reason", "rows_before", "rows_purged")
+    return admitted.drop("reason", "rows_superseded", "rows_before", "rows_purged")
 
 
 def correction_import(spark: SparkSession, folder: str) -> DataFrame:

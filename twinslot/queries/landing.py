@@ -13,10 +13,10 @@ from twinslot.ledger import (
 )
 from twinslot.model import PROVENANCE
 from twinslot.session import work_folder
-from twinslot.sources.csv_exports import read_exports
+from twinslot.sources.csv_exports import parse_exports, read_exports
 from twinslot.sources.extracts import judge_extracts, orphans
 from twinslot.sources.inputs import Inputs
-from twinslot.sources.json_pages import read_records
+from twinslot.sources.json_pages import read_records, unreadable_pages
 from twinslot.sources.page_chains import follow_pages
 from twinslot.sources.page_export import cut_into_pages, page_rows, write_json_lines
 
@@ -31,6 +31,11 @@ def read_typed_pages(spark: SparkSession, folder: str) -> DataFrame:
     return read_records(Inputs(spark, folder).table("api_pages"), DOCUMENT_HEADERS)
 
 
+def unreadable_page_list(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed pages that have to be fetched again."""
+    return unreadable_pages(Inputs(spark, folder).table("api_pages"))
+
+
 def page_chain_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How far each extract's pages can be followed from the first."""
     return follow_pages(Inputs(spark, folder).table("api_pages")).drop("unreadable_pages")
@@ -54,6 +59,12 @@ def read_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     return read_exports(Inputs(spark, folder).table("api_pages"), PROJECT_ELEMENTS)
 
 
+def csv_export_faults(spark: SparkSession, folder: str) -> DataFrame:
+    """The refused files and records of the CSV exports, with the reason."""
+    parsed = parse_exports(Inputs(spark, folder).table("api_pages"), PROJECT_ELEMENTS)
+    return parsed.where("fault IS NOT NULL").drop(*PROJECT_ELEMENTS.columns)
+
+
 def export_ordered_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Where each published line stands in its site's export, as read back from the JSON pages."""
     pages = cut_into_pages(Inputs(spark, folder).slot("bseg"), DOCUMENT_LINES.key)

@@ -12,7 +12,7 @@ from twinslot.functions.times import moment
 from twinslot.jobs import loading, maintenance
 from twinslot.jobs.loading import Delivery
 from twinslot.ledger import DOCUMENT_LINES
-from twinslot.model import CORE, GREEN, IMPORTED_AT, SIDE, SITE, SLOT, SLOTS, SOURCE, qualified
+from twinslot.model import CORE, GREEN, IMPORTED_AT, SIDE, SITE, SLOT, SOURCE
 from twinslot.operators.backlog import replay_counts
 from twinslot.operators.joins import union_all
 from twinslot.operators.merge import ACTION, UPSERT, MergeRule
@@ -22,6 +22,7 @@ from twinslot.sources.inputs import Inputs
 LINES = "blue.bseg"
 PROTECT_CORE = MergeRule(protected_source=CORE)
 LAST_DELIVERY_DAY = datetime(2026, 3, 14)
+BUCKET_BYTES = 2**30
 
 
 def merge_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,6 +80,16 @@ def merge_daily_delta(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def merge_bucketed(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines after they were bucketed once, and both sources merged without moving them."""
+    inputs = Inputs(spark, folder)
+    store = fresh_store(inputs, ["bseg"])
+    needed = store.files.size(inputs.path("bseg")) // BUCKET_BYTES
+    maintenance.bucket_by_key(store, LINES, max(needed, spark.sparkContext.defaultParallelism))
+    turns = [(_core(inputs), UPSERT), (_side(inputs), PROTECT_CORE)]
+    return store.read(LINES, loading.merge_deliveries(store, LINES, turns))
+
+
 def merge_insert_absent(spark: SparkSession, folder: str) -> DataFrame:
     """The lines that were added because their cleaned key was not stored yet."""
     inputs = Inputs(spark, folder)
@@ -123,16 +134,17 @@ def append_keyless(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def backfill_provenance(spark: SparkSession, folder: str) -> DataFrame:
-    """Keys and provenance of project elements, which lacked it, and profit centres, which had it."""
+    """The provenance of project elements, which lacked it, and profit centres, which had it."""
     keys = {"prps": ("posid", F.lit(""), F.lit("")), "cepc": ("prctr", "datbi", "kokrs")}
-    store = fresh_store(Inputs(spark, folder), keys, SLOTS)
-    version = maintenance.add_provenance(store, store.current().tables, CORE, CORE_LOAD_TIME)
+    inputs = Inputs(spark, folder)
+    store = fresh_store(inputs)
+    store.commit(store.current(), "adopt", {name: inputs.whole_table(name) for name in keys})
+    version = maintenance.add_provenance(store, list(keys), CORE, CORE_LOAD_TIME)
     return union_all(
-        store.read(qualified(slot, name), version)
-        .select(F.lit(name), SITE, F.lit(slot), *key, SOURCE, IMPORTED_AT)
+        store.read(name, version)
+        .select(F.lit(name), SITE, SLOT, *key, SOURCE, IMPORTED_AT)
         .toDF("table_name", SITE, SLOT, "code", "datbi", "kokrs", SOURCE, IMPORTED_AT)
         for name, key in keys.items()
-        for slot in SLOTS
     )
 
 

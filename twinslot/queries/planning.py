@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from twinslot.functions.times import day_text, is_valid_finish, utc_text
 from twinslot.jobs import monitor
 from twinslot.ledger import DOCUMENT_HEADERS as HEADERS
+from twinslot.ledger import PAGED_TABLES
 from twinslot.model import SITE
 from twinslot.operators import delta
 from twinslot.operators.provenance import without_provenance
@@ -29,8 +31,13 @@ def parse_status_reports(spark: SparkSession, folder: str) -> DataFrame:
 def normalize_report_times(spark: SparkSession, folder: str) -> DataFrame:
     """Each report's finish in a comparable form, and the delta date that its start gives."""
     reports = status_reports.read_reports(Inputs(spark, folder).table("status_polls"))
-    return status_reports.with_report_times(reports).select(
-        "poll_id", SITE, "finish_valid", "finish_utc", "delta_date"
+    start, finish = status_reports.report_start(), status_reports.report_finish()
+    return reports.select(
+        "poll_id",
+        SITE,
+        is_valid_finish(finish).alias("finish_valid"),
+        utc_text(finish).alias("finish_utc"),
+        F.coalesce(day_text(start), F.lit("")).alias("delta_date"),
     )
 
 
@@ -46,6 +53,11 @@ def fresh_report_triggers(spark: SparkSession, folder: str) -> DataFrame:
     return gate.freshness_decisions(Inputs(spark, folder).table("status_polls"))
 
 
+def polling_waits(spark: SparkSession, folder: str) -> DataFrame:
+    """How many polls, and how long, each import had to wait for its report."""
+    return gate.waits_for_reports(Inputs(spark, folder).table("status_polls"))
+
+
 def import_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Whether tonight's import may start at each site."""
     inputs = Inputs(spark, folder)
@@ -75,6 +87,13 @@ def table_readiness(spark: SparkSession, folder: str) -> DataFrame:
     return loads.readiness(status_reports.report_entries(latest), inputs.table("table_config"))
 
 
+def correction_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each site could reload its headers and cost centres by hand now, or why not."""
+    inputs = Inputs(spark, folder)
+    names = [spec.source_name for spec in PAGED_TABLES]
+    return loads.selection_checks(names, inputs.table("table_config"), inputs.table("status_polls"))
+
+
 def page_plan(spark: SparkSession, folder: str) -> DataFrame:
     """The page requests that fetch each offered table in full."""
     offered = loads.offered_tables(Inputs(spark, folder).table("status_polls"))

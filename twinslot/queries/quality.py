@@ -14,6 +14,7 @@ from twinslot.operators.diff import beside_stored, changed_values
 from twinslot.operators.duplicates import ROW_ID
 from twinslot.operators.lookup import match_as_text, rows_for_keys
 from twinslot.queries.night import CORE_LOAD_TIME
+from twinslot.session import materialize
 from twinslot.sources.inputs import Inputs
 
 SAMPLE_SIZE = 5
@@ -41,7 +42,7 @@ def conflict_samples(spark: SparkSession, folder: str) -> DataFrame:
     """The first five rows of each refused extract beside what is stored for their keys."""
     inputs = Inputs(spark, folder)
     feed = inputs.table("bseg_feed").drop("origin", "extracted_at")
-    samples = duplicates.refused_samples(feed, EXTRACT_SCOPE, LINES.key, SAMPLE_SIZE)
+    samples = materialize(duplicates.refused_samples(feed, EXTRACT_SCOPE, LINES.key, SAMPLE_SIZE))
     compared = beside_stored(inputs.slot("bseg"), samples, LINES.site_key, LINES.value_columns)
     return compared.select(
         ROW_ID,

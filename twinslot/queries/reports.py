@@ -70,7 +70,8 @@ def load_duration_model(spark: SparkSession, folder: str) -> DataFrame:
 def daily_volume(spark: SparkSession, folder: str) -> DataFrame:
     """The published headers and lines that each of the last 30 load days wrote."""
     inputs = Inputs(spark, folder)
-    return volumes.rows_per_load_day({name: inputs.slot(name) for name in ("bkpf", "bseg")}, days=30)
+    documents = {name: inputs.slot(name) for name in ("bkpf", "bseg")}
+    return volumes.rows_per_load_day(documents, days=30)
 
 
 def last_load(spark: SparkSession, folder: str) -> DataFrame:

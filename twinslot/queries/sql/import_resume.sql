@@ -1,4 +1,4 @@
-WITH planned AS {{nightly_tables}},
+WITH planned AS (FROM {{nightly_tables}}),
 delivered AS (
     SELECT site_id, 'BKPF' AS table_name, [bukrs, belnr, gjahr::VARCHAR] AS row_key, cpudt
     FROM {{read_typed_pages}}

@@ -1,4 +1,4 @@
-WITH base AS {{blue_lines}},
+WITH base AS (FROM {{blue_lines}}),
 written AS (
     SELECT site_id, bukrs, belnr, gjahr, buzei,
         i.hkont, i.kostl, i.prctr, i.posid, i.shkzg, i.dmbtr, i.sgtxt,

@@ -1,4 +1,4 @@
-WITH accepted AS {{accepted_centre_extracts}}
+WITH accepted AS (FROM {{accepted_centre_extracts}})
 SELECT * EXCLUDE (slot) FROM csks ANTI JOIN accepted USING (site_id) WHERE slot = 'blue'
 UNION ALL
 SELECT site_id, kokrs, kostl, datbi, datab, bukrs, prctr, ktext,

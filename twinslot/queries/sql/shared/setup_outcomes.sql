@@ -1,4 +1,4 @@
-WITH fingerprints AS {{structure_fingerprints}},
+WITH fingerprints AS (FROM {{structure_fingerprints}}),
 fetches AS (
     SELECT site_id, upper(table_name) AS source_name,
         last(def_id ORDER BY fetched_at, def_id) AS def_id,

@@ -1,4 +1,4 @@
-WITH synced AS {{synced_side_lines}}
+WITH synced AS (FROM {{synced_side_lines}})
 SELECT * FROM {{blue_lines}} ANTI JOIN synced USING (site_id, bukrs, belnr, gjahr, buzei)
 UNION ALL
 SELECT * FROM synced

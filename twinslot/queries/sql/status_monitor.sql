@@ -1,4 +1,4 @@
-WITH reports AS {{status_reports}},
+WITH reports AS (FROM {{status_reports}}),
 contents AS (
     SELECT poll_id, list_sort(list((node.fullkey, node.type, node.atom::VARCHAR))) AS nodes
     FROM reports, json_tree(body) node

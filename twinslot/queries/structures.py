@@ -25,6 +25,11 @@ def parse_table_definitions(spark: SparkSession, folder: str) -> DataFrame:
     return definitions.definition_columns(Inputs(spark, folder).table("table_defs"))
 
 
+def definition_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """The fetches that describe no column."""
+    return definitions.empty_definitions(Inputs(spark, folder).table("table_defs"))
+
+
 def map_column_types(spark: SparkSession, folder: str) -> DataFrame:
     """The store's type for every source type in use."""
     return definitions.types_in_use(Inputs(spark, folder).table("table_defs"))
@@ -38,7 +43,7 @@ def check_column_definitions(spark: SparkSession, folder: str) -> DataFrame:
 def parse_key_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """The primary key of each fetch, from whichever form the source sent."""
     names = key_names("keys_csv")
-    return definitions.read_fetches(Inputs(spark, folder).table("table_defs")).select(
+    return definitions.with_keys(Inputs(spark, folder).table("table_defs")).select(
         *FETCH,
         "keys_csv",
         F.array_join(names, ",").alias("key_list"),
@@ -49,9 +54,8 @@ def parse_key_payloads(spark: SparkSession, folder: str) -> DataFrame:
 def structure_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """The two fingerprints of each fetch that has columns."""
     inputs = Inputs(spark, folder)
-    fetches = definitions.usable_fetches(inputs.table("table_defs"))
-    fingerprinted = structure.with_fingerprints(fetches, inputs.table("table_config"))
-    return fingerprinted.select(*FETCH, *structure.FINGERPRINTS)
+    fetches = structure.with_fingerprints(inputs.table("table_defs"), inputs.table("table_config"))
+    return fetches.where(F.size("columns") > 0).select(*FETCH, *structure.FINGERPRINTS)
 
 
 def fingerprint_drift(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +23,7 @@ def build_session(
     """Return a session with adaptive execution on, which the joins rely on to split hot keys."""
     builder = SparkSession.builder.appName("twinslot").config(
         map={
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.skewJoin.enabled": "true",
             "spark.sql.session.timeZone": "UTC",
@@ -65,3 +66,8 @@ def concurrently(
             item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items
         }
     return {item: future.result() for item, future in running.items()}
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """The results of several different actions, run :func:`concurrently`."""
+    return list(concurrently(spark, lambda action: action(), actions).values())

@@ -10,37 +10,41 @@ from pyspark.sql import functions as F
 from twinslot.functions.column_types import TYPE_WORDS, store_type
 from twinslot.functions.expressions import computed_once
 from twinslot.functions.strict_json import Json, document, with_json
-from twinslot.functions.text import SPACE, trimmed
+from twinslot.functions.text import SPACE, matches, trimmed
 from twinslot.model import PROVENANCE, SITE
+from twinslot.operators.joins import attach
 
 FETCH = ("def_id", SITE, "table_name")
 FETCH_ORDER = ("fetched_at", "def_id")
 
 _NAME_AND_TYPE = rf"(?s)\A([^{SPACE}]++){SPACE}++(.+)"
+# The usual definition, in which parentheses are closed and not nested, and one entry of it.
+_FLAT_DEFINITION = r"(?:[^()]++|\([^()]*+\))*+"
+_FLAT_ENTRY = r"(?:[^,(]++|\([^)]*+\))++"
 
 
-def read_fetches(definitions: DataFrame, type_words: Mapping[str, str] = TYPE_WORDS) -> DataFrame:
-    """One row per fetch of a structure, with its ``columns`` in order and its key as ``keys_csv``.
+def with_columns(fetches: DataFrame, type_words: Mapping[str, str] = TYPE_WORDS) -> DataFrame:
+    """Replace ``definition`` by its :func:`typed_columns`.
 
-    A column is a struct of ``column_name``, ``type_original`` and ``type_target``. All of it is
-    worked out within the row, so no shuffle is needed to restore the order.
+    Most fetches repeat a text that was seen before, so each distinct one is parsed once.
     """
+    texts = fetches.select("definition").distinct()
+    parsed = texts.withColumn("columns", computed_once(typed_columns(type_words)))
+    return attach(fetches, parsed, ["definition"]).drop("definition")
 
-    def with_target(column: Column) -> Column:
-        return column.withField("type_target", store_type(column["type_original"], type_words))
-
-    return with_json(definitions, "keys_payload").select(
-        *FETCH,
-        "fetched_at",
-        F.transform(declared_columns(), with_target).alias("columns"),
-        _keys_csv().alias("keys_csv"),
-    )
 
+def with_keys(fetches: DataFrame) -> DataFrame:
+    """Replace ``keys_payload`` by the comma-separated ``keys_csv``; empty if it names no key.
 
-def usable_fetches(definitions: DataFrame) -> DataFrame:
-    """Those rows of :func:`read_fetches` that have columns."""
-    fetches = read_fetches(definitions).withColumn("columns", computed_once(F.col("columns")))
-    return fetches.where(F.size("columns") > 0)
+    The source sends plain text, a JSON string, a JSON array or ``{"keys": [...]}``.
+    """
+    payload = document()
+    listed = F.coalesce(payload.cast("array<variant>"), payload["keys"].cast("array<variant>"))
+    names = F.array_remove(F.transform(listed, lambda item: Json(item).string), "")
+    text = F.when(payload.is_absent, F.col("keys_payload")).otherwise(payload.string)
+    keys_csv = F.coalesce(F.array_join(names, ","), trimmed(text), F.lit(""))
+    kept = fetches.drop("keys_payload").columns
+    return with_json(fetches, "keys_payload").select(*kept, keys_csv.alias("keys_csv"))
 
 
 def definition_columns(definitions: DataFrame) -> DataFrame:
@@ -59,16 +63,32 @@ def empty_definitions(definitions: DataFrame) -> DataFrame:
 
 def types_in_use(definitions: DataFrame, type_words: Mapping[str, str] = TYPE_WORDS) -> DataFrame:
     """Each distinct source type with its translation and the number of columns that have it."""
-    counts = definition_columns(definitions).groupBy("type_original").count()
-    return counts.select(
-        "type_original",
-        store_type(F.col("type_original"), type_words).alias("type_target"),
-        F.col("count").alias("column_count"),
+    return (
+        definitions.groupBy("definition")
+        .count()
+        .select("count", F.inline(declared_columns()))
+        .groupBy("type_original")
+        .agg(
+            store_type(F.col("type_original"), type_words).alias("type_target"),
+            F.sum("count").alias("column_count"),
+        )
     )
 
 
+def typed_columns(type_words: Mapping[str, str] = TYPE_WORDS) -> Column:
+    """The :func:`declared_columns`, each with the store's type added as ``type_target``."""
+
+    def with_target(column: Column) -> Column:
+        return column.withField("type_target", store_type(column["type_original"], type_words))
+
+    return F.transform(declared_columns(), with_target)
+
+
 def declared_columns() -> Column:
-    """The upper-case names and types in ``definition``, without provenance; never null."""
+    """The upper-case ``column_name`` and ``type_original`` of each column in ``definition``.
+
+    Provenance columns and entries without a type are left out. The array is never null.
+    """
 
     def name_and_type(entry: Column) -> Column:
         return F.struct(
@@ -83,7 +103,12 @@ def declared_columns() -> Column:
 
 
 def _split_outside_parentheses(text: Column) -> Column:
-    """Split at every comma, then rejoin pieces until their parentheses are balanced."""
+    flat = F.regexp_extract_all(text, F.lit(_FLAT_ENTRY), 0)
+    return F.when(matches(text, _FLAT_DEFINITION), flat).otherwise(_split_by_counting(text))
+
+
+def _split_by_counting(text: Column) -> Column:
+    """Split at every comma, then rejoin pieces until they hold as many ``(`` as ``)``."""
 
     def state(entries: Column, pending: Column) -> Column:
         return F.struct(entries.alias("entries"), pending.alias("pending"))
@@ -102,12 +127,3 @@ def _split_outside_parentheses(text: Column) -> Column:
         take,
         lambda done: F.array_append(done["entries"], F.coalesce(done["pending"], F.lit(""))),
     )
-
-
-def _keys_csv() -> Column:
-    """The key arrives as plain text, a JSON string, a JSON array or ``{"keys": [...]}``."""
-    payload = document()
-    listed = F.coalesce(payload.cast("array<variant>"), payload["keys"].cast("array<variant>"))
-    names = F.array_remove(F.transform(listed, lambda item: Json(item).string), "")
-    text = F.when(payload.is_absent, F.col("keys_payload")).otherwise(payload.string)
-    return F.coalesce(F.array_join(names, ","), trimmed(text), F.lit(""))

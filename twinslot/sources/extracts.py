@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinslot.functions.expressions import or_zero
-from twinslot.functions.text import key_text
+from twinslot.functions.text import key_texts
 from twinslot.model import SITE, TableSpec
 from twinslot.operators.joins import attach, union_all
 from twinslot.operators.lookup import rows_without_keys
@@ -63,7 +63,7 @@ def orphans(stored: DataFrame, pages: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def _record_counts(records: DataFrame, spec: TableSpec) -> DataFrame:
-    key = F.when(F.col("fault").isNull(), F.struct(*(key_text(F.col(name)) for name in spec.key)))
+    key = F.when(F.col("fault").isNull(), F.struct(*key_texts(records, spec.key).values()))
     faulty, count = F.col("key").isNull(), F.col("count")
     return (
         records.groupBy(SITE, "extract_id", key.alias("key"))

@@ -86,6 +86,12 @@ class Inputs:
         """The document lines that one source delivered."""
         return self.table("bseg_feed").where(F.col("origin") == origin)
 
+    def whole_table(self, name: str) -> StoredTable:
+        """An entry for a store that reads a stored table in place, with its ``slot`` column."""
+        spec = TABLES[name]
+        columns = {SITE: "bigint", SLOT: "string", **_stored_columns(spec)}
+        return StoredTable(columns, (SLOT, *spec.site_key), (Part(self.path(name)),))
+
     def stored_tables(
         self, names: Iterable[str] = TABLES, slots: Iterable[str] = SLOTS
     ) -> dict[str, StoredTable]:

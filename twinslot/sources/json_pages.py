@@ -68,22 +68,18 @@ def read_records(pages: DataFrame, spec: TableSpec, keep_unreadable: bool = Fals
     ``bad_value`` or ``too_long``. With ``keep_unreadable``, an unreadable page also gives a row,
     with the fault ``unreadable``.
     """
-    records = _records()
+    records, readable = _records(), F.lit(True)
     if keep_unreadable:
         records = F.coalesce(records, F.array(F.lit(None).cast(_RECORD)))
-    readable = document()["data"].is_object | document().length.isNotNull()
+        readable = document()["data"].is_object | document().length.isNotNull()
     place = [*RECORD_ORDER, SITE]
     bodies = json_pages(pages, spec).select(SITE, "extract_id", "page_offset", "body").distinct()
+    names = F.transform(F.reverse(F.map_keys("_record")), lambda name: F.lower(name))
     members = (
         with_json(bodies, "body")
-        .withColumn("_readable", readable if keep_unreadable else F.lit(True))
+        .withColumn("_readable", readable)
         .select("*", F.posexplode(records).alias("row_index", "_record"))
-        .select(
-            *place,
-            "_readable",
-            F.transform(F.reverse(F.map_keys("_record")), lambda name: F.lower(name)).alias("_names"),
-            F.map_values("_record").alias("_values"),
-        )
+        .withColumns({"_names": names, "_values": F.map_values("_record")})
     )
     texts = members.select(*place, "_readable", *map(_member_text, spec.columns))
     values = {f"_typed_{field.name}": converted(F.col(field.name), field) for field in spec.fields}
@@ -128,25 +124,24 @@ def _records() -> Column:
     The parsed document knows the page's shape but sorts members, so texts come from the body.
     """
     page, data, body = document(), document()["data"], F.col("body")
+    row, listing = data["row"], f"array<{_RECORD}>"
     enveloped = F.concat(F.lit('{"data":{"row":'), body, F.lit("}}"))
-    single = _exact_record(_row_member(body, "string"), data["row"].cast(_RECORD))
+    envelope = F.when(data.is_object, body).otherwise(enveloped)
+    # A list is read at once, unless it holds very long numbers or elements that are no objects.
+    at_once = F.when(~body.rlike(rf":\s*{_LONGER_THAN_A_DOUBLE}"), _row_member(envelope, listing))
+    one_by_one = F.zip_with(
+        _row_member(envelope, "array<string>"),
+        F.coalesce(row.cast(listing), page.cast(listing)),
+        _exact_record,
+    )
+    single = _exact_record(_row_member(body, "string"), row.cast(_RECORD))
     return (
-        F.when(data["row"].length.isNotNull(), _listed(body, data["row"].cast(f"array<{_RECORD}>")))
-        .when(page.length.isNotNull(), _listed(enveloped, page.cast(f"array<{_RECORD}>")))
+        F.when(F.coalesce(row.length, page.length).isNotNull(), F.coalesce(at_once, one_by_one))
         .when(_has_single_record(), F.array(single))
         .when(data.is_object, F.array())
     )
 
 
-def _listed(envelope: Column, parsed_records: Column) -> Column:
-    """Read a list in one go, unless it holds very long numbers or elements that are no objects."""
-    at_once = F.when(
-        ~envelope.rlike(rf":\s*{_LONGER_THAN_A_DOUBLE}"), _row_member(envelope, f"array<{_RECORD}>")
-    )
-    one_by_one = F.zip_with(_row_member(envelope, "array<string>"), parsed_records, _exact_record)
-    return F.coalesce(at_once, one_by_one)
-
-
 def _row_member(envelope: Column, spark_type: str) -> Column:
     """``data.row`` as ``spark_type``, or null if any of it does not fit."""
     schema = f"data struct<row:{spark_type}>, _misfit string"

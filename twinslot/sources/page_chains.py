@@ -50,7 +50,8 @@ def follow_pages(pages: DataFrame, span: int = SPAN) -> DataFrame:
         .agg(F.sort_array(F.collect_set("hop")).alias("hops"), F.collect_set("entry").alias("ways"))
     )
 
-    crossings = F.transform("ways", lambda entry: _walk(F.col("hops"), entry))
+    ways_in = F.when(F.size("ways") > 0, F.col("ways"))
+    crossings = F.transform(ways_in, lambda entry: _walk(F.col("hops"), entry))
     unreadable = F.filter("hops", lambda page: page["outcome"] == "unreadable")
     extracts = spans.groupBy(*EXTRACT).agg(
         F.sort_array(F.flatten(F.collect_list(crossings))).alias("hops"),

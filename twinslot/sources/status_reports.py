@@ -6,12 +6,14 @@ A poll holds a report if it was answered with HTTP 200 and a JSON object:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinslot.functions.expressions import let
 from twinslot.functions.strict_json import Json, document, with_json
-from twinslot.functions.times import day_text, is_valid_finish, utc_text
+from twinslot.functions.times import is_valid_finish, utc_text
 from twinslot.model import SITE
 from twinslot.operators.dedupe import last_per_key
 
@@ -22,44 +24,30 @@ POLL_ORDER = ("polled_at", "poll_id")
 OK = "OK"
 UNKNOWN = "UNKNOWN"
 
-_ENTRY_MEMBERS = ("name", "status", "mode", "count", "row_size", "finish")
+# For each member of an entry: its column, and its value when it is absent.
+_ENTRY_FIELDS = {
+    "status": ("status", UNKNOWN),
+    "mode": ("mode", UNKNOWN),
+    "count": ("row_count", 0),
+    "row_size": ("row_size", 0),
+    "finish": ("table_finish", None),
+}
 
 
 def read_reports(polls: DataFrame) -> DataFrame:
-    """One row per report, with its ``body`` and what it says.
-
-    ``start`` and ``finish`` are null unless they are strings. ``entries`` has one struct per
-    table. ``digest`` is equal for bodies that are equal as JSON values. Spark computes only the
-    columns that are used.
-    """
-    report = document()
-    return (
-        with_json(polls.where(F.col("http_status") == 200), "body")
-        .where(report.is_object)
-        .select(
-            *POLL,
-            "http_status",
-            "body",
-            report["start"].string.alias("start"),
-            report["finish"].string.alias("finish"),
-            _entries(report["status"]).alias("entries"),
-            F.sha2(report.canonical_text, 256).alias("digest"),
-        )
-    )
+    """The polls that hold a report, parsed once for the column functions of this module."""
+    return with_json(polls.where(F.col("http_status") == 200), "body").where(document().is_object)
 
 
 def latest_reports(polls: DataFrame) -> DataFrame:
-    """Each site's most recent row of :func:`read_reports`. Only these are unfolded."""
-    reports = with_json(polls.where(F.col("http_status") == 200), "body").where(document().is_object)
-    bodies = reports.select(*POLL, "http_status", "body")
-    return read_reports(last_per_key(bodies, [SITE], POLL_ORDER))
+    """Each site's most recent row of :func:`read_reports`."""
+    reports = read_reports(polls).select(*polls.columns)
+    return read_reports(last_per_key(reports, [SITE], POLL_ORDER))
 
 
 def report_entries(reports: DataFrame) -> DataFrame:
-    """One row per report and table."""
-    return reports.select("poll_id", SITE, F.inline_outer("entries")).where(
-        F.col("table_name").isNotNull()
-    )
+    """One row per report and table, with its status, mode, row count, row size and finish."""
+    return reports.select("poll_id", SITE, F.inline(_entries(list(_ENTRY_FIELDS))))
 
 
 def entries_with_recency(polls: DataFrame) -> DataFrame:
@@ -70,32 +58,45 @@ def entries_with_recency(polls: DataFrame) -> DataFrame:
     return report_entries(reports).join(flagged, "poll_id", "left").fillna({"is_latest": False})
 
 
-def with_report_times(reports: DataFrame) -> DataFrame:
-    """Add ``finish_valid``, the comparable ``finish_utc`` and the start's ``delta_date``."""
-    return reports.withColumns(
-        {
-            "finish_valid": is_valid_finish(F.col("finish")),
-            "finish_utc": utc_text(F.col("finish")),
-            "delta_date": F.coalesce(day_text(F.col("start")), F.lit("")),
-        }
-    )
+def report_start() -> Column:
+    """When the source began its export, as it wrote it; null unless that is a string."""
+    return document()["start"].string
 
 
-def _entries(listing: Json) -> Column:
-    """The named objects of a status array, by upper-case name; of a repeated name, the last."""
+def report_finish() -> Column:
+    """When the source ended its export, as it wrote it; null or empty while it is running."""
+    return document()["finish"].string
 
-    def entry(members: Column, position: Column) -> Column:
-        name, status, mode, count, row_size, finish = (
-            Json(members[member]) for member in _ENTRY_MEMBERS
-        )
+
+def comparable_finish() -> Column:
+    """The finish in UTC, so that it compares as text; null if it is missing or a placeholder."""
+    return let(report_finish(), lambda finish: F.when(is_valid_finish(finish), utc_text(finish)))
+
+
+def table_statuses() -> Column:
+    """The status of each table in the report, by upper-case name."""
+    return F.map_from_entries(_entries(["status"]))
+
+
+def report_digest() -> Column:
+    """A hash that is equal for reports that are equal as JSON values."""
+    return F.sha2(document().canonical_text, 256)
+
+
+def _entries(members: Sequence[str]) -> Column:
+    """The named objects of the status array, by upper-case name; of a repeated name, the last."""
+
+    def field(item: Column, member: str) -> Column:
+        name, default = _ENTRY_FIELDS[member]
+        given = Json(item[member])
+        value = given.integer if isinstance(default, int) else given.string
+        return F.when(given.is_absent, default).otherwise(value).alias(name)
+
+    def entry(item: Column, position: Column) -> Column:
         return F.struct(
-            F.upper(name.string).alias("table_name"),
+            F.upper(Json(item["name"]).string).alias("table_name"),
             position.alias("position"),
-            F.when(status.is_absent, UNKNOWN).otherwise(status.string).alias("status"),
-            F.when(mode.is_absent, UNKNOWN).otherwise(mode.string).alias("mode"),
-            F.when(count.is_absent, 0).otherwise(count.integer).alias("row_count"),
-            F.when(row_size.is_absent, 0).otherwise(row_size.integer).alias("row_size"),
-            finish.string.alias("table_finish"),
+            *(field(item, member) for member in members),
         )
 
     def last_of_each_name(ordered: Column) -> Column:
@@ -104,7 +105,7 @@ def _entries(listing: Json) -> Column:
 
         return F.transform(F.filter(ordered, is_last), lambda item: item.dropFields("position"))
 
-    members = ",".join(f"{member}:variant" for member in _ENTRY_MEMBERS)
-    entries = F.transform(listing.cast(f"array<struct<{members}>>"), entry)
+    wanted = ",".join(f"{member}:variant" for member in ("name", *members))
+    entries = F.transform(document()["status"].cast(f"array<struct<{wanted}>>"), entry)
     named = F.filter(entries, lambda item: item["table_name"] != "")
     return let(F.sort_array(named), last_of_each_name)

@@ -66,7 +66,7 @@ def refresh_views(
     version: Version | None = None,
     parameters: Mapping[str, object] | None = None,
 ) -> list[ViewRefresh]:
-    """Make a session view of each ``*.sql`` in ``folder``, in name order, going on after failures."""
+    """Make a session view of each ``*.sql`` in ``folder``, in name order, despite any failure."""
     if slot not in SLOTS:
         raise ValueError(f"unknown slot {slot!r}; expected one of {SLOTS}")
     if not store.files.exists(folder):
@@ -74,17 +74,14 @@ def refresh_views(
     version = version or store.current()
 
     def read_table(table: str) -> DataFrame:
-        name = qualified(slot, table)
-        if name not in version.tables:
-            raise ValueError(f"table {name} does not exist in version {version.number}")
-        return store.read(name, version)
+        return store.read(qualified(slot, table), version)
 
     def refresh(file_name: str) -> ViewRefresh:
         try:
             template = ViewTemplate.from_text(store.files.read_text(f"{folder}/{file_name}"))
             rows = template.rows(store.spark, read_table, parameters)
             rows.createOrReplaceTempView(template.name)
-        except (PySparkException, ValueError) as error:
+        except (PySparkException, LookupError, ValueError) as error:
             return ViewRefresh(file_name, error=str(error))
         return ViewRefresh(file_name, template.name)
 

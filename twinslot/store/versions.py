@@ -9,7 +9,8 @@ versions, and the output of a job that stops early is simply never named.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timezone
 
@@ -22,6 +23,8 @@ from twinslot.operators.lookup import rows_without_keys
 from twinslot.session import concurrently
 from twinslot.store.files import Files
 
+MAX_LOG_PARTS = 16
+
 
 class CommitConflict(Exception):
     """Another job changed the same table first. Run again on the new version."""
@@ -33,16 +36,29 @@ class Part:
 
     path: str
     where: Mapping[str, str] = field(default_factory=dict)
+    bucketed: bool = False
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Where a table's rows are: all ``parts``, overridden by key by ``patches``, oldest first."""
+    """Where a table's rows are: all ``parts``, overridden by key by ``patches``, oldest first.
+
+    Unless ``buckets`` is 0, the table is kept in that many buckets by its key.
+    """
 
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
     parts: tuple[Part, ...] = ()
     patches: tuple[Part, ...] = ()
+    buckets: int = 0
+
+    def colocated(self, rows: DataFrame) -> DataFrame:
+        """``rows`` partitioned like this table, so that a join on the key leaves it in place."""
+        return rows.repartition(self.buckets, *self.key) if self.buckets else rows
+
+    def without(self, *names: str) -> StoredTable:
+        """The same files, hiding some columns."""
+        return self.select(*(name for name in self.columns if name not in names))
 
     def select(self, *names: str) -> StoredTable:
         """The same files, showing only some columns."""
@@ -50,8 +66,8 @@ class StoredTable:
 
     def where(self, column: str, value: str) -> StoredTable:
         """The same files, showing only the rows with ``value`` in ``column``, which is hidden."""
-        parts = tuple(Part(part.path, {**part.where, column: value}) for part in self.parts)
-        return replace(self.select(*(name for name in self.columns if name != column)), parts=parts)
+        parts = tuple(replace(part, where={**part.where, column: value}) for part in self.parts)
+        return replace(self.without(column), parts=parts)
 
     def extended(self, rows: StoredTable) -> StoredTable:
         """This table plus ``rows``, whose keys are new."""
@@ -72,9 +88,10 @@ class Version:
     tables: Mapping[str, StoredTable] = field(default_factory=dict)
     state: Mapping[str, str | int] = field(default_factory=dict)
 
-    def appended(self, name: str, rows: StoredTable) -> StoredTable:
-        """The log ``name`` with ``rows`` added, or started with them."""
-        return self.tables[name].extended(rows) if name in self.tables else rows
+    def table(self, name: str) -> StoredTable:
+        if name not in self.tables:
+            raise LookupError(f"version {self.number} has no table {name}")
+        return self.tables[name]
 
 
 class Store:
@@ -109,12 +126,12 @@ class Store:
     def read(self, table: str | StoredTable, version: Version | None = None) -> DataFrame:
         """A table by name, in ``version`` or the current one, or one that was just written."""
         if isinstance(table, str):
-            table = (version or self.current()).tables[table]
-        rows = self._scan(table.columns, table.parts)
+            table = (version or self.current()).table(table)
+        rows = self._scan(table, table.parts)
         if not table.patches:
             return rows
         patches = union_all(
-            self._scan(table.columns, [patch]).withColumn("_patch", F.lit(number))
+            self._scan(table, [patch]).withColumn("_patch", F.lit(number))
             for number, patch in enumerate(table.patches)
         )
         newest = last_per_key(patches, table.key, ["_patch"]) if table.patches[1:] else patches
@@ -132,15 +149,44 @@ class Store:
         rows.write.partitionBy(*partition_by).parquet(path)
         return StoredTable(dict(rows.dtypes), tuple(key), (Part(path),))
 
+    def rewrite(self, name: str, table: StoredTable, rows: DataFrame) -> StoredTable:
+        """Write ``rows`` as the next contents of ``table``, with its key and its buckets.
+
+        Each task writes a file per bucket that it holds, so ``rows`` should be colocated.
+        """
+        if not table.buckets:
+            return self.write(name, rows, table.key)
+        part = Part(self.new_folder(name), bucketed=True)
+        with self._catalog_entry() as entry:
+            writer = rows.write.bucketBy(table.buckets, *table.key).sortBy(*table.key)
+            writer.saveAsTable(entry, format="parquet", path=part.path)
+        return StoredTable(dict(rows.dtypes), table.key, (part,), buckets=table.buckets)
+
     def write_all(self, base: Version, frames: Mapping[str, DataFrame]) -> dict[str, StoredTable]:
-        """Write several tables side by side. Those that exist in ``base`` keep their key."""
+        """Write several tables side by side. Those that exist in ``base`` keep their layout."""
 
         def write(name: str) -> StoredTable:
-            key = base.tables[name].key if name in base.tables else ()
-            return self.write(name, frames[name], key)
+            table = base.tables.get(name, StoredTable({}))
+            return self.rewrite(name, table, table.colocated(frames[name]))
 
         return concurrently(self.spark, write, frames)
 
+    def appended(self, base: Version, name: str, rows: StoredTable) -> StoredTable:
+        """The log ``name`` with ``rows`` added, or started with them.
+
+        A log that grows with every run would be read from ever more folders. Beyond a limit, its
+        newest parts are merged, along with each older one that is no larger than they are.
+        """
+        log = base.tables[name].extended(rows) if name in base.tables else rows
+        if len(log.parts) <= MAX_LOG_PARTS:
+            return log
+        sizes = [self.files.size(part.path) for part in log.parts]
+        kept = len(sizes) // 2
+        while kept and sizes[kept - 1] <= sum(sizes[kept:]):
+            kept -= 1
+        merged = self.write(name, self.read(replace(log, parts=log.parts[kept:])).hint("rebalance"))
+        return replace(log, parts=log.parts[:kept] + merged.parts)
+
     def commit(
         self,
         base: Version,
@@ -156,11 +202,15 @@ class Store:
         state = state or {}
         while True:
             latest = self.current()
-            overtaken = [name for name in tables if latest.tables.get(name) != base.tables.get(name)]
-            overtaken += [name for name in state if latest.state.get(name) != base.state.get(name)]
+            overtaken = [
+                *(name for name in tables if latest.tables.get(name) != base.tables.get(name)),
+                *(name for name in state if latest.state.get(name) != base.state.get(name)),
+            ]
             if overtaken:
-                raise CommitConflict(f"changed since version {base.number}: {', '.join(overtaken)}")
-            version = self._append(latest, job, {**latest.tables, **tables}, {**latest.state, **state})
+                raise CommitConflict(f"changed while the job ran: {', '.join(overtaken)}")
+            version = self._append(
+                latest, job, {**latest.tables, **tables}, {**latest.state, **state}
+            )
             if version:
                 return version
 
@@ -198,27 +248,41 @@ class Store:
     def _version_folder(self, number: int) -> str:
         return f"{self.root}/versions/{number:08d}"
 
-    def _scan(self, columns: Mapping[str, str], parts: Sequence[Part]) -> DataFrame:
+    def _scan(self, table: StoredTable, parts: Sequence[Part]) -> DataFrame:
         if not parts:
-            nulls = (F.lit(None).cast(kind).alias(name) for name, kind in columns.items())
+            nulls = (F.lit(None).cast(kind).alias(name) for name, kind in table.columns.items())
             return self.spark.range(1).select(*nulls).limit(0)
-        paths_by_filter: dict[tuple, list[str]] = {}
-        for part in parts:
-            paths_by_filter.setdefault(tuple(part.where.items()), []).append(part.path)
-        return union_all(
-            self._scan_folders(columns, paths, dict(where))
-            for where, paths in paths_by_filter.items()
-        )
+        return union_all(self._scan_part(table, part) for part in parts)
 
-    def _scan_folders(
-        self, columns: Mapping[str, str], paths: Sequence[str], where: Mapping[str, str]
-    ) -> DataFrame:
-        declared = {**columns, **dict.fromkeys(where, "string")}
+    def _scan_part(self, table: StoredTable, part: Part) -> DataFrame:
+        declared = {**table.columns, **dict.fromkeys(part.where, "string")}
         schema = ", ".join(f"`{name}` {kind}" for name, kind in declared.items())
-        rows = self.spark.read.schema(schema).parquet(*paths)
-        for name, value in where.items():
+        if part.bucketed:
+            key = ", ".join(f"`{name}`" for name in table.key)
+            with self._catalog_entry() as entry:
+                self.spark.sql(
+                    f"CREATE TABLE {entry} ({schema}) USING parquet CLUSTERED BY ({key}) "
+                    f"SORTED BY ({key}) INTO {table.buckets} BUCKETS LOCATION {{path}}",
+                    path=part.path,
+                )
+                rows = self.spark.table(entry).select("*")
+        else:
+            rows = self.spark.read.schema(schema).parquet(part.path)
+        for name, value in part.where.items():
             rows = rows.where(F.col(name) == value)
-        return rows.drop(*(name for name in rows.columns if name not in columns))
+        return rows.drop(*(name for name in rows.columns if name not in table.columns))
+
+    @contextmanager
+    def _catalog_entry(self) -> Iterator[str]:
+        """Spark learns of buckets only through its catalogue, so they pass through a brief entry.
+
+        The entry is an external table; dropping it leaves the files alone.
+        """
+        entry = f"twinslot_{uuid.uuid4().hex}"
+        try:
+            yield entry
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {entry}")
 
 
 def _tables_from(records: Mapping[str, dict]) -> dict[str, StoredTable]:
@@ -228,6 +292,7 @@ def _tables_from(records: Mapping[str, dict]) -> dict[str, StoredTable]:
             tuple(record["key"]),
             tuple(Part(**part) for part in record["parts"]),
             tuple(Part(**part) for part in record["patches"]),
+            record["buckets"],
         )
         for name, record in records.items()
     }

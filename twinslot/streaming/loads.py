@@ -20,7 +20,7 @@ from twinslot.model import BLUE, CORE, DELIVERY_ORDER, TableSpec, qualified
 from twinslot.operators.dedupe import last_per_key, with_full_key, with_null_key
 from twinslot.operators.merge import UPSERT, MergeRule
 from twinslot.operators.provenance import SEQUENCE, align, stamp
-from twinslot.session import concurrently
+from twinslot.session import side_by_side
 from twinslot.sources.json_pages import RECORD_ORDER, read_records
 from twinslot.store import Store, StoredTable, Version
 from twinslot.streaming.sink import store_writer
@@ -35,19 +35,20 @@ def merge_stream(
     rule: MergeRule = UPSERT,
     order: Sequence[str] = DELIVERY_ORDER,
 ) -> DataStreamWriter:
-    """Merge delivered rows into the table ``name``; those with a null key go to ``set_aside.<name>``.
+    """Merge deliveries into the table ``name``; rows with a null key go to ``set_aside.<name>``.
 
     Rows are stamped with ``load_time``, or else with the time of their micro-batch.
     """
 
     def write(store: Store, base: Version, batch: DataFrame) -> dict[str, StoredTable]:
-        key, aside = base.tables[name].key, f"set_aside.{name}"
+        key, aside = base.table(name).key, f"set_aside.{name}"
         rows = stamp(with_full_key(batch, key), source, load_time or datetime.now().astimezone())
-        writes = {
-            name: lambda: _merge_batch(store, base, name, rows, order, rule),
-            aside: lambda: base.appended(aside, store.write(aside, with_null_key(batch, key))),
-        }
-        return concurrently(store.spark, lambda output: writes[output](), writes)
+        merged, rejected = side_by_side(
+            store.spark,
+            lambda: _merge_batch(store, base, name, rows, order, rule),
+            lambda: store.write(aside, with_null_key(batch, key)),
+        )
+        return {name: merged, aside: store.appended(base, aside, rejected)}
 
     return store_writer(deliveries, store, f"merge-{source}-{name}", write)
 
@@ -60,6 +61,7 @@ def page_stream(
     Unreadable pages and faulty records go to ``set_aside.<table>`` with their ``fault``.
     """
     name = qualified(BLUE, spec.name)
+    aside = f"set_aside.{name}"
 
     def write(store: Store, base: Version, batch: DataFrame) -> dict[str, StoredTable]:
         route = F.when(F.col("fault").isNull(), "sound").otherwise("faulty")
@@ -69,7 +71,7 @@ def page_stream(
         rows = stamp(sound, CORE, load_time or datetime.now().astimezone())
         return {
             name: _merge_batch(store, base, name, rows, RECORD_ORDER, UPSERT),
-            f"set_aside.{name}": base.appended(f"set_aside.{name}", parsed.where("route", "faulty")),
+            aside: store.appended(base, aside, parsed.where("route", "faulty")),
         }
 
     return store_writer(pages, store, f"pages-{name}", write)
@@ -78,10 +80,11 @@ def page_stream(
 def _merge_batch(
     store: Store, base: Version, name: str, rows: DataFrame, order: Sequence[str], rule: MergeRule
 ) -> StoredTable:
-    table = base.tables[name]
+    table = base.table(name)
     newest = last_per_key(rows, table.key, order).withColumn(SEQUENCE, F.struct(*order))
     # Files from before the stream lack the column and read as null, which any position follows.
     table = replace(table, columns={**table.columns, SEQUENCE: dict(newest.dtypes)[SEQUENCE]})
     incoming = align(newest, store.read(StoredTable(table.columns)).schema)
-    merged, _ = write_increment(store, name, table, incoming, replace(rule, sequence_column=SEQUENCE))
+    later_only = replace(rule, sequence_column=SEQUENCE)
+    merged, _ = write_increment(store, name, table, incoming, later_only)
     return merged

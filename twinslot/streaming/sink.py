@@ -22,7 +22,9 @@ def read_landing(
     return reader.parquet(folder)
 
 
-def store_writer(stream: DataFrame, store: Store, name: str, write: BatchWriter) -> DataStreamWriter:
+def store_writer(
+    stream: DataFrame, store: Store, name: str, write: BatchWriter
+) -> DataStreamWriter:
     """A writer that commits what ``write`` returns for each micro-batch; add a trigger and start.
 
     The checkpoint lives in the store under ``name``, so starting it again resumes the stream.
