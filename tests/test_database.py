@@ -5,7 +5,8 @@ from contextlib import closing
 
 import pytest
 
-from tests.helpers import bag, configured, given, rows
+from tests.helpers import NOON, bag, configured, given, rows
+from twinslot.jobs.side_import import run_side_import
 from twinslot.plans.configuration import side_queries
 from twinslot.sources import database
 
@@ -23,8 +24,8 @@ def test_configured_queries_run_in_slices_and_fail_alone(spark, store, tmp_path)
         configured(2, "ITEM", side_query="SELECT * FROM ITEM", primary_key="ID"),
     ]
     sites = database.Database(lambda site: sqlite3.connect(tmp_path / f"{site}.db"), "LIMIT %d, %d")
-    queries = side_queries(given(spark, "table_config", config))
-    database.extract_tables(store, queries, sites, fetch_size=3, slice_rows=4)
+    tables = given(spark, "table_config", config)
+    database.extract_tables(store, side_queries(tables), sites, NOON, fetch_size=3, slice_rows=4)
 
     report = store.read(database.REPORT)
     assert rows(report.drop("error_text")) == bag(
@@ -36,7 +37,11 @@ def test_configured_queries_run_in_slices_and_fail_alone(spark, store, tmp_path)
     )
     assert "no such table" in report.where("site_id = 2").first().error_text
     landed = database.landed_rows(store, "item", ["id", "note"])
-    assert rows(landed) == bag(*((1, number, str(number), note) for number, note in items))
+    assert rows(landed, "row_id", "note") == bag(*items)
+
+    keys = {"item": ["site_id", "id"]}
+    run_side_import(store, {"item": landed}, tables, NOON, new_table_keys=keys)
+    assert rows(store.read("blue.item").selectExpr("int(id)", "note")) == bag(*items)
 
 
 def test_a_jdbc_query_is_split_and_its_names_are_lower_cased(spark, tmp_path):
@@ -44,7 +49,9 @@ def test_a_jdbc_query_is_split_and_its_names_are_lower_cased(spark, tmp_path):
     url = "jdbc:derby:memory:items;create=true"
     spark.range(20).selectExpr("id AS ID", "id * 2 AS TWICE").coalesce(1).write.jdbc(url, "ITEM")
 
-    read = database.read_query(spark, url, "SELECT * FROM ITEM;\n", split_column="ID", partitions=4)
+    query = tmp_path / "item.sql"
+    query.write_text("SELECT * FROM ITEM;\n")
+    read = database.read_query_file(spark, url, str(query), split_column="ID", partitions=4)
     assert read.columns == ["id", "twice"]
     assert read.rdd.getNumPartitions() == 4
     assert rows(read) == bag(*((number, 2 * number) for number in range(20)))

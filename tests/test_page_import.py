@@ -103,6 +103,20 @@ def test_a_correction_is_full_and_leaves_the_rest_alone(store, sources):
         page_import.correction_run(store, "nothing", [], **sources)
 
 
+def test_the_first_import_creates_the_table(spark, sources, tmp_path):
+    new_store = Store(spark, str(tmp_path / "new"))
+    page_import.correction_run(new_store, "first", ["unit"], **sources).finish()
+    assert rows(new_store.read("blue.unit"), "code", "_source") == bag(
+        ("dropped", "core"), ("new", "core")
+    )
+
+
+def test_a_site_whose_pages_have_not_landed_keeps_its_marks(store, sources):
+    sources["pages"] = sources["pages"].where("table_name != 'DOC'")
+    nightly(store, sources).finish()
+    assert store.read(MARKS).isEmpty()
+
+
 def test_a_run_is_not_published_over_a_table_that_changed_meanwhile(spark, store, sources):
     page_import.correction_run(store, "fix", ["doc"], **sources).load(DOCS)
     changed = publish(store, ["site_id", "code"], {"blue.doc": frame(spark, STORED, [])})

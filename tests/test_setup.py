@@ -1,7 +1,7 @@
 import pytest
 
 from tests.helpers import NOON, at, bag, configured, given, poll, rows
-from twinslot.jobs import discovery, table_setup
+from twinslot.jobs import configure, discovery, table_setup
 from twinslot.plans.configuration import CONFIG
 from twinslot.plans.structure import FINGERPRINTS
 
@@ -63,3 +63,21 @@ def test_discovery_adds_a_table_once_and_leaves_known_ones(spark, store):
     assert rows(store.read(CONFIG), "table_name", "enabled", "setup_status") == bag(
         ("a", False, "ready"), ("B", True, "pending"), ("C", True, "pending")
     )
+
+
+def test_configuring_adds_tables_and_changes_only_the_given_settings(spark, store):
+    config = given(spark, "table_config", [configured(1, "A", delta="day"), configured(2, "B")])
+    everywhere = configure.tables_at_sites(config, [" a", "A"])
+    configure.configure_tables(store, config, everywhere, at(1), enabled=False)
+    columns = ("site_id", "table_name", "enabled", "delta", "setup_status", "updated_at")
+    assert rows(store.read(CONFIG), *columns) == bag(
+        (1, "A", False, "day", "ready", at(1)),
+        (2, "A", False, "", "pending", at(1)),
+        (2, "B", True, "", "ready", NOON),
+    )
+
+    at_one_site = configure.tables_at_sites(config, ["a"], [1])
+    configure.remove_tables(store, store.read(CONFIG), at_one_site)
+    assert rows(store.read(CONFIG), "site_id", "table_name") == bag((2, "A"), (2, "B"))
+    with pytest.raises(ValueError, match="not usable"):
+        configure.tables_at_sites(config, ["a; b"])

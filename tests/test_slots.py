@@ -49,6 +49,15 @@ def test_publishing_and_rolling_back_shows_what_was_there_before(spark, store):
         publishing.roll_back(store)
 
 
+def test_withdrawn_rows_do_not_come_back_through_a_sync_or_a_restore(spark, store):
+    good = (1, "a", "good", "core")
+    fill(store, {"green.item": [good], "blue.item": [(1, "a", "withdrawn", "core")]})
+    publishing.roll_back(store)
+    slot_sync.sync_slots(store, NOON)
+    restore.restore_source(store, ["item"], frame(spark, "site_id bigint", [(1,)]), "core")
+    assert content(store, "green.item") == bag(good)
+
+
 def test_a_table_that_cannot_be_synced_does_not_stop_the_others(store, tmp_path):
     before = fill(store, {"blue.item": [(1, "a", "new")], "green.item": [(1, "x"), (2, "y")]})
     lost = StoredTable({"site_id": "bigint"}, parts=(Part(f"{tmp_path}/absent"),))

@@ -3,6 +3,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.helpers import bag, frame, publish, rows
+from twinslot.jobs.maintenance import unused_folders
 from twinslot.session import work_folder
 from twinslot.store import CommitConflict, Store, StoredTable, versions
 from twinslot.store.custom_views import refresh_views
@@ -29,6 +30,8 @@ def test_written_rows_show_only_after_the_commit_and_old_versions_stay(spark, st
     assert rows(reopened.read("a"), "id") == bag((2,))
     assert rows(reopened.read("a", reopened.version(1)), "id") == bag((1,))
     assert reopened.current().table("b") == first.table("b")
+    assert unused_folders(store, keep_versions=2) == []
+    assert unused_folders(store, keep_versions=1) == [first.table("a").parts[0].path]
 
 
 def test_jobs_conflict_only_on_the_same_table(store):
@@ -95,6 +98,8 @@ def test_custom_views_are_refreshed_one_by_one(spark, store, tmp_path):
     assert all(outcome.error for outcome in outcomes[:3])
     assert rows(spark.table("large")) == bag((3, "{x}"))
 
+    refresh_views(store, str(tmp_path), parameters={"least": 0})
+    assert rows(spark.table("large")) == bag((1, "{x}"))
     with pytest.raises(ValueError, match="unknown slot"):
         refresh_views(store, str(tmp_path), "red")
     with pytest.raises(FileNotFoundError):

@@ -10,6 +10,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from twinslot.jobs import (
+    configure,
     discovery,
     maintenance,
     monitor,
@@ -21,8 +22,8 @@ from twinslot.jobs import (
     table_setup,
 )
 from twinslot.ledger import PAGED_TABLES
-from twinslot.model import BLUE, CORE, SIDE, SLOTS, LoadRefused
-from twinslot.plans.configuration import CONFIG
+from twinslot.model import CORE, SIDE, SLOTS, LoadRefused
+from twinslot.plans.configuration import CONFIG, PENDING
 from twinslot.plans.gate import LoadMarks
 from twinslot.session import build_session
 from twinslot.sources.inputs import Inputs
@@ -30,10 +31,12 @@ from twinslot.sources.landed_files import read_pages
 from twinslot.store import CommitConflict, Store, Version
 from twinslot.store.custom_views import refresh_views
 
+_SETTINGS = ("enabled", "primary_key", "delta", "side_query", "setup_status")
+
 
 @dataclass(frozen=True)
 class Commands:
-    """One method per job. The first line of its docstring is its help text."""
+    """One method per job. Its docstring is its help text."""
 
     store: Store
     options: argparse.Namespace
@@ -117,6 +120,18 @@ class Commands:
             self.store, self.polls, self.config, self.options.at, self._selection
         )
 
+    def configure(self) -> Version:
+        """Add tables to the configuration, or change their settings."""
+        given = {name: getattr(self.options, name) for name in _SETTINGS}
+        settings = {name: value for name, value in given.items() if value is not None}
+        return configure.configure_tables(
+            self.store, self.config, self._tables_at_sites, self.options.at, **settings
+        )
+
+    def remove(self) -> Version:
+        """Take tables out of the configuration. Their stored rows stay."""
+        return configure.remove_tables(self.store, self.config, self._tables_at_sites)
+
     def monitor(self) -> Version:
         """Log the status reports that have changed since the last run."""
         return monitor.run_monitor(self.store, self.polls)
@@ -157,6 +172,11 @@ class Commands:
             version = self.store.version(number)
             print(version.number, version.committed_at, version.job)
 
+    def unused(self) -> None:
+        """List the data folders that the last few versions no longer read."""
+        for folder in maintenance.unused_folders(self.store, self.options.keep_versions):
+            print(folder)
+
     def show(self) -> None:
         """Print the first rows of a table or report, or list them all."""
         if self.options.table:
@@ -168,6 +188,10 @@ class Commands:
     def _selection(self) -> list[str] | None:
         return self.options.tables or None
 
+    @property
+    def _tables_at_sites(self) -> DataFrame:
+        return configure.tables_at_sites(self.config, self.options.tables, self.options.sites)
+
     def _import_arguments(self, kind: str) -> dict:
         options = self.options
         layout = "files" if options.page_files else "table"
@@ -213,6 +237,20 @@ def build_parser() -> argparse.ArgumentParser:
     job(Commands.restore, "+")
     job(Commands.setup).add_argument("--slot", choices=SLOTS, help="default: both")
     job(Commands.discover, "*")
+    editor = job(Commands.configure, "+")
+    editor.add_argument("--enabled", action=argparse.BooleanOptionalAction)
+    editor.add_argument("--primary-key", help="column names, separated by commas")
+    editor.add_argument("--delta", help="the date column for incremental loads; empty for none")
+    editor.add_argument("--side-query", help="the query for the second source")
+    editor.add_argument(
+        "--accept-structure",
+        dest="setup_status",
+        action="store_const",
+        const=PENDING,
+        help="let the next setup accept a blocked table as it is now",
+    )
+    for changer in (editor, job(Commands.remove, "+")):
+        changer.add_argument("--sites", type=int, nargs="+", help="default: all")
     job(Commands.monitor)
     job(Commands.publish).add_argument("slot", choices=SLOTS)
     job(Commands.rollback)
@@ -224,8 +262,9 @@ def build_parser() -> argparse.ArgumentParser:
     bucket.add_argument("buckets", type=int)
     views = job(Commands.views)
     views.add_argument("folder")
-    views.add_argument("--slot", choices=SLOTS, default=BLUE)
+    views.add_argument("--slot", choices=SLOTS, help="default: the one that serves each site")
     job(Commands.history)
+    job(Commands.unused).add_argument("keep_versions", type=int)
     show = job(Commands.show)
     show.add_argument("table", nargs="?")
     show.add_argument("--rows", type=int, default=20)

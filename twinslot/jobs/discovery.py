@@ -8,11 +8,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinslot.functions.times import moment
+from twinslot.jobs.configure import new_rows
 from twinslot.model import SITE
 from twinslot.operators.joins import attach
-from twinslot.operators.provenance import align
-from twinslot.plans.configuration import CONFIG, PENDING
+from twinslot.plans.configuration import CONFIG
 from twinslot.sources.status_reports import latest_reports, table_statuses
 from twinslot.store import Store, Version
 
@@ -38,16 +37,8 @@ def run_discovery(
     """
     base = store.current()
     report = store.write(REPORT, _states(polls, config, requested))
-    added = store.read(report.where("state", ADDED)).withColumns(
-        {
-            "enabled": F.lit(True),
-            "primary_key": F.lit(""),
-            "delta": F.lit(""),
-            "setup_status": F.lit(PENDING),
-            "updated_at": moment(run_time),
-        }
-    )
-    extended = store.write(CONFIG, config.unionByName(align(added, config.schema)))
+    added = new_rows(config, store.read(report.where("state", ADDED)), run_time, {})
+    extended = store.write(CONFIG, config.unionByName(added))
     return store.commit(base, "discovery", {CONFIG: extended, REPORT: report})
 
 

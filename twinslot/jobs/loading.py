@@ -56,6 +56,10 @@ class Delivery:
         """``rows`` with this delivery's provenance, in the columns and types of ``stored``."""
         return align(stamp(rows, self.source, self.load_time), stored.schema)
 
+    def all_rows(self, stored: DataFrame) -> DataFrame:
+        """Every row, replays once, ready to be appended to ``stored``."""
+        return self.stamped_like(stored, self.rows.dropDuplicates([*EXTRACT_SCOPE, ROW_ID]))
+
     def incoming(
         self, stored: DataFrame, key: Sequence[str], rule: MergeRule = UPSERT
     ) -> DataFrame:
@@ -156,8 +160,7 @@ def append_delivery(store: Store, name: str, delivery: Delivery) -> Version:
     stored = store.read(table)
     if table.patches or table.buckets:
         table = store.write(name, stored)
-    rows = delivery.stamped_like(stored, delivery.rows.dropDuplicates([ROW_ID]))
-    extended, loaded = _extend(store, name, replace(table, key=()), rows)
+    extended, loaded = _extend(store, name, replace(table, key=()), delivery.all_rows(stored))
     return store.commit(base, "append", {name: extended, f"loaded.{name}": loaded})
 
 

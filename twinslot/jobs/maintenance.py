@@ -61,3 +61,21 @@ def compact(store: Store, names: Sequence[str] | None = None) -> Version:
         if (names is None or name in names) and (table.patches or table.parts[1:])
     }
     return store.commit(base, "compact", store.write_all(base, scattered)) if scattered else base
+
+
+def unused_folders(store: Store, keep_versions: int) -> list[str]:
+    """The data folders that none of the last ``keep_versions`` versions reads. Deletes nothing.
+
+    Versions share folders, so age alone does not tell. The output of a job that is still running,
+    or is yet to be resumed, is listed too.
+    """
+    if keep_versions < 1:
+        raise ValueError("the current version must be kept")
+    newest = store.current().number
+    used = {
+        part.path
+        for number in range(newest, max(newest - keep_versions, 0), -1)
+        for table in store.version(number).tables.values()
+        for part in (*table.parts, *table.patches)
+    }
+    return [folder for folder in store.data_folders() if folder not in used]

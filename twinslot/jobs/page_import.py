@@ -142,8 +142,7 @@ class ImportRun:
 
     def load(self, spec: TableSpec) -> StoredTable:
         """Write one table's next version beside the published one."""
-        name = qualified(BLUE, spec.name)
-        table = self._base.table(name)
+        name, table = qualified(BLUE, spec.name), self._table(spec)
 
         def write() -> dict[str, StoredTable]:
             return {name: self.store.rewrite(name, table, self._merged(spec, table))}
@@ -206,9 +205,13 @@ class ImportRun:
             **{f"records.{spec.name}": table for spec, table in staged.items()},
         }
 
+    def _table(self, spec: TableSpec) -> StoredTable:
+        """The published table, or an empty one for the first import of ``spec``."""
+        empty = StoredTable(spec.site_columns, spec.site_key)
+        return self._base.tables.get(qualified(BLUE, spec.name), empty)
+
     def _stored(self, spec: TableSpec) -> DataFrame:
-        rows = self.store.read(qualified(BLUE, spec.name), self._base)
-        return ensure_provenance(rows, CORE, self.load_time)
+        return ensure_provenance(self.store.read(self._table(spec)), CORE, self.load_time)
 
     def _fetched(self, spec: TableSpec) -> DataFrame:
         """The records of the sites that load, less those that the delta rule leaves out."""

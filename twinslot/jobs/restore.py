@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from twinslot.model import BLUE, GREEN, SITE, qualified
+from twinslot.model import BLUE, GREEN, SITE, SOURCE, LoadRefused, qualified
 from twinslot.operators.joins import attach, union_all
 from twinslot.operators.provenance import align, owned_by
 from twinslot.session import materialize
-from twinslot.store import Store, StoredTable, Version
+from twinslot.store import Store, Version
+from twinslot.store.public_views import at_sites_serving
 
 REPORT = "report.restore"
 
@@ -38,14 +39,17 @@ def restore_source(store: Store, names: Sequence[str], sites: DataFrame, source:
     """Replace the staged rows of ``source`` by its published ones, at the given sites.
 
     Rows of other owners stay. Where a restored row would take the key of one that stays, the
-    site's restore is abandoned in all tables. ``report.restore`` has the outcome and counts.
+    site's restore is abandoned in all tables. Sites that are served from green are left alone.
+    ``report.restore`` has the outcome and counts.
     """
     base = store.current()
-    sites = materialize(sites.select(SITE))
+    sites = materialize(at_sites_serving(store, base, sites.select(SITE), BLUE))
     staged, published = {}, {}
     for name in names:
         table = base.table(qualified(GREEN, name))
-        rows = store.read(base.tables.get(qualified(BLUE, name)) or StoredTable(table.columns))
+        if SOURCE not in table.columns:
+            raise LoadRefused(f"{name} has no provenance, so the rows of {source} are not known")
+        rows = store.read(base.tables.get(qualified(BLUE, name)) or table.emptied())
         staged[name] = store.read(table)
         published[name] = align(rows, staged[name].schema).where(owned_by(source))
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from twinslot.functions.expressions import or_zero
 from twinslot.jobs.loading import EXTRACT_SCOPE, Delivery, text_table
 from twinslot.model import BLUE, CORE, GREEN, SIDE, SITE, qualified, select_tables
-from twinslot.operators.duplicates import ROW_ID, faulty_keys
+from twinslot.operators.duplicates import faulty_keys
 from twinslot.operators.joins import attach, union_all
 from twinslot.operators.merge import (
     ACTION,
@@ -150,8 +150,8 @@ def _stage(
         incoming = table.colocated(delivery.incoming(stored, table.key))
         rows = merge(stored, incoming, table.key, rule)
     else:
-        added = delivery.stamped_like(stored, delivery.rows.dropDuplicates([ROW_ID]))
-        rows = stored.unionByName(added.withColumn(ACTION, F.lit(INSERT)), allowMissingColumns=True)
+        added = delivery.all_rows(stored).withColumn(ACTION, F.lit(INSERT))
+        rows = union_all([stored, added], fill_missing=True)
     return store.rewrite(qualified(GREEN, name), table, rows)
 
 
@@ -165,7 +165,7 @@ def _sync(
     sites: DataFrame | None = None,
 ) -> StoredTable:
     target = qualified(BLUE, name)
-    table = base.tables.get(target) or StoredTable(staged.without(ACTION).columns, staged.key)
+    table = base.tables.get(target) or staged.without(ACTION).emptied()
     published = store.read(table)
     origin = align(store.read(staged), published.schema)
     if sites is not None:

@@ -18,7 +18,7 @@ from twinslot.operators.joins import attach, union_all
 from twinslot.operators.provenance import align
 from twinslot.session import concurrently
 from twinslot.store import Store, StoredTable, Version
-from twinslot.store.public_views import slot_tables
+from twinslot.store.public_views import at_sites_serving, slot_tables
 
 REPORT = "report.slot_sync"
 SUMMARY = "report.slot_sync_summary"
@@ -42,8 +42,9 @@ def sync_slots(
 ) -> Version:
     """Replace each site's staged rows by its published ones, in all tables or the selected.
 
-    A site without published rows in a table is ``skipped`` and keeps its staged ones. A table
-    that cannot be copied gets one ``error`` row, without a site, and does not stop the others.
+    A site is ``skipped``, and keeps its green rows, if it has no blue ones in the table or is
+    served from green, as after a rollback. A table that cannot be copied gets one ``error`` row,
+    without a site, and does not stop the others.
     ``report.slot_sync`` has the outcomes, and ``report.slot_sync_summary`` their roll-up.
     """
     base = store.current()
@@ -71,11 +72,13 @@ def sync_slots(
 
 def _copy_table(store: Store, base: Version, name: str) -> tuple[StoredTable, DataFrame]:
     blue, green = (base.tables.get(qualified(slot, name)) for slot in (BLUE, GREEN))
-    empty = StoredTable((blue or green).columns, (blue or green).key)
-    published = store.read(blue or empty)
+    empty = (blue or green).emptied()
+    published = at_sites_serving(store, base, store.read(blue or empty), BLUE)
     staged = align(store.read(green or empty), published.schema)
     kept = attach(staged, published.select(SITE).distinct(), [SITE], "left_anti")
-    written = store.write(qualified(GREEN, name), published.unionByName(kept), empty.key)
+    target = green or empty
+    copies = target.colocated(published.unionByName(kept))
+    written = store.rewrite(qualified(GREEN, name), target, copies)
 
     counted = {"rows_before": staged, "rows_copied": published, "rows_after": store.read(written)}
     counts = (

@@ -63,6 +63,11 @@ class TableSpec:
     def value_columns(self) -> tuple[str, ...]:
         return tuple(name for name in self.columns if name not in self.key)
 
+    @property
+    def site_columns(self) -> dict[str, str]:
+        """The Spark type of each stored column, provenance aside."""
+        return {SITE: "bigint", **{field.name: field.type for field in self.fields}}
+
     @property
     def site_key(self) -> tuple[str, ...]:
         """The key of the stored table, which holds the rows of all sites."""

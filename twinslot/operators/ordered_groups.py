@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType
 from twinslot.functions.expressions import or_zero
 
 MIN_BLOCK_ROWS_SETTING = "spark.twinslot.minBlockRows"
-MIN_BLOCK_ROWS = 100_000
+MIN_BLOCK_ROWS = 20_000
 SAMPLES_PER_BLOCK = 32
 
 _BLOCK = "_block"

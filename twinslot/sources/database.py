@@ -7,9 +7,10 @@ to the executors instead, which run them over DB-API connections.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass
+from datetime import datetime
 from typing import Any
 
 import pyarrow as pa
@@ -18,10 +19,12 @@ from pyspark.sql import functions as F
 
 from twinslot.functions.expressions import or_zero
 from twinslot.functions.text import SAFE_NAME, matches
-from twinslot.model import SITE
+from twinslot.functions.times import moment
+from twinslot.model import DELIVERY_ORDER, SITE
 from twinslot.operators.joins import attach
 from twinslot.operators.provenance import with_safe_names
 from twinslot.store import Store, Version
+from twinslot.store.files import Files
 
 FETCH_SIZE = 5_000
 SLICE_ROWS = 1_000_000
@@ -85,10 +88,16 @@ def read_query(
     return with_safe_names(load(statement, **split))
 
 
+def read_query_file(spark: SparkSession, url: str, path: str, **options: Any) -> DataFrame:
+    """:func:`read_query` for the query in an ``.sql`` file."""
+    return read_query(spark, url, Files(spark).read_text(path), **options)
+
+
 def extract_tables(
     store: Store,
     queries: DataFrame,
     database: Database,
+    extracted_at: datetime,
     fetch_size: int = FETCH_SIZE,
     slice_rows: int = SLICE_ROWS,
 ) -> Version:
@@ -100,62 +109,65 @@ def extract_tables(
     ``slice_rows`` rows is read in slices by several tasks, so it must not change meanwhile.
     """
     base = store.current()
-    runnable = queries.where("runnable")
-    counting = F.format_string("SELECT COUNT(*) FROM (%s\n) q", "query_text")
-    sliceable = runnable.where(matches(F.col("key_list"), f"{SAFE_NAME}(,{SAFE_NAME})*"))
-    sizes = _fetch(
-        sliceable.select(*_TABLE, F.lit(0).alias("first_row"), counting.alias("statement")),
-        database,
-        fetch_size,
-    )
-    large = sizes.select(*_TABLE, F.get(F.get("rows", 0), 0).try_cast("bigint").alias("size"))
-    large = large.where(F.col("size") > slice_rows)
-
-    first_row = F.col("first_row")
-    sliced = F.concat(
-        F.format_string("SELECT * FROM (%s\n) q ORDER BY %s ", "query_text", "key_list"),
-        F.format_string(database.slice_clause, first_row, F.lit(slice_rows)),
-    )
-    statements = (
-        runnable.join(large, _TABLE, "left")
-        .withColumn(
-            "first_row", F.explode_outer(F.sequence(F.lit(0), F.col("size") - 1, F.lit(slice_rows)))
-        )
+    statements = _statements(queries.where("runnable"), database, slice_rows)
+    is_row = F.col("index").isNotNull()
+    rows = (
+        _fetch(statements, database, fetch_size)
+        .select("*", F.posexplode_outer("rows").alias("index", "values"))
         .select(
             *_TABLE,
-            or_zero(first_row).alias("first_row"),
-            F.when(first_row.isNull(), F.col("query_text")).otherwise(sliced).alias("statement"),
-        )
-    )
-    rows = _fetch(statements, database, fetch_size).select(
-        "*", F.posexplode_outer("rows").alias("index", "values")
-    )
-    landed = store.write(
-        LANDED,
-        rows.select(
-            *_TABLE,
-            (first_row + F.col("index")).alias("row_id"),
+            F.lit(base.number + 1).cast("bigint").alias("extract_id"),
+            moment(extracted_at).alias("extracted_at"),
+            (F.col("first_row") + F.col("index")).alias("row_id"),
             F.map_from_arrays("columns", "values").alias("record"),
-            F.when(F.col("index").isNull(), "outcome").otherwise("row").alias("kind"),
-            F.when(F.col("index").isNull(), F.array_join("columns", ",")).alias("column_names"),
+            F.when(is_row, "row").otherwise("outcome").alias("kind"),
+            F.when(~is_row, F.array_join("columns", ",")).alias("column_names"),
             "error_text",
-        ),
+        )
     )
+    landed = store.write(LANDED, rows)
     tables = {
-        LANDED: landed.where("kind", "row").select(*_TABLE, "row_id", "record"),
+        LANDED: landed.where("kind", "row").without("column_names", "error_text"),
         REPORT: store.write(REPORT, _outcomes(queries, store.read(landed))),
     }
     return store.commit(base, "side extract", tables)
 
 
-def landed_rows(store: Store, table_name: str, columns: list[str]) -> DataFrame:
-    """One table's landed rows as text ``columns``, from the sites whose query ran to its end."""
+def landed_rows(store: Store, table_name: str, columns: Sequence[str]) -> DataFrame:
+    """One table's rows as a delivery of text ``columns``, from the queries that succeeded."""
     version = store.current()
     is_table = F.upper("table_name") == table_name.upper()
     complete = store.read(REPORT, version).where(is_table & (F.col("status") == "success"))
     rows = store.read(LANDED, version).where(is_table)
+    values = (F.col("record")[name].alias(name) for name in columns)
     return attach(rows, complete.select(*_TABLE), _TABLE, "left_semi").select(
-        SITE, "row_id", *(F.col("record")[name].alias(name) for name in columns)
+        SITE, "extract_id", *DELIVERY_ORDER, *values
+    )
+
+
+def _statements(queries: DataFrame, database: Database, slice_rows: int) -> DataFrame:
+    """One statement per query, or one per slice where a count shows that the result is large."""
+    keyed = queries.where(matches(F.col("key_list"), f"{SAFE_NAME}(,{SAFE_NAME})*"))
+    counting = F.format_string("SELECT COUNT(*) FROM (%s\n) q", "query_text").alias("statement")
+    large = (
+        _fetch(keyed.select(*_TABLE, F.lit(0).alias("first_row"), counting), database, 1)
+        .select(*_TABLE, F.get(F.get("rows", 0), 0).try_cast("bigint").alias("size"))
+        .where(F.col("size") > slice_rows)
+    )
+    first_row = F.col("first_row")
+    first_rows = F.sequence(F.lit(0), F.col("size") - 1, F.lit(slice_rows))
+    sliced = F.concat(
+        F.format_string("SELECT * FROM (%s\n) q ORDER BY %s ", "query_text", "key_list"),
+        F.format_string(database.slice_clause, first_row, F.lit(slice_rows)),
+    )
+    return (
+        queries.join(large, _TABLE, "left")
+        .withColumn("first_row", F.explode_outer(first_rows))
+        .select(
+            *_TABLE,
+            or_zero(first_row).alias("first_row"),
+            F.when(first_row.isNull(), F.col("query_text")).otherwise(sliced).alias("statement"),
+        )
     )
 
 

@@ -17,7 +17,7 @@ WITHOUT_PROVENANCE = ("prps",)
 
 
 def _stored_columns(spec: TableSpec) -> dict[str, str]:
-    own = {SITE: "bigint", **{field.name: field.type for field in spec.fields}}
+    own = spec.site_columns
     return own if spec.name in WITHOUT_PROVENANCE else {**own, **PROVENANCE}
 
 

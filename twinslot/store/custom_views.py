@@ -14,6 +14,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from twinslot.model import SLOTS, qualified
+from twinslot.store.public_views import public_rows
 from twinslot.store.versions import Store, Version
 
 _HEADER = re.compile(
@@ -62,18 +63,23 @@ class ViewRefresh:
 def refresh_views(
     store: Store,
     folder: str,
-    slot: str,
+    slot: str | None = None,
     version: Version | None = None,
     parameters: Mapping[str, object] | None = None,
 ) -> list[ViewRefresh]:
-    """Make a session view of each ``*.sql`` in ``folder``, in name order, despite any failure."""
-    if slot not in SLOTS:
+    """Make a session view of each ``*.sql`` in ``folder``, in name order, despite any failure.
+
+    The views read ``slot``, or if that is None, whichever slot serves each site.
+    """
+    if slot not in (*SLOTS, None):
         raise ValueError(f"unknown slot {slot!r}; expected one of {SLOTS}")
     if not store.files.exists(folder):
         raise FileNotFoundError(f"no folder of view templates at {folder}")
     version = version or store.current()
 
     def read_table(table: str) -> DataFrame:
+        if slot is None:
+            return public_rows(store, table, version)
         return store.read(qualified(slot, table), version)
 
     def refresh(file_name: str) -> ViewRefresh:

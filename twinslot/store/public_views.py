@@ -28,21 +28,30 @@ def default_slot(version: Version) -> Column:
 
 def served_rows(store: Store, table: str, version: Version) -> DataFrame:
     """The public rows of ``table``, followed by the ``served_slot`` that they come from."""
-    rows = union_all(
-        without_provenance(store.read(qualified(slot, table), version)).withColumn(
-            SERVED_SLOT, F.lit(slot)
-        )
-        for slot in SLOTS
-        if qualified(slot, table) in version.tables
+    slots = [slot for slot in SLOTS if qualified(slot, table) in version.tables]
+    if not slots:
+        raise LookupError(f"version {version.number} has no table {table}")
+    copies = (
+        store.read(qualified(slot, table), version).withColumn(SERVED_SLOT, F.lit(slot))
+        for slot in slots
     )
+    rows = union_all(map(without_provenance, copies), fill_missing=True)
+    return at_sites_serving(store, version, rows, F.col(SERVED_SLOT))
+
+
+def at_sites_serving(
+    store: Store, version: Version, rows: DataFrame, slot: Column | str
+) -> DataFrame:
+    """Those of ``rows`` whose site is served from ``slot``."""
     if SERVED_SLOTS not in version.tables:
-        return rows.where(F.col(SERVED_SLOT) == default_slot(version))
+        return rows.where(default_slot(version) == slot)
     chosen = store.read(SERVED_SLOTS, version).select(SITE, F.col(SERVED_SLOT).alias("_chosen"))
-    return (
-        attach(rows, chosen, [SITE])
-        .where(F.col(SERVED_SLOT) == F.coalesce("_chosen", default_slot(version)))
-        .drop("_chosen")
-    )
+    served = F.coalesce("_chosen", default_slot(version))
+    return attach(rows, chosen, [SITE]).where(served == slot).drop("_chosen")
+
+
+def public_rows(store: Store, table: str, version: Version) -> DataFrame:
+    return served_rows(store, table, version).drop(SERVED_SLOT)
 
 
 def open_views(store: Store, version: Version | None = None) -> list[str]:
@@ -61,10 +70,8 @@ def stale_views(store: Store, version: Version | None = None) -> list[str]:
 
 
 def _public_views(store: Store, version: Version) -> dict[str, DataFrame]:
-    return {
-        f"public_{table}": served_rows(store, table, version).drop(SERVED_SLOT)
-        for table in slot_tables(version, *SLOTS)
-    }
+    tables = slot_tables(version, *SLOTS)
+    return {f"public_{table}": public_rows(store, table, version) for table in tables}
 
 
 def _differing(store: Store, views: dict[str, DataFrame]) -> list[str]:

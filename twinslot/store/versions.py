@@ -17,7 +17,6 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinslot.operators.dedupe import last_per_key
 from twinslot.operators.joins import union_all
 from twinslot.operators.lookup import rows_without_keys
 from twinslot.session import concurrently
@@ -56,6 +55,9 @@ class StoredTable:
         """``rows`` partitioned like this table, so that a join on the key leaves it in place."""
         return rows.repartition(self.buckets, *self.key) if self.buckets else rows
 
+    def emptied(self) -> StoredTable:
+        return replace(self, parts=(), patches=())
+
     def without(self, *names: str) -> StoredTable:
         """The same files, hiding some columns."""
         return self.select(*(name for name in self.columns if name not in names))
@@ -134,13 +136,22 @@ class Store:
             self._scan(table, [patch]).withColumn("_patch", F.lit(number))
             for number, patch in enumerate(table.patches)
         )
-        newest = last_per_key(patches, table.key, ["_patch"]) if table.patches[1:] else patches
-        return rows_without_keys(rows, patches, table.key).unionByName(newest.drop("_patch"))
+        newest = patches.drop("_patch")
+        if len(table.patches) > 1:
+            values = table.without(*table.key).columns
+            latest = (F.max_by(name, "_patch").alias(name) for name in values)
+            newest = patches.groupBy(*table.key).agg(*latest)
+        return rows_without_keys(rows, patches, table.key).unionByName(newest)
 
     def new_folder(self, name: str) -> str:
         """A path for output that no run has used before."""
         return f"{self.root}/data/{name}-{uuid.uuid4().hex}"
 
+    def data_folders(self) -> list[str]:
+        data = f"{self.root}/data"
+        names = self.files.names(data) if self.files.exists(data) else []
+        return [f"{data}/{name}" for name in names]
+
     def write(
         self, name: str, rows: DataFrame, key: Sequence[str] = (), partition_by: Sequence[str] = ()
     ) -> StoredTable:

@@ -84,7 +84,7 @@ def _merge_batch(
     newest = last_per_key(rows, table.key, order).withColumn(SEQUENCE, F.struct(*order))
     # Files from before the stream lack the column and read as null, which any position follows.
     table = replace(table, columns={**table.columns, SEQUENCE: dict(newest.dtypes)[SEQUENCE]})
-    incoming = align(newest, store.read(StoredTable(table.columns)).schema)
+    incoming = align(newest, store.read(table.emptied()).schema)
     later_only = replace(rule, sequence_column=SEQUENCE)
     merged, _ = write_increment(store, name, table, incoming, later_only)
     return merged
