@@ -86,6 +86,9 @@ def test_a_text_table_is_created_only_once(spark, store):
     assert store.read("new").columns == ["site_id", "code", "amount", "_source", "_imported_at"]
     assert loading.create_as_text(store, "new", delivery(spark, ("B", 2)), KEY) == created
 
+    loading.create_as_text(store, "keyless", delivery(spark, ("A", 1), ("A", 2)), key=[])
+    assert rows(store.read("keyless"), "amount") == bag(("1",), ("2",))
+
 
 def test_only_real_changes_are_passed_on(spark, store, first_version):
     offered = delivery(spark, ("A", 1), ("B", 3), ("C", 4))

@@ -62,6 +62,9 @@ def test_fields_match_in_any_case_and_faults_are_named(spark):
         '{"code":"x","CODE":"y","Code":"z","other":1}': ("z", None, None, None),
         '{"code":"x","CODE":null}': (None, None, None, "null_key"),
         '{"code":12,"note":{"a": [true]}}': ("12", None, '{"a":[true]}', None),
+        '{"code":"a","note":12345678.50}': ("a", None, "12345678.50", None),
+        '{"code":"a","note":[1e3,"1.0"]}': ("a", None, '[1e3,"1.0"]', None),
+        '{"code":"a","note":"\\":1.0,"}': ("a", None, '":1.0,', None),
         '{"code":"abc","amount":""}': ("abc", None, None, "bad_value"),
         '{"code":"abc","amount":"1.005"}': ("abc", Decimal("1.01"), None, "too_long"),
         '{"code":"a","amount":1234567890123456789.01}': (

@@ -34,14 +34,15 @@ def view_verdicts(
         .groupBy(*_TABLE)
         .agg(name.alias("_name"), F.min(source).alias("view_source"))
     )
-    tables = _in_schema(catalog, slot).select(SITE, name.alias("_name"), F.lit(True).alias("_held"))
+    tables = _in_schema(catalog, slot).select(SITE, name.alias("_name")).distinct()
+    held = tables.withColumn("_held", F.lit(True))
     verdict = (
         F.when(F.col("_held").isNull() & ~name.isin(_lower(custom_views)), "unmanaged")
         .when(name.isin(_lower(failed_views)), "ignored")
         .when(schema_part(source) == slot, "ok")
         .otherwise("wrong")
     )
-    judged = views.join(tables.distinct(), [SITE, "_name"], "left").select(
+    judged = views.join(held, [SITE, "_name"], "left").select(
         SITE,
         F.col("table_name").alias("view_name"),
         schema_part(source).alias("source_slot"),

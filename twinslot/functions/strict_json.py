@@ -15,6 +15,14 @@ from twinslot.functions.expressions import computed_once, let
 
 PARSED = "_parsed"
 
+# A code point that Unicode reserves for internal use, so that it is not found in delivered text.
+_MARK = chr(0xFFFF)
+# A number that is not simply an integer; one that Java prints as it was written; and all the
+# strings, integers and punctuation from the end of the last match up to the next such number.
+_FRACTION = "(?:-?[0-9]++[.eE][0-9.eE+-]++|-0)"
+_PLAIN_FRACTION = r"-?(?!0\.000)[0-9]{1,7}\.(?:0|[0-9]{0,5}[1-9])\b"
+_BEFORE_FRACTION = r'\G(?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|(?!-0)-?[0-9]++(?![.eE]))*+'
+
 
 def with_json(rows: DataFrame, text_column: str) -> DataFrame:
     """Parse ``text_column`` once into a column that :func:`document` reads.
@@ -39,6 +47,25 @@ def document() -> Json:
     return Json(F.col(PARSED), "$[0]")
 
 
+def has_fragile_fractions(json_text: Column) -> Column:
+    """Whether the text may hold a number that would not come back from a double as written."""
+    return json_text.rlike(rf"[:,\[]\s*+(?={_FRACTION})(?!{_PLAIN_FRACTION})")
+
+
+def protect_fractions(json_text: Column) -> Column:
+    """Turn each number with a fraction or exponent into a marked string.
+
+    ``from_json`` would pass it through a double, which changes its form and drops digits.
+    """
+    return F.regexp_replace(json_text, f"({_BEFORE_FRACTION})({_FRACTION})", f'$1"{_MARK}$2"')
+
+
+def restore_fractions(value: Column) -> Column:
+    """Undo :func:`protect_fractions` in the text of one value."""
+    restored = F.regexp_replace(value, f'"?{_MARK}({_FRACTION})"?', "$1")
+    return F.when(value.contains(_MARK), restored).otherwise(value)
+
+
 @dataclass(frozen=True)
 class Json:
     """A place inside a VARIANT. Descending only extends the path and copies nothing."""
@@ -66,10 +93,15 @@ class Json:
     def is_object(self) -> Column:
         return self.cast("struct<>").isNotNull()
 
+    @property
+    def objects(self) -> Column:
+        """For an array, one that is null wherever an element is no object; else null."""
+        return self.cast("array<struct<>>")
+
     @property
     def length(self) -> Column:
         """The number of elements of an array; null for anything else."""
-        return F.array_size(self.cast("array<struct<>>"))
+        return F.array_size(self.objects)
 
     @property
     def string(self) -> Column:

@@ -65,12 +65,12 @@ def _states(polls: DataFrame, config: DataFrame, requested: Sequence[str] | None
             F.posexplode(F.array_union(offered, F.lit(wanted))).alias("_index", "table_name"),
         )
     )
-    known = config.select(SITE, F.upper(name).alias("table_name"), F.lit(True).alias("_known"))
+    known = config.select(SITE, F.upper(name).alias("table_name")).distinct()
     state = (
         F.when(F.col("_index") >= F.col("_offered_count"), NOT_OFFERED)
         .when(F.col("_known"), KNOWN)
         .when(F.lit(requested is None) | name.isin(wanted), ADDED)
         .otherwise(NOT_ADDED)
     )
-    matched = names.join(known.distinct(), [SITE, "table_name"], "left")
+    matched = names.join(known.withColumn("_known", F.lit(True)), [SITE, "table_name"], "left")
     return matched.select(SITE, name, state.alias("state"))

@@ -1,21 +1,21 @@
 """Loading one delivery into one stored table.
 
-Every load publishes a new version of the table. With it come ``rejected.<table>``, the delivered
-rows with a null key, and ``loaded.<table>``, the rows that were written with their ``_action``.
+Every load publishes a new version of the table. With it come ``loaded.<table>``, the rows that
+were written with their ``_action``, and ``rejected.<table>``, any that came with a null key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
-from datetime import datetime
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinslot.model import DELIVERY_ORDER, PROVENANCE, SITE
+from twinslot.model import DELIVERY_COLUMNS, EXTRACT_SCOPE, PROVENANCE, SITE
 from twinslot.operators import dedupe
-from twinslot.operators.duplicates import ROW_ID, require_sound_keys
+from twinslot.operators.delivery import Delivery
+from twinslot.operators.duplicates import require_sound_keys
 from twinslot.operators.joins import union_all
 from twinslot.operators.lookup import rows_without_keys
 from twinslot.operators.merge import (
@@ -30,52 +30,15 @@ from twinslot.operators.merge import (
     merge_in_turn,
     written_rows,
 )
-from twinslot.operators.provenance import align, stamp, with_safe_names, without_provenance
+from twinslot.operators.provenance import with_safe_names, without_provenance
 from twinslot.session import materialize, side_by_side
 from twinslot.store import Part, Store, StoredTable, Version
 
-# The columns that describe a delivery rather than the delivered table.
-EXTRACT_SCOPE = (SITE, "extract_id")
-DELIVERY_COLUMNS = (*EXTRACT_SCOPE, "origin", *DELIVERY_ORDER)
-
 # Every reader pays for a table's patches, so beyond these limits it is rewritten instead.
 MAX_PATCHES = 8
 MAX_PATCH_SHARE = 0.5
 
 
-@dataclass(frozen=True)
-class Delivery:
-    """Rows from ``source``. Of several with the same key, the greatest in ``order`` is newest."""
-
-    rows: DataFrame
-    source: str
-    load_time: datetime | Column
-    order: Sequence[str] = DELIVERY_ORDER
-
-    def stamped_like(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
-        """``rows`` with this delivery's provenance, in the columns and types of ``stored``."""
-        return align(stamp(rows, self.source, self.load_time), stored.schema)
-
-    def all_rows(self, stored: DataFrame) -> DataFrame:
-        """Every row, replays once, ready to be appended to ``stored``."""
-        return self.stamped_like(stored, self.rows.dropDuplicates([*EXTRACT_SCOPE, ROW_ID]))
-
-    def incoming(
-        self, stored: DataFrame, key: Sequence[str], rule: MergeRule = UPSERT
-    ) -> DataFrame:
-        """One row per complete key, ready to be merged into ``stored`` under ``rule``."""
-        needed = [
-            field
-            for field in without_provenance(stored).schema
-            if field.name in key or rule.insert_new or rule.updates(field.name)
-        ]
-        names = {field.name for field in needed}
-        needed += [self.rows.schema[name] for name in self.order if name not in names]
-        keyed = dedupe.with_full_key(align(self.rows, needed), key)
-        reduce = dedupe.last_values_per_key if rule.null_keeps else dedupe.last_per_key
-        return self.stamped_like(stored, reduce(keyed, key, self.order))
-
-
 def merge_delivery(
     store: Store, name: str, delivery: Delivery, rule: MergeRule = UPSERT, strict: bool = False
 ) -> Version:
@@ -181,7 +144,8 @@ def create_as_text(store: Store, name: str, delivery: Delivery, key: Sequence[st
         return base
 
     def create(table: StoredTable, stored: DataFrame) -> tuple[StoredTable, StoredTable]:
-        return _extend(store, name, table, delivery.incoming(stored, table.key))
+        rows = delivery.incoming(stored, table.key) if table.key else delivery.all_rows(stored)
+        return _extend(store, name, table, rows)
 
     return _load(store, base, "create", name, text_table(delivery.rows, key), delivery.rows, create)
 

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinslot.functions.expressions import or_zero
-from twinslot.jobs.loading import EXTRACT_SCOPE, Delivery, text_table
-from twinslot.model import BLUE, CORE, GREEN, SIDE, SITE, qualified, select_tables
+from twinslot.jobs.loading import text_table
+from twinslot.model import BLUE, CORE, EXTRACT_SCOPE, GREEN, SIDE, SITE, qualified, select_tables
+from twinslot.operators.delivery import Delivery
 from twinslot.operators.duplicates import faulty_keys
 from twinslot.operators.joins import attach, union_all
 from twinslot.operators.merge import (
@@ -126,8 +127,9 @@ def _outcomes(
 
     def faulty_sites(name: str) -> DataFrame:
         key = [column for column in staging[name].key if column != SITE]
-        faults = faulty_keys(deliveries[name], EXTRACT_SCOPE, key).where(F.lit(bool(key)))
-        return faults.select(SITE, F.lit(name).alias("table_name"), F.lit(True).alias("faulty"))
+        rows = deliveries[name]
+        faults = faulty_keys(rows, EXTRACT_SCOPE, key) if key else rows.limit(0)
+        return faults.select(SITE, F.lit(name).alias("table_name"))
 
     # A site has no more rows here than the run has tables.
     site = Window.partitionBy(SITE)
@@ -137,7 +139,7 @@ def _outcomes(
         .when(F.bool_or(F.col("known") & F.col("faulty")).over(site), "failed")
         .otherwise("success")
     )
-    faults = union_all(map(faulty_sites, staging)).distinct()
+    faults = union_all(map(faulty_sites, staging)).distinct().withColumn("faulty", F.lit(True))
     return tables.join(faults, _TABLE, "left").select(*_TABLE, outcome.alias("outcome"))
 
 

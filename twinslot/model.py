@@ -19,8 +19,13 @@ PROVENANCE = {SOURCE: "string", IMPORTED_AT: "timestamp_ntz"}
 CORE = "core"
 SIDE = "side"
 
-# A delivered row is newer than another if it is greater in these columns.
-DELIVERY_ORDER = ("extracted_at", "row_id")
+# The columns that describe a delivery rather than the delivered table. A row is newer than another
+# if it is greater in the delivery order, and a replay of it if it has the same row id.
+ROW_ID = "row_id"
+ORIGIN = "origin"
+EXTRACT_SCOPE = (SITE, "extract_id")
+DELIVERY_ORDER = ("extracted_at", ROW_ID)
+DELIVERY_COLUMNS = (*EXTRACT_SCOPE, ORIGIN, *DELIVERY_ORDER)
 
 
 class LoadRefused(Exception):
@@ -40,6 +45,10 @@ class Field:
     max_length: int | None = None
     pattern: str | None = None
 
+    @property
+    def takes_any_text(self) -> bool:
+        return self.type == "string" and self.pattern is None
+
 
 @dataclass(frozen=True)
 class TableSpec:

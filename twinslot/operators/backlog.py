@@ -8,15 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinslot.functions.expressions import any_null
-from twinslot.model import SOURCE
+from twinslot.model import ORIGIN, ROW_ID, SOURCE
 from twinslot.operators.dedupe import with_full_key
-from twinslot.operators.duplicates import ROW_ID
 from twinslot.operators.joins import attach
 from twinslot.operators.merge import ACTION, INSERT, SKIPPED, UPDATE, action_counts, is_protected
 from twinslot.operators.pairs import is_stored, new, old, pair_rows
 
-ORIGIN = "origin"
-
 
 def replay_counts(
     base: DataFrame, feed: DataFrame, key: Sequence[str], load: Sequence[str], protected_source: str

@@ -60,6 +60,8 @@ def _one_per_key(
     order: Sequence[str],
     aggregates: Sequence[Column],
 ) -> DataFrame:
+    if not key:
+        raise ValueError("rows cannot be reduced without a key")
     # The other columns break any tie, so that a retried task chooses the same row.
     others = [name for name in rows.columns if name not in (*key, *order)]
     chosen = rows.groupBy(*key).agg(choose(F.struct(*order, *others)).alias("_row"), *aggregates)

@@ -14,13 +14,11 @@ from pyspark.sql import functions as F
 
 from twinslot.functions.expressions import any_null, names_where
 from twinslot.functions.text import key_texts
-from twinslot.model import LoadRefused
+from twinslot.model import ROW_ID, LoadRefused
 from twinslot.operators.joins import attach
 from twinslot.operators.ordered_groups import OrderedGroups
 from twinslot.session import materialize
 
-ROW_ID = "row_id"
-
 # How a null is shown, and so compared, when the rows of a group are explained.
 NULL_TEXT = "None"
 

@@ -106,8 +106,9 @@ def drift_history(definitions: DataFrame, config: DataFrame, catalog: DataFrame)
     """
     stored = (
         catalog.where(F.col("table_schema") == BLUE)
-        .select(SITE, F.col("table_name").alias("_name"), F.lit(True).alias("_stored"))
+        .select(SITE, F.col("table_name").alias("_name"))
         .distinct()
+        .withColumn("_stored", F.lit(True))
     )
     order = OrderedGroups(definitions, [SITE, "table_name"], FETCH_ORDER)
     fetches = with_fingerprints(definitions, config).drop("columns", "keys_csv")

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from twinslot.functions.expressions import or_zero
 from twinslot.functions.times import moment
 from twinslot.jobs import loading, maintenance
-from twinslot.jobs.loading import Delivery
 from twinslot.ledger import DOCUMENT_LINES
 from twinslot.model import CORE, GREEN, IMPORTED_AT, SIDE, SITE, SLOT, SOURCE
 from twinslot.operators.backlog import replay_counts
+from twinslot.operators.delivery import Delivery
 from twinslot.operators.joins import union_all
 from twinslot.operators.merge import ACTION, UPSERT, MergeRule
 from twinslot.queries.night import CORE_LOAD_TIME, SIDE_LOAD_TIME, fresh_store

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from twinslot.audit.catalog import tables_without_view, view_verdicts
 from twinslot.functions.expressions import or_zero
 from twinslot.jobs import slot_sync as sync_job
-from twinslot.jobs.loading import Delivery, merge_deliveries
+from twinslot.jobs.loading import merge_deliveries
 from twinslot.jobs.publishing import publish_slot, roll_back
 from twinslot.ledger import DOCUMENT_LINES, TABLES
 from twinslot.model import BLUE, CORE, GREEN, SIDE, SITE, SLOTS, SOURCE, qualified
+from twinslot.operators.delivery import Delivery
 from twinslot.operators.diff import changed_rows
 from twinslot.operators.hierarchy import subtree_totals
 from twinslot.operators.joins import union_all

@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinslot.jobs.loading import EXTRACT_SCOPE, Delivery
 from twinslot.ledger import DOCUMENT_LINES as LINES
-from twinslot.model import CORE, DELIVERY_ORDER, SIDE, SITE
+from twinslot.model import CORE, DELIVERY_ORDER, EXTRACT_SCOPE, ROW_ID, SIDE, SITE
 from twinslot.operators import duplicates
 from twinslot.operators.dedupe import last_per_key, with_full_key
+from twinslot.operators.delivery import Delivery
 from twinslot.operators.diff import beside_stored, changed_values
-from twinslot.operators.duplicates import ROW_ID
 from twinslot.operators.lookup import match_as_text, rows_for_keys
 from twinslot.queries.night import CORE_LOAD_TIME
 from twinslot.session import materialize

@@ -49,7 +49,7 @@ def parse_exports(pages: DataFrame, spec: TableSpec) -> DataFrame:
     bad_value = any_of(
         F.col(field.name).isNotNull() & values[field.name].isNull()
         for field in spec.fields
-        if field.type != "string" or field.pattern
+        if not field.takes_any_text
     )
     fault = (
         F.when(refused, "unreadable")

@@ -7,12 +7,20 @@ missing. Any other body is unreadable.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinslot.functions.conversion import converted
 from twinslot.functions.expressions import any_of, let
-from twinslot.functions.strict_json import document, with_json
+from twinslot.functions.strict_json import (
+    document,
+    has_fragile_fractions,
+    protect_fractions,
+    restore_fractions,
+    with_json,
+)
 from twinslot.model import SITE, TableSpec
 
 EXTRACT = (SITE, "table_name", "extract_id")
@@ -22,7 +30,6 @@ RECORD_ORDER = ("extract_id", "page_offset", "row_index")
 DEFAULT_PAGE_SIZE = 99
 
 _RECORD = "map<string,string>"
-_LONGER_THAN_A_DOUBLE = "-?[0-9.]{17}"
 
 
 def json_pages(pages: DataFrame, *specs: TableSpec) -> DataFrame:
@@ -68,31 +75,36 @@ def read_records(pages: DataFrame, spec: TableSpec, keep_unreadable: bool = Fals
     ``bad_value`` or ``too_long``. With ``keep_unreadable``, an unreadable page also gives a row,
     with the fault ``unreadable``.
     """
-    records, readable = _records(), F.lit(True)
-    if keep_unreadable:
-        records = F.coalesce(records, F.array(F.lit(None).cast(_RECORD)))
-        readable = document()["data"].is_object | document().length.isNotNull()
-    place = [*RECORD_ORDER, SITE]
-    bodies = json_pages(pages, spec).select(SITE, "extract_id", "page_offset", "body").distinct()
-    names = F.transform(F.reverse(F.map_keys("_record")), lambda name: F.lower(name))
-    members = (
-        with_json(bodies, "body")
-        .withColumn("_readable", readable)
-        .select("*", F.posexplode(records).alias("row_index", "_record"))
-        .withColumns({"_names": names, "_values": F.map_values("_record")})
-    )
-    texts = members.select(*place, "_readable", *map(_member_text, spec.columns))
+    texts = _record_texts(json_pages(pages, spec), spec.columns, keep_unreadable)
     values = {f"_typed_{field.name}": converted(F.col(field.name), field) for field in spec.fields}
     return texts.withColumns(values).select(
-        *place,
+        *RECORD_ORDER,
+        SITE,
         *(F.col(f"_typed_{name}").alias(name) for name in spec.columns),
         _fault(spec).alias("fault"),
     )
 
 
-def _member_text(column: str) -> Column:
-    from_the_end = F.array_position("_names", column.lower()).cast("int")
-    return F.get("_values", F.array_size("_values") - from_the_end).alias(column)
+def _record_texts(pages: DataFrame, columns: Sequence[str], keep_unreadable: bool) -> DataFrame:
+    records, readable = _records(), F.lit(True)
+    if keep_unreadable:
+        records = F.coalesce(records, F.array(F.lit(None).cast(_RECORD)))
+        readable = document()["data"].is_object | document().length.isNotNull()
+    names = F.transform(F.reverse(F.map_keys("_record")), lambda name: F.lower(name))
+    texts = F.map_values("_record")
+    texts = F.when(F.col("_fragile"), F.transform(texts, restore_fractions)).otherwise(texts)
+
+    def last_text(column: str) -> Column:
+        from_the_end = F.array_position("_names", column.lower()).cast("int")
+        return F.get("_texts", F.array_size("_texts") - from_the_end).alias(column)
+
+    return (
+        with_json(pages.select(SITE, "extract_id", "page_offset", "body").distinct(), "body")
+        .withColumns({"_readable": readable, "_fragile": has_fragile_fractions(F.col("body"))})
+        .select("*", F.posexplode(records).alias("row_index", "_record"))
+        .withColumns({"_names": names, "_texts": texts})
+        .select(*RECORD_ORDER, SITE, "_readable", *map(last_text, columns))
+    )
 
 
 def _fault(spec: TableSpec) -> Column:
@@ -100,7 +112,7 @@ def _fault(spec: TableSpec) -> Column:
     bad_value = any_of(
         F.col(field.name).isNotNull() & F.col(f"_typed_{field.name}").isNull()
         for field in spec.fields
-        if field.type != "string" or field.pattern
+        if not field.takes_any_text
     )
     too_long = any_of(
         F.length(field.name) > field.max_length for field in spec.fields if field.max_length
@@ -123,21 +135,20 @@ def _records() -> Column:
 
     The parsed document knows the page's shape but sorts members, so texts come from the body.
     """
-    page, data, body = document(), document()["data"], F.col("body")
-    row, listing = data["row"], f"array<{_RECORD}>"
+    page, data, row = document(), document()["data"], document()["data"]["row"]
+    body = F.when(F.col("_fragile"), protect_fractions(F.col("body"))).otherwise(F.col("body"))
     enveloped = F.concat(F.lit('{"data":{"row":'), body, F.lit("}}"))
     envelope = F.when(data.is_object, body).otherwise(enveloped)
-    # A list is read at once, unless it holds very long numbers or elements that are no objects.
-    at_once = F.when(~body.rlike(rf":\s*{_LONGER_THAN_A_DOUBLE}"), _row_member(envelope, listing))
+    # A list is read at once, unless some of its elements are no objects.
+    at_once = _row_member(envelope, f"array<{_RECORD}>")
     one_by_one = F.zip_with(
         _row_member(envelope, "array<string>"),
-        F.coalesce(row.cast(listing), page.cast(listing)),
-        _exact_record,
+        F.coalesce(row.objects, page.objects),
+        lambda text, element: F.when(element.isNotNull(), F.from_json(text, _RECORD)),
     )
-    single = _exact_record(_row_member(body, "string"), row.cast(_RECORD))
     return (
         F.when(F.coalesce(row.length, page.length).isNotNull(), F.coalesce(at_once, one_by_one))
-        .when(_has_single_record(), F.array(single))
+        .when(_has_single_record(), F.array(_row_member(envelope, _RECORD)))
         .when(data.is_object, F.array())
     )
 
@@ -149,13 +160,3 @@ def _row_member(envelope: Column, spark_type: str) -> Column:
         F.from_json(envelope, schema, {"columnNameOfCorruptRecord": "_misfit"}),
         lambda parsed: F.when(parsed["_misfit"].isNull(), parsed["data"]["row"]),
     )
-
-
-def _exact_record(text: Column, parsed: Column) -> Column:
-    """``from_json`` passes fractions through a double, so long ones are taken from ``parsed``."""
-
-    def exact(name: Column, value: Column) -> Column:
-        is_long = parsed[name].rlike(rf"\A{_LONGER_THAN_A_DOUBLE}")
-        return F.when(is_long, parsed[name]).otherwise(value)
-
-    return F.when(parsed.isNotNull(), F.transform_values(F.from_json(text, _RECORD), exact))
