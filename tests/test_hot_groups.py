@@ -12,6 +12,7 @@ from twinslot.audit.runs import run_reports
 from twinslot.audit.volumes import estimate_keys
 from twinslot.operators.hierarchy import subtree_totals
 from twinslot.operators.joins import attach
+from twinslot.operators.lookup import match_as_text
 from twinslot.operators.ordered_groups import OrderedGroups
 from twinslot.plans.loads import page_requests
 from twinslot.queries.publication import TEMPLATES
@@ -58,6 +59,17 @@ def test_attaching_an_aggregate_lets_spark_split_the_hot_group(spark, setting):
     assert "skew=true" in final_plan(joined.groupBy("grp").agg(F.max("id"), F.max("count")))
 
 
+def test_a_hot_key_is_matched_in_several_tasks(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting("spark.sql.adaptive.enabled", False)
+    stored = spark.range(60_000).selectExpr("1 AS site", "id AS code")
+    asked = spark.range(60_000).selectExpr("1 AS site", "if(id < 40000, 0, id) AS code", "id")
+    matched = match_as_text(stored, asked, ["site"], ["code"], "id")
+    assert rows(matched, "id", "code") == rows(asked, "id", "code")
+    per_task = matched.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    assert per_task.agg(F.max("count")).first()[0] < 25_000
+
+
 def test_subtree_totals_equal_a_walk_from_every_node(spark):
     generator = random.Random(2)
     parents = {

@@ -4,8 +4,9 @@ import pytest
 
 from tests.helpers import DELIVERY_COLUMNS, NOON, at, bag, final_plan, frame, publish, rows
 from twinslot.jobs import loading, maintenance
-from twinslot.jobs.loading import Delivery
 from twinslot.model import LoadRefused
+from twinslot.operators import lookup
+from twinslot.operators.delivery import Delivery
 from twinslot.operators.merge import merge
 
 KEY = ["site_id", "code"]
@@ -54,6 +55,17 @@ def test_patches_share_the_table_until_they_are_folded_in(spark, store, first_ve
     assert rows(store.read("item"), "code", "amount") == bag(("A", 4), ("B", 2))
 
 
+@pytest.mark.parametrize("listed_values", [0, 10])
+def test_a_tiny_patch_finds_its_rows_in_a_large_table(spark, store, monkeypatch, listed_values):
+    monkeypatch.setattr(lookup, "MAX_LISTED_VALUES", listed_values)
+    large = spark.range(100_000).selectExpr("id site_id", "'A' code", "0 amount", "'core' _source")
+    publish(store, KEY, {"item": large})
+    loading.patch_delivery(store, "item", delivery(spark, ("A", 5), ("C", 3)))
+    assert store.read("item").count() == 100_001
+    patched = store.read("item").where("amount > 0")
+    assert rows(patched) == bag((1, "A", 5, "core"), (1, "C", 3, "side"))
+
+
 def test_a_bucketed_table_stays_bucketed_and_is_not_shuffled(spark, store):
     maintenance.bucket_by_key(store, "item", 3)
     table = loading.merge_delivery(store, "item", delivery(spark, ("C", 3))).table("item")

@@ -17,7 +17,7 @@ from twinslot.operators import dedupe
 from twinslot.operators.delivery import Delivery
 from twinslot.operators.duplicates import require_sound_keys
 from twinslot.operators.joins import union_all
-from twinslot.operators.lookup import rows_without_keys
+from twinslot.operators.lookup import narrowed_to, rows_without_keys
 from twinslot.operators.merge import (
     ACTION,
     INSERT,
@@ -31,12 +31,14 @@ from twinslot.operators.merge import (
     written_rows,
 )
 from twinslot.operators.provenance import with_safe_names, without_provenance
-from twinslot.session import materialize, side_by_side
+from twinslot.session import side_by_side
 from twinslot.store import Part, Store, StoredTable, Version
 
 # Every reader pays for a table's patches, so beyond these limits it is rewritten instead.
 MAX_PATCHES = 8
 MAX_PATCH_SHARE = 0.5
+# A delivery below this share of the table is likely to come from a few sites only.
+SPARSE_SHARE = 0.01
 
 
 def merge_delivery(
@@ -90,15 +92,19 @@ def write_increment(
     def size(parts: Sequence[Part]) -> int:
         return sum(store.files.size(part.path) for part in parts)
 
-    stored = store.read(table)
-    too_large = size(table.patches) > MAX_PATCH_SHARE * size(table.parts)
-    if too_large or len(table.patches) >= MAX_PATCHES:
+    stored, table_size = store.read(table), size(table.parts)
+    if len(table.patches) >= MAX_PATCHES or size(table.patches) > MAX_PATCH_SHARE * table_size:
         merged = merge(stored, table.colocated(incoming), table.key, rule)
         loaded = store.rewrite(name, table, merged)
         return loaded.without(ACTION), loaded
+
     # Once it is written, Spark knows its size and can broadcast the keys of a small delivery.
-    incoming = table.colocated(materialize(incoming))
-    loaded = store.write(name, written_rows(stored, incoming, table.key, rule), table.key)
+    staged = store.write(f"incoming.{name}", incoming)
+    incoming = store.read(staged)
+    if size(staged.parts) < SPARSE_SHARE * table_size:
+        stored = narrowed_to(stored, incoming, table.key[0])
+    touched = written_rows(stored, table.colocated(incoming), table.key, rule)
+    loaded = store.write(name, touched, table.key)
     return table.patched(loaded), loaded
 
 

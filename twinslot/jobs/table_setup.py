@@ -88,7 +88,7 @@ def created_table(store: Store, site_id: int, table_name: str, slot: str) -> Sto
 
 def _structures(config: DataFrame, definitions: DataFrame) -> DataFrame:
     """Per site and upper-case ``_name``: the ``current`` fetch and the ``first`` usable one."""
-    structure = F.struct(*FETCH_ORDER, *FINGERPRINTS, "columns", "keys_csv")
+    structure = F.struct(*FETCH_ORDER, *FINGERPRINTS, "table_name", "columns", "keys_csv")
     usable = F.when(F.size("columns") > 0, F.struct(*FETCH_ORDER, *FINGERPRINTS))
     return (
         with_fingerprints(definitions, config)
@@ -121,7 +121,7 @@ def _decide(
 
     changed = [F.col(name).isNotNull() & (F.col(name) != current[name]) for name in FINGERPRINTS]
     absent = ~F.array_contains("_stored_in", F.col("target_slot")).eqNullSafe(True)
-    faults = F.array_compact(column_faults(F.col("table_name"), columns))
+    faults = F.array_compact(column_faults(current["table_name"], columns))
     verdict = (
         F.when(columns.isNull() | (F.size(columns) == 0), ERROR)
         .when(changed[0] | changed[1], BLOCKED)

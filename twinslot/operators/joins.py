@@ -10,6 +10,12 @@ from pyspark.sql import functions as F
 
 from twinslot.functions.expressions import all_of
 
+LANE = "_lane"
+HOT_KEY_ROWS = 10_000
+MAX_HOT_KEYS = 100
+
+_SAMPLE_SHARE = 0.002
+
 
 def attach(rows: DataFrame, facts: DataFrame, group: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``facts`` about each group to ``rows``, where one group may hold most of the rows.
@@ -24,6 +30,31 @@ def attach(rows: DataFrame, facts: DataFrame, group: Sequence[str], how: str = "
     return rows.join(facts.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
+def with_lanes(
+    rows: DataFrame, others: DataFrame, key: Sequence[str], hot_hashes: Sequence[int]
+) -> tuple[DataFrame, DataFrame]:
+    """Add a ``_lane`` to both sides of a join on ``key``, to be joined on as well.
+
+    The ``rows`` of each hot key are dealt over all lanes, and its ``others`` are copied into each.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lanes = F.when(F.xxhash64(*key).isin(list(hot_hashes)), partitions).otherwise(1)
+    return (
+        rows.withColumn(LANE, F.pmod(F.hash(*rows.columns), lanes)),
+        others.withColumn(LANE, F.explode(F.sequence(F.lit(0), lanes - 1))),
+    )
+
+
+def hot_key_hashes(rows: DataFrame, key: Sequence[str]) -> list[int]:
+    """The hashes of the most frequent keys with more than about ``HOT_KEY_ROWS`` rows.
+
+    They come from a sample and only steer the balance of a join, never its result.
+    """
+    counts = rows.sample(_SAMPLE_SHARE, seed=0).groupBy(F.xxhash64(*key).alias("hash")).count()
+    hot = counts.where(F.col("count") > HOT_KEY_ROWS * _SAMPLE_SHARE).orderBy(F.desc("count"))
+    return [row.hash for row in hot.take(MAX_HOT_KEYS)]
+
+
 def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
     """Stack frames by column name. With ``fill_missing``, a column that one lacks is null there."""
     return reduce(lambda stacked, frame: stacked.unionByName(frame, fill_missing), frames)

@@ -8,8 +8,21 @@ from pyspark.sql import DataFrame
 
 from twinslot.functions.expressions import any_of
 from twinslot.functions.text import key_texts
+from twinslot.operators.joins import LANE, hot_key_hashes, with_lanes
 from twinslot.operators.pairs import differs, new, old, pair_rows
 
+MAX_LISTED_VALUES = 1_000
+
+
+def narrowed_to(base: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """``base`` without the rows that cannot match ``wanted`` in ``column``, where that is cheap.
+
+    A short list of values reaches the Parquet scan, which then skips most of a table that is
+    sorted by the column. With more values, all of ``base`` is returned.
+    """
+    values = [value for (value,) in wanted.select(column).distinct().take(MAX_LISTED_VALUES + 1)]
+    return base.where(base[column].isin(values)) if len(values) <= MAX_LISTED_VALUES else base
+
 
 def rows_for_keys(base: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each row of ``base`` whose exact key is wanted, once however often it is asked for."""
@@ -29,9 +42,14 @@ def match_as_text(
     ``exact_match`` is false where the two keys differ in padding, so that a merge would store the
     row a second time.
     """
-    texts = key_texts(base, key)
-    stored = base.select(*scope, *key).withColumns(texts)
-    asked = rows.select(row_id, *scope, *key).distinct().withColumns(key_texts(rows, key))
-    return pair_rows(stored, asked, [*scope, *texts], "inner").select(
+    texts = key_texts(rows, key)
+    compared = [*scope, *texts]
+    asked, stored = with_lanes(
+        rows.select(row_id, *scope, *key).distinct().withColumns(texts),
+        base.select(*scope, *key).withColumns(key_texts(base, key)),
+        compared,
+        hot_key_hashes(rows.withColumns(texts), compared),
+    )
+    return pair_rows(stored, asked, [*compared, LANE], "inner").select(
         new(row_id), *scope, *map(old, key), (~any_of(map(differs, key))).alias("exact_match")
     )

@@ -23,6 +23,7 @@ def build_session(
     """Return a session with adaptive execution on, which the joins rely on to split hot keys."""
     builder = SparkSession.builder.appName("twinslot").config(
         map={
+            # Recording each expression's call site doubles the JVM calls that build a plan.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.skewJoin.enabled": "true",
