@@ -27,7 +27,9 @@ def content(store, name):
     return rows(store.read(name).drop("_imported_at"))
 
 
-def test_publishing_and_rolling_back_shows_what_was_there_before(spark, store):
+@pytest.mark.parametrize("listed_sites", [0, 10])
+def test_a_rollback_shows_what_was_there_before(spark, store, monkeypatch, listed_sites):
+    monkeypatch.setattr(publishing, "MAX_LISTED_VALUES", listed_sites)
     fill(store, {"green.item": [(1, "a", "old"), (2, "a", "old")], "green.other": [(1, "b")]})
     store.commit(store.current(), "serve green", {}, {DEFAULT_SLOT: "green"})
     for refused in (publishing.roll_back, lambda store: publishing.publish_slot(store, "blue")):

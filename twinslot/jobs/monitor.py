@@ -56,11 +56,10 @@ def _judge(polls: DataFrame, last_reports: DataFrame) -> DataFrame:
     order = OrderedGroups(polls, [SITE], POLL_ORDER)
     remembered = F.struct(F.struct(*POLL_ORDER).alias("position"), "digest", "change_no")
     last, previous = F.col("_last"), F.col("_previous")
-    reports = attach(
-        read_reports(polls).select(*POLL, report_digest().alias("digest"), "body"),
-        last_reports.select(SITE, remembered.alias("_last")),
-        [SITE],
-    ).where(last.isNull() | (F.struct(*POLL_ORDER) > last["position"]))
+    unseen = attach(polls, last_reports.select(SITE, remembered.alias("_last")), [SITE]).where(
+        last.isNull() | (F.struct(*POLL_ORDER) > last["position"])
+    )
+    reports = read_reports(unseen).select(*POLL, report_digest().alias("digest"), "body", last)
     if order.is_split:
         reports = materialize(reports)
 

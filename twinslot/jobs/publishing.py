@@ -9,14 +9,17 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinslot.model import BLUE, GREEN, SITE, SLOT, SLOTS, LoadRefused, TableSpec, qualified
 from twinslot.operators.joins import union_all
+from twinslot.operators.lookup import MAX_LISTED_VALUES
 from twinslot.session import concurrently
 from twinslot.store import Store, StoredTable, Version
 from twinslot.store.public_views import (
+    DEFAULT_SLOT,
+    EXCEPTED_SITES,
     SERVED_SLOT,
     SERVED_SLOTS,
     default_slot,
@@ -46,7 +49,7 @@ def publish_slot(
     tables = {qualified(slot, spec.name): table for spec, table in written.items()}
     if not tables and not slot_tables(base, slot):
         raise LoadRefused(f"slot {slot!r} has no tables to publish")
-    return _switch(store, base, "publish", F.lit(slot), tables)
+    return _switch(store, base, "publish", dict.fromkeys(SLOTS, slot), tables)
 
 
 def roll_back(store: Store) -> Version:
@@ -59,35 +62,48 @@ def roll_back(store: Store) -> Version:
         raise LoadRefused("there is no previous version to return to")
     if base.state.get(_LAST_SWITCH) == "rollback":
         raise LoadRefused("the last publication has been rolled back already")
-    other_slot = F.when(F.col(SERVED_SLOT) == BLUE, GREEN).otherwise(BLUE)
-    return _switch(store, base, "rollback", other_slot, {})
+    return _switch(store, base, "rollback", {BLUE: GREEN, GREEN: BLUE}, {})
 
 
 def _switch(
-    store: Store, base: Version, job: str, target: Column, tables: Mapping[str, StoredTable]
+    store: Store,
+    base: Version,
+    job: str,
+    moves: Mapping[str, str],
+    tables: Mapping[str, StoredTable],
 ) -> Version:
-    """Move every site that has rows in the slot ``target`` there, and publish ``tables``."""
+    """Publish ``tables``, and move the sites from each slot to the one that ``moves`` names."""
     upcoming = replace(base, tables={**base.tables, **tables})
+    routes = store.write(SERVED_SLOTS, _routes(store, upcoming, moves), [SITE])
+
+    default = moves[default_slot(base)]
+    excepted = store.read(routes).where(F.col(SERVED_SLOT) != default).take(MAX_LISTED_VALUES + 1)
+    listed = sorted(row[SITE] for row in excepted) if len(excepted) <= MAX_LISTED_VALUES else None
+    state = {DEFAULT_SLOT: default, EXCEPTED_SITES: listed, _LAST_SWITCH: job}
+    version = store.commit(base, job, {**tables, SERVED_SLOTS: routes}, state)
+    open_views(store, version)
+    return version
+
+
+def _routes(store: Store, version: Version, moves: Mapping[str, str]) -> DataFrame:
+    """Each site's next slot. It moves only if it has a row in any table there."""
     sites = (
         union_all(
-            store.read(qualified(slot, name), upcoming).select(SITE, F.lit(slot).alias(SLOT))
+            store.read(qualified(slot, name), version).select(SITE, F.lit(slot).alias(SLOT))
             for slot in SLOTS
-            for name in slot_tables(upcoming, slot)
+            for name in slot_tables(version, slot)
         )
         .groupBy(SITE)
         .agg(*(F.bool_or(F.col(SLOT) == slot).alias(slot) for slot in SLOTS))
     )
-    served = default_slot(base)
-    if SERVED_SLOTS in base.tables:
-        sites = sites.join(store.read(SERVED_SLOTS, base), SITE, "full")
+    served = F.lit(default_slot(version))
+    if SERVED_SLOTS in version.tables:
+        sites = sites.join(store.read(SERVED_SLOTS, version), SITE, "full")
         served = F.coalesce(SERVED_SLOT, served)
+    target = F.when(served == BLUE, moves[BLUE]).otherwise(moves[GREEN])
     has_rows = F.when(target == BLUE, F.col(BLUE)).otherwise(F.col(GREEN))
-    routes = sites.withColumn(SERVED_SLOT, served).select(
+    return sites.select(
         SITE,
-        F.when(has_rows, target).otherwise(F.col(SERVED_SLOT)).alias(SERVED_SLOT),
+        F.when(has_rows, target).otherwise(served).alias(SERVED_SLOT),
         F.when(has_rows, SWITCHED).otherwise(REFUSED).alias("outcome"),
     )
-    changed = {**tables, SERVED_SLOTS: store.write(SERVED_SLOTS, routes, [SITE])}
-    version = store.commit(base, job, changed, {_LAST_SWITCH: job})
-    open_views(store, version)
-    return version

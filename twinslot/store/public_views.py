@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import threading
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinslot.model import BLUE, SITE, SLOTS, qualified
@@ -10,11 +12,18 @@ from twinslot.operators.joins import attach, union_all
 from twinslot.operators.provenance import without_provenance
 from twinslot.store.versions import Store, Version
 
-# The table that says which slot serves a site, and the state entry for sites that it lacks.
+# The table that says which slot serves each site.
 SERVED_SLOTS = "admin.served_slots"
-DEFAULT_SLOT = "default_slot"
 SERVED_SLOT = "served_slot"
 
+# Entries of a version's state: the slot that serves a site unless it is an exception, and the ids
+# of the exceptions, or None if they are too many to list.
+DEFAULT_SLOT = "default_slot"
+EXCEPTED_SITES = "excepted_sites"
+
+# Two jobs that finish together must not leave the session with some views of each.
+_SWITCHING = threading.Lock()
+
 
 def slot_tables(version: Version, *slots: str) -> list[str]:
     """The unqualified names of the tables in any of ``slots``."""
@@ -22,32 +31,35 @@ def slot_tables(version: Version, *slots: str) -> list[str]:
     return sorted({table for slot, _, table in names if slot in slots})
 
 
-def default_slot(version: Version) -> Column:
-    return F.lit(version.state.get(DEFAULT_SLOT, BLUE))
+def default_slot(version: Version) -> str:
+    return version.state.get(DEFAULT_SLOT, BLUE)
+
+
+def at_sites_serving(store: Store, version: Version, rows: DataFrame, slot: str) -> DataFrame:
+    """Those of ``rows`` whose site is served from ``slot``.
+
+    Listed exceptions become a filter that reaches the scan, so that readers skip nearly all of the
+    slot that is not in use. Otherwise the sites are joined.
+    """
+    is_default, listed = slot == default_slot(version), version.state.get(EXCEPTED_SITES, [])
+    if listed is None:
+        sites = store.read(SERVED_SLOTS, version).where(F.col(SERVED_SLOT) != default_slot(version))
+        return attach(rows, sites.select(SITE), [SITE], "left_anti" if is_default else "left_semi")
+    excepted = F.expr(f"{SITE} IN ({', '.join(map(str, listed))})" if listed else "false")
+    return rows.where(~excepted if is_default else excepted)
 
 
 def served_rows(store: Store, table: str, version: Version) -> DataFrame:
     """The public rows of ``table``, followed by the ``served_slot`` that they come from."""
+
+    def served_from(slot: str) -> DataFrame:
+        rows = without_provenance(store.read(qualified(slot, table), version))
+        return at_sites_serving(store, version, rows, slot).withColumn(SERVED_SLOT, F.lit(slot))
+
     slots = [slot for slot in SLOTS if qualified(slot, table) in version.tables]
     if not slots:
         raise LookupError(f"version {version.number} has no table {table}")
-    copies = (
-        store.read(qualified(slot, table), version).withColumn(SERVED_SLOT, F.lit(slot))
-        for slot in slots
-    )
-    rows = union_all(map(without_provenance, copies), fill_missing=True)
-    return at_sites_serving(store, version, rows, F.col(SERVED_SLOT))
-
-
-def at_sites_serving(
-    store: Store, version: Version, rows: DataFrame, slot: Column | str
-) -> DataFrame:
-    """Those of ``rows`` whose site is served from ``slot``."""
-    if SERVED_SLOTS not in version.tables:
-        return rows.where(default_slot(version) == slot)
-    chosen = store.read(SERVED_SLOTS, version).select(SITE, F.col(SERVED_SLOT).alias("_chosen"))
-    served = F.coalesce("_chosen", default_slot(version))
-    return attach(rows, chosen, [SITE]).where(served == slot).drop("_chosen")
+    return union_all(map(served_from, slots), fill_missing=True)
 
 
 def public_rows(store: Store, table: str, version: Version) -> DataFrame:
@@ -57,9 +69,11 @@ def public_rows(store: Store, table: str, version: Version) -> DataFrame:
 def open_views(store: Store, version: Version | None = None) -> list[str]:
     """Point this session's ``public_<table>`` views at a version, and check that they read it."""
     views = _public_views(store, version or store.current())
-    for name, rows in views.items():
-        rows.createOrReplaceTempView(name)
-    if wrong := _differing(store, views):
+    with _SWITCHING:
+        for name, rows in views.items():
+            rows.createOrReplaceTempView(name)
+        wrong = _differing(store, views)
+    if wrong:
         raise RuntimeError(f"views do not read the published version: {', '.join(wrong)}")
     return list(views)
 

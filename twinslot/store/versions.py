@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timezone
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,13 +83,13 @@ class StoredTable:
 
 @dataclass(frozen=True)
 class Version:
-    """All tables as one job left them. ``state`` holds small values that switch with them."""
+    """All tables as one job left them. ``state`` holds small JSON values that switch with them."""
 
     number: int = 0
     job: str = ""
     committed_at: str = ""
     tables: Mapping[str, StoredTable] = field(default_factory=dict)
-    state: Mapping[str, str | int] = field(default_factory=dict)
+    state: Mapping[str, Any] = field(default_factory=dict)
 
     def table(self, name: str) -> StoredTable:
         if name not in self.tables:
@@ -203,7 +204,7 @@ class Store:
         base: Version,
         job: str,
         tables: Mapping[str, StoredTable],
-        state: Mapping[str, str | int] | None = None,
+        state: Mapping[str, Any] | None = None,
     ) -> Version:
         """Publish ``tables`` and ``state``, which were derived from ``base``, all at once.
 
