@@ -6,42 +6,63 @@ from contextlib import closing
 import pytest
 
 from tests.helpers import NOON, bag, configured, given, rows
-from twinslot.jobs.side_import import run_side_import
+from twinslot.jobs import database_import
+from twinslot.model import LoadRefused
 from twinslot.plans.configuration import side_queries
 from twinslot.sources import database
 
+ITEMS = [(number, None if number == 3 else f"item {number}") for number in range(11)]
 
-def test_configured_queries_run_in_slices_and_fail_alone(spark, store, tmp_path):
-    items = [(number, None if number == 3 else f"item {number}") for number in range(11)]
+
+@pytest.fixture
+def sites(tmp_path):
+    """Only the first site has the table."""
     with closing(sqlite3.connect(tmp_path / "1.db")) as connection, connection:
         connection.execute("CREATE TABLE ITEM (ID, NOTE)")
-        connection.executemany("INSERT INTO ITEM VALUES (?, ?)", items)
-    config = [
+        connection.executemany("INSERT INTO ITEM VALUES (?, ?)", ITEMS)
+    return database.Database(
+        lambda site: sqlite3.connect(tmp_path / f"{site}.db"),
+        slice_clause="LIMIT %d, %d",
+        slice_rows=4,
+        fetch_size=3,
+    )
+
+
+@pytest.fixture
+def config(spark):
+    tables = [
         configured(1, "ITEM", side_query=" SELECT * FROM ITEM ;;\n", primary_key="ID"),
         configured(1, "KEYLESS", side_query="SELECT NOTE FROM ITEM"),
         configured(1, "EMPTY", side_query="SELECT ID FROM ITEM WHERE ID < 0", primary_key="ID"),
         configured(1, "BLANK", side_query=";"),
-        configured(2, "ITEM", side_query="SELECT * FROM ITEM", primary_key="ID"),
+        configured(2, "ITEM", side_query="SELECT * FROM ITEM", primary_key="id"),
+        configured(2, "KEYLESS", side_query="SELECT 'x' AS NOTE"),
     ]
-    sites = database.Database(lambda site: sqlite3.connect(tmp_path / f"{site}.db"), "LIMIT %d, %d")
-    tables = given(spark, "table_config", config)
-    database.extract_tables(store, side_queries(tables), sites, NOON, fetch_size=3, slice_rows=4)
+    return given(spark, "table_config", tables)
+
 
-    report = store.read(database.REPORT)
+def test_configured_queries_run_in_slices_and_fail_alone(store, sites, config):
+    version = database_import.extract_tables(store, side_queries(config), sites, NOON)
+    report = store.read(database_import.REPORT)
     assert rows(report.drop("error_text")) == bag(
         (1, "ITEM", "success", 11, "id,note"),
         (1, "KEYLESS", "success", 11, "note"),
         (1, "EMPTY", "success", 0, "id"),
         (1, "BLANK", "skipped", 0, None),
         (2, "ITEM", "error", 0, None),
+        (2, "KEYLESS", "success", 1, "note"),
     )
-    assert "no such table" in report.where("site_id = 2").first().error_text
-    landed = database.landed_rows(store, "item", ["id", "note"])
-    assert rows(landed, "row_id", "note") == bag(*items)
+    assert "no such table" in report.where("status = 'error'").first().error_text
+    landed = database_import.landed_rows(store, "item", version)
+    assert rows(landed, "row_id", "note") == bag(*ITEMS)
+
 
-    keys = {"item": ["site_id", "id"]}
-    run_side_import(store, {"item": landed}, tables, NOON, new_table_keys=keys)
-    assert rows(store.read("blue.item").selectExpr("int(id)", "note")) == bag(*items)
+def test_a_site_whose_query_failed_imports_nothing(store, sites, config):
+    database_import.import_from_databases(store, config, sites, ["Item", "keyless"], NOON)
+    assert rows(store.read("blue.item").selectExpr("int(id)", "note")) == bag(*ITEMS)
+    assert rows(store.read("green.keyless"), "site_id") == bag(*[(1,)] * len(ITEMS))
+    with pytest.raises(LoadRefused, match="no query"):
+        database_import.import_from_databases(store, config, sites, ["other"], NOON)
 
 
 def test_a_jdbc_query_is_split_and_its_names_are_lower_cased(spark, tmp_path):

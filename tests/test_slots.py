@@ -98,6 +98,16 @@ def test_the_side_import_spares_protected_rows_and_failed_sites(spark, store):
         side_import.run_side_import(store, deliveries, config, NOON, selection=[])
 
 
+def test_a_value_that_does_not_fit_fails_only_its_site(spark, store):
+    numbered = STORED.replace("code string", "code int")
+    publish(store, KEY, {"green.item": frame(spark, numbered, [])})
+    deliveries = {"item": delivered(spark, (1, "7", "x"), (2, "seven", "x"))}
+    config = given(spark, "table_config", [configured(n, "ITEM", side_query="q") for n in (1, 2)])
+    side_import.run_side_import(store, deliveries, config, NOON)
+    assert content(store, "blue.item") == bag((1, 7, "x", "side"))
+    assert rows(store.read(side_import.REPORT), "outcome") == bag(("success",), ("failed",))
+
+
 def test_the_side_import_creates_tables_and_appends_to_keyless_ones(spark, store):
     deliveries = {
         "keyed": delivered(spark, (1, "a", "x")),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from twinslot.jobs import (
     configure,
+    database_import,
     discovery,
     maintenance,
     monitor,
@@ -93,6 +95,14 @@ class Commands:
 
     def side(self) -> Version:
         """Import the second source's deliveries, sparing the main source's rows."""
+        if self.options.database:
+            return database_import.import_from_databases(
+                self.store,
+                self.config,
+                pkgutil.resolve_name(self.options.database),
+                self.options.tables,
+                self.options.at,
+            )
         deliveries = {"bseg": self.inputs.feed(SIDE)}
         return side_import.run_side_import(
             self.store, deliveries, self.config, self.options.at, selection=self._selection
@@ -233,7 +243,9 @@ def build_parser() -> argparse.ArgumentParser:
     for importer in (nightly, job(Commands.correct, "+"), job(Commands.purge, "+")):
         importer.add_argument("--run-id", help="repeat an id to resume that run")
         importer.add_argument("--page-files", help="read landed files instead of api_pages")
-    job(Commands.side, "*")
+    job(Commands.side, "*").add_argument(
+        "--database", metavar="MODULE:NAME", help="a Database to query instead of reading bseg_feed"
+    )
     job(Commands.restore, "+")
     job(Commands.setup).add_argument("--slot", choices=SLOTS, help="default: both")
     job(Commands.discover, "*")

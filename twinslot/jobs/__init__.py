@@ -1 +1 @@
-"""Jobs that change a store. Each one ends in a single commit, or changes nothing."""
+"""Jobs that change a store. Each publishes its tables in a single commit, or not at all."""

@@ -51,10 +51,10 @@ def run_side_import(
     """Load ``deliveries``, or the hand-picked ones in ``selection``, and publish both slots.
 
     A site loads the tables for which it has an enabled query, and fails as a whole if one of
-    their extracts holds a null or repeated key. With a selection, it must have all the selected
-    tables. A table that is not stored yet is created as text with its key in ``new_table_keys``;
-    one without a key is appended to in staging and not copied. ``report.side_import`` has the
-    outcome and counts per site and table.
+    their extracts holds a null or repeated key, or a value that does not fit its column. With a
+    selection, it must have all the selected tables. A table that is not stored yet is created as
+    text with its key in ``new_table_keys``; one without a key is appended to in staging and not
+    copied. ``report.side_import`` has the outcome and counts per site and table.
     """
     base = store.current()
     names = list(deliveries) if selection is None else select_tables(selection, deliveries)
@@ -63,6 +63,7 @@ def run_side_import(
         or text_table(deliveries[name], (new_table_keys or {}).get(name, ()))
         for name in names
     }
+    deliveries = {name: _converted(deliveries[name], staging[name]) for name in names}
     outcomes = materialize(_outcomes(deliveries, staging, config, needs_all=selection is not None))
 
     def load(name: str) -> dict[str, StoredTable]:
@@ -108,6 +109,18 @@ def sync_source(
     return store.commit(base, "source sync", tables)
 
 
+def _converted(rows: DataFrame, table: StoredTable) -> DataFrame:
+    """``rows`` in the table's types, with ``_misfit`` where a value does not convert."""
+    delivered = {name.lower(): kind for name, kind in rows.dtypes}
+    values = {
+        name: (F.col(name) if name in delivered else F.lit(None)).try_cast(kind)
+        for name, kind in table.columns.items()
+        if delivered.get(name) != kind
+    }
+    lost = (F.col(name).isNotNull() & values[name].isNull() for name in values if name in delivered)
+    return rows.withColumns({**values, "_misfit": any_of(lost)})
+
+
 def _outcomes(
     deliveries: Mapping[str, DataFrame],
     staging: Mapping[str, StoredTable],
@@ -127,9 +140,10 @@ def _outcomes(
 
     def faulty_sites(name: str) -> DataFrame:
         key = [column for column in staging[name].key if column != SITE]
-        rows = deliveries[name]
-        faults = faulty_keys(rows, EXTRACT_SCOPE, key) if key else rows.limit(0)
-        return faults.select(SITE, F.lit(name).alias("table_name"))
+        sites = deliveries[name].where("_misfit").select(SITE)
+        if key:
+            sites = sites.union(faulty_keys(deliveries[name], EXTRACT_SCOPE, key).select(SITE))
+        return sites.withColumn("table_name", F.lit(name))
 
     # A site has no more rows here than the run has tables.
     site = Window.partitionBy(SITE)

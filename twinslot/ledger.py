@@ -1,4 +1,16 @@
-"""The finance tables that the packaged jobs and queries load."""
+"""The finance tables that the packaged jobs and queries load.
+
+Columns keep the source's codes:
+
+* a document is ``belnr`` of company ``bukrs`` in fiscal year ``gjahr``, and ``buzei`` its line;
+* a header has a type ``blart``, a posting date ``budat``, the days on which it was entered
+  (``cpudt``) and changed (``aedat``), a currency ``waers`` and a rate ``kursf``;
+* a line posts the amount ``dmbtr`` to the debit or credit (``shkzg``) of account ``hkont``, for
+  cost centre ``kostl``, profit centre ``prctr`` and project element ``posid``;
+* a centre lies in controlling area ``kokrs`` and is valid from ``datab`` to ``datbi``.
+
+Days other than the posting date are texts of the form ``YYYYMMDD``.
+"""
 
 from __future__ import annotations
 

@@ -1,16 +1,15 @@
 """Reading the second source, which is a database at each site.
 
 :func:`read_query` reads one query through Spark's JDBC source. With thousands of sites and tables,
-a DataFrame for each would be too many, so :func:`extract_tables` deals the configured queries out
+a DataFrame for each would be too many, so :func:`run_queries` deals the configured queries out
 to the executors instead, which run them over DB-API connections.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import closing
 from dataclasses import dataclass
-from datetime import datetime
 from typing import Any
 
 import pyarrow as pa
@@ -19,18 +18,11 @@ from pyspark.sql import functions as F
 
 from twinslot.functions.expressions import or_zero
 from twinslot.functions.text import SAFE_NAME, matches
-from twinslot.functions.times import moment
-from twinslot.model import DELIVERY_ORDER, SITE
-from twinslot.operators.joins import attach
+from twinslot.model import ROW_ID, SITE
 from twinslot.operators.provenance import with_safe_names
-from twinslot.store import Store, Version
 from twinslot.store.files import Files
 
 FETCH_SIZE = 5_000
-SLICE_ROWS = 1_000_000
-
-LANDED = "landed.side_rows"
-REPORT = "report.side_extract"
 
 _TABLE = [SITE, "table_name"]
 _FETCHED = (
@@ -46,10 +38,14 @@ class Database:
     Attributes:
         connect: Opens a DB-API connection for a site id. It is called on the executors.
         slice_clause: The dialect's way to skip (first ``%d``) and take (second ``%d``) rows.
+        slice_rows: The most rows that one task reads of a result that has a key.
+        fetch_size: The rows that are fetched at a time.
     """
 
     connect: Callable[[int], Any]
     slice_clause: str = "OFFSET %d ROWS FETCH NEXT %d ROWS ONLY"
+    slice_rows: int = 1_000_000
+    fetch_size: int = FETCH_SIZE
 
 
 def read_query(
@@ -93,64 +89,33 @@ def read_query_file(spark: SparkSession, url: str, path: str, **options: Any) ->
     return read_query(spark, url, Files(spark).read_text(path), **options)
 
 
-def extract_tables(
-    store: Store,
-    queries: DataFrame,
-    database: Database,
-    extracted_at: datetime,
-    fetch_size: int = FETCH_SIZE,
-    slice_rows: int = SLICE_ROWS,
-) -> Version:
-    """Run the ``queries`` of :func:`twinslot.plans.configuration.side_queries` and land the rows.
-
-    ``landed.side_rows`` holds each row as texts by lower-case column name, and
-    ``report.side_extract`` each query's outcome: ``success``, ``error`` or, if it is blank,
-    ``skipped``. A failed query does not stop the others. A keyed result of more than
-    ``slice_rows`` rows is read in slices by several tasks, so it must not change meanwhile.
+def run_queries(queries: DataFrame, database: Database) -> DataFrame:
+    """Run each ``query_text`` at its site, and give each row as a ``record`` of texts by name.
+
+    Every statement also gives one row without a ``row_id``, with its lower-case ``column_names``
+    or its ``error_text``. A large result with a ``key_list`` is read in slices by several tasks,
+    so it must not change meanwhile.
     """
-    base = store.current()
-    statements = _statements(queries.where("runnable"), database, slice_rows)
-    is_row = F.col("index").isNotNull()
-    rows = (
-        _fetch(statements, database, fetch_size)
+    return (
+        _fetch(_statements(queries, database), database)
         .select("*", F.posexplode_outer("rows").alias("index", "values"))
         .select(
             *_TABLE,
-            F.lit(base.number + 1).cast("bigint").alias("extract_id"),
-            moment(extracted_at).alias("extracted_at"),
-            (F.col("first_row") + F.col("index")).alias("row_id"),
+            (F.col("first_row") + F.col("index")).alias(ROW_ID),
             F.map_from_arrays("columns", "values").alias("record"),
-            F.when(is_row, "row").otherwise("outcome").alias("kind"),
-            F.when(~is_row, F.array_join("columns", ",")).alias("column_names"),
+            F.when(F.col("index").isNull(), F.array_join("columns", ",")).alias("column_names"),
             "error_text",
         )
     )
-    landed = store.write(LANDED, rows)
-    tables = {
-        LANDED: landed.where("kind", "row").without("column_names", "error_text"),
-        REPORT: store.write(REPORT, _outcomes(queries, store.read(landed))),
-    }
-    return store.commit(base, "side extract", tables)
-
-
-def landed_rows(store: Store, table_name: str, columns: Sequence[str]) -> DataFrame:
-    """One table's rows as a delivery of text ``columns``, from the queries that succeeded."""
-    version = store.current()
-    is_table = F.upper("table_name") == table_name.upper()
-    complete = store.read(REPORT, version).where(is_table & (F.col("status") == "success"))
-    rows = store.read(LANDED, version).where(is_table)
-    values = (F.col("record")[name].alias(name) for name in columns)
-    return attach(rows, complete.select(*_TABLE), _TABLE, "left_semi").select(
-        SITE, "extract_id", *DELIVERY_ORDER, *values
-    )
 
 
-def _statements(queries: DataFrame, database: Database, slice_rows: int) -> DataFrame:
+def _statements(queries: DataFrame, database: Database) -> DataFrame:
     """One statement per query, or one per slice where a count shows that the result is large."""
+    slice_rows = database.slice_rows
     keyed = queries.where(matches(F.col("key_list"), f"{SAFE_NAME}(,{SAFE_NAME})*"))
     counting = F.format_string("SELECT COUNT(*) FROM (%s\n) q", "query_text").alias("statement")
     large = (
-        _fetch(keyed.select(*_TABLE, F.lit(0).alias("first_row"), counting), database, 1)
+        _fetch(keyed.select(*_TABLE, F.lit(0).alias("first_row"), counting), database)
         .select(*_TABLE, F.get(F.get("rows", 0), 0).try_cast("bigint").alias("size"))
         .where(F.col("size") > slice_rows)
     )
@@ -171,29 +136,9 @@ def _statements(queries: DataFrame, database: Database, slice_rows: int) -> Data
     )
 
 
-def _outcomes(queries: DataFrame, landed: DataFrame) -> DataFrame:
-    results = landed.groupBy(*_TABLE).agg(
-        F.count("row_id").alias("rows_fetched"),
-        F.max("column_names").alias("column_names"),
-        F.max("error_text").alias("error_text"),
-    )
-    status = (
-        F.when(~F.col("runnable"), "skipped")
-        .when(F.col("error_text").isNotNull(), "error")
-        .otherwise("success")
-    )
-    return queries.join(results, _TABLE, "left").select(
-        *_TABLE,
-        status.alias("status"),
-        or_zero("rows_fetched").alias("rows_fetched"),
-        "column_names",
-        "error_text",
-    )
-
-
-def _fetch(statements: DataFrame, database: Database, fetch_size: int) -> DataFrame:
+def _fetch(statements: DataFrame, database: Database) -> DataFrame:
     """One row per fetched batch, and a last one per statement with no rows or with its error."""
-    connect = database.connect
+    connect, fetch_size = database.connect, database.fetch_size
     texts = pa.list_(pa.string())
     schema = pa.schema(
         {
