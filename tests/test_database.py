@@ -5,8 +5,8 @@ from contextlib import closing
 
 import pytest
 
-from tests.helpers import NOON, bag, configured, given, rows
-from twinslot.jobs import database_import
+from tests.helpers import NOON, bag, configured, frame, given, publish, rows
+from twinslot.jobs import database_import, side_import
 from twinslot.model import LoadRefused
 from twinslot.plans.configuration import side_queries
 from twinslot.sources import database
@@ -61,8 +61,33 @@ def test_a_site_whose_query_failed_imports_nothing(store, sites, config):
     database_import.import_from_databases(store, config, sites, ["Item", "keyless"], NOON)
     assert rows(store.read("blue.item").selectExpr("int(id)", "note")) == bag(*ITEMS)
     assert rows(store.read("green.keyless"), "site_id") == bag(*[(1,)] * len(ITEMS))
+    outcomes = store.read(side_import.REPORT).where("table_name = 'keyless'")
+    assert rows(outcomes, "site_id", "outcome") == bag((1, "success"), (2, "failed"))
+
+
+@pytest.mark.parametrize("query", [";", "SELECT count(*)", "SELECT 1 AS site_id"])
+def test_no_table_is_created_from_a_query_that_fails_everywhere(spark, store, sites, query):
+    config = given(spark, "table_config", [configured(1, "NEW", side_query=query)])
     with pytest.raises(LoadRefused, match="no query"):
-        database_import.import_from_databases(store, config, sites, ["other"], NOON)
+        database_import.import_from_databases(store, config, sites, ["new"], NOON)
+    assert "green.new" not in store.current().tables
+
+
+def test_values_reach_a_typed_table_unchanged_or_fail_their_site(spark, store, sites):
+    typed = "site_id bigint, id int, data binary, day timestamp_ntz, _source string"
+    publish(store, ["site_id", "id"], {"green.item": frame(spark, typed, [])})
+    query = "SELECT 1 AS id, x'00ff' AS data, '{}' AS day"
+    tables = [
+        configured(1, "ITEM", side_query=query.format(NOON), primary_key="id"),
+        configured(2, "ITEM", side_query=query.format(2026)),
+        configured(3, "ITEM", side_query=";"),
+    ]
+    config = given(spark, "table_config", tables)
+    database_import.import_from_databases(store, config, sites, ["item"], NOON)
+    assert rows(store.read("blue.item")) == bag((1, 1, b"\x00\xff", NOON, "side"))
+    assert rows(store.read(side_import.REPORT), "site_id", "outcome") == bag(
+        (1, "success"), (2, "failed"), (3, "failed")
+    )
 
 
 def test_a_jdbc_query_is_split_and_its_names_are_lower_cased(spark, tmp_path):

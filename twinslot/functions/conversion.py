@@ -20,7 +20,8 @@ ACCEPTED_TEXT = {
     "bigint": WHOLE_NUMBER,
     "decimal": JSON_NUMBER,
     "double": JSON_NUMBER,
-    "boolean": "true|false",
+    "boolean": "(?i:true|false)|0|1",
+    "binary": r"\\x(?:[0-9a-fA-F]{2})*+",
     "date": ISO_DATE,
     "timestamp_ntz": ISO_DATE + r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?",
 }
@@ -33,7 +34,9 @@ def converted(text: Column, field: Field) -> Column:
     """``text`` as the field's type, or null if it does not convert. Never raises."""
     family = field.type.partition("(")[0]
     value = text.try_cast(field.type)
-    if family == "decimal":
+    if family == "binary":
+        value = F.unhex(F.substr(text, F.lit(3)))
+    elif family == "decimal":
         # An exponent such as e-999999999 would be expanded digit by digit.
         negligible = F.abs(text.try_cast("double")) < NEGLIGIBLE
         value = F.when(negligible, F.lit(0).cast(field.type)).otherwise(value)

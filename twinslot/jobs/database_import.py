@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from twinslot.functions.expressions import or_zero
 from twinslot.functions.times import moment
 from twinslot.jobs.side_import import run_side_import
-from twinslot.model import DELIVERY_ORDER, EXTRACT_SCOPE, ROW_ID, SITE, LoadRefused
+from twinslot.model import DELIVERY_ORDER, EXTRACT_SCOPE, GREEN, ROW_ID, SITE, LoadRefused
 from twinslot.operators.joins import attach
 from twinslot.plans.configuration import side_queries
 from twinslot.sources.database import Database, run_queries
 from twinslot.store import Store, Version
+from twinslot.store.public_views import slot_tables
 
 LANDED = "landed.side_rows"
 REPORT = "report.side_extract"
@@ -26,25 +27,28 @@ _TABLE = [SITE, "table_name"]
 def import_from_databases(
     store: Store, config: DataFrame, database: Database, names: Sequence[str], load_time: datetime
 ) -> Version:
-    """Extract the tables ``names`` at every site that has a query for them, and import them.
+    """Extract the hand-picked tables ``names`` wherever a query is configured, and import them.
 
-    A site at which a query fails imports nothing. A new table gets the configured key, on which
-    all sites must agree.
+    A site imports nothing unless all its queries for them succeed. A table that is not stored yet
+    gets the configured key, on which the sites must then agree.
     """
     names = sorted({name.strip().lower() for name in names})
     if not names:
         raise ValueError("select at least one table")
     queries = side_queries(config).where(F.lower("table_name").isin(names))
-    keys = {name: _agreed_key(queries, name) for name in names}
-    landed = extract_tables(store, queries, database, load_time)
+    stored = slot_tables(store.current(), GREEN)
+    keys = {name: _agreed_key(queries, name) for name in names if name not in stored}
 
-    failed = store.read(REPORT, landed).where(F.col("status") == "error").select(SITE).distinct()
+    landed = extract_tables(store, queries, database, load_time)
+    failed = store.read(REPORT, landed).where(F.col("status") != "success")
     return run_side_import(
         store,
         {name: landed_rows(store, name, landed) for name in names},
-        attach(config, failed, [SITE], "left_anti"),
+        config,
         load_time,
+        selection=names,
         new_table_keys=keys,
+        failed_extracts=failed.withColumn("table_name", F.lower("table_name")),
     )
 
 
@@ -80,8 +84,11 @@ def landed_rows(store: Store, name: str, version: Version) -> DataFrame:
         .groupBy("name")
         .agg(F.min("position").alias("position"))
         .orderBy("position", "name")
+        .collect()
     )
-    values = (F.col("record")[column.name].alias(column.name) for column in columns.collect())
+    if not columns:
+        raise LoadRefused(f"no query for {name} succeeded; see {REPORT}")
+    values = (F.col("record")[column.name].alias(column.name) for column in columns)
     rows = store.read(LANDED, version).where(_is_table(name))
     return attach(rows, complete.select(*_TABLE), _TABLE, "left_semi").select(
         *EXTRACT_SCOPE, *DELIVERY_ORDER, *values
@@ -93,7 +100,7 @@ def _is_table(name: str) -> Column:
 
 
 def _agreed_key(queries: DataFrame, name: str) -> tuple[str, ...]:
-    keys = queries.where(_is_table(name)).select("key_list").distinct().take(2)
+    keys = queries.where(_is_table(name) & F.col("runnable")).select("key_list").distinct().take(2)
     if len(keys) != 1:
         raise LoadRefused(f"{name} has {'different keys' if keys else 'no query'} at the sites")
     return (SITE, *keys[0].key_list.split(",")) if keys[0].key_list else ()

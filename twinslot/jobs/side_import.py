@@ -8,12 +8,23 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from twinslot.functions.expressions import or_zero
+from twinslot.functions.conversion import converted
+from twinslot.functions.expressions import any_of, or_zero
 from twinslot.jobs.loading import text_table
-from twinslot.model import BLUE, CORE, EXTRACT_SCOPE, GREEN, SIDE, SITE, qualified, select_tables
+from twinslot.model import (
+    BLUE,
+    CORE,
+    EXTRACT_SCOPE,
+    GREEN,
+    SIDE,
+    SITE,
+    Field,
+    qualified,
+    select_tables,
+)
 from twinslot.operators.delivery import Delivery
 from twinslot.operators.duplicates import faulty_keys
 from twinslot.operators.joins import attach, union_all
@@ -47,14 +58,17 @@ def run_side_import(
     protected_source: str = CORE,
     selection: Sequence[str] | None = None,
     new_table_keys: Mapping[str, Sequence[str]] | None = None,
+    failed_extracts: DataFrame | None = None,
 ) -> Version:
     """Load ``deliveries``, or the hand-picked ones in ``selection``, and publish both slots.
 
-    A site loads the tables for which it has an enabled query, and fails as a whole if one of
-    their extracts holds a null or repeated key, or a value that does not fit its column. With a
-    selection, it must have all the selected tables. A table that is not stored yet is created as
-    text with its key in ``new_table_keys``; one without a key is appended to in staging and not
-    copied. ``report.side_import`` has the outcome and counts per site and table.
+    A site loads the tables for which it has an enabled query; with a selection, it must have them
+    all. It fails as a whole if an extract holds a null or repeated key or a value that does not
+    fit its column, or if ``failed_extracts`` names the site with one of these tables.
+
+    A table that is not stored yet is created as text with its key in ``new_table_keys``. One
+    without a key is appended to in staging and not copied. ``report.side_import`` has the outcome
+    and counts per site and table.
     """
     base = store.current()
     names = list(deliveries) if selection is None else select_tables(selection, deliveries)
@@ -64,7 +78,10 @@ def run_side_import(
         for name in names
     }
     deliveries = {name: _converted(deliveries[name], staging[name]) for name in names}
-    outcomes = materialize(_outcomes(deliveries, staging, config, needs_all=selection is not None))
+    faults = [_faulty_sites(name, deliveries[name], staging[name].key) for name in names]
+    if failed_extracts is not None:
+        faults.append(failed_extracts.select(*_TABLE))
+    outcomes = materialize(_outcomes(names, config, union_all(faults), selection is not None))
 
     def load(name: str) -> dict[str, StoredTable]:
         loading = (F.col("table_name") == name) & (F.col("outcome") == "success")
@@ -112,20 +129,27 @@ def sync_source(
 def _converted(rows: DataFrame, table: StoredTable) -> DataFrame:
     """``rows`` in the table's types, with ``_misfit`` where a value does not convert."""
     delivered = {name.lower(): kind for name, kind in rows.dtypes}
-    values = {
-        name: (F.col(name) if name in delivered else F.lit(None)).try_cast(kind)
-        for name, kind in table.columns.items()
-        if delivered.get(name) != kind
-    }
+
+    def convert(name: str, kind: str) -> Column:
+        if delivered.get(name) == "string":
+            return converted(F.col(name), Field(name, kind))
+        return (F.col(name) if name in delivered else F.lit(None)).try_cast(kind)
+
+    changing = ((name, kind) for name, kind in table.columns.items() if delivered.get(name) != kind)
+    values = {name: convert(name, kind) for name, kind in changing}
     lost = (F.col(name).isNotNull() & values[name].isNull() for name in values if name in delivered)
     return rows.withColumns({**values, "_misfit": any_of(lost)})
 
 
+def _faulty_sites(name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    sites = rows.where("_misfit").select(SITE)
+    if own_key := [column for column in key if column != SITE]:
+        sites = sites.union(faulty_keys(rows, EXTRACT_SCOPE, own_key).select(SITE))
+    return sites.withColumn("table_name", F.lit(name))
+
+
 def _outcomes(
-    deliveries: Mapping[str, DataFrame],
-    staging: Mapping[str, StoredTable],
-    config: DataFrame,
-    needs_all: bool,
+    names: Sequence[str], config: DataFrame, faults: DataFrame, needs_all: bool
 ) -> DataFrame:
     """``unknown_table``, ``failed`` or ``success`` for each configured site and table."""
     has_query = F.col("enabled") & has_side_query()
@@ -134,17 +158,10 @@ def _outcomes(
             F.lit(name).alias("table_name"),
             F.bool_or(has_query & (F.upper("table_name") == name.upper())).alias("known"),
         )
-        for name in staging
+        for name in names
     ]
     tables = config.groupBy(SITE).agg(F.inline(F.array(*known)))
 
-    def faulty_sites(name: str) -> DataFrame:
-        key = [column for column in staging[name].key if column != SITE]
-        sites = deliveries[name].where("_misfit").select(SITE)
-        if key:
-            sites = sites.union(faulty_keys(deliveries[name], EXTRACT_SCOPE, key).select(SITE))
-        return sites.withColumn("table_name", F.lit(name))
-
     # A site has no more rows here than the run has tables.
     site = Window.partitionBy(SITE)
     takes_part = F.bool_and("known").over(site) if needs_all else F.col("known")
@@ -153,8 +170,8 @@ def _outcomes(
         .when(F.bool_or(F.col("known") & F.col("faulty")).over(site), "failed")
         .otherwise("success")
     )
-    faults = union_all(map(faulty_sites, staging)).distinct().withColumn("faulty", F.lit(True))
-    return tables.join(faults, _TABLE, "left").select(*_TABLE, outcome.alias("outcome"))
+    faulty = faults.distinct().withColumn("faulty", F.lit(True))
+    return tables.join(faulty, _TABLE, "left").select(*_TABLE, outcome.alias("outcome"))
 
 
 def _stage(

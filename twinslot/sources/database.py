@@ -7,6 +7,7 @@ to the executors instead, which run them over DB-API connections.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from contextlib import closing
 from dataclasses import dataclass
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from twinslot.functions.expressions import or_zero
 from twinslot.functions.text import SAFE_NAME, matches
-from twinslot.model import ROW_ID, SITE
+from twinslot.model import DELIVERY_COLUMNS, PROVENANCE, ROW_ID, SITE
 from twinslot.operators.provenance import with_safe_names
 from twinslot.store.files import Files
 
@@ -113,7 +114,7 @@ def _statements(queries: DataFrame, database: Database) -> DataFrame:
     """One statement per query, or one per slice where a count shows that the result is large."""
     slice_rows = database.slice_rows
     keyed = queries.where(matches(F.col("key_list"), f"{SAFE_NAME}(,{SAFE_NAME})*"))
-    counting = F.format_string("SELECT COUNT(*) FROM (%s\n) q", "query_text").alias("statement")
+    counting = F.format_string("SELECT COUNT(*) n FROM (%s\n) q", "query_text").alias("statement")
     large = (
         _fetch(keyed.select(*_TABLE, F.lit(0).alias("first_row"), counting), database)
         .select(*_TABLE, F.get(F.get("rows", 0), 0).try_cast("bigint").alias("size"))
@@ -139,6 +140,7 @@ def _statements(queries: DataFrame, database: Database) -> DataFrame:
 def _fetch(statements: DataFrame, database: Database) -> DataFrame:
     """One row per fetched batch, and a last one per statement with no rows or with its error."""
     connect, fetch_size = database.connect, database.fetch_size
+    reserved = {*DELIVERY_COLUMNS, *PROVENANCE}
     texts = pa.list_(pa.string())
     schema = pa.schema(
         {
@@ -151,16 +153,22 @@ def _fetch(statements: DataFrame, database: Database) -> DataFrame:
         }
     )
 
+    def as_text(value: object) -> str | None:
+        if isinstance(value, (bytes, bytearray, memoryview)):
+            return f"\\x{value.hex()}"
+        return None if value is None else str(value)
+
     def fetch_batches(request: dict) -> Iterator[dict]:
         with closing(connect(request[SITE])) as connection, closing(connection.cursor()) as cursor:
             cursor.arraysize = fetch_size
             cursor.execute(request["statement"])
             columns = [description[0].lower() for description in cursor.description]
-            if len(set(columns)) < len(columns):
-                raise ValueError(f"repeated column names in {columns}")
+            usable = {name for name in columns if re.fullmatch(SAFE_NAME, name)} - reserved
+            if len(usable) < len(columns):
+                raise ValueError(f"unsafe, reserved or repeated column names in {columns}")
             first_row = request["first_row"]
             while batch := cursor.fetchmany(fetch_size):
-                rows = [[None if value is None else str(value) for value in row] for row in batch]
+                rows = [list(map(as_text, row)) for row in batch]
                 yield {"first_row": first_row, "columns": columns, "rows": rows}
                 first_row += len(rows)
             yield {"columns": columns}
