@@ -11,7 +11,9 @@ def test_jobs_run_one_after_another_on_one_store(spark, store, data_root, capsys
     run("init")
     assert run("bucket", "blue.bkpf", "2") == "version 2: blue.bkpf\n"
     assert "admin.table_config" in run("setup")
-    assert run("nightly") == "version 4: admin.load_marks, blue.bkpf, blue.csks, report.import\n"
+    assert run("nightly") == (
+        "version 4: admin.load_marks, admin.loaded_extracts, blue.bkpf, blue.csks, report.import\n"
+    )
     assert store.current().table("blue.bkpf").buckets == 2
     assert "BKPF" in run("show", "report.import")
     run("revert")

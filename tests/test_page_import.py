@@ -14,6 +14,11 @@ DOCS = TableSpec("doc", FIELDS, ("code",), delta_columns=("day",))
 UNITS = TableSpec("unit", FIELDS, ("code",))
 STORED = "site_id bigint, code string, day string, _source string, _imported_at timestamp_ntz"
 SITES = (1, 2, 3)
+REPORTED = {
+    "start": "2026-03-14T22:00",
+    "finish": "2026-03-15T02:00+01",
+    "status": [{"name": name, "status": "OK"} for name in ("DOC", "UNIT")],
+}
 UNTOUCHED = [(site, "old", None) for site in SITES]
 
 
@@ -31,11 +36,6 @@ def sources(spark, store):
             page([{"code": "dropped"}], site, "UNIT", 10 * site + 2),
             page([{"code": "new"}], site, "UNIT", 10 * site + 3),
         ]
-    report = {
-        "start": "2026-03-14T22:00",
-        "finish": "2026-03-15T02:00+01",
-        "status": [{"name": name, "status": "OK"} for name in ("DOC", "UNIT")],
-    }
     config = [
         configured(site, name, delta="day", setup_status="pending" if site == 3 else "ready")
         for site in SITES
@@ -43,7 +43,7 @@ def sources(spark, store):
     ]
     return {
         "pages": given(spark, "api_pages", pages),
-        "polls": given(spark, "status_polls", [poll(site, report, site) for site in SITES]),
+        "polls": given(spark, "status_polls", [poll(site, REPORTED, site) for site in SITES]),
         "config": given(spark, "table_config", config),
         "specs": [DOCS, UNITS],
         "load_time": NOON,
@@ -93,6 +93,23 @@ def test_the_next_night_finds_the_report_stale(store, sources):
         assert rows(store.read(name)) == rows(store.read(name, first))
 
 
+def test_a_later_night_does_not_load_the_same_extracts_again(spark, store, sources):
+    first = nightly(store, sources, purge=["unit"]).finish()
+    later = poll(9, {**REPORTED, "start": "2026-03-20T22:00", "finish": "2026-03-21T01:00"})
+    nightly(store, {**sources, "polls": given(spark, "status_polls", [later])}, "later").finish()
+    assert rows(store.read(REPORT).where("site_id = 1"), "status", "rows_fetched") == bag(
+        ("success", 0), ("success", 0)
+    )
+    for name in ("blue.unit", MARKS):
+        assert rows(store.read(name)) == rows(store.read(name, first))
+
+
+def test_texts_that_are_no_times_are_not_saved_as_marks(spark, store, sources):
+    odd = poll(1, {**REPORTED, "start": "2026", "finish": "n/a"})
+    nightly(store, {**sources, "polls": given(spark, "status_polls", [odd])}).finish()
+    assert rows(store.read(MARKS)) == bag((1, None, None))
+
+
 def test_a_correction_is_full_and_leaves_the_rest_alone(store, sources):
     before = store.current()
     version = page_import.correction_run(store, "fix", ["Doc"], **sources).finish()
@@ -102,6 +119,10 @@ def test_a_correction_is_full_and_leaves_the_rest_alone(store, sources):
     with pytest.raises(ValueError, match="at least one"):
         page_import.correction_run(store, "nothing", [], **sources)
 
+    store.revert()
+    with pytest.raises(LoadRefused, match="published before"):
+        page_import.correction_run(store, "fix", ["Doc"], **sources).finish()
+
 
 def test_the_first_import_creates_the_table(spark, sources, tmp_path):
     new_store = Store(spark, str(tmp_path / "new"))

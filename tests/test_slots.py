@@ -5,7 +5,7 @@ import pytest
 from tests.helpers import DELIVERY_COLUMNS, NOON, at, bag, configured, frame, given, publish, rows
 from twinslot.jobs import publishing, restore, side_import, slot_sync
 from twinslot.model import Field, LoadRefused, TableSpec
-from twinslot.store import Part, Store, StoredTable
+from twinslot.store import CommitConflict, Part, Store, StoredTable
 from twinslot.store.public_views import DEFAULT_SLOT, SERVED_SLOTS, open_views
 
 KEY = ["site_id", "code"]
@@ -60,6 +60,25 @@ def test_withdrawn_rows_do_not_come_back_through_a_sync_or_a_restore(spark, stor
     assert content(store, "green.item") == bag(good)
 
 
+def test_a_sync_that_a_rollback_overtakes_is_not_published(store, monkeypatch):
+    before = fill(store, {"green.item": [(1, "a", "good")], "blue.item": [(1, "a", "withdrawn")]})
+    publishing.roll_back(store)
+    seen = iter([before, store.current()])
+    monkeypatch.setattr(store, "current", lambda: next(seen))
+    with pytest.raises(CommitConflict):
+        slot_sync.sync_slots(store, NOON)
+
+
+def test_a_published_table_without_provenance_does_not_cost_staging_its_own(spark, store):
+    fill(store, {"green.item": [(1, "a", "old", "core"), (2, "a", "old", "core")]})
+    old_layout = "site_id bigint, code string, note string"
+    publish(store, KEY, {"blue.item": frame(spark, old_layout, [(1, "a", "new")])})
+    with pytest.raises(LoadRefused, match="no provenance"):
+        restore.restore_source(store, ["item"], frame(spark, "site_id bigint", [(1,)]), "core")
+    slot_sync.sync_slots(store, NOON)
+    assert content(store, "green.item") == bag((1, "a", "new", None), (2, "a", "old", "core"))
+
+
 def test_a_table_that_cannot_be_synced_does_not_stop_the_others(store, tmp_path):
     before = fill(store, {"blue.item": [(1, "a", "new")], "green.item": [(1, "x"), (2, "y")]})
     lost = StoredTable({"site_id": "bigint"}, parts=(Part(f"{tmp_path}/absent"),))

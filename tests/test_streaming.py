@@ -3,6 +3,7 @@
 from tests.helpers import NOON, at, bag, frame, given, page, poll, publish, rows
 from twinslot.jobs.monitor import CHANGE_LOG, write_changes
 from twinslot.model import Field, TableSpec
+from twinslot.operators.merge import MergeRule
 from twinslot.sources.inputs import SCHEMAS
 from twinslot.store import Store
 from twinslot.store.public_views import open_views
@@ -49,6 +50,22 @@ def test_a_late_row_is_kept_but_never_overwrites_a_newer_one(spark, store, tmp_p
     assert spark.table("public_item").columns == ["site_id", "code", "note"]
 
 
+def test_partial_updates_keep_their_order_and_keys_are_compared_as_stored(spark, store, tmp_path):
+    numbered = frame(spark, STORED.replace("code string", "code int"), [(1, 1, "stored")])
+    publish(store, ["site_id", "code"], {"blue.item": numbered})
+    arrivals = [
+        [(1, at(4), 1, "001", "older"), (2, at(5), 1, "1", "newest")],
+        [(3, at(1), 1, "1", "late")],
+    ]
+
+    def writer(stream, store):
+        rule = MergeRule(update_columns=("note",))
+        return merge_stream(stream, store, "blue.item", "core", rule=rule)
+
+    play(store, tmp_path, DELIVERED, arrivals, writer)
+    assert rows(store.read("blue.item"), "code", "note") == bag((1, "newest"))
+
+
 def test_pages_load_as_they_land_and_faults_are_kept_apart(spark, store, tmp_path):
     stored_items(spark, store)
     newest = page([{"code": "a", "note": "first"}, {"code": "a", "note": "last"}, {}], extract=3)

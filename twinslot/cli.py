@@ -252,7 +252,7 @@ def build_parser() -> argparse.ArgumentParser:
     editor = job(Commands.configure, "+")
     editor.add_argument("--enabled", action=argparse.BooleanOptionalAction)
     editor.add_argument("--primary-key", help="column names, separated by commas")
-    editor.add_argument("--delta", help="the date column for incremental loads; empty for none")
+    editor.add_argument("--delta", help="the declared delta column, or empty for full loads")
     editor.add_argument("--side-query", help="the query for the second source")
     editor.add_argument(
         "--accept-structure",

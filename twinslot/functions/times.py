@@ -79,6 +79,12 @@ def day_text(time: Column) -> Column:
     return F.substring(F.replace(trimmed(time), F.lit("-")), 1, 8)
 
 
+def is_dated(time: Column) -> Column:
+    """Whether a reported time begins with a real calendar day."""
+    day = F.regexp_replace(day_text(time), r"\A([0-9]{4})([0-9]{2})([0-9]{2})\z", "$1-$2-$3")
+    return day.contains("-") & day.try_cast("date").isNotNull()
+
+
 def run_duration_text(seconds: Column) -> Column:
     """Whole seconds as ``7s``, ``3m 7s`` or ``26h 3m``."""
     return F.when(seconds < 60, _amount(seconds, "s")).otherwise(_two_units(seconds, " "))

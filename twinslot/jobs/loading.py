@@ -115,7 +115,8 @@ def insert_absent(store: Store, name: str, delivery: Delivery) -> Version:
     cleaned = dedupe.clean_key(delivery.rows, key)
 
     def extend(table: StoredTable, stored: DataFrame) -> tuple[StoredTable, StoredTable]:
-        first = dedupe.first_per_key(dedupe.with_full_key(cleaned, key), key, delivery.order)
+        keyed = replace(delivery, rows=cleaned).keyed(stored, key)
+        first = dedupe.first_per_key(keyed, key, delivery.order)
         absent = rows_without_keys(delivery.stamped_like(stored, first), stored, key)
         return _extend(store, name, table, absent)
 

@@ -4,6 +4,7 @@ The three differ only in their plan, which has one row per site and table:
 
 * ``stop_reason``: why the site may not load, or null;
 * ``delta_from``: the first day to load, or null for a full load;
+* ``after_extract``: the last extract that was loaded before, or null to read them all;
 * ``report_start`` and ``report_finish``: the marks to save if the site loads, or null.
 
 A site loads all its planned tables or none, and never holds up another site.
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinslot.functions.expressions import or_zero
+from twinslot.functions.times import is_dated
 from twinslot.model import BLUE, CORE, SITE, LoadRefused, TableSpec, qualified, select_tables
 from twinslot.operators.dedupe import last_per_key
 from twinslot.operators.delta import changed_since, import_type
@@ -37,6 +39,7 @@ from twinslot.store import Store, StoredTable, Version
 from twinslot.store.public_views import open_views
 
 MARKS = "admin.load_marks"
+LOADED_EXTRACTS = "admin.loaded_extracts"
 REPORT = "report.import"
 
 SUCCESS = "success"
@@ -45,6 +48,12 @@ FAILED = "failed"
 
 _TABLE = [SITE, "table_name"]
 _MARK_COLUMNS = ("report_start", "report_finish")
+_PLAN_COLUMNS = {
+    "stop_reason": "string",
+    "delta_from": "string",
+    "after_extract": "bigint",
+    **dict.fromkeys(_MARK_COLUMNS, "string"),
+}
 _RECORDS = "_records"
 _LAST_RUN = "last_import"
 
@@ -64,23 +73,31 @@ def nightly_run(
 ) -> ImportRun:
     """Load the enabled tables of every site that passes the gate, and move its marks.
 
-    ``marks`` apply to sites without saved ones. The tables in ``purge`` are replaced in full.
+    Extracts that an earlier night loaded are not read again. ``marks`` apply to sites without
+    saved ones. The tables in ``purge`` are replaced in full.
     """
     base = store.current()
     if MARKS in base.tables:
         marks = replace(marks, sites=store.read(MARKS, base))
     purged = _selected(specs, purge) if purge else []
-    incremental = [spec.source_name for spec in specs if spec.delta_columns and spec not in purged]
+    incremental = [spec for spec in specs if spec.delta_columns and spec not in purged]
+
     enabled = config.where(F.col("enabled") & _is_one_of(specs)).select(*_TABLE, "delta")
-    stopped = F.col("verdict") != "go"
+    loaded_before = F.lit(None)
+    if LOADED_EXTRACTS in base.tables:
+        enabled = enabled.join(store.read(LOADED_EXTRACTS, base), _TABLE, "left")
+        loaded_before = F.when(~_is_one_of(purged), F.col("last_extract"))
+    stopped, finish = F.col("verdict") != "go", F.col("report_finish")
     plan = _plan(
         site_verdicts(polls, config, marks, force)
         .join(enabled, SITE, "left")
         .where(stopped | F.col("table_name").isNotNull()),
         stop_reason=F.when(stopped, F.col("verdict")),
-        delta_from=F.when(F.col("table_name").isin(incremental), delta_from()),
-        report_start=F.nullif("report_start", F.lit("")),
-        report_finish=F.col("report_finish"),
+        delta_from=F.when(_is_one_of(incremental), delta_from()),
+        after_extract=loaded_before,
+        # Marks are compared as text, so one that is no time could shut out all later reports.
+        report_start=F.when(is_dated(F.col("report_start")), F.col("report_start")),
+        report_finish=F.when(is_dated(finish), finish),
     )
     return ImportRun(store, run_id, plan, pages, specs, load_time, purged, moves_marks=True)
 
@@ -154,18 +171,24 @@ class ImportRun:
         store, latest = self.store, self.store.current()
         if latest.state.get(_LAST_RUN) == self.run_id:
             return latest
+        if store.is_done(f"{self.run_id}/published"):
+            raise LoadRefused(f"run {self.run_id} was published before; use a new run id")
         base, decisions = self._base, self._decisions
         loaded = concurrently(store.spark, self.load, self.specs)
 
         frames = {REPORT: self._report(loaded)}
         if self.moves_marks:
-            frames[MARKS] = _next_marks(store, base, decisions)
+            frames[MARKS] = self._updated(MARKS, _moved_marks(decisions, self.specs), [SITE])
+        if consumed := self.specs if self.moves_marks else self.purged:
+            extracts = decisions.where(_loads(consumed)).select(*_TABLE, "last_extract")
+            frames[LOADED_EXTRACTS] = self._updated(LOADED_EXTRACTS, extracts, _TABLE)
         tables = store.write_all(base, frames)
         _require_balance(store.read(tables[REPORT]))
         for spec, table in loaded.items():
             tables[qualified(BLUE, spec.name)] = table.without(ACTION, _RECORDS)
 
         version = store.commit(base, f"import {self.run_id}", tables, {_LAST_RUN: self.run_id})
+        store.once(f"{self.run_id}/published", lambda: tables)
         open_views(store, version)
         return version
 
@@ -187,8 +210,9 @@ class ImportRun:
     def _check(self) -> dict[str, StoredTable]:
         """Parse the admitted sites' pages, once for check and merge, and decide on each site."""
         store, plan = self.store, materialize(self.plan)
-        admitted = plan.where(F.col("stop_reason").isNull()).select(*_TABLE)
-        allowed = attach(self.pages, admitted, _TABLE, "left_semi")
+        admitted = plan.where(F.col("stop_reason").isNull()).select(*_TABLE, "after_extract")
+        is_new = F.col("after_extract").isNull() | (F.col("extract_id") > F.col("after_extract"))
+        allowed = attach(self.pages, admitted, _TABLE, "inner").where(is_new)
         pages = {
             spec: (latest_extracts if spec in self.purged else json_pages)(allowed, spec)
             for spec in self.specs
@@ -234,6 +258,12 @@ class ImportRun:
         kept = table.colocated(attach(stored, emptied, [SITE], "left_anti"))
         return union_all([kept, incoming.withColumn(ACTION, F.lit(INSERT))], fill_missing=True)
 
+    def _updated(self, name: str, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+        if name not in self._base.tables:
+            return changes
+        saved = self.store.read(name, self._base)
+        return merge(saved, changes, key, MergeRule(null_keeps=True)).drop(ACTION)
+
     def _report(self, loaded: dict[TableSpec, StoredTable]) -> DataFrame:
         """Count the rows before, the fetched ones and those written, in a single aggregate."""
 
@@ -280,20 +310,21 @@ def _is_one_of(specs: Sequence[TableSpec]) -> Column:
 
 def _loads(specs: Sequence[TableSpec]) -> Column:
     """Whether a decision is on one of these tables, at a site that has sound extracts of it."""
-    return _is_one_of(specs) & (F.col("status") == SUCCESS) & (F.col("extracts") > 0)
+    return _is_one_of(specs) & (F.col("status") == SUCCESS) & F.col("last_extract").isNotNull()
 
 
-def _plan(tables: DataFrame, **columns: Column) -> DataFrame:
-    names = ("stop_reason", "delta_from", *_MARK_COLUMNS)
-    return tables.select(
-        *_TABLE, *(columns.get(name, F.lit(None)).cast("string").alias(name) for name in names)
+def _plan(tables: DataFrame, **given: Column) -> DataFrame:
+    columns = (
+        given.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in _PLAN_COLUMNS.items()
     )
+    return tables.select(*_TABLE, *columns)
 
 
 def _decide(plan: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Add each site's ``status``, and the ``reason`` on the tables that stop or fail it."""
     refusals = verdicts.groupBy(*_TABLE).agg(
-        F.count("*").alias("extracts"), F.max(F.nullif("verdict", F.lit("ok"))).alias("refusal")
+        F.max("extract_id").alias("last_extract"),
+        F.max(F.nullif("verdict", F.lit("ok"))).alias("refusal"),
     )
     # A site has no more rows here than the run has tables.
     site = Window.partitionBy(SITE)
@@ -307,19 +338,20 @@ def _decide(plan: DataFrame, verdicts: DataFrame) -> DataFrame:
     )
 
 
-def _next_marks(store: Store, base: Version, decisions: DataFrame) -> DataFrame:
-    """A site with no extract of a delta table keeps its marks, or those days would never load."""
-    caught_up = F.col("delta_from").isNull() | F.col("extracts").isNotNull()
-    moved = (
+def _moved_marks(decisions: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
+    """The marks of the sites that loaded something, and have a new extract of each dated table.
+
+    Moving them without one would leave its days out of every later delta.
+    """
+    loaded = F.col("last_extract").isNotNull()
+    dated = _is_one_of([spec for spec in specs if spec.delta_columns])
+    return (
         decisions.where(F.col("status") == SUCCESS)
         .groupBy(SITE, *_MARK_COLUMNS)
-        .agg(F.bool_and(caught_up).alias("caught_up"))
+        .agg((F.bool_or(loaded) & F.bool_and(loaded | ~dated)).alias("caught_up"))
         .where("caught_up")
         .drop("caught_up")
     )
-    if MARKS not in base.tables:
-        return moved
-    return merge(store.read(MARKS, base), moved, [SITE], MergeRule(null_keeps=True)).drop(ACTION)
 
 
 def _require_balance(report: DataFrame) -> None:

@@ -12,7 +12,7 @@ from twinslot.operators.joins import attach, union_all
 from twinslot.operators.provenance import align, owned_by
 from twinslot.session import materialize
 from twinslot.store import Store, Version
-from twinslot.store.public_views import at_sites_serving
+from twinslot.store.public_views import SERVED_SLOTS, at_sites_serving
 
 REPORT = "report.restore"
 
@@ -46,12 +46,12 @@ def restore_source(store: Store, names: Sequence[str], sites: DataFrame, source:
     sites = materialize(at_sites_serving(store, base, sites.select(SITE), BLUE))
     staged, published = {}, {}
     for name in names:
-        table = base.table(qualified(GREEN, name))
-        if SOURCE not in table.columns:
+        green = base.table(qualified(GREEN, name))
+        blue = base.tables.get(qualified(BLUE, name), green.emptied())
+        if SOURCE not in green.columns or SOURCE not in blue.columns:
             raise LoadRefused(f"{name} has no provenance, so the rows of {source} are not known")
-        rows = store.read(base.tables.get(qualified(BLUE, name)) or table.emptied())
-        staged[name] = store.read(table)
-        published[name] = align(rows, staged[name].schema).where(owned_by(source))
+        staged[name] = store.read(green)
+        published[name] = align(store.read(blue), staged[name].schema).where(owned_by(source))
 
     def count_effects(name: str) -> DataFrame:
         key = base.table(qualified(GREEN, name)).key
@@ -81,7 +81,8 @@ def restore_source(store: Store, names: Sequence[str], sites: DataFrame, source:
         return staying.drop("_restored").unionByName(copied)
 
     tables = store.write_all(base, {qualified(GREEN, name): restored(name) for name in names})
-    return store.commit(base, f"restore {source}", {**tables, REPORT: report})
+    tables[REPORT] = report
+    return store.commit(base, f"restore {source}", tables, relies_on=[SERVED_SLOTS])
 
 
 def _effects(

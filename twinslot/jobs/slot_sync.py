@@ -18,7 +18,7 @@ from twinslot.operators.joins import attach, union_all
 from twinslot.operators.provenance import align
 from twinslot.session import concurrently
 from twinslot.store import Store, StoredTable, Version
-from twinslot.store.public_views import at_sites_serving, slot_tables
+from twinslot.store.public_views import SERVED_SLOTS, at_sites_serving, slot_tables
 
 REPORT = "report.slot_sync"
 SUMMARY = "report.slot_sync_summary"
@@ -67,17 +67,17 @@ def sync_slots(
     tables[REPORT] = store.write(REPORT, outcomes)
     summary = sync_rollup(store.read(tables[REPORT]), []).withColumn("synced_at", moment(synced_at))
     tables[SUMMARY] = store.write(SUMMARY, summary)
-    return store.commit(base, "slot sync", tables)
+    return store.commit(base, "slot sync", tables, relies_on=[SERVED_SLOTS])
 
 
 def _copy_table(store: Store, base: Version, name: str) -> tuple[StoredTable, DataFrame]:
     blue, green = (base.tables.get(qualified(slot, name)) for slot in (BLUE, GREEN))
     empty = (blue or green).emptied()
     published = at_sites_serving(store, base, store.read(blue or empty), BLUE)
-    staged = align(store.read(green or empty), published.schema)
+    staged = store.read(green or empty)
     kept = attach(staged, published.select(SITE).distinct(), [SITE], "left_anti")
     target = green or empty
-    copies = target.colocated(published.unionByName(kept))
+    copies = target.colocated(union_all([published, kept], fill_missing=True))
     written = store.rewrite(qualified(GREEN, name), target, copies)
 
     counted = {"rows_before": staged, "rows_copied": published, "rows_after": store.read(written)}

@@ -31,10 +31,8 @@ class Delivery:
         """Every row, replays once, ready to be appended to ``stored``."""
         return self.stamped_like(stored, self.rows.dropDuplicates([*EXTRACT_SCOPE, ROW_ID]))
 
-    def incoming(
-        self, stored: DataFrame, key: Sequence[str], rule: MergeRule = UPSERT
-    ) -> DataFrame:
-        """One row per complete key, ready to be merged into ``stored`` under ``rule``."""
+    def keyed(self, stored: DataFrame, key: Sequence[str], rule: MergeRule = UPSERT) -> DataFrame:
+        """The rows with a complete key, in the stored types and only as wide as ``rule`` needs."""
         needed = [
             field
             for field in without_provenance(stored).schema
@@ -42,6 +40,11 @@ class Delivery:
         ]
         names = {field.name for field in needed}
         needed += [self.rows.schema[name] for name in self.order if name not in names]
-        keyed = dedupe.with_full_key(align(self.rows, needed), key)
+        return dedupe.with_full_key(align(self.rows, needed), key)
+
+    def incoming(
+        self, stored: DataFrame, key: Sequence[str], rule: MergeRule = UPSERT
+    ) -> DataFrame:
+        """One row per complete key, ready to be merged into ``stored`` under ``rule``."""
         reduce = dedupe.last_values_per_key if rule.null_keeps else dedupe.last_per_key
-        return self.stamped_like(stored, reduce(keyed, key, self.order))
+        return self.stamped_like(stored, reduce(self.keyed(stored, key, rule), key, self.order))

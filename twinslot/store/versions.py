@@ -205,17 +205,18 @@ class Store:
         job: str,
         tables: Mapping[str, StoredTable],
         state: Mapping[str, Any] | None = None,
+        relies_on: Sequence[str] = (),
     ) -> Version:
         """Publish ``tables`` and ``state``, which were derived from ``base``, all at once.
 
-        Jobs on different tables may overlap. If one of these has changed since ``base``, nothing
-        is published and :class:`CommitConflict` is raised.
+        Jobs on different tables may overlap. If one of these, or a table in ``relies_on``, has
+        changed since ``base``, nothing is published and :class:`CommitConflict` is raised.
         """
-        state = state or {}
+        state, used = state or {}, [*tables, *relies_on]
         while True:
             latest = self.current()
             overtaken = [
-                *(name for name in tables if latest.tables.get(name) != base.tables.get(name)),
+                *(name for name in used if latest.tables.get(name) != base.tables.get(name)),
                 *(name for name in state if latest.state.get(name) != base.state.get(name)),
             ]
             if overtaken:
@@ -245,11 +246,13 @@ class Store:
 
         A job made of such steps can be restarted from any process and repeats none of them.
         """
-        folder = f"{self.root}/steps/{step}"
-        if not self.files.exists(folder):
+        if not self.is_done(step):
             tables = {name: asdict(table) for name, table in build().items()}
-            self.files.claim(folder, {"tables": tables})
-        return _tables_from(self.files.read_record(folder)["tables"])
+            self.files.claim(self._step_folder(step), {"tables": tables})
+        return _tables_from(self.files.read_record(self._step_folder(step))["tables"])
+
+    def is_done(self, step: str) -> bool:
+        return self.files.exists(self._step_folder(step))
 
     def _append(self, latest: Version, job: str, tables: Mapping, state: Mapping) -> Version | None:
         now = datetime.now(timezone.utc).isoformat(timespec="seconds")
@@ -260,6 +263,9 @@ class Store:
     def _version_folder(self, number: int) -> str:
         return f"{self.root}/versions/{number:08d}"
 
+    def _step_folder(self, step: str) -> str:
+        return f"{self.root}/steps/{step}"
+
     def _scan(self, table: StoredTable, parts: Sequence[Part]) -> DataFrame:
         if not parts:
             nulls = (F.lit(None).cast(kind).alias(name) for name, kind in table.columns.items())

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +17,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from twinslot.jobs.loading import write_increment
 from twinslot.model import BLUE, CORE, DELIVERY_ORDER, TableSpec, qualified
-from twinslot.operators.dedupe import last_per_key, with_full_key, with_null_key
+from twinslot.operators.dedupe import last_per_key, with_null_key
+from twinslot.operators.delivery import Delivery
 from twinslot.operators.merge import UPSERT, MergeRule
-from twinslot.operators.provenance import SEQUENCE, align, stamp
+from twinslot.operators.provenance import SEQUENCE
 from twinslot.session import side_by_side
 from twinslot.sources.json_pages import RECORD_ORDER, read_records
 from twinslot.store import Store, StoredTable, Version
@@ -39,13 +40,17 @@ def merge_stream(
 
     Rows are stamped with ``load_time``, or else with the time of their micro-batch.
     """
+    if rule.null_keeps or rule.sequence_column:
+        raise ValueError("in a stream, only the position of a whole row decides whether it applies")
+    if rule.update_columns is not None:
+        rule = replace(rule, update_columns=(*rule.update_columns, SEQUENCE))
 
     def write(store: Store, base: Version, batch: DataFrame) -> dict[str, StoredTable]:
         key, aside = base.table(name).key, f"set_aside.{name}"
-        rows = stamp(with_full_key(batch, key), source, load_time or datetime.now().astimezone())
+        delivery = Delivery(batch, source, load_time or datetime.now(timezone.utc), order)
         merged, rejected = side_by_side(
             store.spark,
-            lambda: _merge_batch(store, base, name, rows, order, rule),
+            lambda: _merge_batch(store, base, name, delivery, rule),
             lambda: store.write(aside, with_null_key(batch, key)),
         )
         return {name: merged, aside: store.appended(base, aside, rejected)}
@@ -68,9 +73,9 @@ def page_stream(
         records = read_records(batch, spec, keep_unreadable=True).withColumn("route", route)
         parsed = store.write(f"records.{spec.name}", records, partition_by=["route"])
         sound = store.read(parsed.where("route", "sound"))
-        rows = stamp(sound, CORE, load_time or datetime.now().astimezone())
+        delivery = Delivery(sound, CORE, load_time or datetime.now(timezone.utc), RECORD_ORDER)
         return {
-            name: _merge_batch(store, base, name, rows, RECORD_ORDER, UPSERT),
+            name: _merge_batch(store, base, name, delivery, UPSERT),
             aside: store.appended(base, aside, parsed.where("route", "faulty")),
         }
 
@@ -78,13 +83,16 @@ def page_stream(
 
 
 def _merge_batch(
-    store: Store, base: Version, name: str, rows: DataFrame, order: Sequence[str], rule: MergeRule
+    store: Store, base: Version, name: str, delivery: Delivery, rule: MergeRule
 ) -> StoredTable:
-    table = base.table(name)
-    newest = last_per_key(rows, table.key, order).withColumn(SEQUENCE, F.struct(*order))
+    position, table = F.struct(*delivery.order), base.table(name)
     # Files from before the stream lack the column and read as null, which any position follows.
-    table = replace(table, columns={**table.columns, SEQUENCE: dict(newest.dtypes)[SEQUENCE]})
-    incoming = align(newest, store.read(table.emptied()).schema)
+    ((_, position_type),) = delivery.rows.select(position).dtypes
+    table = replace(table, columns={**table.columns, SEQUENCE: position_type})
+    layout = store.read(table.emptied())
+
+    newest = last_per_key(delivery.keyed(layout, table.key, rule), table.key, delivery.order)
+    incoming = delivery.stamped_like(layout, newest.withColumn(SEQUENCE, position))
     later_only = replace(rule, sequence_column=SEQUENCE)
     merged, _ = write_increment(store, name, table, incoming, later_only)
     return merged
