@@ -2,6 +2,8 @@
 
 import sqlite3
 from contextlib import closing
+from dataclasses import replace
+from types import SimpleNamespace
 
 import pytest
 
@@ -57,6 +59,21 @@ def test_configured_queries_run_in_slices_and_fail_alone(store, sites, config):
     assert rows(landed, "row_id", "note") == bag(*ITEMS)
 
 
+@pytest.mark.parametrize("counted", [10, 12])
+def test_a_result_that_changes_between_count_and_slices_fails(store, sites, config, counted):
+    class Changing(sqlite3.Cursor):
+        def execute(self, statement):
+            return super().execute(f"SELECT {counted} n" if "COUNT" in statement else statement)
+
+    def connect(site):
+        connection = sites.connect(site)
+        return SimpleNamespace(cursor=lambda: connection.cursor(Changing), close=connection.close)
+
+    query = side_queries(config).where("site_id = 1 AND table_name = 'ITEM'")
+    database_import.extract_tables(store, query, replace(sites, connect=connect), NOON)
+    assert "changed while" in store.read(database_import.REPORT).first().error_text
+
+
 def test_a_site_whose_query_failed_imports_nothing(store, sites, config):
     database_import.import_from_databases(store, config, sites, ["Item", "keyless"], NOON)
     assert rows(store.read("blue.item").selectExpr("int(id)", "note")) == bag(*ITEMS)

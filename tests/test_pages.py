@@ -48,6 +48,11 @@ def test_both_page_forms_are_read(spark):
     assert unreadable_pages(pages).isEmpty()
 
 
+def test_the_last_of_two_envelope_members_counts_whatever_the_first_holds(spark):
+    bodies = ['{"data":{"row":"","row":[{"code":"a"}]}}', '{"data":1,"data":{"row":{"code":"b"}}}']
+    assert rows(read_records(pages_of(spark, bodies), ITEMS), "code") == bag(("a",), ("b",))
+
+
 def test_other_bodies_are_unreadable(spark):
     bodies = [None, "", "<html>", '[{"code":"a"}', '[{"code":"a"}] x', {"data": []}, {}, '"[]"']
     pages = pages_of(spark, bodies)
@@ -152,6 +157,7 @@ def test_pages_are_read_from_plain_and_compressed_files(spark, tmp_path):
         "3/ITEM/7/0-2.json": b'[{"code":"a"},\n{"code":"b"}]',
         "3/ITEM/7/2-2.json.gz": gzip.compress(b'[{"code":"c"}]'),
         "3/ITEM/7/4-2.json.part": b"[",
+        "5/ITEM/6/0-2.json.gz": gzip.compress(b'[{"code":"cut off"}]')[:20],
         "3/ITEM/8/0-0.csv": "h\nd,1,caf\xe9\n".encode(),
         "4/ITEM/9/0-0.csv.gz": gzip.compress("h\nd,1,caf\xe9\n".encode()),
     }
@@ -159,7 +165,8 @@ def test_pages_are_read_from_plain_and_compressed_files(spark, tmp_path):
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_bytes(content)
     pages = read_pages(spark, "files", str(tmp_path))
-    assert rows(follow_pages(pages), "site_id", "outcome", "rows_read") == bag((3, "complete", 3))
+    chains = rows(follow_pages(pages), "site_id", "outcome", "rows_read")
+    assert chains == bag((3, "complete", 3), (5, "unreadable", 0))
     assert rows(read_records(pages, ITEMS), "code") == bag(("a",), ("b",), ("c",))
     exported = read_exports(pages, ITEMS)
     assert rows(exported, "site_id", "note") == bag((3, "caf\xe9"), (4, "caf\xe9"))

@@ -4,6 +4,7 @@ from tests.helpers import NOON, at, bag, configured, given, poll, rows
 from twinslot.jobs import configure, discovery, table_setup
 from twinslot.plans.configuration import CONFIG
 from twinslot.plans.structure import FINGERPRINTS
+from twinslot.store import CommitConflict
 
 
 def definitions(spark, *fetched):
@@ -65,19 +66,24 @@ def test_discovery_adds_a_table_once_and_leaves_known_ones(spark, store):
     )
 
 
-def test_configuring_adds_tables_and_changes_only_the_given_settings(spark, store):
-    config = given(spark, "table_config", [configured(1, "A", delta="day"), configured(2, "B")])
-    everywhere = configure.tables_at_sites(config, [" a", "A"])
-    configure.configure_tables(store, config, everywhere, at(1), enabled=False)
+def test_edits_touch_only_the_named_tables_in_any_case(spark):
+    tables = [configured(1, "a", delta="day"), configured(2, "old table"), configured(3, "A")]
+    config = given(spark, "table_config", tables)
     columns = ("site_id", "table_name", "enabled", "delta", "setup_status", "updated_at")
-    assert rows(store.read(CONFIG), *columns) == bag(
-        (1, "A", False, "day", "ready", at(1)),
-        (2, "A", False, "", "pending", at(1)),
-        (2, "B", True, "", "ready", NOON),
-    )
+    before = rows(config, *columns)
 
-    at_one_site = configure.tables_at_sites(config, ["a"], [1])
-    configure.remove_tables(store, store.read(CONFIG), at_one_site)
-    assert rows(store.read(CONFIG), "site_id", "table_name") == bag((2, "A"), (2, "B"))
+    changed = configure.change_tables(config, [" A"], {"enabled": False}, at(1), sites=[1, 2])
+    assert rows(changed, *columns) - before == bag((1, "a", False, "day", "ready", at(1)))
+    added = configure.add_tables(config, ["a", "A"], at(1))
+    assert rows(added, *columns) == before + bag((2, "A", True, "", "pending", at(1)))
+    assert rows(configure.remove_tables(config, ["Old Table"]), "site_id") == bag((1,), (3,))
     with pytest.raises(ValueError, match="not usable"):
-        configure.tables_at_sites(config, ["a; b"])
+        configure.add_tables(config, ["a; b"], at(1))
+
+
+def test_an_edit_does_not_overwrite_one_made_meanwhile(spark, store):
+    base, config = store.current(), given(spark, "table_config", [])
+    configure.save_config(store, base, configure.add_tables(config, ["a"], NOON, sites=[1]))
+    with pytest.raises(CommitConflict):
+        configure.save_config(store, base, configure.add_tables(config, ["b"], NOON, sites=[1]))
+    assert rows(store.read(CONFIG), "site_id", "table_name") == bag((1, "A"))

@@ -41,6 +41,7 @@ class Commands:
     """One method per job. Its docstring is its help text."""
 
     store: Store
+    base: Version
     options: argparse.Namespace
 
     @property
@@ -51,10 +52,9 @@ class Commands:
 
     @property
     def config(self) -> DataFrame:
-        """The configuration as setup or discovery last wrote it, or else the given one."""
-        version = self.store.current()
-        if CONFIG in version.tables:
-            return self.store.read(CONFIG, version)
+        """The store's configuration, or the one among the inputs until a job has written it."""
+        if CONFIG in self.base.tables:
+            return self.store.read(CONFIG, self.base)
         return self.inputs.table("table_config")
 
     @property
@@ -63,9 +63,9 @@ class Commands:
 
     def init(self) -> Version:
         """Start a store from the stored tables among the inputs, without copying them."""
-        if self.store.current().number:
+        if self.base.number:
             raise ValueError(f"{self.store.root} is a store already")
-        return self.store.commit(Version(), "init", self.inputs.stored_tables())
+        return self.store.commit(self.base, "init", self.inputs.stored_tables())
 
     def nightly(self) -> Version:
         """Import the landed pages of every site that has a fresh report."""
@@ -122,25 +122,35 @@ class Commands:
             self.inputs.table("column_catalog"),
             self.options.at,
             [self.options.slot] if self.options.slot else SLOTS,
+            self.base,
         )
 
     def discover(self) -> Version:
         """Register the named tables, or all new ones, where the source offers them."""
         return discovery.run_discovery(
-            self.store, self.polls, self.config, self.options.at, self._selection
+            self.store, self.polls, self.config, self.options.at, self._selection, self.base
         )
 
+    def add(self) -> Version:
+        """Add tables to the configuration, whether or not the source offers them yet."""
+        options = self.options
+        config = configure.add_tables(self.config, options.tables, options.at, options.sites)
+        return configure.save_config(self.store, self.base, config)
+
     def configure(self) -> Version:
-        """Add tables to the configuration, or change their settings."""
-        given = {name: getattr(self.options, name) for name in _SETTINGS}
+        """Change the settings of tables, at the sites that have them."""
+        options = self.options
+        given = {name: getattr(options, name) for name in _SETTINGS}
         settings = {name: value for name, value in given.items() if value is not None}
-        return configure.configure_tables(
-            self.store, self.config, self._tables_at_sites, self.options.at, **settings
+        config = configure.change_tables(
+            self.config, options.tables, settings, options.at, options.sites
         )
+        return configure.save_config(self.store, self.base, config)
 
     def remove(self) -> Version:
         """Take tables out of the configuration. Their stored rows stay."""
-        return configure.remove_tables(self.store, self.config, self._tables_at_sites)
+        config = configure.remove_tables(self.config, self.options.tables, self.options.sites)
+        return configure.save_config(self.store, self.base, config)
 
     def monitor(self) -> Version:
         """Log the status reports that have changed since the last run."""
@@ -178,7 +188,7 @@ class Commands:
 
     def history(self) -> None:
         """List the versions, newest first."""
-        for number in range(self.store.current().number, 0, -1):
+        for number in range(self.base.number, 0, -1):
             version = self.store.version(number)
             print(version.number, version.committed_at, version.job)
 
@@ -192,16 +202,12 @@ class Commands:
         if self.options.table:
             self.store.read(self.options.table).show(self.options.rows, truncate=40)
         else:
-            print(*sorted(self.store.current().tables), sep="\n")
+            print(*sorted(self.base.tables), sep="\n")
 
     @property
     def _selection(self) -> list[str] | None:
         return self.options.tables or None
 
-    @property
-    def _tables_at_sites(self) -> DataFrame:
-        return configure.tables_at_sites(self.config, self.options.tables, self.options.sites)
-
     def _import_arguments(self, kind: str) -> dict:
         options = self.options
         layout = "files" if options.page_files else "table"
@@ -261,7 +267,7 @@ def build_parser() -> argparse.ArgumentParser:
         const=PENDING,
         help="let the next setup accept a blocked table as it is now",
     )
-    for changer in (editor, job(Commands.remove, "+")):
+    for changer in (editor, job(Commands.add, "+"), job(Commands.remove, "+")):
         changer.add_argument("--sites", type=int, nargs="+", help="default: all")
     job(Commands.monitor)
     job(Commands.publish).add_argument("slot", choices=SLOTS)
@@ -286,11 +292,11 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     options = build_parser().parse_args(arguments)
     store = Store(spark or build_session(), options.store)
-    before = store.current().tables
+    base = store.current()
     try:
-        version = options.command(Commands(store, options))
+        version = options.command(Commands(store, base, options))
     except (LoadRefused, CommitConflict, LookupError, ValueError, FileNotFoundError) as refusal:
         raise SystemExit(f"twinslot: {refusal}") from refusal
     if version:
-        changed = [name for name, table in version.tables.items() if table != before.get(name)]
+        changed = [name for name in version.tables if version.table(name) != base.tables.get(name)]
         print(f"version {version.number}: {', '.join(sorted(changed)) or 'no table changed'}")

@@ -1,4 +1,7 @@
-"""Editing the table configuration, at some sites or at all of them."""
+"""Editing the table configuration, at some sites or at all of them.
+
+Each edit is a function from one configuration to the next; :func:`save_config` publishes it.
+"""
 
 from __future__ import annotations
 
@@ -6,14 +9,13 @@ import re
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinslot.functions.text import IDENTIFIER
+from twinslot.functions.text import IDENTIFIER, trimmed
 from twinslot.functions.times import moment
 from twinslot.model import SITE
 from twinslot.operators.lookup import rows_without_keys
-from twinslot.operators.merge import ACTION, MergeRule, merge
 from twinslot.operators.provenance import align
 from twinslot.plans.configuration import CONFIG, PENDING
 from twinslot.store import Store, Version
@@ -24,10 +26,16 @@ NEW_TABLE = {"enabled": True, "primary_key": "", "delta": "", "setup_status": PE
 _TABLE = [SITE, "table_name"]
 
 
-def tables_at_sites(
-    config: DataFrame, names: Sequence[str], sites: Sequence[int] | None = None
+def new_rows(config: DataFrame, tables: DataFrame, run_time: datetime) -> DataFrame:
+    """Configuration rows with the default settings for ``tables``."""
+    defaults = {name: F.lit(value) for name, value in NEW_TABLE.items()}
+    return align(tables.withColumns({**defaults, "updated_at": moment(run_time)}), config.schema)
+
+
+def add_tables(
+    config: DataFrame, names: Sequence[str], run_time: datetime, sites: Sequence[int] | None = None
 ) -> DataFrame:
-    """The upper-cased ``names`` at each of ``sites``, by default at every configured site."""
+    """Add ``names`` wherever they are not known yet, at ``sites`` or at every configured site."""
     if unfit := [name for name in names if not re.fullmatch(IDENTIFIER, name.strip())]:
         raise ValueError(f"not usable as table names: {unfit}")
     if sites is None:
@@ -35,36 +43,49 @@ def tables_at_sites(
     else:
         listed = F.lit(sorted(set(sites))).cast("array<bigint>")
         chosen = config.sparkSession.range(1).select(F.explode(listed).alias(SITE))
-    cleaned = sorted({name.strip().upper() for name in names})
-    return chosen.withColumn("table_name", F.explode(F.lit(cleaned)))
+    wanted = chosen.withColumn("table_name", F.explode(F.lit(source_names(names))))
+    known = config.select(SITE, F.upper("table_name").alias("table_name")).distinct()
+    return config.unionByName(new_rows(config, rows_without_keys(wanted, known, _TABLE), run_time))
 
 
-def new_rows(
-    config: DataFrame, tables: DataFrame, run_time: datetime, settings: Mapping[str, object]
+def change_tables(
+    config: DataFrame,
+    names: Sequence[str],
+    settings: Mapping[str, object],
+    run_time: datetime,
+    sites: Sequence[int] | None = None,
 ) -> DataFrame:
-    """Configuration rows for ``tables``, with the defaults for whatever ``settings`` leaves out."""
-    if unknown := settings.keys() - set(config.columns):
-        raise ValueError(f"unknown settings: {sorted(unknown)}")
-    values = {name: F.lit(value) for name, value in {**NEW_TABLE, **settings}.items()}
-    return align(tables.withColumns({**values, "updated_at": moment(run_time)}), config.schema)
-
-
-def configure_tables(
-    store: Store, config: DataFrame, tables: DataFrame, run_time: datetime, **settings: object
-) -> Version:
-    """Add the ``tables`` that are new, and change only the given ``settings`` of the others.
+    """Change ``settings`` of the tables ``names``, where a site has them.
 
     To accept the new structure of a blocked table, set its ``setup_status`` to ``pending``.
     """
-    rule = MergeRule(update_columns=(*settings, "updated_at") if settings else ())
-    edited = merge(config, new_rows(config, tables, run_time, settings), _TABLE, rule)
-    return _publish(store, edited.drop(ACTION))
+    if not settings or not settings.keys() <= set(config.columns) - set(_TABLE):
+        raise ValueError(f"expected some settings of a table, not {list(settings)}")
+    values = {name: F.lit(value) for name, value in settings.items()}
+    values["updated_at"] = moment(run_time)
+    chosen = _is_chosen(names, sites)
+    return config.withColumns(
+        {name: F.when(chosen, value).otherwise(F.col(name)) for name, value in values.items()}
+    )
+
+
+def remove_tables(
+    config: DataFrame, names: Sequence[str], sites: Sequence[int] | None = None
+) -> DataFrame:
+    """Stop loading the tables ``names``. Their stored rows stay."""
+    return config.where(~_is_chosen(names, sites))
+
+
+def save_config(store: Store, base: Version, config: DataFrame) -> Version:
+    """Publish a configuration that was derived from the one in ``base``."""
+    return store.commit(base, "configure", {CONFIG: store.write(CONFIG, config)})
 
 
-def remove_tables(store: Store, config: DataFrame, tables: DataFrame) -> Version:
-    """Stop loading ``tables``. Their stored rows stay."""
-    return _publish(store, rows_without_keys(config, tables, _TABLE))
+def source_names(typed: Sequence[str]) -> list[str]:
+    """Hand-typed table names as the source writes them, without blanks and repeats."""
+    return sorted({name.strip().upper() for name in typed} - {""})
 
 
-def _publish(store: Store, config: DataFrame) -> Version:
-    return store.commit(store.current(), "configure", {CONFIG: store.write(CONFIG, config)})
+def _is_chosen(names: Sequence[str], sites: Sequence[int] | None) -> Column:
+    named = F.upper(trimmed("table_name")).isin(source_names(names))
+    return named if sites is None else named & F.col(SITE).isin(list(sites))

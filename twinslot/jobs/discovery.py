@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinslot.jobs.configure import new_rows
+from twinslot.jobs.configure import new_rows, source_names
 from twinslot.model import SITE
 from twinslot.operators.joins import attach
 from twinslot.plans.configuration import CONFIG
@@ -29,15 +29,17 @@ def run_discovery(
     config: DataFrame,
     run_time: datetime,
     requested: Sequence[str] | None = None,
+    base: Version | None = None,
 ) -> Version:
     """Register the ``requested`` tables, or all new ones, wherever they are offered and unknown.
 
     They are added as enabled and pending, so that the next setup run takes them up.
-    ``report.discovery`` has the state of every name that is offered or requested.
+    ``report.discovery`` has the state of every name that is offered or requested. If ``config``
+    was read from the store, pass that version as ``base``, so that no edit is overwritten.
     """
-    base = store.current()
+    base = base or store.current()
     report = store.write(REPORT, _states(polls, config, requested))
-    added = new_rows(config, store.read(report.where("state", ADDED)), run_time, {})
+    added = new_rows(config, store.read(report.where("state", ADDED)), run_time)
     extended = store.write(CONFIG, config.unionByName(added))
     return store.commit(base, "discovery", {CONFIG: extended, REPORT: report})
 
@@ -54,7 +56,7 @@ def with_site_totals(states: DataFrame) -> DataFrame:
 
 
 def _states(polls: DataFrame, config: DataFrame, requested: Sequence[str] | None) -> DataFrame:
-    wanted = sorted({name.strip().upper() for name in requested or ()} - {""})
+    wanted = source_names(requested or ())
     offered, name = F.col("_offered"), F.col("table_name")
     names = (
         latest_reports(polls)

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from posixpath import basename
 
 from pyspark.sql import functions as F
 
-from twinslot.model import PROVENANCE
+from twinslot.model import PROVENANCE, select_tables
 from twinslot.operators.provenance import ensure_provenance, owned_by
 from twinslot.store import Store, StoredTable, Version
 
@@ -55,10 +56,11 @@ def bucket_by_key(store: Store, name: str, buckets: int) -> Version:
 def compact(store: Store, names: Sequence[str] | None = None) -> Version:
     """Rewrite tables that consist of several parts or patches, so that they are cheap to read."""
     base = store.current()
+    names = base.tables if names is None else select_tables(names, base.tables)
     scattered = {
         name: store.read(table)
         for name, table in base.tables.items()
-        if (names is None or name in names) and (table.patches or table.parts[1:])
+        if name in names and (table.patches or table.parts[1:])
     }
     return store.commit(base, "compact", store.write_all(base, scattered)) if scattered else base
 
@@ -72,10 +74,11 @@ def unused_folders(store: Store, keep_versions: int) -> list[str]:
     if keep_versions < 1:
         raise ValueError("the current version must be kept")
     newest = store.current().number
+    # Folders are told by their unique names, since the store may be opened under another path.
     used = {
-        part.path
+        basename(part.path)
         for number in range(newest, max(newest - keep_versions, 0), -1)
         for table in store.version(number).tables.values()
         for part in (*table.parts, *table.patches)
     }
-    return [folder for folder in store.data_folders() if folder not in used]
+    return [folder for folder in store.data_folders() if basename(folder) not in used]

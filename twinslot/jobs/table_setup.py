@@ -39,16 +39,18 @@ def run_setup(
     catalog: DataFrame,
     run_time: datetime,
     slots: Sequence[str] = SLOTS,
+    base: Version | None = None,
 ) -> Version:
     """Check every enabled table in each of ``slots``. One table's error does not stop the others.
 
     Publishes the outcomes (``report.setup``) and their counts per site, the columns of the created
     tables (``admin.table_schemas``), and the configuration with each table's status, key and
-    accepted fingerprints.
+    accepted fingerprints. If ``config`` was read from the store, pass that version as ``base``, so
+    that no edit is overwritten.
     """
     if not slots or set(slots) - set(SLOTS):
         raise ValueError(f"slots must be among {SLOTS}, not {slots!r}")
-    base = store.current()
+    base = base or store.current()
     existing = [catalog.select(SITE, "table_name", F.col("table_schema").alias("target_slot"))]
     if SCHEMAS in base.tables:
         created = store.read(SCHEMAS, base).withColumn("table_name", F.lower("table_name"))

@@ -39,13 +39,16 @@ class Database:
     Attributes:
         connect: Opens a DB-API connection for a site id. It is called on the executors.
         slice_clause: The dialect's way to skip (first ``%d``) and take (second ``%d``) rows.
-        slice_rows: The most rows that one task reads of a result that has a key.
+        slice_rows: A result with a key and more rows than this is read in slices.
+        max_slices: The most connections to one database for one query. Each runs the query anew,
+            so beyond this number the slices grow instead.
         fetch_size: The rows that are fetched at a time.
     """
 
     connect: Callable[[int], Any]
     slice_clause: str = "OFFSET %d ROWS FETCH NEXT %d ROWS ONLY"
     slice_rows: int = 1_000_000
+    max_slices: int = 32
     fetch_size: int = FETCH_SIZE
 
 
@@ -94,8 +97,8 @@ def run_queries(queries: DataFrame, database: Database) -> DataFrame:
     """Run each ``query_text`` at its site, and give each row as a ``record`` of texts by name.
 
     Every statement also gives one row without a ``row_id``, with its lower-case ``column_names``
-    or its ``error_text``. A large result with a ``key_list`` is read in slices by several tasks,
-    so it must not change meanwhile.
+    or its ``error_text``. A large result with a ``key_list`` is read in slices by several tasks.
+    It must not change meanwhile, and fails if its number of rows does.
     """
     return (
         _fetch(_statements(queries, database), database)
@@ -112,27 +115,30 @@ def run_queries(queries: DataFrame, database: Database) -> DataFrame:
 
 def _statements(queries: DataFrame, database: Database) -> DataFrame:
     """One statement per query, or one per slice where a count shows that the result is large."""
-    slice_rows = database.slice_rows
     keyed = queries.where(matches(F.col("key_list"), f"{SAFE_NAME}(,{SAFE_NAME})*"))
     counting = F.format_string("SELECT COUNT(*) n FROM (%s\n) q", "query_text").alias("statement")
+    size, first_row = F.col("size"), F.col("first_row")
     large = (
         _fetch(keyed.select(*_TABLE, F.lit(0).alias("first_row"), counting), database)
         .select(*_TABLE, F.get(F.get("rows", 0), 0).try_cast("bigint").alias("size"))
-        .where(F.col("size") > slice_rows)
+        .where(size > database.slice_rows)
     )
-    first_row = F.col("first_row")
-    first_rows = F.sequence(F.lit(0), F.col("size") - 1, F.lit(slice_rows))
+    step = F.greatest(F.lit(database.slice_rows), F.ceil(size / database.max_slices))
+    end_row = F.when(size.isNotNull(), F.least(first_row + step, size))
+    # The last slice asks for one row too many, to notice a result that has grown.
+    limit = end_row - first_row + (end_row == size).cast("int")
     sliced = F.concat(
         F.format_string("SELECT * FROM (%s\n) q ORDER BY %s ", "query_text", "key_list"),
-        F.format_string(database.slice_clause, first_row, F.lit(slice_rows)),
+        F.format_string(database.slice_clause, first_row, limit),
     )
     return (
         queries.join(large, _TABLE, "left")
-        .withColumn("first_row", F.explode_outer(first_rows))
+        .withColumn("first_row", F.explode_outer(F.sequence(F.lit(0), size - 1, step)))
         .select(
             *_TABLE,
             or_zero(first_row).alias("first_row"),
-            F.when(first_row.isNull(), F.col("query_text")).otherwise(sliced).alias("statement"),
+            end_row.alias("end_row"),
+            F.when(size.isNull(), F.col("query_text")).otherwise(sliced).alias("statement"),
         )
     )
 
@@ -171,6 +177,8 @@ def _fetch(statements: DataFrame, database: Database) -> DataFrame:
                 rows = [list(map(as_text, row)) for row in batch]
                 yield {"first_row": first_row, "columns": columns, "rows": rows}
                 first_row += len(rows)
+            if request.get("end_row") not in (None, first_row):
+                raise ValueError("the result changed while it was read")
             yield {"columns": columns}
 
     def run(requests: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

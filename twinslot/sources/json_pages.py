@@ -146,9 +146,12 @@ def _records() -> Column:
         F.coalesce(row.objects, page.objects),
         lambda text, element: F.when(element.isNotNull(), F.from_json(text, _RECORD)),
     )
+    # Only the parsed document copes with an envelope that names a member twice with two types.
+    listed = F.coalesce(at_once, one_by_one, row.cast(f"array<{_RECORD}>"))
+    single = F.coalesce(_row_member(envelope, _RECORD), row.cast(_RECORD))
     return (
-        F.when(F.coalesce(row.length, page.length).isNotNull(), F.coalesce(at_once, one_by_one))
-        .when(_has_single_record(), F.array(_row_member(envelope, _RECORD)))
+        F.when(F.coalesce(row.length, page.length).isNotNull(), listed)
+        .when(_has_single_record(), F.array(single))
         .when(data.is_object, F.array())
     )
 

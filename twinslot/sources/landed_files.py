@@ -20,15 +20,21 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     """Pages from files, with the same columns as :func:`read_page_table`.
 
     A file is named ``<site>/<TABLE>/<extract>/<offset>-<page size>.json``, or ``0-0.csv`` for a
-    whole export, and may end in ``.gz``. Other files, such as unfinished downloads, are ignored.
+    whole export, and may end in ``.gz``. One that cannot be decompressed gives a null body. Empty
+    files and those with other names, such as unfinished downloads, count as not landed.
     """
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    path = F.col("_metadata.file_path")
+    path = F.col("_metadata.file_path").alias("path")
+    listed = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
+    texts = spark.read.option("ignoreCorruptFiles", True).text(
+        folder, wholetext=True, recursiveFileLookup=True
+    )
+    bodies = texts.select(path, F.col("value").alias("body"))
+    files = listed.select(path, "modificationTime").join(bodies, "path", "left")
     site, table, extract, offset, size, body_format = (
-        F.regexp_extract(path, _LANDED_PATH, group) for group in range(1, 7)
+        F.regexp_extract("path", _LANDED_PATH, group) for group in range(1, 7)
     )
-    modified = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-    return files.where(path.rlike(_LANDED_PATH)).select(
+    modified = F.col("modificationTime").cast("timestamp_ntz")
+    return files.where(F.col("path").rlike(_LANDED_PATH)).select(
         extract.try_cast("bigint").alias("extract_id"),
         offset.try_cast("bigint").alias("page_offset"),
         site.try_cast("bigint").alias(SITE),
@@ -36,7 +42,7 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
         body_format.alias("body_format"),
         size.try_cast("int").alias("page_size"),
         F.convert_timezone(None, F.lit("UTC"), modified).alias("fetched_at"),
-        F.col("value").alias("body"),
+        "body",
     )
 
 
