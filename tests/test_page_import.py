@@ -1,4 +1,4 @@
-"""Three sites: the first loads, the second has a cut-off page, the third is not set up."""
+"""Three made-up sites: the first loads, the second has a cut-off page, the third is not set up."""
 
 import pytest
 

@@ -1,3 +1,5 @@
+"""Reports, gates and structures. The malformed texts here are made up for the tests."""
+
 import hashlib
 
 from tests.helpers import at, bag, configured, frame, given, poll, rows

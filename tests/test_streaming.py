@@ -1,4 +1,4 @@
-"""Each stream is stopped and started again between arrivals."""
+"""Each stream is stopped and started again between arrivals. Broken bodies are made up."""
 
 from tests.helpers import NOON, at, bag, frame, given, page, poll, publish, rows
 from twinslot.jobs.monitor import CHANGE_LOG, write_changes

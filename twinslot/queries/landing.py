@@ -1,4 +1,8 @@
-"""Reading, checking and writing the main source's pages and exports."""
+"""Reading, checking and writing the main source's pages and exports.
+
+These read the pages from ``api_pages``. The same readers take a folder of landed files through
+:func:`twinslot.sources.landed_files.read_page_files`.
+"""
 
 from __future__ import annotations
 
@@ -22,7 +26,10 @@ from twinslot.sources.page_export import cut_into_pages, page_rows, write_json_l
 
 
 def read_json_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """The cost centre records of all landed pages, each with its fault if it has one."""
+    """The cost centre records of all landed pages, each with its fault if it has one.
+
+    The pages that cannot be read are reported by :func:`unreadable_page_list`.
+    """
     return read_records(Inputs(spark, folder).table("api_pages"), COST_CENTRES)
 
 
@@ -55,7 +62,7 @@ def orphan_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_csv_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The project elements in the source's CSV exports."""
+    """The project elements in the source's CSV exports; see also :func:`csv_export_faults`."""
     return read_exports(Inputs(spark, folder).table("api_pages"), PROJECT_ELEMENTS)
 
 

@@ -26,7 +26,10 @@ def duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_gate(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each extract may be merged, or holds a repeated or null key."""
+    """Whether each extract may be merged, or holds a repeated or null key.
+
+    :func:`twinslot.operators.duplicates.require_sound_keys` is the form that raises instead.
+    """
     feed = Inputs(spark, folder).table("bseg_feed")
     return duplicates.key_verdicts(feed, EXTRACT_SCOPE, LINES.key)
 

@@ -21,7 +21,7 @@ REQUESTED_TABLES = [" zinv_head", "ZINV_LINE", "zinv_line", "ZTAX_RATE", "ZNONE"
 
 
 def parse_table_definitions(spark: SparkSession, folder: str) -> DataFrame:
-    """The ordered columns and source types of each fetched definition."""
+    """The ordered columns and source types of each fetch; see also :func:`definition_errors`."""
     return definitions.definition_columns(Inputs(spark, folder).table("table_defs"))
 
 

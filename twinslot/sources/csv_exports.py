@@ -21,6 +21,8 @@ _WELL_FORMED_FILE = rf"{_FIELD}(?:(?:,|\r?\n){_FIELD})*+"
 _NON_EMPTY_RECORD = rf'(?:{_QUOTED}|[^"\r\n]++|\r(?!\n))++'
 _FIELD_AFTER_COMMA = f",({_FIELD})"
 
+_FILE = (SITE, "extract_id", "page_offset")
+
 
 def parse_exports(pages: DataFrame, spec: TableSpec) -> DataFrame:
     """One row per record after the header, and one per refused file.
@@ -29,7 +31,6 @@ def parse_exports(pages: DataFrame, spec: TableSpec) -> DataFrame:
     for a refused file, ``field_count`` or ``bad_value`` for a refused record, and otherwise null.
     """
     is_export = (F.col("body_format") == "csv") & (F.col("table_name") == spec.source_name)
-    files = pages.where(is_export).select(SITE, "extract_id", "page_offset", "body").distinct()
     records = F.when(
         matches(F.col("body"), _WELL_FORMED_FILE),
         F.regexp_extract_all("body", F.lit(_NON_EMPTY_RECORD), 0),
@@ -37,8 +38,11 @@ def parse_exports(pages: DataFrame, spec: TableSpec) -> DataFrame:
     refused = F.col("_record").isNull()
     fields = F.regexp_extract_all(F.concat(F.lit(","), "_record"), F.lit(_FIELD_AFTER_COMMA), 1)
     texts = (
-        files.select(SITE, "extract_id", F.posexplode(records).alias("record_no", "_record"))
+        pages.where(is_export)
+        .select(*_FILE, F.posexplode(records).alias("record_no", "_record"))
         .where(refused | (F.col("record_no") > 0))
+        # One shuffle both drops repeated files and spreads the records of a large one.
+        .distinct()
         .withColumn("_fields", computed_once(fields))
         .withColumns(
             {name: _unquoted(F.get("_fields", index)) for index, name in enumerate(spec.columns)}
