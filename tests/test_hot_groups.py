@@ -62,7 +62,7 @@ def test_attaching_an_aggregate_lets_spark_split_the_hot_group(spark, setting):
 def test_a_hot_key_is_matched_in_several_tasks(spark, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     setting("spark.sql.adaptive.enabled", False)
-    stored = spark.range(60_000).selectExpr("1 AS site", "id AS code")
+    stored = spark.range(60_000).selectExpr("1L AS site", "id AS code")
     asked = spark.range(60_000).selectExpr("1 AS site", "if(id < 40000, 0, id) AS code", "id")
     matched = match_as_text(stored, asked, ["site"], ["code"], "id")
     assert rows(matched, "id", "code") == rows(asked, "id", "code")

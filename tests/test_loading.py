@@ -7,7 +7,7 @@ from twinslot.jobs import loading, maintenance
 from twinslot.model import LoadRefused
 from twinslot.operators import lookup
 from twinslot.operators.delivery import Delivery
-from twinslot.operators.merge import merge
+from twinslot.operators.merge import UPSERT, MergeRule, merge
 
 KEY = ["site_id", "code"]
 STORED = "site_id bigint, code string, amount int, _source string, _imported_at timestamp_ntz"
@@ -77,6 +77,23 @@ def test_a_bucketed_table_stays_bucketed_and_is_not_shuffled(spark, store):
     assert not [entry for entry in spark.catalog.listTables() if not entry.isTemporary]
 
 
+def test_every_way_of_rewriting_a_bucketed_table_gives_one_file_per_bucket(spark, store):
+    maintenance.bucket_by_key(store, "item", 3)
+    many = delivery(spark, *((f"N{number}", number) for number in range(200)))
+
+    def compact_after_a_patch():
+        loading.patch_delivery(store, "item", many)
+        maintenance.compact(store, ["item"])
+
+    for rewrite in (
+        lambda: loading.merge_deliveries(store, "item", [(many, UPSERT), (many, UPSERT)]),
+        lambda: loading.merge_delivery(store, "item", many, MergeRule(insert_new=False)),
+        compact_after_a_patch,
+    ):
+        rewrite()
+        assert (len(store.read("item").inputFiles()), store.read("item").count()) == (3, 202)
+
+
 def test_inserting_absent_keys_twice_inserts_nothing(spark, store):
     offered = delivery(spark, (" a", 7), ("c ", 3), ("C", 4), (" ", 5))
     loading.insert_absent(store, "item", offered)

@@ -43,7 +43,10 @@ def publish_slot(
     base = store.current()
 
     def write(spec: TableSpec) -> StoredTable:
-        return store.write(qualified(slot, spec.name), contents[spec], spec.site_key)
+        name = qualified(slot, spec.name)
+        buckets = base.table(name).buckets if name in base.tables else 0
+        layout = StoredTable(spec.site_columns, spec.site_key, buckets=buckets)
+        return store.rewrite(name, layout, layout.colocated(contents[spec]))
 
     written = concurrently(store.spark, write, contents or {})
     tables = {qualified(slot, spec.name): table for spec, table in written.items()}

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinslot.functions.expressions import all_of
@@ -38,7 +38,7 @@ def with_lanes(
     The ``rows`` of each hot key are dealt over all lanes, and its ``others`` are copied into each.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lanes = F.when(F.xxhash64(*key).isin(list(hot_hashes)), partitions).otherwise(1)
+    lanes = F.when(_key_hash(key).isin(list(hot_hashes)), partitions).otherwise(1)
     return (
         rows.withColumn(LANE, F.pmod(F.hash(*rows.columns), lanes)),
         others.withColumn(LANE, F.explode(F.sequence(F.lit(0), lanes - 1))),
@@ -50,7 +50,7 @@ def hot_key_hashes(rows: DataFrame, key: Sequence[str]) -> list[int]:
 
     They come from a sample and only steer the balance of a join, never its result.
     """
-    counts = rows.sample(_SAMPLE_SHARE, seed=0).groupBy(F.xxhash64(*key).alias("hash")).count()
+    counts = rows.sample(_SAMPLE_SHARE, seed=0).groupBy(_key_hash(key).alias("hash")).count()
     hot = counts.where(F.col("count") > HOT_KEY_ROWS * _SAMPLE_SHARE).orderBy(F.desc("count"))
     return [row.hash for row in hot.take(MAX_HOT_KEYS)]
 
@@ -58,3 +58,8 @@ def hot_key_hashes(rows: DataFrame, key: Sequence[str]) -> list[int]:
 def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
     """Stack frames by column name. With ``fill_missing``, a column that one lacks is null there."""
     return reduce(lambda stacked, frame: stacked.unionByName(frame, fill_missing), frames)
+
+
+def _key_hash(key: Sequence[str]) -> Column:
+    """Hashed as text, so that the sides of a join agree even if their integers differ in width."""
+    return F.xxhash64(*(F.col(name).cast("string") for name in key))
