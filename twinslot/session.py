@@ -47,14 +47,14 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them back.
 
     The copy outlives lost executors, is read column by column, and has a known size from which
-    Spark can decide whether to broadcast it.
+    Spark can decide whether to broadcast it. ``options`` are the Parquet writer's.
     """
     path = work_folder(rows.sparkSession, "rows")
-    rows.write.parquet(path)
+    rows.write.options(**(options or {})).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
