@@ -112,18 +112,24 @@ def batch_maker(spark: SparkSession, schema: str) -> Callable[[Sequence], pa.Rec
     return as_batch
 
 
-def join_few(rows: DataFrame, facts: DataFrame, on: str | list[str], how: str) -> DataFrame:
-    """Join wide ``rows`` to narrow ``facts``, without shuffling the rows if the facts are few.
+def broadcast_if_small(facts: DataFrame) -> DataFrame:
+    """``facts`` as the side of a join that spares the other side its shuffle, if they are few.
 
-    The facts are written once, uncompressed, so that their size is known. Up to
-    ``MAX_BROADCAST_BYTES`` they are broadcast; beyond that, both sides are shuffled.
+    They are written once, uncompressed, so that their size is known. Up to
+    ``MAX_BROADCAST_BYTES`` they are broadcast; beyond that, the join shuffles both sides.
     """
-    spark = rows.sparkSession
+    spark = facts.sparkSession
     path = work_folder(spark, "facts")
     facts.write.option("parquet.enable.dictionary", "false").parquet(path, compression="none")
     stored = spark.read.schema(facts.schema).parquet(path)
-    few = Files(spark).size(path) <= MAX_BROADCAST_BYTES
-    return rows.join(F.broadcast(stored) if few else stored, on, how)
+    return F.broadcast(stored) if Files(spark).size(path) <= MAX_BROADCAST_BYTES else stored
+
+
+def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that have a ``doc_id``, and none that occurs in ``rejected``."""
+    ids = broadcast_if_small(rejected.select("doc_id"))
+    known = docs.where(docs["doc_id"].isNotNull())
+    return known.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
 
 
 def ship_library(spark: SparkSession) -> None:

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinslot.llm.arrays import offsets_of, ranges, sigmoid, sums, to_lists
-from twinslot.llm.frames import documents, join_few, map_texts
+from twinslot.llm.frames import broadcast_if_small, documents, map_texts
 from twinslot.llm.words import bare_words, hash_spans
 from twinslot.operators.joins import union_all
 from twinslot.session import materialize
@@ -69,7 +69,7 @@ def train(docs: DataFrame, labels: DataFrame, max_per_class: int = 4000) -> Toxi
 
     in_turn = known.orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = union_all(in_turn.where(F.col("toxic") == c).limit(max_per_class) for c in CLASSES)
-    sample = join_few(documents(docs), chosen, "doc_id", "inner").groupBy("doc_id", "toxic")
+    sample = documents(docs).join(broadcast_if_small(chosen), "doc_id").groupBy("doc_id", "toxic")
     sample = sample.agg(F.max("text").alias("text"))
     # By text, so that copies of a text stay on one side.
     sample = materialize(sample.withColumn("calibrates", F.pmod(F.xxhash64("text"), 4) == 0))
@@ -150,7 +150,7 @@ def _train_dictionaries(stem_sets: DataFrame) -> tuple[bytes, bytes]:
     telling = uses.groupBy("stem").agg(marks.alias("toxic"), significance.alias("significance"))
     telling = telling.where(F.col("significance") >= MIN_SIGNIFICANCE).dropna()
 
-    best = join_few(uses, telling, ["stem", "toxic"], "inner")
+    best = uses.join(broadcast_if_small(telling), ["stem", "toxic"])
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(-best.significance, "stem"))
     best = best.withColumn("place", place).where(F.col("place") <= EXCERPT_STEMS)
     excerpts = best.groupBy("doc_id", "toxic").agg(F.sort_array(F.collect_list("stem")))

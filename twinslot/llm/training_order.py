@@ -28,7 +28,7 @@ from twinslot.llm import shared_files
 from twinslot.llm.arrays import run_offsets, to_binaries, to_lists
 from twinslot.llm.bpe import Vocabulary, map_tokens
 from twinslot.llm.feistel import Permutation
-from twinslot.llm.frames import join_few, map_batches, map_partitions
+from twinslot.llm.frames import broadcast_if_small, map_batches, map_partitions
 from twinslot.session import materialize
 
 RUN_TOKENS = 2**16
@@ -99,7 +99,7 @@ def write_shards(
     starts, n_tokens = _run_starts(runs)
     layout = Layout(n_tokens, sequence_length, shard_sequences, dtype, end_id, key)
 
-    pieces = _pieces(join_few(runs, starts, "run", "inner"), layout)
+    pieces = _pieces(runs.join(broadcast_if_small(starts), "run"), layout)
     shard = F.expr(f"slot div {shard_sequences}").cast("int")
     ranged = pieces.repartitionById(max(layout.n_shards, 1), shard)
     index = _write_ranges(ranged.sortWithinPartitions("slot", "start"), folder, layout)
