@@ -13,10 +13,26 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinslot.llm import bpe, decontamination, toxicity, training_order
+from twinslot.llm import (
+    bpe,
+    decontamination,
+    jaccard,
+    language_model,
+    quality_rules,
+    secret_scan,
+    toxicity,
+    training_order,
+    warc,
+    weak_labels,
+)
 from twinslot.llm.arrays import to_binaries
+from twinslot.llm.language_model import unigrams
 from twinslot.session import work_folder
 
+GENERAL_SECRET_KINDS = ("assign", "access", "hex")
+# The pages carry no fetch time, so all are archived under the time of their crawl.
+CRAWL_TIME = "2026-03-15T00:00:00Z"
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -61,7 +77,79 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return bpe.map_tokens(table(spark, folder, "documents"), default_vocabulary(), digests, schema)
 
 
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge every document by rules whose cutoffs are certified per language on the labels."""
+    measures = quality_rules.measure(table(spark, folder, "documents"), stratum="lang")
+    cutoffs = quality_rules.certify(measures, table(spark, folder, "labels"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    judged = quality_rules.judge(measures, cutoffs)
+    return judged.select("doc_id", *counts, "base_failed", "kept", "failed_rules")
+
+
+def jaccard_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Group all documents whose three-word shingles have a Jaccard similarity of 0.9 or more."""
+    return jaccard.similarity_classes(table(spark, folder, "documents"), width=3, threshold=0.9)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with models learnt from all but a held-out seventh."""
+    docs, held_out = table(spark, folder, "documents"), in_fold(7, 2)
+    baseline = unigrams.train(docs.where(~held_out))
+    base_scores = unigrams.score(docs, baseline)
+    scores = language_model.score(docs, language_model.train(docs.where(~held_out)))
+    return scores.join(base_scores, ["doc_id", "text_hash"]).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(baseline.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")).alias("perplexity"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Tell for every document whether it holds 80% of some benchmark item's five-word shingles."""
     docs, items = table(spark, folder, "documents"), table(spark, folder, "benchmark")
     return decontamination.contamination(docs, items)
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """List every document's secrets, and count those that look live and those that many copy.
+
+    A source is taken as an owner, and each of its documents as a repository.
+    """
+
+    def listed(spans: Column) -> Column:
+        parts = F.transform(spans, lambda one: F.concat_ws(":", one.kind, one.start, one.end))
+        return F.array_join(parts, ",")
+
+    def counted(field: str, value: str) -> Column:
+        matching = F.filter("spans", lambda span: span[field] == value)
+        return F.size(matching).cast("long").alias(f"n_{value}")
+
+    general = F.filter("spans", lambda span: span.kind.isin(*GENERAL_SECRET_KINDS))
+    docs = table(spark, folder, "documents")
+    return secret_scan.scan(docs, repository="doc_id", owner="source").select(
+        "doc_id",
+        *(counted("kind", kind) for kind in GENERAL_SECRET_KINDS),
+        F.sha2(listed(general), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        *(counted("verdict", verdict) for verdict in (secret_scan.LIVE, secret_scan.EXAMPLE)),
+    )
+
+
+def weak_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's quality with a classifier learnt from heuristics alone."""
+    docs = table(spark, folder, "documents")
+    return weak_labels.score(docs, weak_labels.train(docs))
+
+
+def archived_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages, read the archives back and merge their captures into one history."""
+    pages, crawled = table(spark, folder, "pages"), F.lit(CRAWL_TIME).cast("timestamp")
+    listing = warc.write_archives(pages, work_folder(spark, "archives"), crawled)
+    record = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    history = warc.capture_history(warc.read_archives(listing))
+    return history.select(*record, "url_key", "capture_rank", "capture_no")
