@@ -44,7 +44,7 @@ def similarity_classes(
     docs = documents(docs)
     signatures = materialize(neighbourhoods.signatures(docs, width, threshold))
     members = materialize(_copy_groups(signatures))
-    originals = members.where("doc_id = original").select("doc_id", "fingerprint", "copies")
+    originals = members.where("doc_id = original").select("doc_id", "fingerprint", "spare", "copies")
     sets = neighbourhoods.candidate_sets(docs, signatures, originals, width)
     found = materialize(join_regions(materialize(sets), threshold, region_documents))
 
@@ -77,7 +77,7 @@ def deduplicate(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> Data
 
 def _copy_groups(signatures: DataFrame) -> DataFrame:
     """Each document with the smallest id (``original``) and the number of those with its set."""
-    largest = F.max(F.struct("n_shingles", "fingerprint")).alias("set")
+    largest = F.max(F.struct("n_shingles", "fingerprint", "spare")).alias("set")
     sets = signatures.groupBy("doc_id").agg(largest).select("doc_id", "set.*")
     groups = sets.where("n_shingles > 0").groupBy("fingerprint")
     groups = groups.agg(F.min("doc_id").alias("original"), F.count("*").alias("copies"))

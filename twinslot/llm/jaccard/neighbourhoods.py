@@ -1,9 +1,11 @@
 """The first regions of the join: groups of documents that share a rare shingle.
 
-Put all shingles in any one order. Two linked sets must then share a shingle within their
-*prefixes*, the first ``n - ceil(threshold * n) + 1`` of each. The smallest document with a given
-prefix shingle is its *leader*, and a leader's neighbourhood holds all documents that it leads, so
-every link lies within a neighbourhood. The order decides only how few other pairs do.
+Put all shingles in any one order. Two linked sets must then share ``1 + spare`` shingles within
+their *prefixes*, the first ``n - ceil(threshold * n) + 1 + spare`` of each. So each document may
+forget the ``spare`` prefix shingles that most others have, which rids it of those that it shares by
+chance. The smallest document with a given prefix shingle is its *leader*, and a leader's
+neighbourhood holds all documents that keep such a shingle. Every link then lies within a
+neighbourhood; the order and the spare decide only how few other pairs do.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinslot.llm.arrays import (
@@ -27,13 +29,15 @@ from twinslot.llm.arrays import (
 )
 from twinslot.llm.frames import broadcast_if_small, map_texts
 from twinslot.llm.words import fold_shingles, min_overlap, spaced_words
+from twinslot.operators.joins import attach
+from twinslot.session import materialize
 
 FREQUENCY_CELLS = 2**22
 COUNTING_CHUNK_BYTES = 4 * 2**20
 
 
 def signatures(docs: DataFrame, width: int, threshold: float) -> DataFrame:
-    """``doc_id``, ``n_shingles``, the ``fingerprint`` of the set and its ``prefix``."""
+    """``doc_id``, ``n_shingles``, the set's ``fingerprint``, its ``spare`` and its ``prefix``."""
     commonness = docs.sparkSession.sparkContext.broadcast(_commonness(docs, width))
 
     def columns(chunk: pa.RecordBatch) -> list:
@@ -41,12 +45,14 @@ def signatures(docs: DataFrame, width: int, threshold: float) -> DataFrame:
         sizes = np.diff(offsets)
         levels = commonness.value[shingles % FREQUENCY_CELLS]
         rare_first = np.argsort(owners(offsets) << 8 | levels, kind="stable")
-        lengths = np.minimum(sizes - min_overlap(sizes, threshold) + 1, sizes)
-        prefixes = shingles[rare_first[ranges(offsets[:-1], lengths)]]
+        # That is also the size of the smallest possible partner, whose spare is the least.
+        needed = min_overlap(sizes, threshold)
+        lengths = np.minimum(sizes - needed + 1 + _spare(sizes, threshold), sizes)
+        prefixes = to_lists(shingles[rare_first[ranges(offsets[:-1], lengths)]], offsets_of(lengths))
         fingerprints = _fingerprints(shingles, offsets)
-        return [chunk["doc_id"], sizes, fingerprints, to_lists(prefixes, offsets_of(lengths))]
+        return [chunk["doc_id"], sizes, fingerprints, _spare(needed, threshold), prefixes]
 
-    schema = "doc_id long, n_shingles long, fingerprint binary, prefix array<long>"
+    schema = "doc_id long, n_shingles long, fingerprint binary, spare long, prefix array<long>"
     return map_texts(docs, columns, schema)
 
 
@@ -59,12 +65,15 @@ def candidate_sets(
     """
     uses = signatures.select("doc_id", F.explode("prefix").alias("shingle"))
     shared = uses.groupBy("shingle").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n"))
-    led = uses.join(broadcast_if_small(shared.where("n > 1").drop("n")), "shingle")
-    led = led.where("doc_id != leader").select("doc_id", "leader").distinct()
-    led = led.join(originals, "doc_id", "left_semi")
-    both = led.select(F.explode(F.array("doc_id", "leader")).alias("doc_id"), "leader")
-    leaders = both.groupBy("doc_id").agg(F.sort_array(F.collect_set("leader")).alias("leaders"))
-    wanted = docs.join(broadcast_if_small(leaders.join(originals, "doc_id")), "doc_id")
+    led = attach(uses, shared.where("n > 1"), ["shingle"], "inner").groupBy("doc_id", "n", "leader")
+    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("n"), F.desc("leader"))
+    led = led.count().withColumn("reached", F.sum("count").over(commonest_first))
+    kept = led.join(originals, "doc_id").where("reached > spare")
+    kept = materialize(kept.select("doc_id", "fingerprint", "copies", "leader").distinct())
+    crowded = kept.groupBy("leader").count().where("count > 1")
+    leaders = attach(kept, crowded, ["leader"], "left_semi").groupBy("doc_id", "fingerprint", "copies")
+    leaders = leaders.agg(F.sort_array(F.collect_list("leader")).alias("leaders"))
+    wanted = docs.join(broadcast_if_small(leaders), "doc_id")
 
     def columns(chunk: pa.RecordBatch) -> list:
         shingles, offsets = _shingle_sets(chunk["text"], width)
@@ -77,6 +86,12 @@ def candidate_sets(
     return map_texts(wanted, columns, schema)
 
 
+def _spare(sizes: np.ndarray, threshold: float) -> np.ndarray:
+    """A fifth of the plain prefix and two more, but less than any partner has in common."""
+    needed = min_overlap(sizes, threshold)
+    return np.minimum((sizes - needed) // 5 + 2, np.maximum(needed - 1, 0))
+
+
 def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted sets of hashes, whose top bits put long shingles, which tend to be rare, first."""
     words = spaced_words(pc.ascii_lower(texts))
