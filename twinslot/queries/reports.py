@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinslot.audit import duration_model, runs, volumes
+from twinslot.audit import duration_model, failures, runs, volumes
 from twinslot.functions.times import moment
 from twinslot.ledger import DOCUMENT_LINES, TABLES
 from twinslot.model import SITE
@@ -36,6 +36,11 @@ def run_report_archive(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def failure_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """The failed tasks of each site and job by cause, and whether a retry can cure it."""
+    return failures.causes(Inputs(spark, folder).table("task_results"))
+
+
 def setup_report(spark: SparkSession, folder: str) -> DataFrame:
     """The ready, created, blocked and failed tables of each setup run."""
     return runs.setup_counts(_tasks(spark, folder, "setup"))
