@@ -103,15 +103,15 @@ def test_a_very_large_table_is_planned_page_by_page(spark):
     assert rows(totals) == bag(("one", 1, 1, 99), ("many", 20_001, 20_001, 1_980_001))
 
 
-def test_a_huge_run_is_archived_in_parts(spark):
+def test_a_huge_run_is_archived_as_one_document(spark):
     tasks = [
         {"result_id": n, "run_id": min(n, 1), "site_id": 1, "started_at": at(0), "rows_fetched": 1}
-        for n in range(41)
+        for n in range(10_002)
     ]
-    documents = run_reports(given(spark, "task_results", tasks), tables_per_document=10)
-    assert rows(documents, "run_id", "total_tables") == Counter({(0, 1): 1, (1, 40): 4})
+    documents = run_reports(given(spark, "task_results", tasks))
+    assert rows(documents, "run_id", "total_tables") == bag((0, 1), (1, 10_001))
     archived = documents.select(F.explode("tables.result_id"))
-    assert rows(archived) == Counter((n,) for n in range(41))
+    assert rows(archived) == Counter((n,) for n in range(10_002))
 
 
 def test_a_large_company_is_paired_in_lanes_without_losing_pairs(spark):

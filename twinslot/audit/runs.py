@@ -17,14 +17,12 @@ from twinslot.functions.times import (
 )
 from twinslot.model import SITE
 from twinslot.operators.delta import FULL
-from twinslot.operators.joins import attach
 
 RUN = (SITE, "run_id")
 MAIN_SOURCE_JOBS = ("import", "correction")
 LOAD_JOBS = (*MAIN_SOURCE_JOBS, "side_import")
 
 FINGERPRINT_SHOWN = 16
-TABLES_PER_DOCUMENT = 10_000
 # The reciprocal of the greatest error in rank of an estimated percentile.
 PERCENTILE_ACCURACY = 1_000
 
@@ -72,23 +70,14 @@ def sync_rollup(tasks: DataFrame, group: Sequence[str] = RUN) -> DataFrame:
     )
 
 
-def run_reports(tasks: DataFrame, tables_per_document: int = TABLES_PER_DOCUMENT) -> DataFrame:
+def run_reports(tasks: DataFrame) -> DataFrame:
     """One document per run, with its totals and the details of its ``tables`` nested.
 
-    A run with more than ``tables_per_document`` tasks would not fit one row. It is spread over
-    several ``parts`` of about that size, each of which repeats the totals.
+    A run has one task per configured table, which bounds the document.
     """
     fetched, fingerprint = or_zero("rows_fetched"), F.col("fingerprint")
     start, end = F.min("started_at"), F.max("finished_at")
     seconds = F.greatest(F.floor(seconds_between(start, end)).cast("bigint"), F.lit(0))
-    runs = tasks.groupBy(*RUN).agg(
-        F.ceil(F.count("*") / tables_per_document).alias("parts"),
-        F.count_if(fetched == 0).alias("tables_skipped"),
-        F.count_if(fetched != 0).alias("total_tables"),
-        *_row_totals("fetched", "inserted", "updated"),
-        iso_text(start).alias("start_time"),
-        F.when(end.isNotNull(), run_duration_text(seconds)).alias("duration"),
-    )
     shortened = F.concat(F.substring(fingerprint, 1, FINGERPRINT_SHOWN), F.lit("..."))
     detail = F.struct(
         "result_id",
@@ -97,11 +86,13 @@ def run_reports(tasks: DataFrame, tables_per_document: int = TABLES_PER_DOCUMENT
         F.coalesce("import_type", F.lit(FULL)).alias("import_type"),
         F.when(non_empty(fingerprint), shortened).otherwise("").alias("fingerprint_prefix"),
     )
-    part = F.pmod(F.xxhash64("result_id"), "parts") + 1
-    return (
-        attach(tasks, runs, RUN)
-        .groupBy(*runs.columns, part.alias("part"))
-        .agg(F.sort_array(F.collect_list(detail)).alias("tables"))
+    return tasks.groupBy(*RUN).agg(
+        F.count_if(fetched == 0).alias("tables_skipped"),
+        F.count_if(fetched != 0).alias("total_tables"),
+        *_row_totals("fetched", "inserted", "updated"),
+        iso_text(start).alias("start_time"),
+        F.when(end.isNotNull(), run_duration_text(seconds)).alias("duration"),
+        F.sort_array(F.collect_list(detail)).alias("tables"),
     )
 
 
