@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from twinslot.functions.expressions import any_null
 from twinslot.model import ORIGIN, ROW_ID, SOURCE
-from twinslot.operators.dedupe import with_full_key
 from twinslot.operators.joins import attach
 from twinslot.operators.merge import ACTION, INSERT, SKIPPED, UPDATE, action_counts, is_protected
 from twinslot.operators.pairs import is_stored, new, old, pair_rows
@@ -26,15 +25,17 @@ def replay_counts(
     number of loads.
     """
     this_load = F.struct(*load)
-    first_loads = with_full_key(feed, key).groupBy(*key).agg(F.min(this_load).alias("first_load"))
+    deliveries = feed.groupBy(*dict.fromkeys([*load, *key])).agg(
+        F.count_distinct(ROW_ID).alias("row_count")
+    )
+    # Using the count here too keeps both uses of the deliveries alike, so they share one scan.
+    first_load = F.min(F.when(F.col("row_count") > 0, this_load)).alias("first_load")
+    first_loads = deliveries.groupBy(*key).agg(first_load)
     owners = pair_rows(base, first_loads, key, "right").select(
         *key,
         F.when(is_stored(), old(SOURCE)).otherwise(new("first_load")[ORIGIN]).alias("owner"),
         F.when(~is_stored(), new("first_load")).alias("inserted_by"),
     )
-    deliveries = feed.groupBy(*dict.fromkeys([*load, *key])).agg(
-        F.count_distinct(ROW_ID).alias("row_count")
-    )
 
     rejected, row_count = any_null(key), F.col("row_count")
     spared = (F.col(ORIGIN) != protected_source) & is_protected(F.col("owner"), protected_source)

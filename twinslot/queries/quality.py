@@ -60,8 +60,10 @@ def conflict_samples(spark: SparkSession, folder: str) -> DataFrame:
 def dedupe_last_wins(spark: SparkSession, folder: str) -> DataFrame:
     """The latest delivery of each key, with the number of its versions."""
     feed = with_full_key(Inputs(spark, folder).table("bseg_feed"), LINES.key)
-    versions = F.count_distinct(ROW_ID).alias("versions")
-    return last_per_key(feed, LINES.site_key, DELIVERY_ORDER, versions).select(
+    key = list(LINES.site_key)
+    versions = feed.groupBy(*key).agg(F.count_distinct(ROW_ID).alias("versions"))
+    latest = last_per_key(feed, key, DELIVERY_ORDER)
+    return latest.join(versions, key).select(
         SITE, *LINES.columns, ROW_ID, "extract_id", "origin", "extracted_at", "versions"
     )
 

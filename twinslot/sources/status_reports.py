@@ -16,6 +16,7 @@ from twinslot.functions.strict_json import Json, document, with_json
 from twinslot.functions.times import is_valid_finish, utc_text
 from twinslot.model import SITE
 from twinslot.operators.dedupe import last_per_key
+from twinslot.operators.joins import attach
 
 POLL = ("poll_id", SITE, "polled_at")
 POLL_ORDER = ("polled_at", "poll_id")
@@ -40,9 +41,15 @@ def read_reports(polls: DataFrame) -> DataFrame:
 
 
 def latest_reports(polls: DataFrame) -> DataFrame:
-    """Each site's most recent row of :func:`read_reports`."""
-    reports = read_reports(polls).select(*polls.columns)
-    return read_reports(last_per_key(reports, [SITE], POLL_ORDER))
+    """Each site's most recent row of :func:`read_reports`.
+
+    A site's older answers are parsed only if its newest one turns out to be no report.
+    """
+    answers = polls.where(F.col("http_status") == 200)
+    newest = read_reports(last_per_key(answers, [SITE], POLL_ORDER)).select(*polls.columns)
+    older = read_reports(attach(answers, newest.select(SITE), [SITE], "left_anti"))
+    fallbacks = last_per_key(older.select(*polls.columns), [SITE], POLL_ORDER)
+    return read_reports(newest.unionByName(fallbacks))
 
 
 def report_entries(reports: DataFrame) -> DataFrame:
