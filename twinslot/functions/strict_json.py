@@ -15,8 +15,9 @@ from twinslot.functions.expressions import computed_once, let
 
 PARSED = "_parsed"
 
-# A code point that Unicode reserves for internal use, so that it is not found in delivered text.
+# A code point that Unicode reserves for internal use, and its two spellings in delivered text.
 _MARK = chr(0xFFFF)
+_DELIVERED_MARK = rf"{_MARK}|(?<!\\)(?:\\\\)*+\\u[fF]{{4}}"
 # A number that is not simply an integer; one that Java prints as it was written; and all the
 # strings, integers and punctuation from the end of the last match up to the next such number.
 _FRACTION = "(?:-?[0-9]++[.eE][0-9.eE+-]++|-0)"
@@ -28,7 +29,7 @@ def with_json(rows: DataFrame, text_column: str) -> DataFrame:
     """Parse ``text_column`` once into a column that :func:`document` reads.
 
     Of a member named twice the last counts. Spark offers that only as a session setting, which
-    this function turns on.
+    ``build_session`` sets and this function turns on in any other session.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The text is exactly one JSON value if and only if its own hash, appended behind it, turns
@@ -55,14 +56,17 @@ def has_fragile_fractions(json_text: Column) -> Column:
 def protect_fractions(json_text: Column) -> Column:
     """Turn each number with a fraction or exponent into a marked string.
 
-    ``from_json`` would pass it through a double, which changes its form and drops digits.
+    ``from_json`` would pass it through a double, which changes its form and drops digits. A mark
+    that the text holds itself gets a ``!`` behind it, so that no number follows it.
     """
-    return F.regexp_replace(json_text, f"({_BEFORE_FRACTION})({_FRACTION})", f'$1"{_MARK}$2"')
+    escaped = F.regexp_replace(json_text, _DELIVERED_MARK, "$0!")
+    return F.regexp_replace(escaped, f"({_BEFORE_FRACTION})({_FRACTION})", f'$1"{_MARK}$2"')
 
 
 def restore_fractions(value: Column) -> Column:
     """Undo :func:`protect_fractions` in the text of one value."""
     restored = F.regexp_replace(value, f'"?{_MARK}({_FRACTION})"?', "$1")
+    restored = F.replace(restored, F.lit(f"{_MARK}!"), F.lit(_MARK))
     return F.when(value.contains(_MARK), restored).otherwise(value)
 
 

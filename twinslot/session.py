@@ -28,6 +28,7 @@ def build_session(
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.skewJoin.enabled": "true",
             "spark.sql.session.timeZone": "UTC",
+            "spark.sql.variant.allowDuplicateKeys": "true",
             "spark.ui.enabled": "false",
             **(settings or {}),
         }
