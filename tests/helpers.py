@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -92,3 +93,12 @@ def configured(site: int, table: str, **settings: object) -> dict:
 def given(spark: SparkSession, table: str, records: Iterable[dict]) -> DataFrame:
     """Rows in the schema of one of the input tables."""
     return frame(spark, SCHEMAS[table], records)
+
+
+def write_inputs(folder: Path, **tables: Iterable[dict]) -> str:
+    """A folder of all input tables, empty but for the given rows."""
+    for name, schema in SCHEMAS.items():
+        fields = to_arrow_schema(StructType.fromDDL(schema))
+        content = pa.Table.from_pylist(list(tables.get(name, ())), fields)
+        pq.write_table(content, folder / f"{name}.parquet")
+    return str(folder)

@@ -1,5 +1,6 @@
 import pytest
 
+from tests.helpers import NOON, bag, configured, page, poll, rows, write_inputs
 from twinslot.cli import main
 
 
@@ -12,7 +13,8 @@ def test_jobs_run_one_after_another_on_one_store(spark, store, data_root, capsys
     assert run("bucket", "blue.bkpf", "2") == "version 2: blue.bkpf\n"
     assert "admin.table_config" in run("setup")
     assert run("nightly") == (
-        "version 4: admin.load_marks, admin.loaded_extracts, blue.bkpf, blue.csks, report.import\n"
+        "version 4: admin.delta_days, admin.load_marks, admin.settled_extracts, "
+        "blue.bkpf, blue.csks, report.import\n"
     )
     assert store.current().table("blue.bkpf").buckets == 2
     assert "BKPF" in run("show", "report.import")
@@ -24,3 +26,27 @@ def test_jobs_run_one_after_another_on_one_store(spark, store, data_root, capsys
         run("correct", "nothing")
     with pytest.raises(SystemExit, match="a store already"):
         run("init")
+
+
+def test_a_new_table_goes_through_discovery_setup_and_the_nightly_import(
+    spark, store, tmp_path, caplog
+):
+    names = ("RATE", "KEYLESS")
+    report = {"finish": "2026-03-15T01:00", "status": [{"name": n, "status": "OK"} for n in names]}
+    fetch = {"site_id": 1, "fetched_at": NOON, "definition": "CODE CHAR(3), AMOUNT DECIMAL(5,1)"}
+    folder = write_inputs(
+        tmp_path,
+        status_polls=[poll(1, report)],
+        table_config=[configured(1, "OLD", enabled=False)],
+        table_defs=[
+            {**fetch, "def_id": 1, "table_name": "RATE", "keys_payload": "CODE"},
+            {**fetch, "def_id": 2, "table_name": "KEYLESS"},
+        ],
+        api_pages=[page([{"code": "a", "amount": "2.5"}], 1, n, len(n)) for n in names],
+    )
+    for job in (["discover"], ["configure", *names, "--enabled"], ["setup"], ["nightly"]):
+        main(["--store", store.root, "--inputs", folder, *job], spark)
+    assert spark.table("public_rate").dtypes[-1] == ("amount", "decimal(5,1)")
+    assert rows(spark.table("public_rate")) == bag((1, "a", 2.5))
+    assert "blue.keyless" not in store.current().tables
+    assert "keyless is refused: it has no key" in caplog.text

@@ -8,10 +8,12 @@ from types import SimpleNamespace
 import pytest
 
 from tests.helpers import NOON, bag, configured, frame, given, publish, rows
-from twinslot.jobs import database_import, side_import
-from twinslot.model import LoadRefused
+from twinslot.jobs import database_import
+from twinslot.jobs.database_import import EXTRACT_REPORT, LANDED, REPORT, import_from_databases
 from twinslot.plans.configuration import side_queries
 from twinslot.sources import database
+from twinslot.sources.database_snapshot import Snapshot
+from twinslot.store.site_tables import open_table
 
 ITEMS = [(number, None if number == 3 else f"item {number}") for number in range(11)]
 
@@ -24,7 +26,6 @@ def sites(tmp_path):
         connection.executemany("INSERT INTO ITEM VALUES (?, ?)", ITEMS)
     return database.Database(
         lambda site: sqlite3.connect(tmp_path / f"{site}.db"),
-        slice_clause="LIMIT %d, %d",
         slice_rows=4,
         fetch_size=3,
     )
@@ -44,8 +45,8 @@ def config(spark):
 
 
 def test_configured_queries_run_in_slices_and_fail_alone(store, sites, config):
-    version = database_import.extract_tables(store, side_queries(config), sites, NOON)
-    report = store.read(database_import.REPORT)
+    database_import.extract_tables(store, side_queries(config), sites)
+    report = store.read(EXTRACT_REPORT)
     assert rows(report.drop("error_text")) == bag(
         (1, "ITEM", "success", 11, "id,note"),
         (1, "KEYLESS", "success", 11, "note"),
@@ -55,39 +56,101 @@ def test_configured_queries_run_in_slices_and_fail_alone(store, sites, config):
         (2, "KEYLESS", "success", 1, "note"),
     )
     assert "no such table" in report.where("status = 'error'").first().error_text
-    landed = database_import.landed_rows(store, "item", version)
-    assert rows(landed, "row_id", "note") == bag(*ITEMS)
+    landed = store.read(LANDED).where("table_name = 'ITEM'")
+    assert rows(landed.selectExpr("int(record.id)", "record.note")) == bag(*ITEMS)
+    assert landed.selectExpr("row_id >> 40").distinct().count() == 3
+
+
+@pytest.mark.parametrize("slice_rows", [1, 4, 100])
+def test_the_rows_are_the_same_however_a_result_is_cut(spark, sites, slice_rows):
+    texts = {
+        "REPEATED_AND_NULL": "SELECT nullif(ID % 4, 0) AS K, NOTE FROM ITEM",
+        "NOT_SELECTED": "SELECT NOTE FROM ITEM",
+    }
+    config = [configured(1, name, side_query=text, primary_key="K") for name, text in texts.items()]
+    queries = side_queries(given(spark, "table_config", config))
+    fetched = replace(sites, slice_rows=slice_rows).run(queries).where("row_id IS NOT NULL")
+    expected = bag(*((name, note) for name in texts for _, note in ITEMS))
+    assert rows(fetched, "table_name", "record.note") == expected
 
 
 @pytest.mark.parametrize("counted", [10, 12])
 def test_a_result_that_changes_between_count_and_slices_fails(store, sites, config, counted):
     class Changing(sqlite3.Cursor):
-        def execute(self, statement):
-            return super().execute(f"SELECT {counted} n" if "COUNT" in statement else statement)
+        def execute(self, statement, *values):
+            ranges = f"VALUES (0, 5), (5, {counted - 5})"
+            return super().execute(ranges if "COUNT" in statement else statement, *values)
 
     def connect(site):
         connection = sites.connect(site)
         return SimpleNamespace(cursor=lambda: connection.cursor(Changing), close=connection.close)
 
     query = side_queries(config).where("site_id = 1 AND table_name = 'ITEM'")
-    database_import.extract_tables(store, query, replace(sites, connect=connect), NOON)
-    assert "changed while" in store.read(database_import.REPORT).first().error_text
+    database_import.extract_tables(store, query, replace(sites, connect=connect))
+    assert "changed while" in store.read(EXTRACT_REPORT).first().error_text
 
 
 def test_a_site_whose_query_failed_imports_nothing(store, sites, config):
-    database_import.import_from_databases(store, config, sites, ["Item", "keyless"], NOON)
-    assert rows(store.read("blue.item").selectExpr("int(id)", "note")) == bag(*ITEMS)
-    assert rows(store.read("green.keyless"), "site_id") == bag(*[(1,)] * len(ITEMS))
-    outcomes = store.read(side_import.REPORT).where("table_name = 'keyless'")
-    assert rows(outcomes, "site_id", "outcome") == bag((1, "success"), (2, "failed"))
+    for run in (1, 2):
+        import_from_databases(store, config, sites, NOON, selection=["Item", "keyless"])
+        assert rows(open_table(store, 1, "item").selectExpr("int(id)", "note")) == bag(*ITEMS)
+        assert open_table(store, 1, "keyless", "green").count() == run * len(ITEMS)
+    assert open_table(store, 1, "keyless").isEmpty()
+    assert rows(store.read(REPORT), "site_id", "table_name", "status", "rows_updated") == bag(
+        (1, "item", "success", len(ITEMS)),
+        (1, "keyless", "success", 0),
+        (2, "item", "query_failed", 0),
+        (2, "keyless", "withheld", 0),
+    )
 
 
-@pytest.mark.parametrize("query", [";", "SELECT count(*)", "SELECT 1 AS site_id"])
-def test_no_table_is_created_from_a_query_that_fails_everywhere(spark, store, sites, query):
-    config = given(spark, "table_config", [configured(1, "NEW", side_query=query)])
-    with pytest.raises(LoadRefused, match="no query"):
-        database_import.import_from_databases(store, config, sites, ["new"], NOON)
-    assert "green.new" not in store.current().tables
+def test_no_table_is_created_from_a_result_that_is_refused(spark, store, sites):
+    cases = [
+        ("NEW", ";", "", "query_failed"),
+        ("NEW", "SELECT count(*)", "", "refused"),
+        ("NEW", "SELECT 1 AS a, 2 AS A", "", "refused"),
+        ("NEW", "SELECT 1 AS _source", "", "refused"),
+        ("NEW", "SELECT 1 AS a", "b", "refused"),
+        ("NEW", "SELECT NULL AS a", "a", "refused"),
+        ("NEW", "SELECT 'x' AS a UNION SELECT 'x '", "a", "refused"),
+        ("1-NEW", "SELECT 1 AS a", "a", "refused"),
+    ]
+    config = [
+        configured(site, name, side_query=query, primary_key=key)
+        for site, (name, query, key, _) in enumerate(cases)
+    ]
+    import_from_databases(store, given(spark, "table_config", config), sites, NOON)
+    assert rows(store.read(REPORT), "site_id", "status") == bag(*enumerate(c[-1] for c in cases))
+    assert store.read("green.site_tables").isEmpty()
+
+
+def test_a_snapshot_answers_plain_extracts_like_the_database(spark, tmp_path):
+    cells = [["1", "a"], ["2", None], ["3", "it's"], ["4"], ["5", ""]]
+    with closing(sqlite3.connect(tmp_path / "text.db")) as connection, connection:
+        connection.execute("CREATE TABLE T (ID, NOTE)")
+        connection.executemany("INSERT INTO T VALUES (?, ?)", [[*row, None][:2] for row in cells])
+    snapshot = Snapshot(
+        given(spark, "side_columns", [(1, "T", "NOTE", 2), (1, "T", "ID", 1)]),
+        given(spark, "side_rows", [(number, 1, "T", row) for number, row in enumerate(cells)]),
+        default_schema="MAIN",
+    )
+    texts = [
+        "select * from main.t",
+        "SELECT note AS n,\nID i FROM T WHERE NOTE <> ';' and id >= '3'",
+        "SELECT ID FROM T WHERE NOTE = 'it''s'",
+        "SELECT ID FROM T WHERE NOTE != 'a' AND ID < '5'",
+        "SELECT ID, id FROM T",
+        "SELECT ID FROM OTHER.T",
+        "SELECT ID FROM T WHERE ABSENT = ''",
+        "SELECT ABSENT FROM T",
+        "SELECT ID FROM",
+    ]
+    config = [configured(1, f"Q{number}", side_query=text) for number, text in enumerate(texts)]
+    queries = side_queries(given(spark, "table_config", config))
+    live = database.Database(lambda site: sqlite3.connect(tmp_path / "text.db"))
+    shown = ("table_name", "to_json(record)", "column_names", "error_text IS NULL")
+    answers = [rows(source.run(queries).selectExpr(*shown)) for source in (snapshot, live)]
+    assert answers[0] == answers[1]
 
 
 def test_values_reach_a_typed_table_unchanged_or_fail_their_site(spark, store, sites):
@@ -96,14 +159,14 @@ def test_values_reach_a_typed_table_unchanged_or_fail_their_site(spark, store, s
     query = "SELECT 1 AS id, x'00ff' AS data, '{}' AS day"
     tables = [
         configured(1, "ITEM", side_query=query.format(NOON), primary_key="id"),
-        configured(2, "ITEM", side_query=query.format(2026)),
+        configured(2, "ITEM", side_query=query.format(2026), primary_key="id"),
         configured(3, "ITEM", side_query=";"),
     ]
     config = given(spark, "table_config", tables)
-    database_import.import_from_databases(store, config, sites, ["item"], NOON)
+    import_from_databases(store, config, sites, NOON)
     assert rows(store.read("blue.item")) == bag((1, 1, b"\x00\xff", NOON, "side"))
-    assert rows(store.read(side_import.REPORT), "site_id", "outcome") == bag(
-        (1, "success"), (2, "failed"), (3, "failed")
+    assert rows(store.read(REPORT), "site_id", "status") == bag(
+        (1, "success"), (2, "refused"), (3, "query_failed")
     )
 
 
@@ -120,3 +183,10 @@ def test_a_jdbc_query_is_split_and_its_names_are_lower_cased(spark, tmp_path):
     assert rows(read) == bag(*((number, 2 * number) for number in range(20)))
     with pytest.raises(ValueError, match="blank"):
         database.read_query(spark, url, " ; ")
+
+    config = [
+        configured(1, name, side_query=f"SELECT TWICE FROM {name}") for name in ("ITEM", "NO")
+    ]
+    fetched = database.JdbcDatabase(url).run(side_queries(given(spark, "table_config", config)))
+    totals = ("sum(int(record.twice))", "max(column_names)", "count(error_text)")
+    assert rows(fetched.selectExpr(*totals)) == bag((380, "twice", 1))

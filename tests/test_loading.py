@@ -7,7 +7,8 @@ from twinslot.jobs import loading, maintenance
 from twinslot.model import LoadRefused
 from twinslot.operators import lookup
 from twinslot.operators.delivery import Delivery
-from twinslot.operators.merge import UPSERT, MergeRule, merge
+from twinslot.operators.merge import UPSERT, MergeRule, merge, touched_rows
+from twinslot.store import versions
 
 KEY = ["site_id", "code"]
 STORED = "site_id bigint, code string, amount int, _source string, _imported_at timestamp_ntz"
@@ -43,18 +44,44 @@ def test_a_strict_load_fails_before_anything_is_written(spark, store, tmp_path):
     assert os.listdir(tmp_path / "store" / "data") == before
 
 
-def test_patches_share_the_table_until_they_are_folded_in(spark, store, first_version, monkeypatch):
-    monkeypatch.setattr(loading, "MAX_PATCH_SHARE", 100)
-    monkeypatch.setattr(loading, "MAX_PATCHES", 2)
+def test_patches_are_folded_together_and_never_into_the_table(
+    spark, store, first_version, monkeypatch
+):
+    monkeypatch.setattr(versions, "MAX_PATCHES", 2)
     first_parts = first_version.table("item").parts
-    for amount, patches, shared in [(7, 1, True), (5, 2, True), (6, 0, False), (4, 1, False)]:
+    for amount, patches in [(7, 1), (5, 2), (6, 1), (8, 2), (4, 1)]:
         table = loading.patch_delivery(store, "item", delivery(spark, ("A", amount))).table("item")
-        assert (len(table.patches), table.parts == first_parts) == (patches, shared)
+        assert (len(table.patches), table.parts) == (patches, first_parts)
         assert rows(store.read("item"), "code", "amount") == bag(("A", amount), ("B", 2))
     assert not maintenance.compact(store).table("item").patches
     assert rows(store.read("item"), "code", "amount") == bag(("A", 4), ("B", 2))
 
 
+@pytest.mark.parametrize("load", [loading.merge_delivery, loading.patch_delivery])
+def test_a_patch_and_a_rewrite_report_the_same(spark, store, load):
+    load(store, "item", delivery(spark, ("A", 5), ("C", 3)), MergeRule(protected_source="core"))
+    assert rows(loading.load_counts(store, "item")) == bag((1, 1, 0, 1))
+    assert rows(store.read("loaded.item")) == bag((1, "C", 3, "side", NOON, "insert"))
+    assert rows(store.read("skipped.item")) == bag((1, "A", "skipped"))
+
+
+def test_a_patch_reads_no_stored_values(spark, store):
+    stored, rule = store.read("item"), MergeRule(protected_source="core")
+    plan = final_plan(touched_rows(stored, frame(spark, STORED, [(1, "A", 8)]), KEY, rule))
+    assert "ReadSchema: struct<site_id:bigint,code:string,_source:string>" in plan
+
+
+def test_a_key_that_a_patch_deleted_can_be_inserted_again(spark, store, first_version):
+    stored = store.read("item")
+    table, _ = loading.write_replacement(
+        store, "item", first_version.table("item"), stored, stored.where("code = 'B'")
+    )
+    store.commit(first_version, "drop", {"item": table})
+    assert rows(store.read("item"), "code") == bag(("B",))
+    loading.insert_absent(store, "item", delivery(spark, ("A", 7)))
+    assert rows(store.read("item"), "code", "amount") == bag(("A", 7), ("B", 2))
+
+
 @pytest.mark.parametrize("listed_values", [0, 10])
 def test_a_tiny_patch_finds_its_rows_in_a_large_table(spark, store, monkeypatch, listed_values):
     monkeypatch.setattr(lookup, "MAX_LISTED_VALUES", listed_values)

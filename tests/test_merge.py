@@ -14,7 +14,7 @@ from twinslot.operators.merge import (
     change_feed,
     merge,
     merge_in_turn,
-    written_rows,
+    touched_rows,
 )
 
 SCHEMA = "id int, a string, b string, seq int, _source string"
@@ -71,7 +71,9 @@ def test_merge_equals_row_by_row_and_is_idempotent(spark, rule):
     assert rows(merged, *COLUMNS) == expected
     assert rows(merge(merged.drop(ACTION), incoming, ["id"], rule), *COLUMNS) == expected
     written = merged.where("_action IN ('insert', 'update')")
-    assert rows(written_rows(base, incoming, ["id"], rule)) == rows(written)
+    touched = touched_rows(base, incoming, ["id"], rule)
+    assert rows(touched.where("_action != 'skipped'")) == rows(written)
+    assert rows(touched, "id") == rows(incoming, "id")
 
 
 @pytest.mark.parametrize("rules", [RULES[:2], [RULES[5], RULES[6], RULES[2]]])

@@ -4,7 +4,8 @@ import pytest
 
 from tests.helpers import NOON, bag, configured, frame, given, page, poll, publish, rows
 from twinslot.jobs import page_import
-from twinslot.jobs.page_import import MARKS, REPORT
+from twinslot.jobs.page_import import DELTA_DAYS, MARKS, REPORT, SETTLED_EXTRACTS
+from twinslot.jobs.publishing import roll_back
 from twinslot.model import Field, LoadRefused, TableSpec
 from twinslot.plans.gate import LoadMarks
 from twinslot.store import CommitConflict, Store
@@ -67,19 +68,20 @@ def test_a_stopped_import_shows_nothing_and_resumes_where_it_was(spark, store, s
     reopened = Store(spark, store.root)
     version = nightly(reopened, sources).finish()
     assert version.number == before.number + 1
-    assert version.table("blue.doc").parts == docs.parts
+    assert version.table("blue.doc") == docs
+    assert docs.parts == before.table("blue.doc").parts
     assert content(store, "blue.doc") == bag((1, "old", "20260309"), *UNTOUCHED[1:])
     assert content(store, "blue.unit") == bag((1, "dropped", None), (1, "new", None), *UNTOUCHED)
     assert rows(spark.table("public_doc")) == content(store, "blue.doc")
     assert rows(store.read(MARKS)) == bag((1, "2026-03-14T22:00", "2026-03-15T01:00:00"))
-    columns = ("site_id", "table_name", "status", "reason", "rows_fetched", "rows_published")
+    columns = ("site_id", "table_name", "status", "reason", "rows_fetched", "rows_inserted")
     assert rows(store.read(REPORT), *columns) == bag(
-        (1, "DOC", "success", None, 2, 1),
-        (1, "UNIT", "success", None, 2, 3),
-        (2, "DOC", "failed", None, 0, 1),
-        (2, "UNIT", "failed", "unreadable", 0, 1),
-        (3, "DOC", "stopped", "not_ready", 0, 1),
-        (3, "UNIT", "stopped", "not_ready", 0, 1),
+        (1, "DOC", "success", None, 2, 0),
+        (1, "UNIT", "success", None, 2, 2),
+        (2, "DOC", "failed", None, 0, 0),
+        (2, "UNIT", "failed", "unreadable", 0, 0),
+        (3, "DOC", "stopped", "not_ready", 0, 0),
+        (3, "UNIT", "stopped", "not_ready", 0, 0),
     )
     assert nightly(reopened, sources).finish() == version
 
@@ -90,7 +92,8 @@ def test_the_next_night_finds_the_report_stale(store, sources):
     nightly(store, sources, "next-night").finish()
     assert rows(store.read(REPORT).where("site_id = 1"), "reason") == bag(("stale",), ("stale",))
     for name in ("blue.doc", "blue.unit", MARKS):
-        assert rows(store.read(name)) == rows(store.read(name, first))
+        then, now = (store.read(name, version).where("site_id != 2") for version in (first, None))
+        assert rows(now) == rows(then)
 
 
 def test_a_later_night_does_not_load_the_same_extracts_again(spark, store, sources):
@@ -100,8 +103,65 @@ def test_a_later_night_does_not_load_the_same_extracts_again(spark, store, sourc
     assert rows(store.read(REPORT).where("site_id = 1"), "status", "rows_fetched") == bag(
         ("success", 0), ("success", 0)
     )
-    for name in ("blue.unit", MARKS):
-        assert rows(store.read(name)) == rows(store.read(name, first))
+    for name in ("blue.unit", DELTA_DAYS):
+        then, now = (store.read(name, version).where("site_id = 1") for version in (first, None))
+        assert rows(now) == rows(then)
+
+
+def test_a_failed_site_recovers_with_the_extracts_that_stayed_due(store, sources):
+    nightly(store, sources).finish()
+    settled = store.read(SETTLED_EXTRACTS).where("site_id = 2")
+    assert rows(settled) == bag((2, "UNIT", 29, "unreadable"))
+    nightly(store, sources, "next-night").finish()
+    assert rows(store.read(REPORT).where("site_id = 2"), "status", "rows_fetched") == bag(
+        ("success", 2), ("success", 2)
+    )
+
+
+def test_a_late_extract_is_loaded_but_overwrites_no_later_one(spark, store, sources):
+    nightly(store, sources).finish()
+    late = page([{"code": code, "day": "20260320"} for code in ("old", "late")], 1, "DOC", 5)
+    sources["pages"] = given(spark, "api_pages", [late])
+    nightly(store, sources, "late", force=True).finish()
+    assert content(store, "blue.doc") == bag(
+        (1, "old", "20260309"), (1, "late", "20260320"), *UNTOUCHED[1:]
+    )
+
+
+def test_the_delta_goes_by_the_column_that_the_site_configured(spark, sources, tmp_path):
+    fields = (*FIELDS, Field("changed", "timestamp_ntz"))
+    records = [
+        {"code": "entered", "day": "20260308"},
+        {"code": "changed", "day": "20200101", "changed": "2026-03-08"},
+    ]
+    deltas = zip(SITES, ("day", " Changed\t", "code"))
+    sources |= {
+        "specs": [TableSpec("doc", fields, ("code",), delta_columns=("day", "changed"))],
+        "pages": given(spark, "api_pages", [page(records, site, "DOC", site) for site in SITES]),
+        "config": given(spark, "table_config", [configured(n, "DOC", delta=d) for n, d in deltas]),
+    }
+    store = Store(spark, str(tmp_path / "new"))
+    nightly(store, sources).finish()
+    assert rows(store.read("blue.doc"), "site_id", "code") == bag((1, "entered"), (2, "changed"))
+    assert rows(store.read(REPORT).where("site_id = 3"), "reason") == bag(("bad_delta",))
+
+
+def test_a_rolled_back_import_leaves_no_trace_and_can_run_again(spark, store, sources):
+    before, imported = store.current(), nightly(store, sources).finish()
+    tables = roll_back(Store(spark, store.root)).tables
+    assert {name: tables[name] for name in tables if name != REPORT} == before.tables
+    assert rows(spark.table("public_doc")) == bag(*UNTOUCHED)
+    nightly(store, sources, "again").finish()
+    assert rows(store.read("blue.doc")) == rows(store.read("blue.doc", imported))
+    assert rows(spark.table("public_doc")) == content(store, "blue.doc")
+
+
+def test_nothing_is_loaded_for_a_site_that_is_served_from_green(spark, store, sources):
+    publish(store, ["site_id", "code"], {"green.doc": frame(spark, STORED, [(1, "older")])})
+    roll_back(store)
+    nightly(store, sources).finish()
+    stopped = store.read(REPORT).where("reason = 'served_from_green'")
+    assert rows(stopped, "site_id", "status") == bag((1, "stopped"), (1, "stopped"))
 
 
 def test_texts_that_are_no_times_are_not_saved_as_marks(spark, store, sources):
@@ -132,10 +192,11 @@ def test_the_first_import_creates_the_table(spark, sources, tmp_path):
     )
 
 
-def test_a_site_whose_pages_have_not_landed_keeps_its_marks(store, sources):
+def test_a_site_whose_pages_have_not_landed_keeps_that_tables_delta_day(store, sources):
     sources["pages"] = sources["pages"].where("table_name != 'DOC'")
     nightly(store, sources).finish()
-    assert store.read(MARKS).isEmpty()
+    assert rows(store.read(MARKS)) == bag((1, "2026-03-14T22:00", "2026-03-15T01:00:00"))
+    assert rows(store.read(DELTA_DAYS)) == bag((1, "UNIT", "20260314"))
 
 
 def test_a_run_is_not_published_over_a_table_that_changed_meanwhile(spark, store, sources):
@@ -149,8 +210,8 @@ def test_a_run_is_not_published_over_a_table_that_changed_meanwhile(spark, store
 def test_output_that_does_not_add_up_is_not_published(store, sources):
     before = store.current()
     run = page_import.correction_run(store, "fix", ["doc"], **sources)
-    written = run.load(DOCS)
-    store.read(written).limit(1).write.mode("append").parquet(written.parts[0].path)
+    (patch,) = run.load(DOCS).patches
+    store.spark.read.parquet(patch.path).limit(1).write.mode("append").parquet(patch.path)
     with pytest.raises(LoadRefused, match="do not add up"):
         run.finish()
     assert store.current() == before

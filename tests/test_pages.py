@@ -1,6 +1,7 @@
 """Reading and writing pages. The broken bodies here are made up for the tests."""
 
 import gzip
+import json
 import random
 from collections import Counter
 from decimal import Decimal
@@ -9,9 +10,14 @@ import pytest
 
 from tests.helpers import NOON, bag, frame, given, page, rows
 from twinslot.model import Field, TableSpec
-from twinslot.sources.csv_exports import parse_exports, read_exports
+from twinslot.sources.csv_exports import (
+    parse_export_files,
+    parse_exports,
+    read_export_files,
+    read_exports,
+)
 from twinslot.sources.extracts import judge_extracts
-from twinslot.sources.json_pages import read_records, unreadable_pages
+from twinslot.sources.json_pages import parse_pages, read_records, unreadable_pages
 from twinslot.sources.landed_files import read_pages
 from twinslot.sources.page_chains import follow_pages
 from twinslot.sources.page_export import cut_into_pages, page_rows, write_json_lines
@@ -125,7 +131,7 @@ def test_extract_verdicts(spark):
         ([], "ok"),
     ]
     pages = pages_of(spark, [body for body, _ in expected])
-    verdicts = judge_extracts(pages, {ITEMS: read_records(pages, ITEMS)}).orderBy("extract_id")
+    verdicts = judge_extracts({ITEMS: parse_pages(pages, ITEMS)}).orderBy("extract_id")
     assert [row.verdict for row in verdicts.collect()] == [verdict for _, verdict in expected]
 
 
@@ -152,12 +158,13 @@ def test_a_large_csv_file_is_read_whole(spark):
     assert rows(records.selectExpr("length(note)")) == Counter({(5,): 50_000, (100_000,): 1})
 
 
-def test_pages_are_read_from_plain_and_compressed_files(spark, tmp_path):
+def test_pages_are_read_from_plain_and_compressed_files(spark, tmp_path, caplog):
     files = {
         "3/ITEM/7/0-2.json": b'[{"code":"a"},\n{"code":"b"}]',
         "3/ITEM/7/2-2.json.gz": gzip.compress(b'[{"code":"c"}]'),
         "3/ITEM/7/4-2.json.part": b"[",
         "5/ITEM/6/0-2.json.gz": gzip.compress(b'[{"code":"cut off"}]')[:20],
+        "6/ITEM/5/0-2.json": b"",
         "3/ITEM/8/0-0.csv": "h\nd,1,caf\xe9\n".encode(),
         "4/ITEM/9/0-0.csv.gz": gzip.compress("h\nd,1,caf\xe9\n".encode()),
     }
@@ -166,14 +173,40 @@ def test_pages_are_read_from_plain_and_compressed_files(spark, tmp_path):
         (tmp_path / name).write_bytes(content)
     pages = read_pages(spark, "files", str(tmp_path))
     chains = rows(follow_pages(pages), "site_id", "outcome", "rows_read")
-    assert chains == bag((3, "complete", 3), (5, "unreadable", 0))
+    assert chains == bag((3, "complete", 3), (5, "unreadable", 0), (6, "unreadable", 0))
+    assert "4-2.json.part" in caplog.text
     assert rows(read_records(pages, ITEMS), "code") == bag(("a",), ("b",), ("c",))
-    exported = read_exports(pages, ITEMS)
+    exported = read_export_files(spark, str(tmp_path), ITEMS)
     assert rows(exported, "site_id", "note") == bag((3, "caf\xe9"), (4, "caf\xe9"))
     with pytest.raises(ValueError, match="unknown page layout"):
         read_pages(spark, "tape", str(tmp_path))
 
 
+def test_export_files_are_read_like_exports_in_the_table(spark, tmp_path):
+    bodies = [
+        '\n"a\nheader",b\r\n\r\nx,1,"one, ""two""\r\nthree"\r\n"",, a\\\rb \nx,1\nx,y,',
+        *(f"h\nx,1,fine\nx,1,{field}" for field in ('"open', 'a"b', '"a"b', ' "a"', "end\r")),
+    ]
+    files = {f"1/ITEM/{number}/0-0.csv": body.encode() for number, body in enumerate(bodies)}
+    files |= {"ITEM.csv": b"h", "2/ITEM/9/0-0.csv.gz": gzip.compress(b"h\nx,1,cut off\n" * 9)[:25]}
+    for name, content in files.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    parsed = parse_export_files(spark, str(tmp_path), ITEMS)
+    expected = parse_exports(pages_of(spark, bodies, form="csv"), ITEMS)
+    assert rows(parsed.where("site_id = 1").drop("path")) == rows(expected)
+    others = parsed.where("site_id IS DISTINCT FROM 1").selectExpr("fault", "right(path, 8)")
+    assert rows(others) == bag(("unreadable", None), ("misnamed", "ITEM.csv"))
+
+
+def test_a_string_is_unchanged_even_if_it_holds_the_mark_for_numbers(spark):
+    texts = ["a\uffff1.5", "\uffff!", "\\uffff", "\\\uffff1e3"]
+    records = [{"note": text} for text in texts]
+    spellings = (json.dumps(records, ensure_ascii=escape) for escape in (True, False))
+    pages = pages_of(spark, [f'{body[:-1]}, {{"note": 1.50}}]' for body in spellings])
+    assert rows(read_records(pages, ITEMS), "note") == Counter({(t,): 2 for t in [*texts, "1.50"]})
+
+
 @pytest.mark.parametrize("key", [["id"], []])
 def test_exported_pages_read_back_exactly(spark, tmp_path, key):
     time = NOON.replace(microsecond=7)

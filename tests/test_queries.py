@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.helpers import assert_equals_sql, rows
 from twinslot.audit.runs import LOAD_JOBS
@@ -42,10 +43,13 @@ def inputs(spark, folder):
 
 
 @pytest.mark.parametrize("name", statements.names())
-def test_query_equals_its_statement(spark, folder, name):
+def test_query_equals_its_statement(spark, folder, monkeypatch, name):
+    written, writer = [], DataFrame.write.fget
+    monkeypatch.setattr(DataFrame, "write", property(lambda df: written.append(df) or writer(df)))
     result = query(name)(spark, str(folder))
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not any(node in plan for node in ("Cartesian", "NestedLoopJoin", "EvalPython"))
+    for step in (*written, result):
+        plan = step._jdf.queryExecution().executedPlan().toString()
+        assert not any(node in plan for node in ("Cartesian", "NestedLoopJoin", "EvalPython"))
     assert_equals_sql(result, statements.statement(name), folder)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from twinslot.jobs import (
     configure,
+    configured_import,
     database_import,
     discovery,
     maintenance,
@@ -23,18 +25,24 @@ from twinslot.jobs import (
     slot_sync,
     table_setup,
 )
-from twinslot.ledger import PAGED_TABLES
-from twinslot.model import CORE, SIDE, SLOTS, LoadRefused
+from twinslot.ledger import PAGED_TABLES, TABLES
+from twinslot.model import CORE, SIDE, SLOTS, LoadRefused, TableSpec
 from twinslot.plans.configuration import CONFIG, PENDING
 from twinslot.plans.gate import LoadMarks
 from twinslot.session import build_session
+from twinslot.sources.database import JdbcDatabase, Source
+from twinslot.sources.database_snapshot import Snapshot
 from twinslot.sources.inputs import Inputs
-from twinslot.sources.landed_files import read_pages
+from twinslot.sources.json_pages import json_pages
+from twinslot.sources.landed_files import list_files, misnamed_files, read_pages
 from twinslot.store import CommitConflict, Store, Version
 from twinslot.store.custom_views import refresh_views
+from twinslot.store.publication import offer_views, show_current
 
 _SETTINGS = ("enabled", "primary_key", "delta", "side_query", "setup_status")
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Commands:
@@ -93,16 +101,20 @@ class Commands:
         arguments = self._import_arguments("purge")
         return page_import.purge_run(**arguments, selection=self.options.tables).finish()
 
+    def load(self) -> Version:
+        """Create and load every enabled table in the structure that it has at each site."""
+        return configured_import.run_configured_import(
+            self.store, self.config, self.inputs.table("table_defs"), self._pages, self.options.at
+        )
+
+    def databases(self) -> Version:
+        """Run the second source's queries at all sites and import their results."""
+        return database_import.import_from_databases(
+            self.store, self.config, self._source, self.options.at, selection=self._selection
+        )
+
     def side(self) -> Version:
         """Import the second source's deliveries, sparing the main source's rows."""
-        if self.options.database:
-            return database_import.import_from_databases(
-                self.store,
-                self.config,
-                pkgutil.resolve_name(self.options.database),
-                self.options.tables,
-                self.options.at,
-            )
         deliveries = {"bseg": self.inputs.feed(SIDE)}
         return side_import.run_side_import(
             self.store, deliveries, self.config, self.options.at, selection=self._selection
@@ -161,12 +173,14 @@ class Commands:
         return publishing.publish_slot(self.store, self.options.slot)
 
     def rollback(self) -> Version:
-        """Return each site's readers to its other slot."""
+        """Undo the last publication, whichever job made it."""
         return publishing.roll_back(self.store)
 
     def revert(self) -> Version:
         """Show an earlier version of the whole store again."""
-        return self.store.revert(self.options.version)
+        version = self.store.revert(self.options.version)
+        show_current(self.store)
+        return version
 
     def sync(self) -> Version:
         """Copy the published tables over their staging copies."""
@@ -181,11 +195,21 @@ class Commands:
         return maintenance.bucket_by_key(self.store, self.options.table, self.options.buckets)
 
     def views(self) -> None:
-        """Build each view template in a folder, and tell which ones fail."""
-        today = {"today": f"{self.options.at:%Y%m%d}"}
-        for view in refresh_views(self.store, self.options.folder, self.options.slot, None, today):
+        """Keep the public views, and those of a folder of templates, in the catalogue."""
+        options, today = self.options, {"today": f"{self.options.at:%Y%m%d}"}
+        if options.slot:
+            views = refresh_views(self.store, options.folder or ".", options.slot, None, today)
+        else:
+            views = offer_views(self.store, options.database, options.folder, today)
+        for view in views:
             print(view.file_name, f"ko: {view.error}" if view.error else "ok")
 
+    def misnamed(self) -> None:
+        """List the landed files that no job reads because of their names."""
+        files = list_files(self.store.spark, self.options.folder)
+        for (path,) in misnamed_files(files).toLocalIterator():
+            print(path)
+
     def history(self) -> None:
         """List the versions, newest first."""
         for number in range(self.base.number, 0, -1):
@@ -208,15 +232,39 @@ class Commands:
     def _selection(self) -> list[str] | None:
         return self.options.tables or None
 
+    @property
+    def _pages(self) -> DataFrame:
+        if self.options.page_files:
+            return read_pages(self.store.spark, "files", self.options.page_files)
+        return read_pages(self.store.spark, "table", self.inputs.path("api_pages"))
+
+    @property
+    def _source(self) -> Source:
+        if not (address := self.options.source):
+            return Snapshot(self.inputs.table("side_columns"), self.inputs.table("side_rows"))
+        if address.startswith("jdbc:"):
+            return JdbcDatabase(address)
+        return pkgutil.resolve_name(address)
+
+    def _specs(self, pages: DataFrame) -> list[TableSpec]:
+        """The declared tables, and any other with landed pages that setup created with a key."""
+        specs = list(PAGED_TABLES)
+        created = table_setup.created_specs(self.store, self.base, json_pages(pages))
+        for name in sorted(created.keys() - {spec.name for spec in specs}):
+            if (spec := TABLES.get(name, created[name])) and spec.key:
+                specs.append(spec)
+            else:
+                reason = "it has no key" if spec else "sites differ in its structure; use 'load'"
+                logger.warning("%s is refused: %s", name, reason)
+        return specs
+
     def _import_arguments(self, kind: str) -> dict:
-        options = self.options
-        layout = "files" if options.page_files else "table"
-        path = options.page_files or self.inputs.path("api_pages")
+        options, pages = self.options, self._pages
         return {
             "store": self.store,
             "run_id": options.run_id or f"{kind}-{options.at:%Y%m%dT%H%M%S}",
-            "pages": read_pages(self.store.spark, layout, path),
-            "specs": PAGED_TABLES,
+            "pages": pages,
+            "specs": self._specs(pages),
             "load_time": options.at,
         }
 
@@ -246,11 +294,15 @@ def build_parser() -> argparse.ArgumentParser:
     nightly.add_argument("--last-finish", help="its finish, as YYYY-MM-DDTHH:MM:SS in UTC")
     nightly.add_argument("--force", action="store_true", help="load stale reports too")
     nightly.add_argument("--purge", nargs="+", default=(), help="tables to replace in full")
-    for importer in (nightly, job(Commands.correct, "+"), job(Commands.purge, "+")):
+    importers = (nightly, job(Commands.correct, "+"), job(Commands.purge, "+"))
+    for importer in importers:
         importer.add_argument("--run-id", help="repeat an id to resume that run")
+    for importer in (*importers, job(Commands.load)):
         importer.add_argument("--page-files", help="read landed files instead of api_pages")
-    job(Commands.side, "*").add_argument(
-        "--database", metavar="MODULE:NAME", help="a Database to query instead of reading bseg_feed"
+    job(Commands.side, "*")
+    job(Commands.databases, "*").add_argument(
+        "--source",
+        help="a JDBC URL with {site}, or MODULE:NAME of a Database (default: side_rows)",
     )
     job(Commands.restore, "+")
     job(Commands.setup).add_argument("--slot", choices=SLOTS, help="default: both")
@@ -279,8 +331,10 @@ def build_parser() -> argparse.ArgumentParser:
     bucket.add_argument("table")
     bucket.add_argument("buckets", type=int)
     views = job(Commands.views)
-    views.add_argument("folder")
-    views.add_argument("--slot", choices=SLOTS, help="default: the one that serves each site")
+    views.add_argument("folder", nargs="?")
+    views.add_argument("--database", default="public")
+    views.add_argument("--slot", choices=SLOTS, help="only try the templates on this slot")
+    job(Commands.misnamed).add_argument("folder")
     job(Commands.history)
     job(Commands.unused).add_argument("keep_versions", type=int)
     show = job(Commands.show)

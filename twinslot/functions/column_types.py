@@ -112,6 +112,11 @@ def spark_type(type_name: Column) -> Column:
     )
 
 
+def declared_length(type_name: Column) -> Column:
+    """The most characters that a text type admits; null if it sets no limit."""
+    return F.regexp_extract(type_name, rf"\A(?:VAR)?CHAR\({_SIZE}\)", 1).try_cast("int")
+
+
 def catalog_type(data_type: Column, length: Column, precision: Column, scale: Column) -> Column:
     """The short type name behind the fields of an SQL information schema."""
     name = F.upper(data_type)

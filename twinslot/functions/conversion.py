@@ -9,7 +9,7 @@ from twinslot.functions.text import matches
 from twinslot.model import Field
 
 ISO_DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-WHOLE_NUMBER = "-?[0-9]+"
+WHOLE_NUMBER = "[+-]?[0-9]+"
 JSON_NUMBER = r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?"
 
 # The texts that convert to each type. Spark's casts alone would also take ' 7 ', '2026' as a

@@ -2,125 +2,207 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from twinslot.functions.expressions import or_zero
-from twinslot.functions.times import moment
-from twinslot.jobs.side_import import run_side_import
-from twinslot.model import DELIVERY_ORDER, EXTRACT_SCOPE, GREEN, ROW_ID, SITE, LoadRefused
-from twinslot.operators.joins import attach
+from twinslot.functions.expressions import any_of, or_zero
+from twinslot.functions.text import SAFE_NAME, key_names, matches, trimmed
+from twinslot.jobs import side_import
+from twinslot.model import CORE, EXTRACT_SCOPE, GREEN, ROW_ID, SIDE, SITE, SLOTS, qualified
+from twinslot.operators.joins import attach, union_all
+from twinslot.operators.provenance import HIDDEN_COLUMNS, align, stamp
 from twinslot.plans.configuration import side_queries
-from twinslot.sources.database import Database, run_queries
-from twinslot.store import Store, Version
+from twinslot.session import concurrently, materialize
+from twinslot.sources.database import UNUSABLE_NAMES, Source
+from twinslot.store import Store, StoredTable, Version, site_tables
 from twinslot.store.public_views import slot_tables
+from twinslot.store.publication import publish
+from twinslot.store.site_tables import ROWS, STRUCTURES, TABLE
 
 LANDED = "landed.side_rows"
-REPORT = "report.side_extract"
+EXTRACT_REPORT = "report.side_extract"
+REPORT = "report.database_import"
 
-_TABLE = [SITE, "table_name"]
+SUCCESS = "success"
 
 
 def import_from_databases(
-    store: Store, config: DataFrame, database: Database, names: Sequence[str], load_time: datetime
+    store: Store,
+    config: DataFrame,
+    source: Source,
+    load_time: datetime,
+    *,
+    protected_source: str = CORE,
+    selection: Sequence[str] | None = None,
 ) -> Version:
-    """Extract the hand-picked tables ``names`` wherever a query is configured, and import them.
+    """Run every configured query, or those of the tables in ``selection``, and load the results.
 
-    A site imports nothing unless all its queries for them succeed. A table that is not stored yet
-    gets the configured key, on which the sites must then agree.
-    """
-    names = sorted({name.strip().lower() for name in names})
-    if not names:
-        raise ValueError("select at least one table")
-    queries = side_queries(config).where(F.lower("table_name").isin(names))
-    stored = slot_tables(store.current(), GREEN)
-    keys = {name: _agreed_key(queries, name) for name in names if name not in stored}
-
-    landed = extract_tables(store, queries, database, load_time)
-    failed = store.read(REPORT, landed).where(F.col("status") != "success")
-    return run_side_import(
-        store,
-        {name: landed_rows(store, name, landed) for name in names},
-        config,
-        load_time,
-        selection=names,
-        new_table_keys=keys,
-        failed_extracts=failed.withColumn("table_name", F.lower("table_name")),
-    )
+    A result goes into the stored table of its name, whose columns and key it must have. Any other
+    becomes a table of the site's own with text columns (:mod:`twinslot.store.site_tables`). Keyed
+    rows are merged into green and copied to blue; keyless ones are only added to green.
 
-
-def extract_tables(
-    store: Store, queries: DataFrame, database: Database, extracted_at: datetime
-) -> Version:
-    """Run ``queries`` and publish their rows as ``landed.side_rows``.
+    A site changes all its tables or none. ``report.database_import`` has each table's counts and
+    its ``status``: ``query_failed`` or ``refused`` with a ``reason``, ``withheld`` because of
+    another table, or ``success``.
+    """
+    queries = side_queries(config)
+    if selection is not None:
+        if not (names := {name.strip().lower() for name in selection} - {""}):
+            raise ValueError("select at least one table")
+        queries = queries.where(F.lower("table_name").isin(*names))
+    base = extract_tables(store, queries, source)
+    landed = store.read(LANDED, base).withColumn("table_name", F.lower("table_name"))
+
+    declared = _declared_tables(base)
+    results = materialize(_results(store, base, queries, declared))
+    usable = results.where(F.col("reason").isNull()).select(*TABLE, "key")
+    landed = attach(landed, usable, TABLE, "inner")
+    deliveries = {name: _typed_rows(landed, name, table) for name, table in declared.items()}
+    faults = [side_import.faulty_sites(n, rows, declared[n].key) for n, rows in deliveries.items()]
+    is_own = ~F.col("table_name").isin(*declared)
+    deliveries[ROWS] = _own_rows(landed.where(is_own))
+    outcomes = materialize(_outcomes(results, union_all([*faults, _faulty(deliveries[ROWS])])))
+
+    slots = side_import.SlotWriter(store, base, SIDE, protected_source)
+    passed = outcomes.where(F.col("status") == SUCCESS)
+    staging = {**declared, ROWS: site_tables.stored(base, GREEN, ROWS)}
+
+    def load(name: str) -> side_import.Changes:
+        scope = TABLE if name == ROWS else [SITE]
+        chosen = passed.where(is_own if name == ROWS else F.col("table_name") == name)
+        rows = attach(deliveries[name], chosen.select(*scope), scope, "left_semi")
+        rows = align(stamp(rows, SIDE, load_time), store.read(staging[name].emptied()).schema)
+        return slots.load(name, staging[name], rows, chosen.where("size(key) > 0").select(*scope))
+
+    changes = side_import.merged_changes(concurrently(store.spark, load, staging).values())
+    tables = side_import.next_tables(changes)
+    for slot in SLOTS:
+        tables |= site_tables.write_structures(store, base, slot, passed.where(is_own))
+    shown = outcomes.select(*TABLE, "configured_name", "status", "reason")
+    tables[REPORT] = store.write(REPORT, side_import.with_counts(store, shown, changes))
+    return publish(store, base, "database import", tables)
+
+
+def extract_tables(store: Store, queries: DataFrame, source: Source) -> Version:
+    """Run ``queries`` and keep their rows, each a ``record`` of texts, as ``landed.side_rows``.
 
     ``report.side_extract`` has each query's outcome: ``success``, ``error`` or, if it is blank,
-    ``skipped``. A failed query does not stop the others.
+    ``skipped``. A failed query does not stop the others, but may leave some of its rows.
     """
     base = store.current()
-    fetched = run_queries(queries.where("runnable"), database).withColumns(
+    fetched = source.run(queries.where("runnable")).withColumns(
         {
             "extract_id": F.lit(base.number + 1).cast("bigint"),
-            "extracted_at": moment(extracted_at),
             "kind": F.when(F.col(ROW_ID).isNull(), "outcome").otherwise("row"),
         }
     )
     landed = store.write(LANDED, fetched)
+    outcomes = _extract_outcomes(queries, store.read(landed.widened({"rows_expected": "bigint"})))
     tables = {
-        LANDED: landed.where("kind", "row").without("column_names", "error_text"),
-        REPORT: store.write(REPORT, _outcomes(queries, store.read(landed))),
+        LANDED: landed.where("kind", "row").select(*TABLE, "extract_id", ROW_ID, "record"),
+        EXTRACT_REPORT: store.write(EXTRACT_REPORT, outcomes),
     }
     return store.commit(base, "side extract", tables)
 
 
-def landed_rows(store: Store, name: str, version: Version) -> DataFrame:
-    """One table's rows as a delivery of text columns, from the queries that succeeded."""
-    complete = store.read(REPORT, version).where(_is_table(name) & (F.col("status") == "success"))
-    columns = (
-        complete.select(F.posexplode(F.split("column_names", ",")).alias("position", "name"))
-        .groupBy("name")
-        .agg(F.min("position").alias("position"))
-        .orderBy("position", "name")
-        .collect()
-    )
-    if not columns:
-        raise LoadRefused(f"no query for {name} succeeded; see {REPORT}")
-    values = (F.col("record")[column.name].alias(column.name) for column in columns)
-    rows = store.read(LANDED, version).where(_is_table(name))
-    return attach(rows, complete.select(*_TABLE), _TABLE, "left_semi").select(
-        *EXTRACT_SCOPE, *DELIVERY_ORDER, *values
+def _extract_outcomes(queries: DataFrame, landed: DataFrame) -> DataFrame:
+    changed = F.when(
+        F.count(ROW_ID) != F.max("rows_expected"), "the result changed while it was read"
     )
-
-
-def _is_table(name: str) -> Column:
-    return F.lower("table_name") == name.lower()
-
-
-def _agreed_key(queries: DataFrame, name: str) -> tuple[str, ...]:
-    keys = queries.where(_is_table(name) & F.col("runnable")).select("key_list").distinct().take(2)
-    if len(keys) != 1:
-        raise LoadRefused(f"{name} has {'different keys' if keys else 'no query'} at the sites")
-    return (SITE, *keys[0].key_list.split(",")) if keys[0].key_list else ()
-
-
-def _outcomes(queries: DataFrame, landed: DataFrame) -> DataFrame:
-    results = landed.groupBy(*_TABLE).agg(
+    results = landed.groupBy(*TABLE).agg(
         F.count(ROW_ID).alias("rows_fetched"),
         F.max("column_names").alias("column_names"),
-        F.max("error_text").alias("error_text"),
+        F.coalesce(F.max("error_text"), changed).alias("error_text"),
     )
     status = (
         F.when(~F.col("runnable"), "skipped")
         .when(F.col("error_text").isNotNull(), "error")
-        .otherwise("success")
+        .otherwise(SUCCESS)
     )
-    return queries.join(results, _TABLE, "left").select(
-        *_TABLE,
+    return queries.join(results, TABLE, "left").select(
+        *TABLE,
         status.alias("status"),
         or_zero("rows_fetched").alias("rows_fetched"),
         "column_names",
         "error_text",
     )
+
+
+def _declared_tables(version: Version) -> dict[str, StoredTable]:
+    """The staging copy of each table that all sites share; empty if there is only a blue one."""
+    names = (name for name in slot_tables(version, *SLOTS) if name not in (ROWS, STRUCTURES))
+    pairs = {name: [version.tables.get(qualified(slot, name)) for slot in SLOTS] for name in names}
+    return {name: green or blue.emptied() for name, (blue, green) in pairs.items()}
+
+
+def _results(
+    store: Store, base: Version, queries: DataFrame, declared: Mapping[str, StoredTable]
+) -> DataFrame:
+    """Each query's ``columns`` and ``key``, and the ``reason`` if they cannot be loaded."""
+    name, names, key = F.col("table_name"), F.sort_array("columns.name"), F.col("key")
+    as_text = F.transform(
+        key_names("column_names"), lambda column: F.struct(column, F.lit("string"), F.lit(None))
+    )
+    results = store.read(EXTRACT_REPORT, base).join(queries, TABLE).select(
+        SITE,
+        F.lower(name).alias("table_name"),
+        name.alias("configured_name"),
+        F.coalesce("error_text", F.when(~F.col("runnable"), "the query is blank")).alias("error"),
+        as_text.cast(site_tables.COLUMNS_TYPE).alias("columns"),
+        F.sort_array(F.array_distinct(key_names("key_list"))).alias("key"),
+    )
+
+    def differs(table: StoredTable) -> Column:
+        own, own_key = (set(each) - {SITE, *HIDDEN_COLUMNS} for each in (table.columns, table.key))
+        pairs = ((names, own), (key, own_key))
+        return any_of(F.array_join(given, ",") != ",".join(sorted(held)) for given, held in pairs)
+
+    unlike = any_of((name == stored) & differs(table) for stored, table in declared.items())
+    reason = (
+        F.when(F.col("error").isNotNull(), F.col("error"))
+        .when(~matches(trimmed("configured_name"), SAFE_NAME), "unsafe table name")
+        .when(F.count("*").over(Window.partitionBy(*TABLE)) > 1, "two queries for one table")
+        .when(F.size(F.array_except(key, names)) > 0, "a key column was not delivered")
+        .when(unlike | F.col("drifted"), "other columns or another key than the stored table's")
+    )
+    return site_tables.with_drift(store, base, results).withColumn("reason", reason)
+
+
+def _typed_rows(landed: DataFrame, name: str, table: StoredTable) -> DataFrame:
+    own = table.without(SITE, *HIDDEN_COLUMNS).columns
+    values = (F.col("record")[column].alias(column) for column in own)
+    rows = landed.where(F.col("table_name") == name).select(*EXTRACT_SCOPE, ROW_ID, *values)
+    return side_import.in_types_of(rows, table)
+
+
+def _own_rows(landed: DataFrame) -> DataFrame:
+    """Rows for ``site_rows``. One of a keyless table is told apart by its place in its extract."""
+    values = F.transform("key", lambda name: F.col("record")[name])
+    place = F.concat_ws("/", "extract_id", ROW_ID)
+    row_key = F.when(F.size("key") > 0, F.to_json(values)).otherwise(place)
+    return landed.withColumns({"key_values": values, "row_key": row_key})
+
+
+def _faulty(own_rows: DataFrame) -> DataFrame:
+    """The tables in which a key has a null, or occurs twice once it is trimmed."""
+    key = F.transform("key_values", lambda value: trimmed(value)).alias("trimmed_key")
+    keys = own_rows.where(F.size("key") > 0).groupBy(*TABLE, key).count()
+    has_null = F.exists("trimmed_key", lambda value: value.isNull())
+    return keys.where(has_null | (F.col("count") > 1)).select(*TABLE)
+
+
+def _outcomes(results: DataFrame, faulty: DataFrame) -> DataFrame:
+    bad_rows = F.lit("a null or repeated key, or a value that does not fit").alias("bad_rows")
+    judged = results.join(faulty.distinct().select("*", bad_rows), TABLE, "left")
+    # A site has no more rows here than it has tables.
+    status = (
+        F.when(F.col("error") != UNUSABLE_NAMES, "query_failed")
+        .when(F.col("reason").isNotNull(), "refused")
+        .when(F.count("reason").over(Window.partitionBy(SITE)) > 0, "withheld")
+        .otherwise(SUCCESS)
+    )
+    explained = judged.withColumn("reason", F.coalesce("reason", "bad_rows"))
+    return explained.withColumn("status", status)

@@ -1,7 +1,8 @@
 """Loading one delivery into one stored table.
 
 Every load publishes a new version of the table. With it come ``loaded.<table>``, the rows that
-were written with their ``_action``, and ``rejected.<table>``, any that came with a null key.
+were written with their ``_action``; ``skipped.<table>``, the keys that the rule left alone; and
+``rejected.<table>``, any rows that came with a null key.
 """
 
 from __future__ import annotations
@@ -28,18 +29,19 @@ from twinslot.operators.merge import (
     change_feed,
     merge,
     merge_in_turn,
-    written_rows,
+    touched_rows,
 )
 from twinslot.operators.provenance import with_safe_names, without_provenance
 from twinslot.session import side_by_side
 from twinslot.store import Part, Store, StoredTable, Version
+from twinslot.store.publication import publish
+from twinslot.store.versions import DELETED
 
-# Every reader pays for a table's patches, so beyond these limits it is rewritten instead.
-MAX_PATCHES = 8
-MAX_PATCH_SHARE = 0.5
 # A delivery below this share of the table is likely to come from a few sites only.
 SPARSE_SHARE = 0.01
 
+_WRITTEN = "_written"
+
 
 def merge_delivery(
     store: Store, name: str, delivery: Delivery, rule: MergeRule = UPSERT, strict: bool = False
@@ -61,8 +63,8 @@ def merge_deliveries(
     def rewrite(table: StoredTable, stored: DataFrame) -> tuple[StoredTable, StoredTable]:
         steps = [(delivery.incoming(stored, table.key, rule), rule) for delivery, rule in turns]
         merged = merge_in_turn(stored, steps, table.key, table.colocated)
-        loaded = store.rewrite(name, table, merged)
-        return loaded.without(ACTION), loaded
+        touched = store.rewrite(name, table, _flag_written(merged))
+        return touched.without(ACTION, _WRITTEN), touched
 
     base = store.current()
     delivered = union_all((delivery.rows for delivery, _ in turns), fill_missing=True)
@@ -82,30 +84,51 @@ def patch_delivery(
 
 
 def write_increment(
-    store: Store, name: str, table: StoredTable, incoming: DataFrame, rule: MergeRule
+    store: Store,
+    name: str,
+    table: StoredTable,
+    incoming: DataFrame,
+    rule: MergeRule,
+    carry: Sequence[str] = (),
 ) -> tuple[StoredTable, StoredTable]:
-    """Write a merge as one more patch, or as a rewrite once the patches have grown too heavy.
+    """Write a merge as a patch, so that it costs what the delivery costs and shares the rest.
 
-    Returns the merged table and the rows that were written.
+    Returns the merged table, and one row per incoming key with its ``_action`` and ``carry``.
     """
 
     def size(parts: Sequence[Part]) -> int:
-        return sum(store.files.size(part.path) for part in parts)
-
-    stored, table_size = store.read(table), size(table.parts)
-    if len(table.patches) >= MAX_PATCHES or size(table.patches) > MAX_PATCH_SHARE * table_size:
-        merged = merge(stored, table.colocated(incoming), table.key, rule)
-        loaded = store.rewrite(name, table, merged)
-        return loaded.without(ACTION), loaded
+        return sum(part.size or store.files.size(part.path) for part in parts)
 
     # Once it is written, Spark knows its size and can broadcast the keys of a small delivery.
     staged = store.write(f"incoming.{name}", incoming)
-    incoming = store.read(staged)
-    if size(staged.parts) < SPARSE_SHARE * table_size:
+    stored, incoming = store.read(table), store.read(staged)
+    if size(staged.parts) < SPARSE_SHARE * size(table.parts):
         stored = narrowed_to(stored, incoming, table.key[0])
-    touched = written_rows(stored, table.colocated(incoming), table.key, rule)
-    loaded = store.write(name, touched, table.key)
-    return table.patched(loaded), loaded
+    rows = touched_rows(stored, table.colocated(incoming), table.key, rule, carry)
+    touched = store.write(name, _flag_written(rows), table.key)
+    return store.patched(name, table, touched.where(_WRITTEN, "true")), touched
+
+
+def write_replacement(
+    store: Store, name: str, table: StoredTable, dropped: DataFrame, rows: DataFrame
+) -> tuple[StoredTable, StoredTable]:
+    """Write a patch that puts ``rows`` in and takes the other keys of ``dropped`` out.
+
+    Returns the new table and the patch, in which the keys that go are marked ``_deleted``.
+    """
+    gone = rows_without_keys(dropped.select(*table.key), rows, table.key)
+    patch = union_all([rows, gone.withColumn(DELETED, F.lit(True))], fill_missing=True)
+    written = store.write(name, patch, table.key)
+    return store.patched(name, table, written), written
+
+
+def write_extension(
+    store: Store, name: str, table: StoredTable, rows: DataFrame
+) -> tuple[StoredTable, StoredTable]:
+    """Write ``rows``, whose keys are new. Returns the longer table and them with ``_action``."""
+    added = store.write(name, _flag_written(rows.withColumn(ACTION, F.lit(INSERT))), table.key)
+    # A patch may have deleted one of the keys, and would hide it again.
+    return store.patched(name, table, added) if table.patches else table.extended(added), added
 
 
 def insert_absent(store: Store, name: str, delivery: Delivery) -> Version:
@@ -118,7 +141,7 @@ def insert_absent(store: Store, name: str, delivery: Delivery) -> Version:
         keyed = replace(delivery, rows=cleaned).keyed(stored, key)
         first = dedupe.first_per_key(keyed, key, delivery.order)
         absent = rows_without_keys(delivery.stamped_like(stored, first), stored, key)
-        return _extend(store, name, table, absent)
+        return write_extension(store, name, table, absent)
 
     return _load(store, base, "insert", name, base.table(name), cleaned, extend)
 
@@ -130,8 +153,8 @@ def append_delivery(store: Store, name: str, delivery: Delivery) -> Version:
     stored = store.read(table)
     if table.patches or table.buckets:
         table = store.write(name, stored)
-    extended, loaded = _extend(store, name, replace(table, key=()), delivery.all_rows(stored))
-    return store.commit(base, "append", {name: extended, f"loaded.{name}": loaded})
+    written = write_extension(store, name, replace(table, key=()), delivery.all_rows(stored))
+    return publish(store, base, "append", _results(name, *written))
 
 
 def text_table(rows: DataFrame, key: Sequence[str]) -> StoredTable:
@@ -152,7 +175,7 @@ def create_as_text(store: Store, name: str, delivery: Delivery, key: Sequence[st
 
     def create(table: StoredTable, stored: DataFrame) -> tuple[StoredTable, StoredTable]:
         rows = delivery.incoming(stored, table.key) if table.key else delivery.all_rows(stored)
-        return _extend(store, name, table, rows)
+        return write_extension(store, name, table, rows)
 
     return _load(store, base, "create", name, text_table(delivery.rows, key), delivery.rows, create)
 
@@ -181,19 +204,20 @@ def publish_change_feed(
 
 
 def load_counts(store: Store, name: str, version: Version | None = None) -> DataFrame:
-    """Per site, the rows that the table's last load inserted, updated and skipped.
+    """Per site, the rows that the table's last load inserted, updated and skipped."""
+    touched = (store.read(f"{kind}.{name}", version) for kind in ("loaded", "skipped"))
+    actions = union_all(rows.select(SITE, ACTION) for rows in touched)
+    return actions.groupBy(SITE).agg(*action_counts())
 
-    A patch holds no skipped rows, so none are counted for it.
-    """
-    loaded = store.read(f"loaded.{name}", version)
-    return loaded.where(F.col(ACTION).isNotNull()).groupBy(SITE).agg(*action_counts())
 
+def _flag_written(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(_WRITTEN, F.col(ACTION).isin(INSERT, UPDATE).cast("string"))
 
-def _extend(
-    store: Store, name: str, table: StoredTable, rows: DataFrame
-) -> tuple[StoredTable, StoredTable]:
-    loaded = store.write(name, rows.withColumn(ACTION, F.lit(INSERT)), table.key)
-    return table.extended(loaded), loaded
+
+def _results(name: str, table: StoredTable, touched: StoredTable) -> dict[str, StoredTable]:
+    skipped = touched.where(_WRITTEN, "false").select(*dict.fromkeys([SITE, *table.key, ACTION]))
+    loaded = touched.where(_WRITTEN, "true")
+    return {name: table, f"loaded.{name}": loaded, f"skipped.{name}": skipped}
 
 
 def _load(
@@ -205,11 +229,10 @@ def _load(
     delivered: DataFrame,
     write: Callable[[StoredTable, DataFrame], tuple[StoredTable, StoredTable]],
 ) -> Version:
-    """Commit the new table and the loaded rows that ``write`` returns, with the rejected rows."""
-    (merged, loaded), rejected = side_by_side(
+    """Publish the new table and the touched rows that ``write`` returns, with the rejected rows."""
+    written, rejected = side_by_side(
         store.spark,
         lambda: write(table, store.read(table)),
         lambda: store.write(f"rejected.{name}", dedupe.with_null_key(delivered, table.key)),
     )
-    tables = {name: merged, f"loaded.{name}": loaded, f"rejected.{name}": rejected}
-    return store.commit(base, job, tables)
+    return publish(store, base, job, {**_results(name, *written), f"rejected.{name}": rejected})

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from twinslot.model import PROVENANCE, select_tables
 from twinslot.operators.provenance import ensure_provenance, owned_by
 from twinslot.store import Store, StoredTable, Version
+from twinslot.store.publication import publish
 
 
 def add_provenance(store: Store, names: Sequence[str], source: str, load_time: datetime) -> Version:
@@ -23,7 +24,7 @@ def add_provenance(store: Store, names: Sequence[str], source: str, load_time: d
     }
     if not upgraded:
         return base
-    return store.commit(base, "add provenance", store.write_all(base, upgraded))
+    return publish(store, base, "add provenance", store.write_all(base, upgraded))
 
 
 def split_by_source(store: Store, name: str, source: str) -> Version:
@@ -50,7 +51,7 @@ def bucket_by_key(store: Store, name: str, buckets: int) -> Version:
         raise ValueError("bucketing needs a table with a key and at least one bucket")
     layout = StoredTable(table.columns, table.key, buckets=buckets)
     bucketed = store.rewrite(name, layout, layout.colocated(store.read(table)))
-    return store.commit(base, "bucket", {name: bucketed})
+    return publish(store, base, "bucket", {name: bucketed}, undoable=())
 
 
 def compact(store: Store, names: Sequence[str] | None = None) -> Version:
@@ -62,7 +63,9 @@ def compact(store: Store, names: Sequence[str] | None = None) -> Version:
         for name, table in base.tables.items()
         if name in names and (table.patches or table.parts[1:])
     }
-    return store.commit(base, "compact", store.write_all(base, scattered)) if scattered else base
+    if not scattered:
+        return base
+    return publish(store, base, "compact", store.write_all(base, scattered), undoable=())
 
 
 def unused_folders(store: Store, keep_versions: int) -> list[str]:

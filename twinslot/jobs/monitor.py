@@ -6,17 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinslot.functions.expressions import or_zero
+from twinslot.jobs.loading import write_replacement
 from twinslot.model import SITE
 from twinslot.operators.dedupe import last_per_key
 from twinslot.operators.joins import attach
 from twinslot.operators.ordered_groups import OrderedGroups
-from twinslot.session import materialize
 from twinslot.sources.status_reports import POLL, POLL_ORDER, read_reports, report_digest
 from twinslot.store import Store, StoredTable, Version
 
 CHANGE_LOG = "log.status_changes"
+SEEN_REPORTS = "log.status_reports"
 LAST_REPORTS = "admin.last_reports"
 
+_LOG_KEY = [SITE, "poll_id"]
 _LOG_COLUMNS = (*POLL, "change_no", "previous_poll_id", "body")
 _NO_LAST_REPORTS = StoredTable(
     {
@@ -36,33 +38,46 @@ def run_monitor(store: Store, polls: DataFrame) -> Version:
 
 
 def write_changes(store: Store, base: Version, polls: DataFrame) -> dict[str, StoredTable]:
-    """Write the longer log and each site's last report, for the caller to commit together.
+    """Write the longer logs and each site's last report, for the caller to commit together.
 
-    Reports are compared as JSON values. Polls up to a site's last report have been seen and are
-    ignored, so offering them again logs nothing.
+    Reports are compared as JSON values, and one that was offered before logs nothing. If a report
+    comes late, its site's log is worked out again from all the reports seen there.
     """
     last_reports = store.read(base.tables.get(LAST_REPORTS, _NO_LAST_REPORTS))
-    judged = store.write(CHANGE_LOG, _judge(polls, last_reports))
-    log = judged.where("verdict", "changed").select(*_LOG_COLUMNS)
-    seen = last_reports.unionByName(store.read(judged.select(*last_reports.columns)))
-    return {
-        CHANGE_LOG: store.appended(base, CHANGE_LOG, log),
-        LAST_REPORTS: store.write(LAST_REPORTS, last_per_key(seen, [SITE], POLL_ORDER), [SITE]),
-    }
+    remembered = F.struct(F.struct(*POLL_ORDER).alias("position"), "digest", "change_no")
+    polls = attach(polls, last_reports.select(SITE, remembered.alias("_last")), [SITE])
+    is_late = (F.struct(*POLL_ORDER) <= F.col("_last.position")).eqNullSafe(True)
+    if SEEN_REPORTS in base.tables:
+        unseen = polls.where(is_late).join(store.read(SEEN_REPORTS, base), _LOG_KEY, "left_anti")
+        polls = polls.where(~is_late).unionByName(unseen)
+    parsed = read_reports(polls).select(*POLL, report_digest().alias("digest"), "body", "_last")
+    written = store.write(SEEN_REPORTS, parsed)
+    seen, fresh = store.appended(base, SEEN_REPORTS, written.without("_last")), store.read(written)
 
+    late_sites = fresh.where(is_late).select(SITE).distinct()
+    any_late = CHANGE_LOG in base.tables and not late_sites.isEmpty()
+    if any_late:
+        histories = attach(store.read(seen), late_sites, [SITE], "left_semi")
+        fresh = attach(fresh, late_sites, [SITE], "left_anti").unionByName(histories, True)
+        last_reports = attach(last_reports, late_sites, [SITE], "left_anti")
+    judged = store.write(CHANGE_LOG, _judge(fresh), _LOG_KEY)
+    changes = judged.where("verdict", "changed").select(*_LOG_COLUMNS)
+    if any_late:
+        log = base.table(CHANGE_LOG)
+        outdated = attach(store.read(log), late_sites, [SITE], "left_semi")
+        log, _ = write_replacement(store, CHANGE_LOG, log, outdated, store.read(changes))
+    else:
+        log = store.appended(base, CHANGE_LOG, changes)
+
+    candidates = last_reports.unionByName(store.read(judged.select(*last_reports.columns)))
+    latest = store.write(LAST_REPORTS, last_per_key(candidates, [SITE], POLL_ORDER), [SITE])
+    return {CHANGE_LOG: log, SEEN_REPORTS: seen, LAST_REPORTS: latest}
 
-def _judge(polls: DataFrame, last_reports: DataFrame) -> DataFrame:
-    """Every new report with its ``verdict`` and the site's changes so far as ``change_no``."""
-    order = OrderedGroups(polls, [SITE], POLL_ORDER)
-    remembered = F.struct(F.struct(*POLL_ORDER).alias("position"), "digest", "change_no")
-    last, previous = F.col("_last"), F.col("_previous")
-    unseen = attach(polls, last_reports.select(SITE, remembered.alias("_last")), [SITE]).where(
-        last.isNull() | (F.struct(*POLL_ORDER) > last["position"])
-    )
-    reports = read_reports(unseen).select(*POLL, report_digest().alias("digest"), "body", last)
-    if order.is_split:
-        reports = materialize(reports)
 
+def _judge(reports: DataFrame) -> DataFrame:
+    """Every report with its ``verdict`` and its site's changes so far, going on from ``_last``."""
+    order = OrderedGroups(reports, [SITE], POLL_ORDER)
+    last, previous = F.col("_last"), F.col("_previous")
     changed = ~F.col("digest").eqNullSafe(F.coalesce(previous["digest"], last["digest"]))
     compared = order.previous(reports, "_previous", ["digest"])
     return order.running_count(compared, "_changes", changed).select(

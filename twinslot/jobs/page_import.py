@@ -3,57 +3,72 @@
 The three differ only in their plan, which has one row per site and table:
 
 * ``stop_reason``: why the site may not load, or null;
-* ``delta_from``: the first day to load, or null for a full load;
-* ``after_extract``: the last extract that was loaded before, or null to read them all;
+* ``delta_column`` and ``delta_from``: the column and first day of a delta, or null for a full load;
+* ``refusal``: why all its extracts are refused, or null;
 * ``report_start`` and ``report_finish``: the marks to save if the site loads, or null.
 
-A site loads all its planned tables or none, and never holds up another site.
+A site loads all its planned tables or none, and never holds up another site. Only the rows that
+change are written; the others are shared with the version before.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import cached_property
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from twinslot.functions.expressions import or_zero
-from twinslot.functions.times import is_dated
-from twinslot.model import BLUE, CORE, SITE, LoadRefused, TableSpec, qualified, select_tables
+from twinslot.functions.expressions import any_of, or_zero
+from twinslot.functions.text import non_empty, trimmed
+from twinslot.functions.times import day_text, is_dated
+from twinslot.jobs.loading import write_increment, write_replacement
+from twinslot.model import (
+    BLUE,
+    CORE,
+    GREEN,
+    PROVENANCE,
+    SITE,
+    LoadRefused,
+    TableSpec,
+    qualified,
+    select_tables,
+)
 from twinslot.operators.dedupe import last_per_key
-from twinslot.operators.delta import changed_since, import_type
+from twinslot.operators.delta import changed_in_column, delta_day, import_type
 from twinslot.operators.joins import attach, union_all
-from twinslot.operators.merge import ACTION, INSERT, UPDATE, MergeRule, merge
-from twinslot.operators.provenance import align, ensure_provenance, stamp
+from twinslot.operators.merge import ACTION, INSERT, MergeRule, action_counts, merge
+from twinslot.operators.provenance import FROM_EXTRACT, align, ensure_provenance, stamp
 from twinslot.plans.gate import LoadMarks, site_verdicts
-from twinslot.plans.loads import delta_from, selection_checks
+from twinslot.plans.loads import selection_checks
 from twinslot.session import concurrently, materialize
 from twinslot.sources.extracts import judge_extracts, latest_extracts
-from twinslot.sources.json_pages import json_pages, read_records
+from twinslot.sources.json_pages import EXTRACT, json_pages, parse_pages, records_in
 from twinslot.store import Store, StoredTable, Version
-from twinslot.store.public_views import open_views
+from twinslot.store.public_views import SERVED_SLOTS, at_sites_serving, slots_in_use
+from twinslot.store.publication import publish
+from twinslot.store.versions import DELETED
 
 MARKS = "admin.load_marks"
-LOADED_EXTRACTS = "admin.loaded_extracts"
+DELTA_DAYS = "admin.delta_days"
+# One row per extract that is never due again, with its ``outcome``.
+SETTLED_EXTRACTS = "admin.settled_extracts"
 REPORT = "report.import"
 
 SUCCESS = "success"
 STOPPED = "stopped"
 FAILED = "failed"
 
+# The outcomes of an extract that was merged in, and of one that replaced its site's rows.
+LOADED = "loaded"
+PURGED = "purged"
+
 _TABLE = [SITE, "table_name"]
 _MARK_COLUMNS = ("report_start", "report_finish")
-_PLAN_COLUMNS = {
-    "stop_reason": "string",
-    "delta_from": "string",
-    "after_extract": "bigint",
-    **dict.fromkeys(_MARK_COLUMNS, "string"),
-}
+_PLAN_COLUMNS = ("stop_reason", "delta_column", "delta_from", "refusal", *_MARK_COLUMNS)
 _RECORDS = "_records"
 _LAST_RUN = "last_import"
 
@@ -70,38 +85,59 @@ def nightly_run(
     marks: LoadMarks = LoadMarks(),
     force: bool = False,
     purge: Sequence[str] = (),
+    dated_marks_only: bool = True,
 ) -> ImportRun:
     """Load the enabled tables of every site that passes the gate, and move its marks.
 
-    Extracts that an earlier night loaded are not read again. ``marks`` apply to sites without
-    saved ones. The tables in ``purge`` are replaced in full.
+    An extract is due, however late it lands, until it has been loaded or refused. A delta goes by
+    the column that the site has configured; if that is none of the table's ``delta_columns``, its
+    extracts are refused. ``marks`` apply to sites without saved ones. The tables in ``purge`` are
+    replaced in full.
+
+    Marks are compared as text, so a reported time that is no time could shut out all later
+    reports. Unless ``dated_marks_only`` is off, such a text is not saved.
     """
+    is_mark = is_dated if dated_marks_only else non_empty
     base = store.current()
-    if MARKS in base.tables:
-        marks = replace(marks, sites=store.read(MARKS, base))
     purged = _selected(specs, purge) if purge else []
     incremental = [spec for spec in specs if spec.delta_columns and spec not in purged]
+    has_delta = _is_one_of(incremental) & non_empty(F.col("delta"))
+    column = F.lower(trimmed("delta"))
+    is_date = any_of(_is_one_of([spec]) & column.isin(*spec.delta_columns) for spec in incremental)
 
     enabled = config.where(F.col("enabled") & _is_one_of(specs)).select(*_TABLE, "delta")
-    loaded_before = F.lit(None)
-    if LOADED_EXTRACTS in base.tables:
-        enabled = enabled.join(store.read(LOADED_EXTRACTS, base), _TABLE, "left")
-        loaded_before = F.when(~_is_one_of(purged), F.col("last_extract"))
-    stopped, finish = F.col("verdict") != "go", F.col("report_finish")
+    verdicts = site_verdicts(polls, config, saved_marks(store, base, marks), force)
     plan = _plan(
-        site_verdicts(polls, config, marks, force)
-        .join(enabled, SITE, "left")
-        .where(stopped | F.col("table_name").isNotNull()),
-        stop_reason=F.when(stopped, F.col("verdict")),
-        delta_from=F.when(_is_one_of(incremental), delta_from()),
-        after_extract=loaded_before,
-        # Marks are compared as text, so one that is no time could shut out all later reports.
-        report_start=F.when(is_dated(F.col("report_start")), F.col("report_start")),
-        report_finish=F.when(is_dated(finish), finish),
+        verdicts.join(with_delta_day(store, base, enabled, marks), SITE, "left"),
+        stop_reason=F.nullif("verdict", F.lit("go")),
+        delta_column=F.when(has_delta, column),
+        delta_from=F.when(has_delta, F.col("delta_day")),
+        refusal=F.when(has_delta & ~is_date, "bad_delta"),
+        **{name: F.when(is_mark(F.col(name)), F.col(name)) for name in _MARK_COLUMNS},
     )
     return ImportRun(store, run_id, plan, pages, specs, load_time, purged, moves_marks=True)
 
 
+def saved_marks(store: Store, version: Version, defaults: LoadMarks) -> LoadMarks:
+    if MARKS not in version.tables:
+        return defaults
+    return replace(defaults, sites=store.read(MARKS, version))
+
+
+def with_delta_day(
+    store: Store, version: Version, tables: DataFrame, defaults: LoadMarks
+) -> DataFrame:
+    """Add to each site's table the ``delta_day`` from which its next delta reads.
+
+    It moves only when the table loads an extract, so no day is lost on a night without one.
+    """
+    first = delta_day(defaults.report_start)
+    if DELTA_DAYS not in version.tables:
+        return tables.withColumn("delta_day", first)
+    saved = tables.join(store.read(DELTA_DAYS, version), _TABLE, "left")
+    return saved.withColumn("delta_day", F.coalesce("delta_day", first))
+
+
 def correction_run(
     store: Store,
     run_id: str,
@@ -156,15 +192,12 @@ class ImportRun:
     def __post_init__(self) -> None:
         if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", self.run_id):
             raise ValueError(f"a run id must be usable as a folder name, not {self.run_id!r}")
+        if keyless := [spec.name for spec in self.specs if not spec.key]:
+            raise LoadRefused(f"tables without a key cannot be imported: {', '.join(keyless)}")
 
     def load(self, spec: TableSpec) -> StoredTable:
         """Write one table's next version beside the published one."""
-        name, table = qualified(BLUE, spec.name), self._table(spec)
-
-        def write() -> dict[str, StoredTable]:
-            return {name: self.store.rewrite(name, table, self._merged(spec, table))}
-
-        return self.store.once(f"{self.run_id}/{name}", write)[name]
+        return self._written(spec)["table"]
 
     def finish(self) -> Version:
         """Load what is left, verify it, and publish it with ``report.import``."""
@@ -174,22 +207,18 @@ class ImportRun:
         if store.is_done(f"{self.run_id}/published"):
             raise LoadRefused(f"run {self.run_id} was published before; use a new run id")
         base, decisions = self._base, self._decisions
-        loaded = concurrently(store.spark, self.load, self.specs)
+        written = concurrently(store.spark, self._written, self.specs)
 
-        frames = {REPORT: self._report(loaded)}
-        if self.moves_marks:
-            frames[MARKS] = self._updated(MARKS, _moved_marks(decisions, self.specs), [SITE])
-        if consumed := self.specs if self.moves_marks else self.purged:
-            extracts = decisions.where(_loads(consumed)).select(*_TABLE, "last_extract")
-            frames[LOADED_EXTRACTS] = self._updated(LOADED_EXTRACTS, extracts, _TABLE)
-        tables = store.write_all(base, frames)
+        report = self._report({spec: tables["touched"] for spec, tables in written.items()})
+        tables = store.write_all(base, {REPORT: report, **self._progress(decisions)})
         _require_balance(store.read(tables[REPORT]))
-        for spec, table in loaded.items():
-            tables[qualified(BLUE, spec.name)] = table.without(ACTION, _RECORDS)
+        if settled := tables.get(SETTLED_EXTRACTS):
+            tables[SETTLED_EXTRACTS] = store.appended(base, SETTLED_EXTRACTS, settled)
+        tables |= {qualified(BLUE, spec.name): written[spec]["table"] for spec in self.specs}
 
-        version = store.commit(base, f"import {self.run_id}", tables, {_LAST_RUN: self.run_id})
+        job, state = f"import {self.run_id}", {_LAST_RUN: self.run_id}
+        version = publish(store, base, job, tables, state, relies_on=[SERVED_SLOTS])
         store.once(f"{self.run_id}/published", lambda: tables)
-        open_views(store, version)
         return version
 
     @cached_property
@@ -209,54 +238,98 @@ class ImportRun:
 
     def _check(self) -> dict[str, StoredTable]:
         """Parse the admitted sites' pages, once for check and merge, and decide on each site."""
-        store, plan = self.store, materialize(self.plan)
-        admitted = plan.where(F.col("stop_reason").isNull()).select(*_TABLE, "after_extract")
-        is_new = F.col("after_extract").isNull() | (F.col("extract_id") > F.col("after_extract"))
-        allowed = attach(self.pages, admitted, _TABLE, "inner").where(is_new)
-        pages = {
-            spec: (latest_extracts if spec in self.purged else json_pages)(allowed, spec)
-            for spec in self.specs
-        }
+        store, plan = self.store, self.plan
+        if GREEN in slots_in_use(self._base):
+            # Nobody would see what is loaded for a site that is served from green.
+            blue, green = (
+                at_sites_serving(store, self._base, plan, slot) for slot in (BLUE, GREEN)
+            )
+            plan = blue.unionByName(green.withColumn("stop_reason", F.lit("served_from_green")))
+        plan = materialize(plan)
+        admitted = plan.where(F.col("stop_reason").isNull())
+        allowed = attach(self.pages, admitted.select(*_TABLE), _TABLE, "left_semi")
 
         def stage(spec: TableSpec) -> StoredTable:
-            return store.write(f"records.{spec.name}", read_records(pages[spec], spec))
+            pages = latest_extracts(allowed, spec) if spec in self.purged else self._due(allowed)
+            return store.write(f"records.{spec.name}", parse_pages(pages, spec))
 
         staged = concurrently(store.spark, stage, self.specs)
-        records = {spec: store.read(table) for spec, table in staged.items()}
-        decisions = _decide(plan, judge_extracts(union_all(pages.values()), records))
+        judged = judge_extracts({spec: store.read(table) for spec, table in staged.items()})
+        refusal = F.coalesce("refusal", F.nullif("verdict", F.lit("ok"))).alias("refusal")
+        extracts = store.write("extracts", attach(judged, plan, _TABLE).select(*EXTRACT, refusal))
         return {
-            "decisions": store.write("decisions", decisions),
+            "extracts": extracts,
+            "decisions": store.write("decisions", _decide(plan, store.read(extracts))),
             **{f"records.{spec.name}": table for spec, table in staged.items()},
         }
 
-    def _table(self, spec: TableSpec) -> StoredTable:
-        """The published table, or an empty one for the first import of ``spec``."""
-        empty = StoredTable(spec.site_columns, spec.site_key)
-        return self._base.tables.get(qualified(BLUE, spec.name), empty)
+    def _due(self, pages: DataFrame) -> DataFrame:
+        """Leave out settled extracts, and any that would bring back what a later purge dropped."""
+        if not self.moves_marks or SETTLED_EXTRACTS not in self._base.tables:
+            return pages
+        settled = self.store.read(SETTLED_EXTRACTS, self._base)
+        purges = settled.where(F.col("outcome") == PURGED).groupBy(*_TABLE)
+        pages = attach(pages, purges.agg(F.max("extract_id").alias("_purge")), _TABLE)
+        pages = pages.where(F.col("_purge").isNull() | (F.col("extract_id") > F.col("_purge")))
+        return attach(pages, settled.select(*EXTRACT), EXTRACT, "left_anti")
 
-    def _stored(self, spec: TableSpec) -> DataFrame:
-        return ensure_provenance(self.store.read(self._table(spec)), CORE, self.load_time)
+    def _table(self, spec: TableSpec) -> StoredTable:
+        """The published table with provenance, or an empty one for the first import of ``spec``."""
+        name, store = qualified(BLUE, spec.name), self.store
+        empty = StoredTable({**spec.site_columns, **PROVENANCE}, spec.site_key)
+        table = self._base.tables.get(name, empty)
+        if not PROVENANCE.keys() <= table.columns.keys():
+            rows = ensure_provenance(store.read(table), CORE, self.load_time)
+            table = store.rewrite(name, table, table.colocated(rows))
+        return table.widened({FROM_EXTRACT: "bigint"})
 
     def _fetched(self, spec: TableSpec) -> DataFrame:
         """The records of the sites that load, less those that the delta rule leaves out."""
-        records = self.store.read(self._checked[f"records.{spec.name}"])
-        days = self._decisions.where(_loads([spec])).select(SITE, "delta_from")
+        records = records_in(self.store.read(self._checked[f"records.{spec.name}"]))
+        deltas = self._decisions.where(_loads([spec])).select(SITE, "delta_column", "delta_from")
+        column, day = F.col("delta_column"), F.col("delta_from")
         return (
-            attach(records, days, [SITE], "inner")
-            .where(changed_since(records, spec.delta_columns, F.col("delta_from")))
-            .select(SITE, "extract_id", *spec.columns)
+            attach(records, deltas, [SITE], "inner")
+            .where(changed_in_column(records, spec.delta_columns, column, day))
+            .select(SITE, F.col("extract_id").alias(FROM_EXTRACT), *spec.columns)
         )
 
-    def _merged(self, spec: TableSpec, table: StoredTable) -> DataFrame:
-        stored, count = self._stored(spec), F.count("*").alias(_RECORDS)
-        latest = last_per_key(self._fetched(spec), spec.site_key, ["extract_id"], count)
-        fields = [*stored.schema, latest.schema[_RECORDS]]
-        incoming = table.colocated(align(stamp(latest, CORE, self.load_time), fields))
-        if spec not in self.purged:
-            return merge(stored, incoming, spec.site_key, carry=[_RECORDS])
-        emptied = self._decisions.where(_loads([spec])).select(SITE)
-        kept = table.colocated(attach(stored, emptied, [SITE], "left_anti"))
-        return union_all([kept, incoming.withColumn(ACTION, F.lit(INSERT))], fill_missing=True)
+    def _written(self, spec: TableSpec) -> dict[str, StoredTable]:
+        """The next version of the ``table``, and the ``touched`` rows that lead to it."""
+        name, store = qualified(BLUE, spec.name), self.store
+
+        def write() -> dict[str, StoredTable]:
+            table, count = self._table(spec), F.count("*").alias(_RECORDS)
+            latest = last_per_key(self._fetched(spec), spec.site_key, [FROM_EXTRACT], count)
+            fields = [*store.read(table.emptied()).schema, latest.schema[_RECORDS]]
+            incoming = align(stamp(latest, CORE, self.load_time), fields)
+            if spec in self.purged:
+                emptied = self._decisions.where(_loads([spec])).select(SITE)
+                dropped = attach(store.read(table), emptied, [SITE], "left_semi")
+                incoming = incoming.withColumn(ACTION, F.lit(INSERT))
+                written = write_replacement(store, name, table, dropped, incoming)
+            else:
+                rule = MergeRule(sequence_column=FROM_EXTRACT)
+                written = write_increment(store, name, table, incoming, rule, [_RECORDS])
+            return dict(zip(("table", "touched"), written))
+
+        return store.once(f"{self.run_id}/{name}", write)
+
+    def _progress(self, decisions: DataFrame) -> dict[str, DataFrame]:
+        """What later runs must know: the newly settled extracts, and all marks and delta days."""
+        frames, succeeded = {}, F.col("status") == SUCCESS
+        if self.moves_marks or self.purged:
+            taken = F.when(_is_one_of(self.purged), PURGED).otherwise(LOADED)
+            outcome = F.coalesce("refusal", F.when(succeeded, taken)).alias("outcome")
+            extracts = attach(self.store.read(self._checked["extracts"]), decisions, _TABLE)
+            frames[SETTLED_EXTRACTS] = extracts.select(*EXTRACT, outcome).dropna()
+        if self.moves_marks:
+            marks = decisions.where(succeeded).select(SITE, *_MARK_COLUMNS).distinct()
+            day = F.nullif(day_text(F.col("report_start")), F.lit("")).alias("delta_day")
+            days = decisions.where(_loads(self.specs)).select(*_TABLE, day)
+            frames[MARKS] = self._updated(MARKS, marks, [SITE])
+            frames[DELTA_DAYS] = self._updated(DELTA_DAYS, days, _TABLE)
+        return frames
 
     def _updated(self, name: str, changes: DataFrame, key: Sequence[str]) -> DataFrame:
         if name not in self._base.tables:
@@ -264,38 +337,31 @@ class ImportRun:
         saved = self.store.read(name, self._base)
         return merge(saved, changes, key, MergeRule(null_keeps=True)).drop(ACTION)
 
-    def _report(self, loaded: dict[TableSpec, StoredTable]) -> DataFrame:
-        """Count the rows before, the fetched ones and those written, in a single aggregate."""
-
-        def rows_by_stage(spec: TableSpec) -> Iterator[DataFrame]:
-            stages = {
-                "before": self._stored(spec).select(SITE),
-                "fetched": self._fetched(spec).select(SITE),
-                "published": self.store.read(loaded[spec]).select(SITE, ACTION, _RECORDS),
-            }
-            for name, rows in stages.items():
-                yield rows.withColumns({"table_name": F.lit(spec.source_name), "of": F.lit(name)})
-
-        counts = {
-            "rows_fetched": F.count_if(F.col("of") == "fetched"),
-            "rows_inserted": F.count_if(F.col(ACTION) == INSERT),
-            "rows_updated": F.count_if(F.col(ACTION) == UPDATE),
-            "rows_superseded": F.sum(F.col(_RECORDS) - 1),
-            "rows_published": F.count_if(F.col("of") == "published"),
-            "rows_before": F.count_if(F.col("of") == "before"),
-        }
+    def _report(self, touched: dict[TableSpec, StoredTable]) -> DataFrame:
+        """Count the fetched records and the touched rows as read back, in a single aggregate."""
+
+        def of_table(spec: TableSpec) -> DataFrame:
+            fetched = self._fetched(spec).select(SITE, F.lit(True).alias("_fetched"))
+            rows = self.store.read(touched[spec].widened({DELETED: "boolean"}))
+            both = union_all([fetched, rows.select(SITE, ACTION, _RECORDS, DELETED)], True)
+            return both.withColumn("table_name", F.lit(spec.source_name))
+
         totals = (
-            union_all(chain.from_iterable(map(rows_by_stage, self.specs)), fill_missing=True)
+            union_all(map(of_table, self.specs))
             .groupBy(*_TABLE)
-            .agg(*(count.alias(name) for name, count in counts.items()))
+            .agg(
+                F.count("_fetched").alias("rows_fetched"),
+                *action_counts(),
+                F.sum(F.col(_RECORDS) - 1).alias("rows_superseded"),
+                F.count(DELETED).alias("rows_removed"),
+            )
         )
         return self._decisions.join(totals, _TABLE, "left").select(
             *_TABLE,
             "status",
             "reason",
             import_type(F.col("delta_from")).alias("import_type"),
-            *(or_zero(name).alias(name) for name in counts),
-            or_zero(F.when(_loads(self.purged), F.col("rows_before"))).alias("rows_purged"),
+            *(or_zero(name).alias(name) for name in totals.columns if name not in _TABLE),
         )
 
 
@@ -314,17 +380,14 @@ def _loads(specs: Sequence[TableSpec]) -> Column:
 
 
 def _plan(tables: DataFrame, **given: Column) -> DataFrame:
-    columns = (
-        given.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in _PLAN_COLUMNS.items()
-    )
+    columns = (given.get(name, F.lit(None)).cast("string").alias(name) for name in _PLAN_COLUMNS)
     return tables.select(*_TABLE, *columns)
 
 
-def _decide(plan: DataFrame, verdicts: DataFrame) -> DataFrame:
+def _decide(plan: DataFrame, extracts: DataFrame) -> DataFrame:
     """Add each site's ``status``, and the ``reason`` on the tables that stop or fail it."""
-    refusals = verdicts.groupBy(*_TABLE).agg(
-        F.max("extract_id").alias("last_extract"),
-        F.max(F.nullif("verdict", F.lit("ok"))).alias("refusal"),
+    refusals = extracts.groupBy(*_TABLE).agg(
+        F.max("extract_id").alias("last_extract"), F.max("refusal").alias("refusal")
     )
     # A site has no more rows here than the run has tables.
     site = Window.partitionBy(SITE)
@@ -333,32 +396,15 @@ def _decide(plan: DataFrame, verdicts: DataFrame) -> DataFrame:
         .when(F.count("refusal").over(site) > 0, FAILED)
         .otherwise(SUCCESS)
     )
-    return plan.join(refusals, _TABLE, "left").withColumns(
-        {"status": status, "reason": F.coalesce("stop_reason", "refusal")}
-    )
-
-
-def _moved_marks(decisions: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
-    """The marks of the sites that loaded something, and have a new extract of each dated table.
-
-    Moving them without one would leave its days out of every later delta.
-    """
-    loaded = F.col("last_extract").isNotNull()
-    dated = _is_one_of([spec for spec in specs if spec.delta_columns])
-    return (
-        decisions.where(F.col("status") == SUCCESS)
-        .groupBy(SITE, *_MARK_COLUMNS)
-        .agg((F.bool_or(loaded) & F.bool_and(loaded | ~dated)).alias("caught_up"))
-        .where("caught_up")
-        .drop("caught_up")
-    )
+    decided = plan.drop("refusal").join(refusals, _TABLE, "left")
+    reason = F.coalesce("stop_reason", "refusal")
+    return decided.withColumns({"status": status, "reason": reason}).drop("refusal")
 
 
 def _require_balance(report: DataFrame) -> None:
     """Check, on the rows as read back, that the import lost none and doubled none."""
     unbalanced = report.where(
-        "rows_published != rows_before - rows_purged + rows_inserted"
-        " OR rows_fetched != rows_inserted + rows_updated + rows_superseded"
+        "rows_fetched != rows_inserted + rows_updated + rows_skipped + rows_superseded"
     ).first()
     if unbalanced:
         raise LoadRefused(f"the written rows do not add up: {unbalanced.asDict()}")

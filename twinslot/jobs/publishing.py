@@ -1,4 +1,4 @@
-"""Switching each site's readers between its two slots.
+"""Switching each site's readers between its two slots, and undoing any job's publication.
 
 ``admin.served_slots`` has one row per site: the slot that serves it, and the ``outcome`` of the
 last switch there. It changes in one commit, so no reader sees tables of both slots.
@@ -23,14 +23,15 @@ from twinslot.store.public_views import (
     SERVED_SLOT,
     SERVED_SLOTS,
     default_slot,
-    open_views,
     slot_tables,
+    slots_in_use,
 )
+from twinslot.store.publication import publish
 
 SWITCHED = "switched"
 REFUSED = "refused"
 
-_LAST_SWITCH = "last_switch"
+_ROLLBACK = "rollback"
 
 
 def publish_slot(
@@ -56,16 +57,38 @@ def publish_slot(
 
 
 def roll_back(store: Store) -> Version:
-    """Return each site to its other slot. No table is rewritten, and the withdrawn rows stay.
+    """Show what was served before the last publication, whichever job made it.
 
-    A site with no row in its other slot has no previous version and is refused.
+    The job's marks and its record of loaded extracts go back with the tables, so that it can run
+    again. Nothing is rewritten, and the withdrawn rows stay readable in their version.
+
+    A store that was adopted with both slots and has published nothing since returns each site to
+    its other slot. A site with no row there has no previous version and is refused.
     """
-    base = store.current()
-    if not all(slot_tables(base, slot) for slot in SLOTS):
-        raise LoadRefused("there is no previous version to return to")
-    if base.state.get(_LAST_SWITCH) == "rollback":
+    base = withdrawn = store.current()
+    while withdrawn.number and not withdrawn.published and withdrawn.job != _ROLLBACK:
+        withdrawn = store.version(withdrawn.number - 1)
+    if withdrawn.job == _ROLLBACK:
         raise LoadRefused("the last publication has been rolled back already")
-    return _switch(store, base, "rollback", {BLUE: GREEN, GREEN: BLUE}, {})
+    if withdrawn.number > 1:
+        return _withdraw(store, base, withdrawn)
+    if withdrawn.number or not all(slot_tables(base, slot) for slot in SLOTS):
+        raise LoadRefused("there is no previous version to return to")
+    return _switch(store, base, _ROLLBACK, {BLUE: GREEN, GREEN: BLUE}, {})
+
+
+def _withdraw(store: Store, base: Version, withdrawn: Version) -> Version:
+    earlier = store.version(withdrawn.number - 1)
+    # A slot that was served then may have been overwritten since, as staging.
+    served = (
+        qualified(slot, name)
+        for slot in slots_in_use(earlier)
+        for name in (*slot_tables(earlier, slot), *slot_tables(base, slot))
+    )
+    tables = {name: earlier.tables.get(name) for name in (*withdrawn.published, *served)}
+    before = {DEFAULT_SLOT: default_slot(earlier), EXCEPTED_SITES: [], **earlier.state}
+    moved = (name for name, value in withdrawn.state.items() if value != before.get(name))
+    return publish(store, base, _ROLLBACK, tables, {name: before.get(name) for name in moved})
 
 
 def _switch(
@@ -82,10 +105,9 @@ def _switch(
     default = moves[default_slot(base)]
     excepted = store.read(routes).where(F.col(SERVED_SLOT) != default).take(MAX_LISTED_VALUES + 1)
     listed = sorted(row[SITE] for row in excepted) if len(excepted) <= MAX_LISTED_VALUES else None
-    state = {DEFAULT_SLOT: default, EXCEPTED_SITES: listed, _LAST_SWITCH: job}
-    version = store.commit(base, job, {**tables, SERVED_SLOTS: routes}, state)
-    open_views(store, version)
-    return version
+    state = {DEFAULT_SLOT: default, EXCEPTED_SITES: listed}
+    tables = {**tables, SERVED_SLOTS: routes}
+    return publish(store, base, job, tables, state, undoable=[SERVED_SLOTS])
 
 
 def _routes(store: Store, version: Version, moves: Mapping[str, str]) -> DataFrame:

@@ -7,12 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from twinslot.jobs.loading import write_replacement
 from twinslot.model import BLUE, GREEN, SITE, SOURCE, LoadRefused, qualified
 from twinslot.operators.joins import attach, union_all
 from twinslot.operators.provenance import align, owned_by
-from twinslot.session import materialize
-from twinslot.store import Store, Version
+from twinslot.session import concurrently, materialize
+from twinslot.store import Store, StoredTable, Version
 from twinslot.store.public_views import SERVED_SLOTS, at_sites_serving
+from twinslot.store.publication import publish
 
 REPORT = "report.restore"
 
@@ -40,7 +42,7 @@ def restore_source(store: Store, names: Sequence[str], sites: DataFrame, source:
 
     Rows of other owners stay. Where a restored row would take the key of one that stays, the
     site's restore is abandoned in all tables. Sites that are served from green are left alone.
-    ``report.restore`` has the outcome and counts.
+    ``report.restore`` has the outcome and counts. Only a table without a key is rewritten.
     """
     base = store.current()
     sites = materialize(at_sites_serving(store, base, sites.select(SITE), BLUE))
@@ -71,18 +73,20 @@ def restore_source(store: Store, names: Sequence[str], sites: DataFrame, source:
     )
     report = store.write(REPORT, outcomes)
 
-    def restored(name: str) -> DataFrame:
+    def restored(name: str) -> StoredTable:
+        target = qualified(GREEN, name)
         chosen = store.read(report.where("outcome", "restored").where("table_name", name))
         chosen = chosen.select(SITE, F.lit(True).alias("_restored"))
-        staying = attach(staged[name], chosen, [SITE]).where(
-            F.col("_restored").isNull() | ~owned_by(source)
-        )
         copied = attach(published[name], chosen, [SITE], "left_semi")
-        return staying.drop("_restored").unionByName(copied)
-
-    tables = store.write_all(base, {qualified(GREEN, name): restored(name) for name in names})
-    tables[REPORT] = report
-    return store.commit(base, f"restore {source}", tables, relies_on=[SERVED_SLOTS])
+        rows = attach(staged[name], chosen, [SITE])
+        goes = F.col("_restored").isNotNull() & owned_by(source)
+        if base.table(target).key:
+            return write_replacement(store, target, base.table(target), rows.where(goes), copied)[0]
+        return store.write(target, rows.where(~goes).drop("_restored").unionByName(copied))
+
+    written = concurrently(store.spark, restored, names)
+    tables = {REPORT: report} | {qualified(GREEN, name): table for name, table in written.items()}
+    return publish(store, base, f"restore {source}", tables, relies_on=[SERVED_SLOTS], undoable=())
 
 
 def _effects(

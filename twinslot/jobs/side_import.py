@@ -1,11 +1,13 @@
 """The second source's job: load into the staging slot, then copy its rows to the published one.
 
-Rows that the protected source owns are never overwritten in either slot.
+Rows that the protected source owns are never overwritten in either slot. Both slots get a patch of
+the rows that change, and share all others with the version before.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 from twinslot.functions.conversion import converted
 from twinslot.functions.expressions import any_of, or_zero
-from twinslot.jobs.loading import text_table
+from twinslot.jobs.loading import text_table, write_extension, write_increment
 from twinslot.model import (
     BLUE,
     CORE,
@@ -21,6 +23,7 @@ from twinslot.model import (
     GREEN,
     SIDE,
     SITE,
+    SLOT,
     Field,
     qualified,
     select_tables,
@@ -28,25 +31,22 @@ from twinslot.model import (
 from twinslot.operators.delivery import Delivery
 from twinslot.operators.duplicates import faulty_keys
 from twinslot.operators.joins import attach, union_all
-from twinslot.operators.merge import (
-    ACTION,
-    INSERT,
-    SKIPPED,
-    MergeRule,
-    action_counts,
-    copy_source_rows,
-    merge,
-)
-from twinslot.operators.provenance import align
+from twinslot.operators.merge import ACTION, SKIPPED, MergeRule, action_counts
+from twinslot.operators.provenance import align, owned_by
 from twinslot.plans.configuration import has_side_query
 from twinslot.session import concurrently, materialize
 from twinslot.store import Store, StoredTable, Version
+from twinslot.store.publication import publish
+from twinslot.store.site_tables import table_name_in
 
 REPORT = "report.side_import"
 SYNC_REPORT = "report.source_sync"
 
 _TABLE = [SITE, "table_name"]
 
+# By name in the store: a table's next state, and the rows that were touched to get there.
+Changes = dict[str, tuple[StoredTable, StoredTable]]
+
 
 def run_side_import(
     store: Store,
@@ -77,30 +77,25 @@ def run_side_import(
         or text_table(deliveries[name], (new_table_keys or {}).get(name, ()))
         for name in names
     }
-    deliveries = {name: _converted(deliveries[name], staging[name]) for name in names}
-    faults = [_faulty_sites(name, deliveries[name], staging[name].key) for name in names]
+    deliveries = {name: in_types_of(deliveries[name], staging[name]) for name in names}
+    faults = [faulty_sites(name, deliveries[name], staging[name].key) for name in names]
     if failed_extracts is not None:
         faults.append(failed_extracts.select(*_TABLE))
     outcomes = materialize(_outcomes(names, config, union_all(faults), selection is not None))
 
-    def load(name: str) -> dict[str, StoredTable]:
+    slots = SlotWriter(store, base, source, protected_source)
+
+    def load(name: str) -> Changes:
         loading = (F.col("table_name") == name) & (F.col("outcome") == "success")
-        sites = outcomes.where(loading).select(SITE)
+        sites, table = outcomes.where(loading).select(SITE), staging[name]
         delivery = Delivery(attach(deliveries[name], sites, [SITE], "left_semi"), source, load_time)
-        staged = _stage(store, name, staging[name], delivery, protected_source)
-        if not staged.key:
-            return {GREEN: staged}
-        synced = _sync(store, base, name, staged, source, protected_source, sites)
-        return {GREEN: staged, BLUE: synced}
-
-    written = concurrently(store.spark, load, names)
-    tables = {
-        qualified(slot, name): table.without(ACTION)
-        for name, slots in written.items()
-        for slot, table in slots.items()
-    }
-    tables[REPORT] = store.write(REPORT, _report(store, outcomes, written))
-    return store.commit(base, "side import", tables)
+        layout = store.read(table.emptied())
+        rows = delivery.incoming(layout, table.key) if table.key else delivery.all_rows(layout)
+        return slots.load(name, table, rows, sites)
+
+    changes = merged_changes(concurrently(store.spark, load, names).values())
+    report = store.write(REPORT, with_counts(store, outcomes, changes))
+    return publish(store, base, "side import", {**next_tables(changes), REPORT: report})
 
 
 def sync_source(
@@ -112,21 +107,69 @@ def sync_source(
     """
     base = store.current()
     staging = {name: base.table(qualified(GREEN, name)) for name in names}
-    synced = concurrently(
-        store.spark,
-        lambda name: _sync(store, base, name, staging[name], source, protected_source),
-        [name for name in names if staging[name].key],
-    )
-    if not synced:
+    slots = SlotWriter(store, base, source, protected_source)
+    keyed = [name for name in names if staging[name].key]
+    synced = concurrently(store.spark, lambda name: slots.copy(name, staging[name]), keyed)
+    if not (changes := merged_changes(synced.values())):
         return base
-    report = _actions(store, synced).groupBy(*_TABLE).agg(*action_counts())
+    report = _actions(store, changes).groupBy(*_TABLE).agg(*action_counts())
     report = report.withColumn("rows_synced", F.col("rows_inserted") + F.col("rows_updated"))
-    tables = {qualified(BLUE, name): table.without(ACTION) for name, table in synced.items()}
-    tables[SYNC_REPORT] = store.write(SYNC_REPORT, report)
-    return store.commit(base, "source sync", tables)
+    tables = {**next_tables(changes), SYNC_REPORT: store.write(SYNC_REPORT, report)}
+    return publish(store, base, "source sync", tables)
+
+
+@dataclass(frozen=True)
+class SlotWriter:
+    """Writes one source's changes to the tables of ``base``, for the caller to publish."""
+
+    store: Store
+    base: Version
+    source: str
+    protected_source: str
 
+    def load(self, name: str, staging: StoredTable, rows: DataFrame, chosen: DataFrame) -> Changes:
+        """Merge ``rows`` into staging and :meth:`copy` on; or, without a key, only append them."""
+        target, rule = qualified(GREEN, name), MergeRule(protected_source=self.protected_source)
+        if not staging.key:
+            return {target: write_extension(self.store, target, staging, rows)}
+        staged, touched = write_increment(self.store, target, staging, rows, rule)
+        return {target: (staged, touched), **self.copy(name, staged, chosen)}
 
-def _converted(rows: DataFrame, table: StoredTable) -> DataFrame:
+    def copy(self, name: str, staged: StoredTable, chosen: DataFrame | None = None) -> Changes:
+        """Publish the source's staged rows whole: all, or those that match a row of ``chosen``."""
+        store, target = self.store, qualified(BLUE, name)
+        table = self.base.tables.get(target) or staged.emptied()
+        rows = align(store.read(staged).where(owned_by(self.source)), store.read(table).schema)
+        if chosen is not None:
+            rows = attach(rows, chosen, chosen.columns, "left_semi")
+        rule = MergeRule(keep_columns=(), protected_source=self.protected_source)
+        return {target: write_increment(store, target, table, rows, rule)}
+
+
+def merged_changes(several: Iterable[Changes]) -> Changes:
+    return {name: change for changes in several for name, change in changes.items()}
+
+
+def next_tables(changes: Changes) -> dict[str, StoredTable]:
+    return {name: table for name, (table, _) in changes.items()}
+
+
+def with_counts(store: Store, outcomes: DataFrame, changes: Changes) -> DataFrame:
+    """Add to each site and table what was staged, and how many rows were copied on."""
+    synced = F.col(SLOT) == BLUE
+    actions = _actions(store, changes).withColumns(
+        {"_copied": synced & (F.col(ACTION) != SKIPPED), ACTION: F.when(~synced, F.col(ACTION))}
+    )
+    counts = actions.groupBy(*_TABLE).agg(
+        F.count(ACTION).alias("keys_fetched"),
+        *action_counts(),
+        F.count_if("_copied").alias("rows_synced"),
+    )
+    totals = (or_zero(name).alias(name) for name in counts.columns if name not in _TABLE)
+    return outcomes.join(counts, _TABLE, "left").select(*outcomes.columns, *totals)
+
+
+def in_types_of(rows: DataFrame, table: StoredTable) -> DataFrame:
     """``rows`` in the table's types, with ``_misfit`` where a value does not convert."""
     delivered = {name.lower(): kind for name, kind in rows.dtypes}
 
@@ -141,7 +184,8 @@ def _converted(rows: DataFrame, table: StoredTable) -> DataFrame:
     return rows.withColumns({**values, "_misfit": any_of(lost)})
 
 
-def _faulty_sites(name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def faulty_sites(name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The sites whose rows, from :func:`in_types_of`, have a misfit or a null or repeated key."""
     sites = rows.where("_misfit").select(SITE)
     if own_key := [column for column in key if column != SITE]:
         sites = sites.union(faulty_keys(rows, EXTRACT_SCOPE, own_key).select(SITE))
@@ -174,59 +218,11 @@ def _outcomes(
     return tables.join(faulty, _TABLE, "left").select(*_TABLE, outcome.alias("outcome"))
 
 
-def _stage(
-    store: Store, name: str, table: StoredTable, delivery: Delivery, protected_source: str
-) -> StoredTable:
-    stored = store.read(table)
-    if table.key:
-        rule = MergeRule(protected_source=protected_source)
-        incoming = table.colocated(delivery.incoming(stored, table.key))
-        rows = merge(stored, incoming, table.key, rule)
-    else:
-        added = delivery.all_rows(stored).withColumn(ACTION, F.lit(INSERT))
-        rows = union_all([stored, added], fill_missing=True)
-    return store.rewrite(qualified(GREEN, name), table, rows)
-
-
-def _sync(
-    store: Store,
-    base: Version,
-    name: str,
-    staged: StoredTable,
-    source: str,
-    protected_source: str,
-    sites: DataFrame | None = None,
-) -> StoredTable:
-    target = qualified(BLUE, name)
-    table = base.tables.get(target) or staged.without(ACTION).emptied()
-    published = store.read(table)
-    origin = align(store.read(staged), published.schema)
-    if sites is not None:
-        origin = attach(origin, sites, [SITE], "left_semi")
-    rows = copy_source_rows(published, table.colocated(origin), table.key, source, protected_source)
-    return store.rewrite(target, table, rows)
-
-
-def _actions(store: Store, tables: Mapping[str, StoredTable]) -> DataFrame:
-    actions = union_all(
-        store.read(table).select(SITE, F.lit(name).alias("table_name"), ACTION)
-        for name, table in tables.items()
-    )
-    return actions.where(F.col(ACTION).isNotNull())
-
+def _actions(store: Store, changes: Changes) -> DataFrame:
+    def of_table(target: str, touched: StoredTable) -> DataFrame:
+        slot, _, name = target.partition(".")
+        return store.read(touched).select(
+            SITE, table_name_in(name), F.lit(slot).alias(SLOT), ACTION
+        )
 
-def _report(
-    store: Store, outcomes: DataFrame, written: Mapping[str, Mapping[str, StoredTable]]
-) -> DataFrame:
-    actions = _actions(store, {name: slots[GREEN] for name, slots in written.items()})
-    actions = actions.withColumn("_sync", F.lit(None).cast("string"))
-    if synced := {name: slots[BLUE] for name, slots in written.items() if BLUE in slots}:
-        copies = _actions(store, synced).withColumnRenamed(ACTION, "_sync")
-        actions = actions.unionByName(copies, allowMissingColumns=True)
-    counts = actions.groupBy(*_TABLE).agg(
-        F.count(ACTION).alias("keys_fetched"),
-        *action_counts(),
-        F.count_if(F.col("_sync") != SKIPPED).alias("rows_synced"),
-    )
-    totals = (or_zero(name).alias(name) for name in counts.columns if name not in _TABLE)
-    return outcomes.join(counts, _TABLE, "left").select(*_TABLE, "outcome", *totals)
+    return union_all(of_table(target, touched) for target, (_, touched) in changes.items())

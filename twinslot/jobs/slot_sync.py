@@ -19,6 +19,7 @@ from twinslot.operators.provenance import align
 from twinslot.session import concurrently
 from twinslot.store import Store, StoredTable, Version
 from twinslot.store.public_views import SERVED_SLOTS, at_sites_serving, slot_tables
+from twinslot.store.publication import publish
 
 REPORT = "report.slot_sync"
 SUMMARY = "report.slot_sync_summary"
@@ -67,7 +68,7 @@ def sync_slots(
     tables[REPORT] = store.write(REPORT, outcomes)
     summary = sync_rollup(store.read(tables[REPORT]), []).withColumn("synced_at", moment(synced_at))
     tables[SUMMARY] = store.write(SUMMARY, summary)
-    return store.commit(base, "slot sync", tables, relies_on=[SERVED_SLOTS])
+    return publish(store, base, "slot sync", tables, relies_on=[SERVED_SLOTS], undoable=())
 
 
 def _copy_table(store: Store, base: Version, name: str) -> tuple[StoredTable, DataFrame]:

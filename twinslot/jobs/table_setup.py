@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinslot.audit.runs import setup_counts
-from twinslot.functions.column_types import spark_type
+from twinslot.functions.column_types import declared_length, spark_type
 from twinslot.functions.expressions import all_of
 from twinslot.functions.text import key_names
 from twinslot.functions.times import moment
-from twinslot.model import PROVENANCE, SITE, SLOTS
+from twinslot.model import BLUE, PROVENANCE, SITE, SLOTS, Field, TableSpec
 from twinslot.operators.joins import union_all
 from twinslot.operators.merge import ACTION, MergeRule, merge
 from twinslot.plans.configuration import BLOCKED, CONFIG, PENDING, READY
@@ -29,6 +29,7 @@ ERROR = "error"
 
 _TABLE = [SITE, "table_name"]
 _TARGET = [*_TABLE, "target_slot"]
+_DESCRIPTION = ("column_name", "column_type", "max_length", "is_key")
 _CHANGES = ("api_changed", "local_changed")
 
 
@@ -88,6 +89,36 @@ def created_table(store: Store, site_id: int, table_name: str, slot: str) -> Sto
     )
 
 
+def created_specs(store: Store, version: Version, names: DataFrame) -> dict[str, TableSpec | None]:
+    """By lower-case name, each table in ``names.table_name`` that setup has created.
+
+    A table gets a spec, with which the imports can load it, if all sites created it alike. If they
+    did not, it is None, and only the configured import can load it. The driver gets one structure
+    per name.
+    """
+    if SCHEMAS not in version.tables:
+        return {}
+    name, columns = F.lower("table_name").alias("name"), F.col("columns")
+    own = (F.col("target_slot") == BLUE) & ~F.col("column_name").isin(*PROVENANCE)
+    created = (
+        store.read(SCHEMAS, version)
+        .where(own)
+        .groupBy(*_TABLE)
+        .agg(F.sort_array(F.collect_list(F.struct("ordinal", *_DESCRIPTION))).alias("columns"))
+        .groupBy(name)
+        .agg(F.when(F.min(columns) == F.max(columns), F.min(columns)))
+        .join(names.select(name).distinct(), "name", "left_semi")
+    )
+
+    def spec(table: str, described: list) -> TableSpec:
+        fields = tuple(Field(*column[1:-1]) for column in described)
+        key = tuple(column.column_name for column in described if column.is_key)
+        dates = tuple(field.name for field in fields if field.type in ("string", "timestamp_ntz"))
+        return TableSpec(table, fields, key, dates)
+
+    return {table: agreed and spec(table, agreed) for table, agreed in created.collect()}
+
+
 def _structures(config: DataFrame, definitions: DataFrame) -> DataFrame:
     """Per site and upper-case ``_name``: the ``current`` fetch and the ``first`` usable one."""
     structure = F.struct(*FETCH_ORDER, *FINGERPRINTS, "table_name", "columns", "keys_csv")
@@ -146,17 +177,18 @@ def _decide(
 
 
 def _created_columns(outcomes: DataFrame) -> DataFrame:
-    def described(name: Column, column_type: Column, is_key: Column) -> Column:
-        return F.struct(
-            name.alias("column_name"), column_type.alias("column_type"), is_key.alias("is_key")
-        )
+    def described(*values: Column) -> Column:
+        return F.struct(*(value.alias(name) for name, value in zip(_DESCRIPTION, values)))
 
     def own(column: Column) -> Column:
-        name = F.lower(column["column_name"])
+        name, kind = F.lower(column["column_name"]), column["type_target"]
         is_key = F.array_contains(key_names("primary_key"), name)
-        return described(name, spark_type(column["type_target"]), is_key)
+        return described(name, spark_type(kind), declared_length(kind), is_key)
 
-    added = (described(F.lit(name), F.lit(kind), F.lit(False)) for name, kind in PROVENANCE.items())
+    unlimited, no = F.lit(None).cast("int"), F.lit(False)
+    added = (
+        described(F.lit(name), F.lit(kind), unlimited, no) for name, kind in PROVENANCE.items()
+    )
     columns = F.concat(F.transform("columns", own), F.array(*added))
     return (
         outcomes.where("created")

@@ -32,7 +32,7 @@ DOCUMENT_HEADERS = TableSpec(
         Field("bktxt"),
     ),
     key=("bukrs", "belnr", "gjahr"),
-    delta_columns=("cpudt",),
+    delta_columns=("cpudt", "aedat", "budat"),
 )
 
 DOCUMENT_LINES = TableSpec(

@@ -52,7 +52,7 @@ class Field:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table as one site's source delivers it. ``delta_columns`` date its changes."""
+    """A table as one site's source delivers it. A delta may go by one of ``delta_columns``."""
 
     name: str
     fields: tuple[Field, ...]

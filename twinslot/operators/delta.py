@@ -38,6 +38,18 @@ def changed_since(rows: DataFrame, columns: Sequence[str], day: Column) -> Colum
     return day.isNull() | any_of(F.col(name) >= bound(name) for name in columns)
 
 
+def changed_in_column(
+    rows: DataFrame, columns: Sequence[str], chosen: Column, day: Column
+) -> Column:
+    """Like :func:`changed_since`, for only that one of ``columns`` which ``chosen`` names."""
+    types = dict(rows.dtypes)
+
+    def as_day(name: str) -> Column:
+        return F.col(name) if types[name] == "string" else F.date_format(name, "yyyyMMdd")
+
+    return day.isNull() | any_of((chosen == name) & (as_day(name) >= day) for name in columns)
+
+
 def import_type(day: Column) -> Column:
     return F.when(day.isNull(), FULL).otherwise(DELTA)
 

@@ -25,7 +25,6 @@ from twinslot.operators.pairs import (
     old,
     pair_rows,
 )
-from twinslot.operators.provenance import owned_by
 
 ACTION = "_action"
 INSERT = "insert"
@@ -136,17 +135,24 @@ def merge_in_turn(
     return rows.select(*base.columns, ACTION)
 
 
-def written_rows(
-    base: DataFrame, incoming: DataFrame, key: Sequence[str], rule: MergeRule = UPSERT
+def touched_rows(
+    base: DataFrame,
+    incoming: DataFrame,
+    key: Sequence[str],
+    rule: MergeRule = UPSERT,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """Only those rows of :func:`merge` that it inserts or updates.
+    """The rows that :func:`merge` inserts or updates, and the keys that it skips.
 
-    The base is narrowed to the incoming keys first. While Spark finds those small enough to
-    broadcast, the base is scanned but not shuffled; beyond that, both joins share one shuffle.
+    Of the base, only the key and the columns that ``rule`` keeps or tests are read, so the values
+    beside a skipped key mean nothing. The base is narrowed to the incoming keys first. While Spark
+    finds those small enough to broadcast, it is not shuffled; beyond that, both joins share one
+    shuffle.
     """
     touched = base.join(incoming.select(*key), list(key), "left_semi")
     pairs = pair_rows(touched, incoming, key, "right")
-    return _resolve(pairs, base.columns, key, rule, ()).where(F.col(ACTION) != SKIPPED)
+    taken = [name for name in base.columns if rule.updates(name) and not rule.null_keeps]
+    return _resolve(pairs, base.columns, key, rule, carry, taken)
 
 
 def change_feed(
@@ -170,14 +176,6 @@ def change_feed(
     )
 
 
-def copy_source_rows(
-    target: DataFrame, origin: DataFrame, key: Sequence[str], source: str, protected_source: str
-) -> DataFrame:
-    """Merge the rows that ``source`` owns in ``origin`` into ``target``, provenance included."""
-    rule = MergeRule(keep_columns=(), protected_source=protected_source)
-    return merge(target, origin.where(owned_by(source)), key, rule)
-
-
 def action_counts() -> list[Column]:
     """Aggregates of ``_action``: ``rows_inserted``, ``rows_updated`` and ``rows_skipped``."""
     counts = {"rows_inserted": INSERT, "rows_updated": UPDATE, "rows_skipped": SKIPPED}
@@ -190,11 +188,14 @@ def _resolve(
     key: Sequence[str],
     rule: MergeRule,
     carry: Sequence[str],
+    always_taken: Sequence[str] = (),
 ) -> DataFrame:
     if unknown := set(rule.update_columns or ()) - set(columns):
         raise ValueError(f"cannot update unknown columns: {sorted(unknown)}")
-    values = (name if name in key else _value(name, rule, F.col(ACTION)) for name in columns)
-    return pairs.withColumn(ACTION, rule.action()).select(*values, ACTION, *map(new, carry))
+    values = {name: _value(name, rule, F.col(ACTION)) for name in columns}
+    values |= {name: new(name) for name in always_taken} | {name: F.col(name) for name in key}
+    acted = pairs.withColumn(ACTION, rule.action())
+    return acted.select(*values.values(), ACTION, *map(new, carry))
 
 
 def _value(name: str, rule: MergeRule, action: Column) -> Column:

@@ -16,6 +16,9 @@ from twinslot.model import IMPORTED_AT, PROVENANCE, SOURCE
 
 # Kept by continuous loads: the position in the stream of the row that was last applied to a key.
 SEQUENCE = "_sequence"
+# Kept by imports of pages: the extract that last wrote a row, which no lower one may overwrite.
+FROM_EXTRACT = "_extract_id"
+HIDDEN_COLUMNS = (*PROVENANCE, SEQUENCE, FROM_EXTRACT)
 
 
 def align(rows: DataFrame, fields: Iterable[StructField]) -> DataFrame:
@@ -57,7 +60,7 @@ def ensure_provenance(rows: DataFrame, source: str, load_time: datetime) -> Data
 
 def without_provenance(rows: DataFrame) -> DataFrame:
     """What readers see of a stored table: its own columns, in order."""
-    return rows.drop(*PROVENANCE, SEQUENCE)
+    return rows.drop(*HIDDEN_COLUMNS)
 
 
 def owned_by(source: str) -> Column:

@@ -2,23 +2,73 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from twinslot.audit.readers import changes_by_stage, read_as_stranger
+from twinslot.functions.expressions import or_zero
+from twinslot.jobs import configured_import as configured_job
+from twinslot.jobs import database_import as database_job
 from twinslot.jobs import page_import, restore
 from twinslot.jobs import side_import as side_job
-from twinslot.ledger import DOCUMENT_HEADERS, PAGED_TABLES
-from twinslot.model import CORE, SIDE, SLOTS
+from twinslot.jobs.publishing import roll_back
+from twinslot.ledger import DOCUMENT_HEADERS, PAGED_TABLES, TABLES
+from twinslot.model import CORE, GREEN, SIDE, SITE, SLOTS
+from twinslot.operators.provenance import FROM_EXTRACT
 from twinslot.queries.night import CORE_LOAD_TIME, LAST_IMPORT, SIDE_LOAD_TIME, TODAY, fresh_store
+from twinslot.queries.publication import TEMPLATES
+from twinslot.sources.database_snapshot import Snapshot
 from twinslot.sources.inputs import Inputs
 from twinslot.store import Store
+from twinslot.store.publication import offer_views
+from twinslot.store.site_tables import TABLE, column_profiles, published_rows
 
 
 def nightly_import(spark: SparkSession, folder: str) -> DataFrame:
     """The document headers as published by the nightly import of headers and cost centres."""
     inputs = Inputs(spark, folder)
     store = fresh_store(inputs, ["bkpf", "csks"])
-    return store.read("blue.bkpf", _nightly_run(inputs, store).finish())
+    return store.read("blue.bkpf", _nightly_run(inputs, store).finish()).drop(FROM_EXTRACT)
+
+
+def import_rollback(spark: SparkSession, folder: str) -> DataFrame:
+    """What other sessions read in each view while an import is made, withdrawn and made again."""
+    inputs, database = Inputs(spark, folder), f"public_{uuid.uuid4().hex}"
+    root = fresh_store(inputs, TABLES).root
+    custom = offer_views(Store(spark, root), database, f"file:{TEMPLATES}", {"today": TODAY})
+    views = [*TABLES, *(view.view_name for view in custom if view.view_name)]
+    jobs = {
+        "imported": lambda store: _nightly_run(inputs, store).finish(),
+        "rolled_back": roll_back,
+        "reimported": lambda store: _nightly_run(inputs, store, "repeat").finish(),
+    }
+    readings = {"before": read_as_stranger(spark, database, views)}
+    for stage, job in jobs.items():
+        job(Store(spark, root))
+        readings[stage] = read_as_stranger(spark, database, views)
+    return changes_by_stage(readings)
+
+
+def configured_import(spark: SparkSession, folder: str) -> DataFrame:
+    """A profile of every column after an empty store was filled from the configuration alone."""
+    inputs = Inputs(spark, folder)
+    store = fresh_store(inputs)
+    given = map(inputs.table, ("table_config", "table_defs", "api_pages"))
+    version = configured_job.run_configured_import(store, *given, CORE_LOAD_TIME)
+    report = store.read(configured_job.REPORT, version)
+    return report.join(column_profiles(store, version, GREEN), TABLE, "left").select(
+        SITE,
+        F.col("configured_name").alias("table_name"),
+        F.coalesce("column_name", F.lit("")).alias("column_name"),
+        "status",
+        "column_type",
+        "row_count",
+        "filled_count",
+        "distinct_count",
+        "published",
+    )
 
 
 def import_resume(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,8 +79,9 @@ def import_resume(spark: SparkSession, folder: str) -> DataFrame:
 
     reopened = Store(spark, store.root)
     report = reopened.read(page_import.REPORT, _nightly_run(inputs, reopened).finish())
-    admitted = report.where(F.col("status") != page_import.STOPPED)
-    return admitted.drop("reason", "rows_superseded", "rows_before", "rows_purged")
+    admitted = report.where(F.col("status") != page_import.STOPPED).dropna(subset="table_name")
+    counts = ("rows_fetched", "rows_inserted", "rows_updated", "rows_published")
+    return _with_published(reopened, admitted).select(*TABLE, "status", "import_type", *counts)
 
 
 def correction_import(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,7 +98,7 @@ def correction_import(spark: SparkSession, folder: str) -> DataFrame:
         specs=PAGED_TABLES,
         load_time=CORE_LOAD_TIME,
     )
-    return store.read("blue.bkpf", run.finish())
+    return store.read("blue.bkpf", run.finish()).drop(FROM_EXTRACT)
 
 
 def purge_reload(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,7 +113,7 @@ def purge_reload(spark: SparkSession, folder: str) -> DataFrame:
         specs=PAGED_TABLES,
         load_time=CORE_LOAD_TIME,
     )
-    return store.read("blue.csks", run.finish())
+    return store.read("blue.csks", run.finish()).drop(FROM_EXTRACT)
 
 
 def side_import(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,6 +127,17 @@ def side_correction_import(spark: SparkSession, folder: str) -> DataFrame:
     return store.read(side_job.REPORT).drop("table_name")
 
 
+def database_import(spark: SparkSession, folder: str) -> DataFrame:
+    """Outcome and counts of every table that the second source's queries load, from its dump."""
+    inputs = Inputs(spark, folder)
+    store, config = fresh_store(inputs, ["bseg"], SLOTS), inputs.table("table_config")
+    source = Snapshot(inputs.table("side_columns"), inputs.table("side_rows"))
+    database_job.import_from_databases(store, config, source, SIDE_LOAD_TIME, protected_source=CORE)
+    report = _with_published(store, store.read(database_job.REPORT))
+    counts = (f"rows_{kind}" for kind in ("inserted", "updated", "skipped", "synced", "published"))
+    return report.select(SITE, F.col("configured_name").alias("table_name"), "status", *counts)
+
+
 def sync_source_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The published lines after the second source's staged headers and lines were copied over."""
     store = fresh_store(Inputs(spark, folder), ["bkpf", "bseg"], SLOTS)
@@ -90,10 +152,17 @@ def restore_after_failure(spark: SparkSession, folder: str) -> DataFrame:
     return store.read("green.bseg", restore.restore_source(store, ["bkpf", "bseg"], sites, CORE))
 
 
-def _nightly_run(inputs: Inputs, store: Store) -> page_import.ImportRun:
+def _with_published(store: Store, report: DataFrame) -> DataFrame:
+    counts = published_rows(store, store.current()).groupBy(*TABLE).count()
+    named = report.withColumn("_name", F.lower("table_name"))
+    counted = named.join(counts.withColumnRenamed("table_name", "_name"), [SITE, "_name"], "left")
+    return counted.withColumn("rows_published", or_zero("count"))
+
+
+def _nightly_run(inputs: Inputs, store: Store, label: str = "nightly") -> page_import.ImportRun:
     return page_import.nightly_run(
         store,
-        f"nightly-{TODAY}",
+        f"{label}-{TODAY}",
         pages=inputs.table("api_pages"),
         polls=inputs.table("status_polls"),
         config=inputs.table("table_config"),

@@ -1,7 +1,7 @@
 """Reading, checking and writing the main source's pages and exports.
 
 These read the pages from ``api_pages``. The same readers take a folder of landed files through
-:func:`twinslot.sources.landed_files.read_page_files`.
+:mod:`twinslot.sources.landed_files`.
 """
 
 from __future__ import annotations
@@ -16,11 +16,12 @@ from twinslot.ledger import (
     PROJECT_ELEMENTS,
 )
 from twinslot.model import PROVENANCE
-from twinslot.session import work_folder
+from twinslot.session import concurrently, materialize, work_folder
 from twinslot.sources.csv_exports import parse_exports, read_exports
 from twinslot.sources.extracts import judge_extracts, orphans
 from twinslot.sources.inputs import Inputs
-from twinslot.sources.json_pages import read_records, unreadable_pages
+from twinslot.sources.json_pages import parse_pages, read_records, unreadable_pages
+from twinslot.sources.landed_files import read_pages
 from twinslot.sources.page_chains import follow_pages
 from twinslot.sources.page_export import cut_into_pages, page_rows, write_json_lines
 
@@ -30,28 +31,29 @@ def read_json_pages(spark: SparkSession, folder: str) -> DataFrame:
 
     The pages that cannot be read are reported by :func:`unreadable_page_list`.
     """
-    return read_records(Inputs(spark, folder).table("api_pages"), COST_CENTRES)
+    return read_records(_pages(spark, folder), COST_CENTRES)
 
 
 def read_typed_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The landed document headers in their declared types, each with its fault if it has one."""
-    return read_records(Inputs(spark, folder).table("api_pages"), DOCUMENT_HEADERS)
+    return read_records(_pages(spark, folder), DOCUMENT_HEADERS)
 
 
 def unreadable_page_list(spark: SparkSession, folder: str) -> DataFrame:
     """The landed pages that have to be fetched again."""
-    return unreadable_pages(Inputs(spark, folder).table("api_pages"))
+    return unreadable_pages(_pages(spark, folder))
 
 
 def page_chain_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How far each extract's pages can be followed from the first."""
-    return follow_pages(Inputs(spark, folder).table("api_pages")).drop("unreadable_pages")
+    return follow_pages(_pages(spark, folder)).drop("unreadable_pages")
 
 
 def validate_extracts(spark: SparkSession, folder: str) -> DataFrame:
     """The verdict on each extract of headers and of cost centres."""
-    pages = Inputs(spark, folder).table("api_pages")
-    return judge_extracts(pages, {spec: read_records(pages, spec) for spec in PAGED_TABLES})
+    pages = _pages(spark, folder)
+    parsed = concurrently(spark, lambda spec: materialize(parse_pages(pages, spec)), PAGED_TABLES)
+    return judge_extracts(parsed)
 
 
 def orphan_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,12 +65,12 @@ def orphan_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """The project elements in the source's CSV exports; see also :func:`csv_export_faults`."""
-    return read_exports(Inputs(spark, folder).table("api_pages"), PROJECT_ELEMENTS)
+    return read_exports(_pages(spark, folder), PROJECT_ELEMENTS)
 
 
 def csv_export_faults(spark: SparkSession, folder: str) -> DataFrame:
     """The refused files and records of the CSV exports, with the reason."""
-    parsed = parse_exports(Inputs(spark, folder).table("api_pages"), PROJECT_ELEMENTS)
+    parsed = parse_exports(_pages(spark, folder), PROJECT_ELEMENTS)
     return parsed.where("fault IS NOT NULL").drop(*PROJECT_ELEMENTS.columns)
 
 
@@ -79,3 +81,7 @@ def export_ordered_pages(spark: SparkSession, folder: str) -> DataFrame:
     return page_rows(written).select(
         *DOCUMENT_LINES.site_key, "page_offset", "row_index", "dmbtr", "sgtxt"
     )
+
+
+def _pages(spark: SparkSession, folder: str) -> DataFrame:
+    return read_pages(spark, "table", Inputs(spark, folder).path("api_pages"))

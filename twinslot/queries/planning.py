@@ -120,7 +120,7 @@ def delta_filter(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     sites = configuration.delta_sites(inputs.table("table_config"), HEADERS.source_name)
     headers = without_provenance(inputs.slot("bkpf"))
-    return delta.delta_per_site(headers, sites, HEADERS.delta_columns, CATCH_UP_FROM)
+    return delta.delta_per_site(headers, sites, ["cpudt"], CATCH_UP_FROM)
 
 
 def delta_by_header(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,7 +128,7 @@ def delta_by_header(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     lines, headers = without_provenance(inputs.slot("bseg")), inputs.slot("bkpf")
     return delta.delta_through_headers(
-        lines, headers, HEADERS.site_key, HEADERS.delta_columns, CATCH_UP_FROM
+        lines, headers, HEADERS.site_key, ["cpudt"], CATCH_UP_FROM
     )
 
 

@@ -1,7 +1,7 @@
 WITH planned AS (FROM {{nightly_tables}}),
 delivered AS (
-    SELECT site_id, 'BKPF' AS table_name, [bukrs, belnr, gjahr::VARCHAR] AS row_key, cpudt
-    FROM {{read_typed_pages}}
+    SELECT site_id, 'BKPF' AS table_name, [bukrs, belnr, gjahr::VARCHAR] AS row_key, days
+    FROM {{dated_headers}}
     UNION ALL
     SELECT site_id, 'CSKS', [kokrs, kostl, datbi], NULL FROM {{read_json_pages}}
 ),
@@ -17,7 +17,7 @@ counted AS (
     FROM delivered
     JOIN planned USING (site_id, table_name)
     LEFT JOIN held USING (site_id, table_name, row_key)
-    WHERE loads AND (NOT is_delta OR cpudt >= '20260308')
+    WHERE loads AND (NOT is_delta OR days[delta_column] >= '20260308')
     GROUP BY site_id, table_name
 )
 SELECT site_id, table_name, CASE WHEN loads THEN 'success' ELSE 'failed' END AS status,

@@ -86,7 +86,7 @@ def table_setup(spark: SparkSession, folder: str) -> DataFrame:
 
 def create_typed_tables(spark: SparkSession, folder: str) -> DataFrame:
     """The columns, types and keys of the tables that the setup job creates."""
-    return _run_setup(Inputs(spark, folder)).read(setup_job.SCHEMAS)
+    return _run_setup(Inputs(spark, folder)).read(setup_job.SCHEMAS).drop("max_length")
 
 
 def table_discovery(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,13 +6,25 @@ Here a file with a stray or unclosed quote is refused whole.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import io
+from collections.abc import Iterator
+from itertools import islice
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinslot.functions.conversion import converted
 from twinslot.functions.expressions import any_of, computed_once
 from twinslot.functions.text import matches
 from twinslot.model import SITE, TableSpec
+from twinslot.operators.joins import attach, union_all
+from twinslot.session import materialize
+from twinslot.sources.landed_files import list_files, misnamed_files
+
+# A quote that is still open after this many bytes is taken to be unclosed.
+MAX_RECORD_BYTES = 2**28
 
 # All repetitions are possessive, so matching takes linear time and no stack on files of any size.
 _QUOTED = '"(?:[^"]++|"")*+"'
@@ -22,6 +34,7 @@ _NON_EMPTY_RECORD = rf'(?:{_QUOTED}|[^"\r\n]++|\r(?!\n))++'
 _FIELD_AFTER_COMMA = f",({_FIELD})"
 
 _FILE = (SITE, "extract_id", "page_offset")
+_RECORDS_PER_BATCH = 4096
 
 
 def parse_exports(pages: DataFrame, spec: TableSpec) -> DataFrame:
@@ -30,17 +43,71 @@ def parse_exports(pages: DataFrame, spec: TableSpec) -> DataFrame:
     Fields are taken in the declared order, and empty ones are null. ``fault`` is ``unreadable``
     for a refused file, ``field_count`` or ``bad_value`` for a refused record, and otherwise null.
     """
-    is_export = (F.col("body_format") == "csv") & (F.col("table_name") == spec.source_name)
     records = F.when(
         matches(F.col("body"), _WELL_FORMED_FILE),
         F.regexp_extract_all("body", F.lit(_NON_EMPTY_RECORD), 0),
     ).otherwise(F.array(F.lit(None)))
+    numbered = F.posexplode(records).alias("record_no", "_record")
+    return _parse_records(pages.where(_is_export(spec)).select(*_FILE, numbered), spec)
+
+
+def parse_export_files(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
+    """Like :func:`parse_exports`, for landed files of any size, plain or gzip.
+
+    A task streams each file record by record. A file that is not named like an export or a page
+    gives one row with the fault ``misnamed`` and its ``path``.
+    """
+
+    def records_of(path: str) -> Iterator[str | None]:
+        """A record ends at a line break outside quotes. None stands for a damaged rest."""
+        system, location = fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
+        pending, quotes = bytearray(), 0
+        with io.BufferedReader(system.open_input_stream(location, compression="detect")) as file:
+            try:
+                while line := file.readline(MAX_RECORD_BYTES - len(pending)):
+                    pending += line
+                    quotes += line.count(b'"')
+                    if quotes % 2 == 0 and len(pending) < MAX_RECORD_BYTES:
+                        ending = b"\r\n" if pending.endswith(b"\r\n") else b"\n"
+                        if record := pending.removesuffix(ending):
+                            yield record.decode(errors="replace")
+                        pending.clear()
+            except OSError:
+                pending += b"?"
+        if pending:
+            yield None
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for place, path in enumerate(batch["path"].to_pylist()):
+                numbered = enumerate(records_of(path))
+                while some := list(islice(numbered, _RECORDS_PER_BATCH)):
+                    numbers, texts = zip(*some)
+                    rows = batch.drop_columns("path").take([place] * len(some))
+                    rows = rows.append_column("record_no", pa.array(numbers, pa.int64()))
+                    yield rows.append_column("_record", pa.array(texts, pa.string()))
+
+    files = list_files(spark, folder)
+    exports = files.where(_is_export(spec)).select(*_FILE, "path")
+    schema = "site_id long, extract_id long, page_offset long, record_no long, _record string"
+    tasks = spark.sparkContext.defaultParallelism
+    records = materialize(exports.repartition(tasks, "path").mapInArrow(split, schema))
+    malformed = ~matches(F.col("_record"), _WELL_FORMED_FILE).eqNullSafe(True)
+    refused = records.where(malformed).select(*_FILE).distinct()
+    kept = union_all([attach(records, refused, _FILE, "left_anti"), refused], fill_missing=True)
+    misnamed = misnamed_files(files).withColumn("fault", F.lit("misnamed"))
+    return union_all([_parse_records(kept, spec), misnamed], fill_missing=True)
+
+
+def _is_export(spec: TableSpec) -> Column:
+    return (F.col("body_format") == "csv") & (F.col("table_name") == spec.source_name)
+
+
+def _parse_records(records: DataFrame, spec: TableSpec) -> DataFrame:
     refused = F.col("_record").isNull()
     fields = F.regexp_extract_all(F.concat(F.lit(","), "_record"), F.lit(_FIELD_AFTER_COMMA), 1)
     texts = (
-        pages.where(is_export)
-        .select(*_FILE, F.posexplode(records).alias("record_no", "_record"))
-        .where(refused | (F.col("record_no") > 0))
+        records.where(refused | (F.col("record_no") > 0))
         # One shuffle both drops repeated files and spreads the records of a large one.
         .distinct()
         .withColumn("_fields", computed_once(fields))
@@ -71,8 +138,16 @@ def parse_exports(pages: DataFrame, spec: TableSpec) -> DataFrame:
 
 def read_exports(pages: DataFrame, spec: TableSpec) -> DataFrame:
     """The sound records of ``spec``'s exports. A file landed twice counts once."""
-    sound = parse_exports(pages, spec).where(F.col("fault").isNull())
-    return sound.select(SITE, "extract_id", *spec.columns)
+    return _sound(parse_exports(pages, spec), spec)
+
+
+def read_export_files(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
+    """Like :func:`read_exports`, for landed files."""
+    return _sound(parse_export_files(spark, folder, spec), spec)
+
+
+def _sound(parsed: DataFrame, spec: TableSpec) -> DataFrame:
+    return parsed.where(F.col("fault").isNull()).select(SITE, "extract_id", *spec.columns)
 
 
 def _unquoted(field: Column) -> Column:

@@ -1,56 +1,136 @@
 """Reading the second source, which is a database at each site.
 
-:func:`read_query` reads one query through Spark's JDBC source. With thousands of sites and tables,
-a DataFrame for each would be too many, so :func:`run_queries` deals the configured queries out
-to the executors instead, which run them over DB-API connections.
+With thousands of sites and tables, a DataFrame for each would be too many, so :class:`Database`
+deals the configured queries out to the executors, which run them over DB-API connections. For a
+few large ones, :class:`JdbcDatabase` and :func:`read_query` keep the rows in the JVM.
 """
 
 from __future__ import annotations
 
+import pickle
 import re
-from collections.abc import Callable, Iterator
-from contextlib import closing
-from dataclasses import dataclass
-from typing import Any
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import closing, contextmanager
+from dataclasses import dataclass, field
+from itertools import pairwise
+from typing import Any, Protocol
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from twinslot.functions.expressions import or_zero
-from twinslot.functions.text import SAFE_NAME, matches
-from twinslot.model import DELIVERY_COLUMNS, PROVENANCE, ROW_ID, SITE
+from twinslot.functions.text import SAFE_NAME
+from twinslot.model import PROVENANCE, ROW_ID, SITE
+from twinslot.operators.joins import union_all
 from twinslot.operators.provenance import with_safe_names
+from twinslot.session import concurrently, materialize
 from twinslot.store.files import Files
 
 FETCH_SIZE = 5_000
+MAX_JDBC_QUERIES = 1_000
+UNUSABLE_NAMES = "unsafe, reserved or repeated column names"
 
 _TABLE = [SITE, "table_name"]
+_REQUESTS = (
+    "site_id bigint, table_name string, first_row bigint, rows_expected bigint, "
+    "statement string, bounds binary"
+)
 _FETCHED = (
-    "site_id bigint, table_name string, first_row bigint, "
-    "columns array<string>, rows array<array<string>>, error_text string"
+    "site_id bigint, table_name string, first_row bigint, rows_expected bigint, "
+    "columns array<string>, values array<array<string>>, error_text string"
 )
 
 
+class Source(Protocol):
+    def run(self, queries: DataFrame) -> DataFrame:
+        """Run each ``query_text`` at its site, and give each row a ``row_id`` and its ``record``.
+
+        A record holds texts by lower-case name. Every query also gives at least one row without a
+        ``row_id``, with its ``column_names`` or its ``error_text``, and perhaps ``rows_expected``.
+        """
+
+
 @dataclass(frozen=True)
 class Database:
-    """How to reach the sites' databases.
+    """The sites' databases, reached over DB-API.
+
+    A result with a key is cut into disjoint ranges of one key column, the first of which takes the
+    nulls, and each range is read by its own task. The rows are the same however it is cut.
 
     Attributes:
-        connect: Opens a DB-API connection for a site id. It is called on the executors.
-        slice_clause: The dialect's way to skip (first ``%d``) and take (second ``%d``) rows.
-        slice_rows: A result with a key and more rows than this is read in slices.
+        connect: Opens a connection for a site id. It is called on the executors.
+        markers: How the module writes a statement's first and second parameter.
+        slice_rows: The rows that a range should have.
         max_slices: The most connections to one database for one query. Each runs the query anew,
-            so beyond this number the slices grow instead.
+            so beyond this number the ranges grow instead.
         fetch_size: The rows that are fetched at a time.
     """
 
     connect: Callable[[int], Any]
-    slice_clause: str = "OFFSET %d ROWS FETCH NEXT %d ROWS ONLY"
+    markers: tuple[str, str] = ("?", "?")
     slice_rows: int = 1_000_000
     max_slices: int = 32
     fetch_size: int = FETCH_SIZE
 
+    def run(self, queries: DataFrame) -> DataFrame:
+        # The ranges are stored, so that a task which is run again reads the same one.
+        fetched = _fetch(materialize(_requests(queries, self)), self)
+        rows = F.transform(
+            F.col("values")[0], lambda _, row: F.transform("values", lambda column: column[row])
+        )
+        return fetched.select("*", F.posexplode_outer(rows).alias("index", "cells")).select(
+            *_TABLE,
+            (F.col("first_row") + F.col("index")).alias(ROW_ID),
+            F.map_from_arrays("columns", "cells").alias("record"),
+            F.when(F.col("index").isNull(), F.array_join("columns", ",")).alias("column_names"),
+            "error_text",
+            "rows_expected",
+        )
+
+
+@dataclass(frozen=True)
+class JdbcDatabase:
+    """The sites' databases, reached at ``url`` with ``{site}`` for the id. Each query is a job.
+
+    ``options`` are those of :func:`read_query`.
+    """
+
+    url: str
+    options: Mapping[str, Any] = field(default_factory=dict)
+
+    def run(self, queries: DataFrame) -> DataFrame:
+        spark = queries.sparkSession
+        listed = queries.select(*_TABLE, "query_text").take(MAX_JDBC_QUERIES + 1)
+        if len(listed) > MAX_JDBC_QUERIES:
+            raise ValueError(f"more than {MAX_JDBC_QUERIES} queries need a Database instead")
+
+        def read(site: int, name: str, text: str) -> tuple[DataFrame | None, tuple]:
+            try:
+                url = self.url.replace("{site}", str(site))
+                rows = read_query(spark, url, text, **self.options)
+                if PROVENANCE.keys() & set(rows.columns):
+                    raise ValueError(UNUSABLE_NAMES)
+                named = {SITE: F.lit(site).cast("bigint"), "table_name": F.lit(name)}
+                records = materialize(_records(rows).withColumns(named))
+                return records, (",".join(rows.columns), None)
+            except (PySparkException, Py4JJavaError) as error:
+                return None, (None, str(error).partition("\n\tat ")[0])
+            except ValueError:
+                return None, (None, UNUSABLE_NAMES)
+
+        results = concurrently(spark, lambda query: read(*query), listed)
+        outcomes = spark.createDataFrame(
+            [(*query[:2], *outcome) for query, (_, outcome) in results.items()],
+            "site_id bigint, table_name string, column_names string, error_text string",
+        )
+        no_record = _records(spark.range(0))
+        landed = (rows for rows, _ in results.values() if rows is not None)
+        return union_all([outcomes, no_record, *landed], fill_missing=True)
+
 
 def read_query(
     spark: SparkSession,
@@ -93,103 +173,129 @@ def read_query_file(spark: SparkSession, url: str, path: str, **options: Any) ->
     return read_query(spark, url, Files(spark).read_text(path), **options)
 
 
-def run_queries(queries: DataFrame, database: Database) -> DataFrame:
-    """Run each ``query_text`` at its site, and give each row as a ``record`` of texts by name.
-
-    Every statement also gives one row without a ``row_id``, with its lower-case ``column_names``
-    or its ``error_text``. A large result with a ``key_list`` is read in slices by several tasks.
-    It must not change meanwhile, and fails if its number of rows does.
-    """
-    return (
-        _fetch(_statements(queries, database), database)
-        .select("*", F.posexplode_outer("rows").alias("index", "values"))
-        .select(
-            *_TABLE,
-            (F.col("first_row") + F.col("index")).alias(ROW_ID),
-            F.map_from_arrays("columns", "values").alias("record"),
-            F.when(F.col("index").isNull(), F.array_join("columns", ",")).alias("column_names"),
-            "error_text",
-        )
+def _records(rows: DataFrame) -> DataFrame:
+    texts = (
+        F.concat(F.lit("\\x"), F.lower(F.hex(name))) if kind == "binary" else F.col(name)
+        for name, kind in rows.dtypes
     )
+    record = F.map_from_arrays(F.lit(rows.columns), F.array(*(t.cast("string") for t in texts)))
+    return rows.select(F.monotonically_increasing_id().alias(ROW_ID), record.alias("record"))
 
 
-def _statements(queries: DataFrame, database: Database) -> DataFrame:
-    """One statement per query, or one per slice where a count shows that the result is large."""
-    keyed = queries.where(matches(F.col("key_list"), f"{SAFE_NAME}(,{SAFE_NAME})*"))
-    counting = F.format_string("SELECT COUNT(*) n FROM (%s\n) q", "query_text").alias("statement")
-    size, first_row = F.col("size"), F.col("first_row")
-    large = (
-        _fetch(keyed.select(*_TABLE, F.lit(0).alias("first_row"), counting), database)
-        .select(*_TABLE, F.get(F.get("rows", 0), 0).try_cast("bigint").alias("size"))
-        .where(size > database.slice_rows)
-    )
-    step = F.greatest(F.lit(database.slice_rows), F.ceil(size / database.max_slices))
-    end_row = F.when(size.isNotNull(), F.least(first_row + step, size))
-    # The last slice asks for one row too many, to notice a result that has grown.
-    limit = end_row - first_row + (end_row == size).cast("int")
-    sliced = F.concat(
-        F.format_string("SELECT * FROM (%s\n) q ORDER BY %s ", "query_text", "key_list"),
-        F.format_string(database.slice_clause, first_row, limit),
-    )
-    return (
-        queries.join(large, _TABLE, "left")
-        .withColumn("first_row", F.explode_outer(F.sequence(F.lit(0), size - 1, step)))
-        .select(
-            *_TABLE,
-            or_zero(first_row).alias("first_row"),
-            end_row.alias("end_row"),
-            F.when(size.isNull(), F.col("query_text")).otherwise(sliced).alias("statement"),
-        )
-    )
+def _requests(queries: DataFrame, database: Database) -> DataFrame:
+    """One statement per query and range of keys."""
+    execute, (first_marker, second_marker) = _executor(database), database.markers
+    slice_rows, max_slices = database.slice_rows, database.max_slices
 
+    def cut(query: dict, column: str) -> tuple[list[int], list]:
+        """The sizes of the column's ranges, and the lowest value of each but the first."""
+        values = f"SELECT {column} k, COUNT(*) n FROM ({query['query_text']}\n) q GROUP BY {column}"
+        tiles = f"SELECT k, n, NTILE({max_slices}) OVER (ORDER BY k) t FROM ({values}) v"
+        statement = f"SELECT MIN(k), SUM(n) FROM ({tiles}) r GROUP BY t ORDER BY t"
+        sizes, bounds = [0], []
+        with execute(query[SITE], statement) as cursor:
+            for lowest, size in cursor.fetchall():
+                if sizes[-1] and sizes[-1] + size > slice_rows and lowest is not None:
+                    sizes.append(0)
+                    bounds.append(lowest)
+                sizes[-1] += int(size)
+        return sizes, bounds
+
+    def best_cut(query: dict) -> tuple[str, list[int], list] | None:
+        best = None
+        for column in filter(re.compile(SAFE_NAME).fullmatch, query["key_list"].split(",")):
+            try:
+                sizes, bounds = cut(query, column)
+            # The key may be missing from the result. Any real fault shows when the query is run.
+            except Exception:
+                break
+            if bounds and (best is None or max(sizes) < max(best[1])):
+                best = column, sizes, bounds
+            if max(sizes) <= max(slice_rows, 2 * sum(sizes) / max_slices):
+                break
+        return best
+
+    def requests(query: dict) -> Iterator[dict]:
+        if not (best := best_cut(query)):
+            yield {"first_row": 0, "statement": query["query_text"]}
+            return
+        key, sizes, bounds = best
+        ranges = [
+            (f"{key} < {first_marker} OR {key} IS NULL", bounds[:1]),
+            *(
+                (f"{key} >= {first_marker} AND {key} < {second_marker}", b)
+                for b in pairwise(bounds)
+            ),
+            (f"{key} >= {first_marker}", bounds[-1:]),
+        ]
+        for number, (condition, values) in enumerate(ranges):
+            yield {
+                "first_row": number << 40,
+                "rows_expected": sum(sizes),
+                "statement": f"SELECT * FROM ({query['query_text']}\n) q WHERE {condition}",
+                "bounds": pickle.dumps(tuple(values)),
+            }
+
+    return _for_each(queries, requests, _REQUESTS)
 
-def _fetch(statements: DataFrame, database: Database) -> DataFrame:
-    """One row per fetched batch, and a last one per statement with no rows or with its error."""
-    connect, fetch_size = database.connect, database.fetch_size
-    reserved = {*DELIVERY_COLUMNS, *PROVENANCE}
-    texts = pa.list_(pa.string())
-    schema = pa.schema(
-        {
-            SITE: pa.int64(),
-            "table_name": pa.string(),
-            "first_row": pa.int64(),
-            "columns": texts,
-            "rows": pa.list_(texts),
-            "error_text": pa.string(),
-        }
-    )
+
+def _fetch(requests: DataFrame, database: Database) -> DataFrame:
+    """One row per fetched batch, and a last one per statement with no values or with its error."""
+    execute, fetch_size = _executor(database), database.fetch_size
 
     def as_text(value: object) -> str | None:
         if isinstance(value, (bytes, bytearray, memoryview)):
             return f"\\x{value.hex()}"
         return None if value is None else str(value)
 
-    def fetch_batches(request: dict) -> Iterator[dict]:
-        with closing(connect(request[SITE])) as connection, closing(connection.cursor()) as cursor:
+    def as_texts(column: tuple) -> tuple:
+        is_text = set(map(type, column)) <= {str, type(None)}
+        return column if is_text else tuple(map(as_text, column))
+
+    def batches(request: dict) -> Iterator[dict]:
+        bounds = [pickle.loads(request["bounds"])] if request["bounds"] else []
+        try:
+            with execute(request[SITE], request["statement"], *bounds) as cursor:
+                columns = [description[0].lower() for description in cursor.description]
+                usable = {name for name in columns if re.fullmatch(SAFE_NAME, name)} - {*PROVENANCE}
+                if len(usable) < len(columns):
+                    yield {"columns": columns, "error_text": UNUSABLE_NAMES}
+                    return
+                first_row = request["first_row"]
+                while batch := cursor.fetchmany(fetch_size):
+                    values = [*map(as_texts, zip(*batch))]
+                    yield {"first_row": first_row, "columns": columns, "values": values}
+                    first_row += len(batch)
+                yield {"columns": columns}
+        # DB-API modules share no exception class.
+        except Exception as error:
+            yield {"error_text": f"{type(error).__name__}: {error}"}
+
+    return _for_each(requests, batches, _FETCHED)
+
+
+def _executor(database: Database) -> Callable:
+    """A context manager for tasks that runs a statement at a site and gives its cursor."""
+    connect, fetch_size = database.connect, database.fetch_size
+
+    @contextmanager
+    def execute(site: int, *statement: Any) -> Iterator[Any]:
+        with closing(connect(site)) as connection, closing(connection.cursor()) as cursor:
             cursor.arraysize = fetch_size
-            cursor.execute(request["statement"])
-            columns = [description[0].lower() for description in cursor.description]
-            usable = {name for name in columns if re.fullmatch(SAFE_NAME, name)} - reserved
-            if len(usable) < len(columns):
-                raise ValueError(f"unsafe, reserved or repeated column names in {columns}")
-            first_row = request["first_row"]
-            while batch := cursor.fetchmany(fetch_size):
-                rows = [list(map(as_text, row)) for row in batch]
-                yield {"first_row": first_row, "columns": columns, "rows": rows}
-                first_row += len(rows)
-            if request.get("end_row") not in (None, first_row):
-                raise ValueError("the result changed while it was read")
-            yield {"columns": columns}
-
-    def run(requests: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for request in (row for batch in requests for row in batch.to_pylist()):
-            try:
-                for fetched in fetch_batches(request):
-                    yield pa.RecordBatch.from_pylist([request | fetched], schema)
-            # DB-API modules share no exception class.
-            except Exception as error:
-                failure = {"error_text": f"{type(error).__name__}: {error}"}
-                yield pa.RecordBatch.from_pylist([request | failure], schema)
-
-    tasks = statements.sparkSession.sparkContext.defaultParallelism
-    return statements.repartition(tasks, *_TABLE, "first_row").mapInArrow(run, _FETCHED)
+            cursor.execute(*statement)
+            yield cursor
+
+    return execute
+
+
+def _for_each(work: DataFrame, results: Callable[[dict], Iterator[dict]], schema: str) -> DataFrame:
+    """Deal the rows of ``work`` over all cores. Each result takes missing columns from its row."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            for result in results(row):
+                yield pa.RecordBatch.from_pylist([row | result], fields)
+
+    tasks = work.sparkSession.sparkContext.defaultParallelism
+    return work.repartition(tasks, *work.columns).mapInArrow(run, schema)

@@ -3,28 +3,46 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinslot.functions.expressions import or_zero
 from twinslot.functions.text import key_texts
+from twinslot.functions.times import moment
 from twinslot.model import SITE, TableSpec
 from twinslot.operators.joins import attach, union_all
 from twinslot.operators.lookup import rows_without_keys
 from twinslot.session import materialize
-from twinslot.sources.json_pages import EXTRACT, json_pages, read_records
-from twinslot.sources.page_chains import follow_pages
+from twinslot.sources.json_pages import (
+    EXTRACT,
+    OUTLINE,
+    json_pages,
+    outlines_in,
+    parse_pages,
+    records_in,
+)
+from twinslot.sources.page_chains import follow_outlines
 
 
-def judge_extracts(pages: DataFrame, records: Mapping[TableSpec, DataFrame]) -> DataFrame:
-    """One row per extract of the tables in ``records``, which holds their parsed ``pages``.
+def judge_extracts(parsed: Mapping[TableSpec, DataFrame]) -> DataFrame:
+    """:func:`judge_records` for each table's result of ``parse_pages``, which should be stored."""
+
+    def keyed(spec: TableSpec, rows: DataFrame) -> DataFrame:
+        key = F.array(*key_texts(rows, spec.key).values()).alias("trimmed_key")
+        return rows.select(*OUTLINE, "row_index", "fault", key)
+
+    return judge_records(union_all(keyed(*table) for table in parsed.items()))
+
+
+def judge_records(parsed: DataFrame) -> DataFrame:
+    """One row per extract, from its parsed pages with each record's ``fault`` and ``trimmed_key``.
 
     The verdict is the first that applies of ``unreadable``, ``incomplete``, ``bad_rows``,
     ``duplicates`` and ``ok``.
     """
-    chains = follow_pages(json_pages(pages, *records))
-    counts = union_all(_record_counts(rows, spec) for spec, rows in records.items())
+    chains, counts = follow_outlines(outlines_in(parsed)), _record_counts(records_in(parsed))
     verdict = (
         F.when(F.col("unreadable_pages") > 0, "unreadable")
         .when(F.col("outcome") != "complete", "incomplete")
@@ -49,30 +67,34 @@ def latest_extracts(pages: DataFrame, spec: TableSpec) -> DataFrame:
     return attach(pages, latest, [SITE, "extract_id"], "left_semi")
 
 
+def landed_by(pages: DataFrame, time: datetime) -> DataFrame:
+    """The pages of the extracts that had been fetched whole at ``time``."""
+    unfinished = pages.where(F.col("fetched_at") > moment(time)).select(*EXTRACT).distinct()
+    return attach(pages, unfinished, EXTRACT, "left_anti")
+
+
 def orphans(stored: DataFrame, pages: DataFrame, spec: TableSpec) -> DataFrame:
     """The stored rows that a site's latest full extract lacks, with that ``extract_id``.
 
     Upserts never remove such rows. Sites whose latest extract is refused are left out, since a
     lost page would make sound rows look dropped.
     """
-    latest = latest_extracts(pages, spec)
-    records = materialize(read_records(latest, spec).select("extract_id", *spec.site_key, "fault"))
-    accepted = judge_extracts(latest, {spec: records}).where(F.col("verdict") == "ok")
+    parsed = materialize(parse_pages(latest_extracts(pages, spec), spec).drop(*spec.value_columns))
+    records, accepted = records_in(parsed), judge_extracts({spec: parsed}).where("verdict = 'ok'")
     candidates = attach(stored, accepted.select(SITE, "extract_id"), [SITE], "inner")
     return rows_without_keys(candidates, records.select(*spec.site_key).distinct(), spec.site_key)
 
 
-def _record_counts(records: DataFrame, spec: TableSpec) -> DataFrame:
-    key = F.when(F.col("fault").isNull(), F.struct(*key_texts(records, spec.key).values()))
+def _record_counts(records: DataFrame) -> DataFrame:
+    key = F.when(F.col("fault").isNull(), F.col("trimmed_key"))
     faulty, count = F.col("key").isNull(), F.col("count")
     return (
-        records.groupBy(SITE, "extract_id", key.alias("key"))
+        records.groupBy(*EXTRACT, key.alias("key"))
         .count()
-        .groupBy(SITE, "extract_id")
+        .groupBy(*EXTRACT)
         .agg(
             F.sum(count).alias("rows_fetched"),
             F.sum(F.when(faulty, count)).alias("bad_rows"),
             F.count_if(~faulty & (count > 1)).alias("duplicate_groups"),
         )
-        .withColumn("table_name", F.lit(spec.source_name))
     )

@@ -11,21 +11,10 @@ from pyspark.sql import functions as F
 from twinslot.ledger import DOCUMENT_LINES, TABLES
 from twinslot.model import BLUE, PROVENANCE, SITE, SLOT, SLOTS, TableSpec, qualified
 from twinslot.store import Part, StoredTable
-from twinslot.store.files import Files
 
 # Tables that were created before rows carried their provenance.
 WITHOUT_PROVENANCE = ("prps",)
 
-# These tables hold texts that compress well and are slow to parse. Spark sizes tasks by compressed
-# bytes and would leave a small one to a single core, so that is spread by the given columns.
-SPREAD_BY = {
-    "api_pages": ("extract_id", "page_offset"),
-    "status_polls": ("poll_id",),
-    "table_defs": ("definition",),
-}
-SPREAD_BELOW_BYTES = 8 * 2**20
-SPREAD_TASKS = 8
-
 
 def _stored_columns(spec: TableSpec) -> dict[str, str]:
     own = spec.site_columns
@@ -73,6 +62,8 @@ SCHEMAS = {
         "rows_updated bigint, rows_skipped bigint, rows_copied bigint, fingerprint string, "
         "batch_ms array<int>, error_text string"
     ),
+    "side_columns": "site_id bigint, table_name string, column_name string, position int",
+    "side_rows": "row_id bigint, site_id bigint, table_name string, cells array<string>",
 }
 
 
@@ -87,10 +78,7 @@ class Inputs:
         return f"{self.folder}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        rows = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
-        if name in SPREAD_BY and Files(self.spark).size(self.path(name)) < SPREAD_BELOW_BYTES:
-            return rows.repartition(SPREAD_TASKS, *SPREAD_BY[name])
-        return rows
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def slot(self, name: str, slot: str = BLUE) -> DataFrame:
         """The rows of a stored table in one slot."""

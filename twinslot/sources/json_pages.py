@@ -7,13 +7,11 @@ missing. Any other body is unreadable.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinslot.functions.conversion import converted
-from twinslot.functions.expressions import any_of, let
+from twinslot.functions.expressions import any_of, let, or_zero
 from twinslot.functions.strict_json import (
     document,
     has_fragile_fractions,
@@ -25,6 +23,7 @@ from twinslot.model import SITE, TableSpec
 
 EXTRACT = (SITE, "table_name", "extract_id")
 RECORD_ORDER = ("extract_id", "page_offset", "row_index")
+OUTLINE = (*EXTRACT, "page_offset", "record_count", "more_follow")
 
 # The number of records that the source puts on a page unless it says otherwise.
 DEFAULT_PAGE_SIZE = 99
@@ -44,6 +43,10 @@ def page_outlines(pages: DataFrame) -> DataFrame:
 
     The data ends at a page that is not full, or that reaches an envelope's announced count.
     """
+    return _with_outline(with_json(json_pages(pages), "body")).select(*OUTLINE)
+
+
+def _with_outline(pages: DataFrame) -> DataFrame:
     page, data = document(), document()["data"]
     count = F.col("record_count")
     full_size = F.when(data.is_object, F.coalesce(data["top"].integer, F.lit(DEFAULT_PAGE_SIZE)))
@@ -54,11 +57,8 @@ def page_outlines(pages: DataFrame) -> DataFrame:
         & (~data.is_object | (F.col("page_offset") + count < announced))
     )
     in_envelope = F.coalesce(data["row"].length, _has_single_record().cast("int"))
-    return (
-        with_json(json_pages(pages), "body")
-        .withColumn("record_count", F.when(data.is_object, in_envelope).otherwise(page.length))
-        .select(*EXTRACT, "page_offset", "record_count", more_follow.alias("more_follow"))
-    )
+    counted = F.when(data.is_object, in_envelope).otherwise(page.length)
+    return pages.withColumn("record_count", counted).withColumn("more_follow", more_follow)
 
 
 def unreadable_pages(pages: DataFrame) -> DataFrame:
@@ -75,38 +75,62 @@ def read_records(pages: DataFrame, spec: TableSpec, keep_unreadable: bool = Fals
     ``bad_value`` or ``too_long``. With ``keep_unreadable``, an unreadable page also gives a row,
     with the fault ``unreadable``.
     """
-    texts = _record_texts(json_pages(pages, spec), spec.columns, keep_unreadable)
+    parsed = parse_pages(pages, spec)
+    if keep_unreadable:
+        index = F.when(F.col("record_count").isNull(), 0).otherwise(F.col("row_index"))
+        parsed = parsed.withColumn("row_index", index)
+    return records_in(parsed).select(*RECORD_ORDER, SITE, *spec.columns, "fault")
+
+
+def parse_pages(pages: DataFrame, spec: TableSpec) -> DataFrame:
+    """The typed records and the outlines of ``spec``'s pages, from one reading of each body.
+
+    :func:`records_in` and :func:`outlines_in` take them apart.
+    """
+    texts = (field_text(F.lit(name.lower())).alias(name) for name in spec.columns)
+    records = page_records(json_pages(pages, spec)).select(*OUTLINE, "row_index", *texts)
     values = {f"_typed_{field.name}": converted(F.col(field.name), field) for field in spec.fields}
-    return texts.withColumns(values).select(
-        *RECORD_ORDER,
-        SITE,
+    return records.withColumns(values).select(
+        *OUTLINE,
+        "row_index",
         *(F.col(f"_typed_{name}").alias(name) for name in spec.columns),
         _fault(spec).alias("fault"),
     )
 
 
-def _record_texts(pages: DataFrame, columns: Sequence[str], keep_unreadable: bool) -> DataFrame:
-    records, readable = _records(), F.lit(True)
-    if keep_unreadable:
-        records = F.coalesce(records, F.array(F.lit(None).cast(_RECORD)))
-        readable = document()["data"].is_object | document().length.isNotNull()
+def page_records(pages: DataFrame) -> DataFrame:
+    """One row per record, with its page's outline and its fields for :func:`field_text`.
+
+    A page without records gives one row without a ``row_index``. The shuffle that drops repeated
+    pages also deals them over all partitions, since their size understates the work of parsing.
+    """
+    page = [*EXTRACT, "page_offset"]
+    partitions = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bodies = pages.select(*page, "page_size", "body").repartition(partitions, *page)
     names = F.transform(F.reverse(F.map_keys("_record")), lambda name: F.lower(name))
     texts = F.map_values("_record")
     texts = F.when(F.col("_fragile"), F.transform(texts, restore_fractions)).otherwise(texts)
-
-    def last_text(column: str) -> Column:
-        from_the_end = F.array_position("_names", column.lower()).cast("int")
-        return F.get("_texts", F.array_size("_texts") - from_the_end).alias(column)
-
     return (
-        with_json(pages.select(SITE, "extract_id", "page_offset", "body").distinct(), "body")
-        .withColumns({"_readable": readable, "_fragile": has_fragile_fractions(F.col("body"))})
-        .select("*", F.posexplode(records).alias("row_index", "_record"))
-        .withColumns({"_names": names, "_texts": texts})
-        .select(*RECORD_ORDER, SITE, "_readable", *map(last_text, columns))
+        _with_outline(with_json(bodies.dropDuplicates(page), "body"))
+        .withColumn("_fragile", has_fragile_fractions(F.col("body")))
+        .select("*", F.posexplode_outer(_records()).alias("row_index", "_record"))
+        .select(*OUTLINE, "row_index", names.alias("_names"), texts.alias("_texts"))
     )
 
 
+def field_text(name: Column) -> Column:
+    """In :func:`page_records`, the text of the last field that has ``name`` in lower case."""
+    return F.get("_texts", F.array_size("_texts") - F.array_position("_names", name).cast("int"))
+
+
+def records_in(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("row_index").isNotNull())
+
+
+def outlines_in(parsed: DataFrame) -> DataFrame:
+    return parsed.where(or_zero("row_index") == 0).select(*OUTLINE)
+
+
 def _fault(spec: TableSpec) -> Column:
     null_key = any_of(F.col(name).isNull() for name in spec.key)
     bad_value = any_of(
@@ -118,7 +142,7 @@ def _fault(spec: TableSpec) -> Column:
         F.length(field.name) > field.max_length for field in spec.fields if field.max_length
     )
     return (
-        F.when(~F.col("_readable"), "unreadable")
+        F.when(F.col("record_count").isNull(), "unreadable")
         .when(null_key, "null_key")
         .when(bad_value, "bad_value")
         .when(too_long, "too_long")

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import logging
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinslot.model import SITE
 from twinslot.sources.inputs import SCHEMAS
 
-_LANDED_PATH = r"/([0-9]+)/([^/]+)/([0-9]+)/([0-9]+)-([0-9]+)\.(json|csv)(?:\.gz)?\z"
+_ID = "([0-9]{1,18})"
+_LANDED_PATH = rf"/{_ID}/([^/]+)/{_ID}/{_ID}-([0-9]{{1,9}})\.(json|csv)(?:\.gz)?\z"
+
+logger = logging.getLogger(__name__)
 
 
 def read_page_table(spark: SparkSession, path: str) -> DataFrame:
@@ -16,33 +22,57 @@ def read_page_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["api_pages"]).parquet(path)
 
 
-def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Pages from files, with the same columns as :func:`read_page_table`.
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of every file below ``folder``, empty ones too, with what its name says.
 
     A file is named ``<site>/<TABLE>/<extract>/<offset>-<page size>.json``, or ``0-0.csv`` for a
-    whole export, and may end in ``.gz``. One that cannot be decompressed gives a null body. Empty
-    files and those with other names, such as unfinished downloads, count as not landed.
+    whole export, and may end in ``.gz``. For any other name, such as that of an unfinished
+    download, the other columns are null. Names that start with ``.`` or ``_`` are hidden.
     """
-    path = F.col("_metadata.file_path").alias("path")
-    listed = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
-    texts = spark.read.option("ignoreCorruptFiles", True).text(
-        folder, wholetext=True, recursiveFileLookup=True
-    )
-    bodies = texts.select(path, F.col("value").alias("body"))
-    files = listed.select(path, "modificationTime").join(bodies, "path", "left")
+    paths = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True).inputFiles()
     site, table, extract, offset, size, body_format = (
-        F.regexp_extract("path", _LANDED_PATH, group) for group in range(1, 7)
+        F.nullif(F.regexp_extract("path", _LANDED_PATH, group), F.lit("")) for group in range(1, 7)
     )
-    modified = F.col("modificationTime").cast("timestamp_ntz")
-    return files.where(F.col("path").rlike(_LANDED_PATH)).select(
-        extract.try_cast("bigint").alias("extract_id"),
-        offset.try_cast("bigint").alias("page_offset"),
-        site.try_cast("bigint").alias(SITE),
+    return spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())})).select(
+        "path",
+        extract.cast("bigint").alias("extract_id"),
+        offset.cast("bigint").alias("page_offset"),
+        site.cast("bigint").alias(SITE),
         table.alias("table_name"),
         body_format.alias("body_format"),
-        size.try_cast("int").alias("page_size"),
-        F.convert_timezone(None, F.lit("UTC"), modified).alias("fetched_at"),
-        "body",
+        size.cast("int").alias("page_size"),
+    )
+
+
+def misnamed_files(files: DataFrame) -> DataFrame:
+    """Those of :func:`list_files` that no reader takes."""
+    return files.where(F.col("body_format").isNull()).select("path")
+
+
+def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The JSON pages among :func:`list_files`, with the columns of :func:`read_page_table`.
+
+    An empty file, or one that cannot be decompressed, gives a null body and so an unreadable page.
+    Misnamed files are logged. Exports have no size limit and are left to ``read_export_files``.
+    """
+    files = list_files(spark, folder)
+    count, example = misnamed_files(files).agg(F.count("path"), F.min("path")).first()
+    if count:
+        logger.warning("%d files are not named like pages and were skipped: %s ...", count, example)
+
+    options = {"recursiveFileLookup": True, "pathGlobFilter": "*.json{,.gz}"}
+    name = F.regexp_extract("_metadata.file_path", _LANDED_PATH, 0).alias("name")
+    modified = F.col("modificationTime").cast("timestamp_ntz")
+    times = spark.read.load(folder, format="binaryFile", **options).select(
+        name, F.convert_timezone(None, F.lit("UTC"), modified).alias("fetched_at")
+    )
+    texts = spark.read.option("ignoreCorruptFiles", True).text(folder, wholetext=True, **options)
+    return (
+        files.where(F.col("body_format") == "json")
+        .withColumn("name", F.regexp_extract("path", _LANDED_PATH, 0))
+        .join(times, "name", "left")
+        .join(texts.select(name, F.col("value").alias("body")), "name", "left")
+        .drop("name", "path")
     )
 
 

@@ -22,6 +22,11 @@ def follow_pages(pages: DataFrame, span: int = SPAN) -> DataFrame:
     ``stop_offset`` is the last offset wanted. ``pages_read`` and ``rows_read`` count what was
     walked; ``pages_landed`` and ``unreadable_pages`` count all pages, walked or not.
     """
+    return follow_outlines(page_outlines(pages), span)
+
+
+def follow_outlines(outlines: DataFrame, span: int = SPAN) -> DataFrame:
+    """:func:`follow_pages` for pages that have been parsed already."""
     offset, count, more_follow = F.col("page_offset"), F.col("record_count"), F.col("more_follow")
     wanted_next = F.when(more_follow, offset + count).otherwise(offset)
     hop = _hop(
@@ -44,8 +49,7 @@ def follow_pages(pages: DataFrame, span: int = SPAN) -> DataFrame:
         F.array(in_own_span, into_next_span)
     )
     spans = (
-        page_outlines(pages)
-        .select(*EXTRACT, F.inline(notes))
+        outlines.select(*EXTRACT, F.inline(notes))
         .groupBy(*EXTRACT, "span")
         .agg(F.sort_array(F.collect_set("hop")).alias("hops"), F.collect_set("entry").alias("ways"))
     )

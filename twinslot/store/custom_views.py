@@ -2,21 +2,28 @@
 
 A template holds ``CREATE VIEW <name> AS <query>``, optionally after a ``DROP VIEW``. The query
 names its tables as ``{target_schema}.<table>`` and may use named parameters such as ``:today``.
+If the folder has a ``SHA256SUMS`` file, a template that differs from its line there is not run.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from posixpath import basename
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from twinslot.model import SLOTS, qualified
-from twinslot.store.public_views import public_rows
+from twinslot.store.public_views import open_views, public_rows
 from twinslot.store.versions import Store, Version
 
+CHECKSUMS = "SHA256SUMS"
+
+_CHECKSUM_LINE = re.compile(r"^(\S+) [ *]?(.+?)\s*$", re.M)
+_TABLE = re.compile(r"\{target_schema\}\.(\w+)")
 _HEADER = re.compile(
     r"(?:^|;)[ \t]*CREATE\s+(?:OR\s+REPLACE\s+)?VIEW\s+(?:\w+\.)?(\w+)\s+AS\b", re.I | re.M
 )
@@ -50,6 +57,10 @@ class ViewTemplate:
         # Nesting admits only a query, so a template cannot run a command.
         return spark.sql(f"SELECT * FROM ({query}\n)", args=dict(parameters or {}), **tables)
 
+    def over_views(self, prefix: str) -> str:
+        """The query, reading each table from the view whose name has ``prefix`` before it."""
+        return f"SELECT * FROM ({_TABLE.sub(lambda table: prefix + table[1], self.query)}\n)"
+
 
 @dataclass(frozen=True)
 class ViewRefresh:
@@ -69,26 +80,49 @@ def refresh_views(
 ) -> list[ViewRefresh]:
     """Make a session view of each ``*.sql`` in ``folder``, in name order, despite any failure.
 
-    The views read ``slot``, or if that is None, whichever slot serves each site.
+    Given a ``slot`` or a ``version``, the views stay on those rows. Otherwise they read the
+    session's public views, and so follow every publication and rollback.
     """
     if slot not in (*SLOTS, None):
         raise ValueError(f"unknown slot {slot!r}; expected one of {SLOTS}")
-    if not store.files.exists(folder):
-        raise FileNotFoundError(f"no folder of view templates at {folder}")
-    version = version or store.current()
+    pinned, version = slot or version, version or store.current()
 
     def read_table(table: str) -> DataFrame:
         if slot is None:
             return public_rows(store, table, version)
         return store.read(qualified(slot, table), version)
 
+    def pin(template: ViewTemplate) -> None:
+        template.rows(store.spark, read_table, parameters).createOrReplaceTempView(template.name)
+
+    def follow(template: ViewTemplate) -> None:
+        create = f"CREATE OR REPLACE TEMPORARY VIEW {template.name} AS "
+        store.spark.sql(create + template.over_views("public_"), dict(parameters or {}))
+
+    if not pinned:
+        open_views(store, version)
+    return for_each_template(store, folder, pin if pinned else follow)
+
+
+def for_each_template(
+    store: Store, folder: str, create: Callable[[ViewTemplate], None]
+) -> list[ViewRefresh]:
+    """Call ``create`` with each sound template in ``folder``, and tell how each one fared."""
+    if not store.files.exists(folder):
+        raise FileNotFoundError(f"no folder of view templates at {folder}")
+    names = store.files.names(folder)
+    listing = store.files.read_text(f"{folder}/{CHECKSUMS}") if CHECKSUMS in names else ""
+    checksums = {basename(path): sum_.lower() for sum_, path in _CHECKSUM_LINE.findall(listing)}
+
     def refresh(file_name: str) -> ViewRefresh:
         try:
-            template = ViewTemplate.from_text(store.files.read_text(f"{folder}/{file_name}"))
-            rows = template.rows(store.spark, read_table, parameters)
-            rows.createOrReplaceTempView(template.name)
+            text = store.files.read_text(f"{folder}/{file_name}")
+            digest = hashlib.sha256(text.encode()).hexdigest()
+            if checksums.get(file_name, digest) != digest:
+                raise ValueError(f"the template differs from its checksum in {CHECKSUMS}")
+            create(template := ViewTemplate.from_text(text))
         except (PySparkException, LookupError, ValueError) as error:
             return ViewRefresh(file_name, error=str(error))
         return ViewRefresh(file_name, template.name)
 
-    return [refresh(name) for name in store.files.names(folder) if name.endswith(".sql")]
+    return [refresh(name) for name in names if name.endswith(".sql")]

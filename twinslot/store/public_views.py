@@ -22,7 +22,7 @@ DEFAULT_SLOT = "default_slot"
 EXCEPTED_SITES = "excepted_sites"
 
 # Two jobs that finish together must not leave the session with some views of each.
-_SWITCHING = threading.Lock()
+SWITCHING = threading.RLock()
 
 
 def slot_tables(version: Version, *slots: str) -> list[str]:
@@ -35,6 +35,11 @@ def default_slot(version: Version) -> str:
     return version.state.get(DEFAULT_SLOT, BLUE)
 
 
+def slots_in_use(version: Version) -> tuple[str, ...]:
+    """The slots that serve at least one site."""
+    return (default_slot(version),) if version.state.get(EXCEPTED_SITES, []) == [] else SLOTS
+
+
 def at_sites_serving(store: Store, version: Version, rows: DataFrame, slot: str) -> DataFrame:
     """Those of ``rows`` whose site is served from ``slot``.
 
@@ -67,31 +72,24 @@ def public_rows(store: Store, table: str, version: Version) -> DataFrame:
 
 
 def open_views(store: Store, version: Version | None = None) -> list[str]:
-    """Point this session's ``public_<table>`` views at a version, and check that they read it."""
+    """Point this session's temporary ``public_<table>`` views at a version."""
     views = _public_views(store, version or store.current())
-    with _SWITCHING:
+    with SWITCHING:
         for name, rows in views.items():
             rows.createOrReplaceTempView(name)
-        wrong = _differing(store, views)
-    if wrong:
-        raise RuntimeError(f"views do not read the published version: {', '.join(wrong)}")
     return list(views)
 
 
 def stale_views(store: Store, version: Version | None = None) -> list[str]:
     """The public views of this session that are missing or read something else than ``version``."""
-    return _differing(store, _public_views(store, version or store.current()))
-
-
-def _public_views(store: Store, version: Version) -> dict[str, DataFrame]:
-    tables = slot_tables(version, *SLOTS)
-    return {f"public_{table}": public_rows(store, table, version) for table in tables}
-
-
-def _differing(store: Store, views: dict[str, DataFrame]) -> list[str]:
     spark = store.spark
     return [
         name
-        for name, rows in views.items()
+        for name, rows in _public_views(store, version or store.current()).items()
         if not (spark.catalog.tableExists(name) and spark.table(name).sameSemantics(rows))
     ]
+
+
+def _public_views(store: Store, version: Version) -> dict[str, DataFrame]:
+    tables = slot_tables(version, *SLOTS)
+    return {f"public_{table}": public_rows(store, table, version) for table in tables}

@@ -24,6 +24,10 @@ from twinslot.session import concurrently
 from twinslot.store.files import Files
 
 MAX_LOG_PARTS = 16
+MAX_PATCHES = 8
+
+# Set in a row of a patch that removes its key.
+DELETED = "_deleted"
 
 
 class CommitConflict(Exception):
@@ -32,11 +36,15 @@ class CommitConflict(Exception):
 
 @dataclass(frozen=True)
 class Part:
-    """A Parquet folder, or those of its rows whose text columns hold the values in ``where``."""
+    """A Parquet folder, or those of its rows whose text columns hold the values in ``where``.
+
+    ``size`` is the folder's bytes as the store wrote it, and 0 for one that it only adopted.
+    """
 
     path: str
     where: Mapping[str, str] = field(default_factory=dict)
     bucketed: bool = False
+    size: int = 0
 
 
 @dataclass(frozen=True)
@@ -67,6 +75,10 @@ class StoredTable:
         """The same files, showing only some columns."""
         return replace(self, columns={name: self.columns[name] for name in names})
 
+    def widened(self, columns: Mapping[str, str]) -> StoredTable:
+        """The same files with more columns, which are null where a file lacks them."""
+        return replace(self, columns={**self.columns, **columns})
+
     def where(self, column: str, value: str) -> StoredTable:
         """The same files, showing only the rows with ``value`` in ``column``, which is hidden."""
         parts = tuple(replace(part, where={**part.where, column: value}) for part in self.parts)
@@ -76,20 +88,20 @@ class StoredTable:
         """This table plus ``rows``, whose keys are new."""
         return replace(self, parts=self.parts + rows.parts)
 
-    def patched(self, rows: StoredTable) -> StoredTable:
-        """This table with ``rows`` inserted, or put in place of the rows with their keys."""
-        return replace(self, patches=self.patches + rows.parts)
-
 
 @dataclass(frozen=True)
 class Version:
-    """All tables as one job left them. ``state`` holds small JSON values that switch with them."""
+    """All tables as one job left them. ``state`` holds small JSON values that switch with them.
+
+    If the job changed what readers see, ``published`` names the tables that a rollback puts back.
+    """
 
     number: int = 0
     job: str = ""
     committed_at: str = ""
     tables: Mapping[str, StoredTable] = field(default_factory=dict)
     state: Mapping[str, Any] = field(default_factory=dict)
+    published: tuple[str, ...] = ()
 
     def table(self, name: str) -> StoredTable:
         if name not in self.tables:
@@ -123,8 +135,9 @@ class Store:
         record = self.files.read_record(self._version_folder(number))
         if record is None:
             raise LookupError(f"{self.root} has no version {number}")
-        tables = _tables_from(record["tables"])
-        return Version(number, record["job"], record["committed_at"], tables, record["state"])
+        tables, published = _tables_from(record["tables"]), tuple(record.get("published", ()))
+        job, committed_at, state = (record[name] for name in ("job", "committed_at", "state"))
+        return Version(number, job, committed_at, tables, state, published)
 
     def read(self, table: str | StoredTable, version: Version | None = None) -> DataFrame:
         """A table by name, in ``version`` or the current one, or one that was just written."""
@@ -133,16 +146,9 @@ class Store:
         rows = self._scan(table, table.parts)
         if not table.patches:
             return rows
-        patches = union_all(
-            self._scan(table, [patch]).withColumn("_patch", F.lit(number))
-            for number, patch in enumerate(table.patches)
-        )
-        newest = patches.drop("_patch")
-        if len(table.patches) > 1:
-            values = table.without(*table.key).columns
-            latest = (F.max_by(name, "_patch").alias(name) for name in values)
-            newest = patches.groupBy(*table.key).agg(*latest)
-        return rows_without_keys(rows, patches, table.key).unionByName(newest)
+        newest = self._newest_patch_rows(table).where(F.col(DELETED).isNull()).drop(DELETED)
+        patched_keys = self._scan(table, table.patches)
+        return rows_without_keys(rows, patched_keys, table.key).unionByName(newest)
 
     def new_folder(self, name: str) -> str:
         """A path for output that no run has used before."""
@@ -159,7 +165,7 @@ class Store:
         """Write ``rows`` beside the published tables. Nobody sees them before a commit."""
         path = self.new_folder(name)
         rows.write.partitionBy(*partition_by).parquet(path)
-        return StoredTable(dict(rows.dtypes), tuple(key), (Part(path),))
+        return StoredTable(dict(rows.dtypes), tuple(key), (Part(path, size=self.files.size(path)),))
 
     def rewrite(self, name: str, table: StoredTable, rows: DataFrame) -> StoredTable:
         """Write ``rows`` as the next contents of ``table``, with its key and its buckets.
@@ -168,10 +174,11 @@ class Store:
         """
         if not table.buckets:
             return self.write(name, rows, table.key)
-        part = Part(self.new_folder(name), bucketed=True)
+        path = self.new_folder(name)
         with self._catalog_entry() as entry:
             writer = rows.write.bucketBy(table.buckets, *table.key).sortBy(*table.key)
-            writer.saveAsTable(entry, format="parquet", path=part.path)
+            writer.saveAsTable(entry, format="parquet", path=path)
+        part = Part(path, bucketed=True, size=self.files.size(path))
         return StoredTable(dict(rows.dtypes), table.key, (part,), buckets=table.buckets)
 
     def write_all(self, base: Version, frames: Mapping[str, DataFrame]) -> dict[str, StoredTable]:
@@ -183,6 +190,17 @@ class Store:
 
         return concurrently(self.spark, write, frames)
 
+    def patched(self, name: str, table: StoredTable, rows: StoredTable) -> StoredTable:
+        """``table`` with ``rows`` inserted, or put in place of the rows with their keys.
+
+        Readers pay for each patch, so beyond a limit they are folded into one. The table's own
+        parts are never rewritten here.
+        """
+        table = replace(table, patches=table.patches + rows.parts)
+        if len(table.patches) <= MAX_PATCHES:
+            return table
+        return replace(table, patches=self.write(name, self._newest_patch_rows(table)).parts)
+
     def appended(self, base: Version, name: str, rows: StoredTable) -> StoredTable:
         """The log ``name`` with ``rows`` added, or started with them.
 
@@ -196,21 +214,23 @@ class Store:
         kept = len(sizes) // 2
         while kept and sizes[kept - 1] <= sum(sizes[kept:]):
             kept -= 1
-        merged = self.write(name, self.read(replace(log, parts=log.parts[kept:])).hint("rebalance"))
+        merged = self.write(name, self._scan(log, log.parts[kept:]).hint("rebalance"))
         return replace(log, parts=log.parts[:kept] + merged.parts)
 
     def commit(
         self,
         base: Version,
         job: str,
-        tables: Mapping[str, StoredTable],
+        tables: Mapping[str, StoredTable | None],
         state: Mapping[str, Any] | None = None,
         relies_on: Sequence[str] = (),
+        published: Sequence[str] = (),
     ) -> Version:
         """Publish ``tables`` and ``state``, which were derived from ``base``, all at once.
 
         Jobs on different tables may overlap. If one of these, or a table in ``relies_on``, has
-        changed since ``base``, nothing is published and :class:`CommitConflict` is raised.
+        changed since ``base``, nothing is published and :class:`CommitConflict` is raised. A table
+        given as None is left out of the new version.
         """
         state, used = state or {}, [*tables, *relies_on]
         while True:
@@ -221,10 +241,8 @@ class Store:
             ]
             if overtaken:
                 raise CommitConflict(f"changed while the job ran: {', '.join(overtaken)}")
-            version = self._append(
-                latest, job, {**latest.tables, **tables}, {**latest.state, **state}
-            )
-            if version:
+            kept = {name: table for name, table in {**latest.tables, **tables}.items() if table}
+            if version := self._append(latest, job, kept, {**latest.state, **state}, published):
                 return version
 
     def revert(self, number: int | None = None) -> Version:
@@ -234,7 +252,9 @@ class Store:
         if number < 1:
             raise LookupError("there is no previous version to return to")
         earlier = self.version(number)
-        version = self._append(latest, f"revert to {number}", earlier.tables, earlier.state)
+        names = sorted({*latest.tables, *earlier.tables})
+        moved = [name for name in names if latest.tables.get(name) != earlier.tables.get(name)]
+        version = self._append(latest, f"revert to {number}", earlier.tables, earlier.state, moved)
         if version is None:
             raise CommitConflict(f"version {latest.number} is no longer the current one")
         return version
@@ -254,9 +274,11 @@ class Store:
     def is_done(self, step: str) -> bool:
         return self.files.exists(self._step_folder(step))
 
-    def _append(self, latest: Version, job: str, tables: Mapping, state: Mapping) -> Version | None:
+    def _append(
+        self, latest: Version, job: str, tables: Mapping, state: Mapping, published: Sequence[str]
+    ) -> Version | None:
         now = datetime.now(timezone.utc).isoformat(timespec="seconds")
-        version = Version(latest.number + 1, job, now, dict(tables), dict(state))
+        version = Version(latest.number + 1, job, now, dict(tables), dict(state), tuple(published))
         claimed = self.files.claim(self._version_folder(version.number), asdict(version))
         return version if claimed else None
 
@@ -266,6 +288,19 @@ class Store:
     def _step_folder(self, step: str) -> str:
         return f"{self.root}/steps/{step}"
 
+    def _newest_patch_rows(self, table: StoredTable) -> DataFrame:
+        """Per patched key, its row in the last patch that has one, which may be a deletion."""
+        table = table.widened({DELETED: "boolean"})
+        if len(table.patches) == 1:
+            return self._scan(table, table.patches)
+        patches = union_all(
+            self._scan(table, [patch]).withColumn("_patch", F.lit(number))
+            for number, patch in enumerate(table.patches)
+        )
+        values = table.without(*table.key).columns
+        latest = (F.max_by(name, "_patch").alias(name) for name in values)
+        return patches.groupBy(*table.key).agg(*latest)
+
     def _scan(self, table: StoredTable, parts: Sequence[Part]) -> DataFrame:
         if not parts:
             nulls = (F.lit(None).cast(kind).alias(name) for name, kind in table.columns.items())

@@ -88,7 +88,7 @@ def _merge_batch(
     position, table = F.struct(*delivery.order), base.table(name)
     # Files from before the stream lack the column and read as null, which any position follows.
     ((_, position_type),) = delivery.rows.select(position).dtypes
-    table = replace(table, columns={**table.columns, SEQUENCE: position_type})
+    table = table.widened({SEQUENCE: position_type})
     layout = store.read(table.emptied())
 
     newest = last_per_key(delivery.keyed(layout, table.key, rule), table.key, delivery.order)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from twinslot.store import Store, StoredTable, Version
+from twinslot.store.publication import publish
 
 BatchWriter = Callable[[Store, Version, DataFrame], Mapping[str, StoredTable]]
 
@@ -30,12 +31,12 @@ def store_writer(
     The checkpoint lives in the store under ``name``, so starting it again resumes the stream.
     """
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
+    def apply(batch: DataFrame, batch_id: int) -> None:
         query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         commit_batch(store, f"{name} {query_id}", batch_id, batch, write)
 
     checkpoint = f"{store.root}/streams/{name}"
-    return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(publish)
+    return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
 
 
 def commit_batch(
@@ -45,4 +46,4 @@ def commit_batch(
     base, progress = store.current(), f"stream {stream_id}"
     if batch_id <= base.state.get(progress, -1):
         return base
-    return store.commit(base, progress, write(store, base, batch), {progress: batch_id})
+    return publish(store, base, progress, write(store, base, batch), {progress: batch_id})
