@@ -44,7 +44,9 @@ def similarity_classes(
     docs = documents(docs)
     signatures = materialize(neighbourhoods.signatures(docs, width, threshold))
     members = materialize(_copy_groups(signatures))
-    originals = members.where("doc_id = original").select("doc_id", "fingerprint", "spare", "copies")
+    originals = members.where("doc_id = original").select(
+        "doc_id", "fingerprint", "spare", "copies"
+    )
     sets = neighbourhoods.candidate_sets(docs, signatures, originals, width)
     found = materialize(join_regions(materialize(sets), threshold, region_documents))
 

@@ -48,7 +48,9 @@ def signatures(docs: DataFrame, width: int, threshold: float) -> DataFrame:
         # That is also the size of the smallest possible partner, whose spare is the least.
         needed = min_overlap(sizes, threshold)
         lengths = np.minimum(sizes - needed + 1 + _spare(sizes, threshold), sizes)
-        prefixes = to_lists(shingles[rare_first[ranges(offsets[:-1], lengths)]], offsets_of(lengths))
+        prefixes = to_lists(
+            shingles[rare_first[ranges(offsets[:-1], lengths)]], offsets_of(lengths)
+        )
         fingerprints = _fingerprints(shingles, offsets)
         return [chunk["doc_id"], sizes, fingerprints, _spare(needed, threshold), prefixes]
 
@@ -71,7 +73,9 @@ def candidate_sets(
     kept = led.join(originals, "doc_id").where("reached > spare")
     kept = materialize(kept.select("doc_id", "fingerprint", "copies", "leader").distinct())
     crowded = kept.groupBy("leader").count().where("count > 1")
-    leaders = attach(kept, crowded, ["leader"], "left_semi").groupBy("doc_id", "fingerprint", "copies")
+    leaders = attach(kept, crowded, ["leader"], "left_semi").groupBy(
+        "doc_id", "fingerprint", "copies"
+    )
     leaders = leaders.agg(F.sort_array(F.collect_list("leader")).alias("leaders"))
     wanted = docs.join(broadcast_if_small(leaders), "doc_id")
 

@@ -2,7 +2,7 @@
 
 Every n-gram of the training texts is counted, however rare, and the filter is sized for them, so
 it grows with the corpus. While it fits ``max_broadcast_bytes`` it is broadcast and scoring needs no
-shuffle. Beyond that, the probes travel to the slices of the filter instead; the scores are the same.
+shuffle. Beyond that, the probes travel to the slices of the filter instead, with the same scores.
 """
 
 from __future__ import annotations

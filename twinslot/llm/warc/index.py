@@ -26,8 +26,11 @@ MAX_RANGES = 2**17
 
 _SAMPLES_PER_RANGE = 32
 _SORT_KEY = ["url_key", "micros", "page_order", "archive", "offset"]
-_DETAILS = ["page_id", "url", "record_type", "refers_to", "payload_bytes", "payload_digest", "length"]
-_WEB_URL = r"^https?://(?:[^/?#@]*@)?(?:www\d*\.)?([^/?#:]+?)\.?(:\d+)?(/[^?#]*)?(?:\?([^#]*))?(#|$)"
+_DETAILS = [
+    "page_id", "url", "record_type", "refers_to", "payload_bytes", "payload_digest", "length"
+]
+_HOST_AND_PORT = r"(?:[^/?#@]*@)?(?:www\d*\.)?([^/?#:]+?)\.?(:\d+)?"
+_WEB_URL = rf"^https?://{_HOST_AND_PORT}(/[^?#]*)?(?:\?([^#]*))?(?:#|$)"
 
 
 def url_key(url: Column) -> Column:
@@ -45,7 +48,9 @@ def url_key(url: Column) -> Column:
         F.lit(")/"),
         F.regexp_replace(path, "^/|/$", ""),
     )
-    return F.when(host == "", url).otherwise(F.concat_ws("?", place, F.nullif(parameters, F.lit(""))))
+    return F.when(host == "", url).otherwise(
+        F.concat_ws("?", place, F.nullif(parameters, F.lit("")))
+    )
 
 
 def capture_history(captures: DataFrame, range_captures: int = RANGE_CAPTURES) -> DataFrame:

@@ -134,7 +134,9 @@ def train(
         raise ValueError(f"at most {MAX_LABELLERS} labellers are supported")
     ballots = F.array(*(labeller.vote() for labeller in labellers)).alias("votes")
     votes = materialize(statistics(docs).where("n_words > 0").select("doc_id", ballots))
-    tally = np.array(sorted([*cast, n] for cast, n in votes.groupBy("votes").count().collect()), int)
+    tally = np.array(
+        sorted([*cast, n] for cast, n in votes.groupBy("votes").count().collect()), int
+    )
     tally = tally.reshape(-1, len(labellers) + 1)
     labels = LabelModel.fit(tally[:, :-1], tally[:, -1])
     if not len(tally):
