@@ -160,6 +160,6 @@ def _score_by_routing(docs: DataFrame, model: NgramModel) -> DataFrame:
     shards = shards.join(lanes, "slice").selectExpr("*", "explode(sequence(0, lanes - 1)) AS lane")
     schema = f"{text}, places array<int>, levels array<byte>"
     answers = map_group_pairs(probes, shards, ["slice", "lane"], answer, schema)
-    parts = F.collect_list(F.struct("places", "levels")).alias("parts")
+    parts = F.collect_set(F.struct("places", "levels")).alias("parts")
     lists = (F.flatten(f"parts.{name}").alias(name) for name in ("places", "levels"))
     return map_batches(answers.groupBy(*key).agg(parts).select(*key, *lists), combine, _SCORES)

@@ -33,10 +33,12 @@ def ngram_hashes(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     """Row ``n`` holds, per position, the hash of the ``n + 1`` tokens that end there.
 
     Each text has an extra end token at its position 0, as the context of its first word. Row
-    ``n`` means nothing before position ``n``.
+    ``n`` means nothing before position ``n``, but never depends on another text.
     """
     tokens, offsets = token_hashes(texts)
     rows = [np.insert(tokens, offsets[:-1], END)]
+    offsets = offsets + np.arange(len(offsets))
     for _ in range(1, order):
         rows.append(mix(np.roll(rows[-1], 1) * GOLDEN + rows[0]))
-    return np.stack(rows), offsets + np.arange(len(offsets))
+        rows[-1][offsets[:-1]] = END
+    return np.stack(rows), offsets
