@@ -110,7 +110,7 @@ def redact(docs: DataFrame, scanned: DataFrame, length_column: str | None = None
     same = (docs["doc_id"] == masks["doc_id"]) & (F.xxhash64(text) == masks["text_hash"])
     ship_library(docs.sparkSession)
     masked = _masked(F.when(masks["bounds"].isNotNull(), text), masks["bounds"])
-    columns = {name: docs[place] for place, name in enumerate(docs.columns)}
+    columns = {name: docs["`" + name.replace("`", "``") + "`"] for name in docs.columns}
     for name, value in (("text", masked), (length_column, F.length(masked))):
         if name in columns:
             columns[name] = F.coalesce(value, columns[name]).alias(name)
