@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from datetime import datetime
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from twinslot.functions.times import iso_text, moment
 from twinslot.llm import shared_files
 from twinslot.llm.frames import broadcast_if_small, map_partitions
 from twinslot.llm.warc import records
@@ -35,18 +37,20 @@ def write_archives(
     Of equal payloads of at least ``min_revisit_bytes``, that with the largest page id is the
     response and the others are revisits of it. Null html is an empty payload, a missing URL is
     ``urn:page:<id>``, a null time is the start of 1970, and a row without an id is left out. A
-    repeated row gives the same record again.
+    repeated row gives the same record again. A time without a zone is in UTC.
 
     Returns the ``archive``, ``n_records`` and ``n_bytes`` of each file, also stored in ``listing``
     in the folder. A file that is not listed is left over from a task that was run again.
     """
     shared_files.require_unused(folder)
-    utc = F.convert_timezone(None, F.lit("UTC"), captured_at.cast("timestamp_ntz"))
-    date = F.replace(utc.cast("string"), F.lit(" "), F.lit("T"))
+    epoch = moment(datetime(1970, 1, 1))
+    if pages.select(captured_at).dtypes[0][1] != "timestamp_ntz":
+        micros = F.unix_micros(captured_at.cast("timestamp"))
+        captured_at = F.timestamp_add("microsecond", micros, epoch)
     rows = pages.where(F.col("page_id").isNotNull()).select(
         F.col("page_id").cast("long"),
         F.make_valid_utf8("url").alias("url"),
-        F.concat(F.coalesce(date, F.lit("1970-01-01T00:00:00")), F.lit("Z")).alias("date"),
+        F.concat(iso_text(F.coalesce(captured_at, epoch)), F.lit("Z")).alias("date"),
         F.coalesce("html", F.lit("")).cast("binary").alias("payload"),
     )
     rows = rows.withColumn("content", F.unhex(F.sha2("payload", 256)))
