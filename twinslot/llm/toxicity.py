@@ -19,7 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from twinslot.llm.arrays import offsets_of, ranges, sigmoid, sums, to_lists
@@ -32,7 +32,7 @@ ORDINARY, TOXIC = CLASSES = (0, 1)
 STEM_BYTES = np.array([4, 5, 6, 8, 12])
 WINDOW_STEMS = 64
 EXCERPT_STEMS = 8
-DICTIONARY_BYTES = 2**15
+DICTIONARY_BYTES = 2**16
 GAIN_THRESHOLDS = range(1, 13)
 
 # A stem sets a class apart if it is so many times as frequent there, with this G statistic.
@@ -40,7 +40,7 @@ MIN_RATE_RATIO = 8
 MIN_SIGNIFICANCE = 15
 
 # Zstandard stores a window as it is if little can be saved, which would hide small gains.
-_EASY_SAVING = bytes(32)
+_EASY_SAVING = b"~" * 32
 _SEARCH = {"window_log": 17, "hash_log": 17, "chain_log": 16, "search_log": 5, "min_match": 6}
 
 
@@ -139,6 +139,23 @@ def _stem_sets(sample: DataFrame) -> DataFrame:
 
 
 def _train_dictionaries(stem_sets: DataFrame) -> tuple[bytes, bytes]:
+    """Train on the texts' excerpts.
+
+    Toxic texts that get none are compared with the ordinary ones again, on their own. That finds
+    the stems of a language in which few of them are written.
+    """
+    excerpts = _excerpts(stem_sets)
+    if explained := [row.doc_id for row in excerpts if row.toxic]:
+        rest = stem_sets.where(f"doc_id NOT IN ({', '.join(map(str, explained))})")
+        excerpts += [row for row in _excerpts(rest) if row.toxic]
+    samples = {label: [] for label in CLASSES}
+    for _, label, stems in sorted(excerpts):
+        samples[label].append(np.array(stems, np.int64).tobytes())
+    return _dictionary(samples[ORDINARY]), _dictionary(samples[TOXIC])
+
+
+def _excerpts(stem_sets: DataFrame) -> list[Row]:
+    """Each sampled text's id, its class, and the few stems in it that most mark that class."""
     sizes = dict(stem_sets.groupBy("toxic").count().collect())
     n_ordinary, n_toxic = (F.lit(sizes.get(label, 0)).cast("long") for label in CLASSES)
     uses = stem_sets.select("doc_id", "toxic", F.explode("stems").alias("stem"))
@@ -153,11 +170,7 @@ def _train_dictionaries(stem_sets: DataFrame) -> tuple[bytes, bytes]:
     best = uses.join(broadcast_if_small(telling), ["stem", "toxic"])
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(-best.significance, "stem"))
     best = best.withColumn("place", place).where(F.col("place") <= EXCERPT_STEMS)
-    excerpts = best.groupBy("doc_id", "toxic").agg(F.sort_array(F.collect_list("stem")))
-    samples = {label: [] for label in CLASSES}
-    for _, label, stems in sorted(excerpts.collect()):
-        samples[label].append(np.array(stems, np.int64).tobytes())
-    return _dictionary(samples[ORDINARY]), _dictionary(samples[TOXIC])
+    return best.groupBy("doc_id", "toxic").agg(F.sort_array(F.collect_list("stem"))).collect()
 
 
 def _log_likelihood(hits: Column, trials: Column) -> Column:
@@ -167,7 +180,7 @@ def _log_likelihood(hits: Column, trials: Column) -> Column:
 
 def _dictionary(samples: list[bytes]) -> bytes:
     # The trainer refuses a handful of samples, so some without content are added.
-    samples = [*samples, *[_EASY_SAVING] * 8]
+    samples = [*samples, *[bytes(32)] * 8]
     trained = zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=64, d=8, split_point=1.0)
     return trained.as_bytes()
 
@@ -189,7 +202,9 @@ def _calibrate(
     shares = np.array([population[label] for label in CLASSES]) / sum(population.values())
     importance = len(toxic) * shares[toxic] / np.bincount(toxic)[toxic]
     fits = [_fit_logistic(_features(found, windows), toxic, importance) for found in hits]
-    best = int(np.argmin([loss for loss, _ in fits]))
+    losses = np.array([loss for loss, _ in fits])
+    tied = np.flatnonzero(np.isclose(losses, losses.min()))
+    best = tied[len(tied) // 2]
     return GAIN_THRESHOLDS[best], tuple(fits[best][1].tolist())
 
 
