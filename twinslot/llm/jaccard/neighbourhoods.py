@@ -35,6 +35,8 @@ from twinslot.session import materialize
 FREQUENCY_CELLS = 2**22
 COUNTING_CHUNK_BYTES = 4 * 2**20
 
+_ORIGINAL = ("doc_id", "fingerprint", "copies")
+
 
 def signatures(docs: DataFrame, width: int, threshold: float) -> DataFrame:
     """``doc_id``, ``n_shingles``, the set's ``fingerprint``, its ``spare`` and its ``prefix``."""
@@ -71,12 +73,10 @@ def candidate_sets(
     commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("n"), F.desc("leader"))
     led = led.count().withColumn("reached", F.sum("count").over(commonest_first))
     kept = led.join(originals, "doc_id").where("reached > spare")
-    kept = materialize(kept.select("doc_id", "fingerprint", "copies", "leader").distinct())
-    crowded = kept.groupBy("leader").count().where("count > 1")
-    leaders = attach(kept, crowded, ["leader"], "left_semi").groupBy(
-        "doc_id", "fingerprint", "copies"
-    )
-    leaders = leaders.agg(F.sort_array(F.collect_list("leader")).alias("leaders"))
+    first = F.min("leader").over(Window.partitionBy("doc_id")).alias("first")
+    members = materialize(kept.select(*_ORIGINAL, "leader", first).distinct())
+    leaders = attach(members, _merged_leaders(members), ["leader"], "inner").groupBy(*_ORIGINAL)
+    leaders = leaders.agg(F.sort_array(F.collect_set("merged")).alias("leaders"))
     wanted = docs.join(broadcast_if_small(leaders), "doc_id")
 
     def columns(chunk: pa.RecordBatch) -> list:
@@ -90,6 +90,18 @@ def candidate_sets(
     return map_texts(wanted, columns, schema)
 
 
+def _merged_leaders(members: DataFrame) -> DataFrame:
+    """Per ``leader`` of more than one document, the neighbourhood that it is ``merged`` into.
+
+    A group of near copies has several leaders with almost the same members. So if most members of
+    a neighbourhood have the same ``first`` one, it joins that, and they are compared only once.
+    """
+    shares = members.groupBy("leader", "first").count().groupBy("leader")
+    size, most = F.sum("count"), F.max(F.struct("count", "first"))
+    merged = F.when(2 * most["count"] > size, most["first"]).otherwise(F.col("leader"))
+    return shares.agg(F.when(size > 1, merged).alias("merged")).dropna()
+
+
 def _spare(sizes: np.ndarray, threshold: float) -> np.ndarray:
     """A fifth of the plain prefix and two more, but less than any partner has in common."""
     needed = min_overlap(sizes, threshold)

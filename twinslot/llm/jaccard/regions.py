@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from twinslot.llm.arrays import from_lists
 from twinslot.llm.frames import broadcast_if_small, map_group_pairs, map_groups
 from twinslot.llm.jaccard.voronoi import INSIDE, LEFT, RIGHT, Region, Sets
-from twinslot.operators.joins import union_all
+from twinslot.llm.words import min_overlap
+from twinslot.operators.joins import attach, union_all
 from twinslot.session import materialize
 
 REGION = ["leader", "path"]
@@ -42,14 +43,16 @@ def join_regions(sets: DataFrame, threshold: float, region_documents: int) -> Da
     tasks = F.ceil(F.sum(F.least(share, F.lit(0.25)))).alias("tasks")
     has_pairs = F.bool_or(F.col("side") != LEFT) & F.bool_or(F.col("side") != RIGHT)
 
-    small = []
+    small, settled = [], []
     for depth in count():
         loads = rows.groupBy(*REGION).agg(tasks, has_pairs.alias("has_pairs"))
         large = broadcast_if_small(loads.where("tasks > 1"))
         if not large.count():
-            return _join_in_tasks(union_all([*small, rows]), threshold)
+            return union_all([_join_in_tasks(union_all([*small, rows]), threshold), *settled])
         small.append(rows.join(large, REGION, "left_anti"))
         rows = materialize(_divide(rows.join(large, REGION).where("has_pairs"), threshold, depth))
+        if depth == 0:
+            settled.append(_links_within_cores(rows.where(F.col("side") == RIGHT)))
 
 
 def _divide(rows: DataFrame, threshold: float, depth: int) -> DataFrame:
@@ -57,9 +60,13 @@ def _divide(rows: DataFrame, threshold: float, depth: int) -> DataFrame:
 
     In a dense cluster one pivot is nearest to almost all. The slack spreads such rows over the
     other pivots, and grows with the depth until any region is bound to shrink.
+
+    A whole neighbourhood is first only parted from its *core*: the rows within half the radius of
+    the set that most pivots agree on. By the triangle inequality these all link with each other,
+    so however many near copies there are, they are compared only with the rest.
     """
     radius = 1 - threshold
-    slack = max(radius, 0.05) * 4 ** min(depth, 3)
+    slack = max(radius, 0.05) * 4 ** min(depth - 1, 3)
     lot = F.xxhash64("doc_id", F.lit(depth))
     lane = F.pmod(lot, F.least(3 * F.col("tasks"), F.lit(MAX_PIVOTS))).alias("lane")
     drawn = F.min_by(F.struct("doc_id", "side", "size", "shingles"), lot).alias("pivot")
@@ -71,8 +78,17 @@ def _divide(rows: DataFrame, threshold: float, depth: int) -> DataFrame:
         if not len(block):
             return []
         region, centres = Region.of(block), Region.of(chosen.sort_by("doc_id"))
-        copied, parts, sides = region.divide(centres, radius, slack, depth)
-        shingles = _rebased(region.sets, centres.sets).take(copied)
+        base = _consensus(centres.sets)
+        rebased = _differences(region.sets, base)
+        if depth:
+            copied, parts, sides = region.divide(centres, radius, slack, depth)
+        else:
+            differing = rebased.value_lengths().to_numpy()
+            shared = (region.sizes + len(base) - differing) // 2
+            is_close = shared >= min_overlap(shared + differing, (1 + threshold) / 2)
+            counts_here = block["earlier_leaders"].combine_chunks().value_lengths().to_numpy() == 0
+            copied, parts, sides = _around_core(is_close & counts_here)
+        shingles = rebased.take(copied)
         carried = block.select([*REGION, "doc_id", "copies", "earlier_leaders", "size"])
         return [*carried.take(copied).columns, parts, sides, shingles.value_lengths(), shingles]
 
@@ -85,10 +101,28 @@ def _divide(rows: DataFrame, threshold: float, depth: int) -> DataFrame:
     return parts.withColumn("path", F.concat_ws("/", "path", "part")).drop("part")
 
 
-def _rebased(sets: Sets, pivots: Sets) -> pa.ListArray:
-    """Each set's symmetric difference from the shingles that most pivots have."""
-    values, counts = np.unique(pivots.values, return_counts=True)
-    base = values[2 * counts > len(pivots.offsets) - 1]
+def _around_core(in_core: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows, parts and sides: a window with the core on its right, and a region of the rest."""
+    rest = np.flatnonzero(~in_core)
+    sides = np.append(np.where(in_core, RIGHT, LEFT), np.full(len(rest), INSIDE))
+    return np.append(np.arange(len(in_core)), rest), (sides == INSIDE).astype(int), sides
+
+
+def _links_within_cores(cores: DataFrame) -> DataFrame:
+    members = cores.select("leader", "doc_id", "copies").distinct()
+    totals = members.groupBy("leader").agg(
+        F.min("doc_id").alias("root"), F.sum("copies").alias("n")
+    )
+    return attach(members, totals, ["leader"]).selectExpr("doc_id", "root", "n - copies AS links")
+
+
+def _consensus(sets: Sets) -> np.ndarray:
+    """The shingles that most of the sets have."""
+    values, counts = np.unique(sets.values, return_counts=True)
+    return values[2 * counts > len(sets.offsets) - 1]
+
+
+def _differences(sets: Sets, base: np.ndarray) -> pa.ListArray:
     each = np.split(sets.values, sets.offsets[1:-1])
     return pa.array([np.setxor1d(one, base, True) for one in each], pa.list_(pa.int64()))
 
