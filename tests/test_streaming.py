@@ -50,6 +50,22 @@ def test_a_late_row_is_kept_but_never_overwrites_a_newer_one(spark, store, tmp_p
     assert spark.table("public_item").columns == ["site_id", "code", "note"]
 
 
+def test_twenty_tiny_batches_never_rewrite_the_table(spark, store, tmp_path):
+    stored_items(spark, store)
+    before = store.current()
+    deliveries = frame(spark, DELIVERED, [(n, at(n), 1, f"k{n % 3}", str(n)) for n in range(20)])
+    deliveries.write.option("maxRecordsPerFile", 1).parquet(f"{tmp_path}/landing")
+    stream = read_landing(spark, f"{tmp_path}/landing", DELIVERED, files_per_batch=1)
+    writer = merge_stream(stream, store, "blue.item", "core", NOON)
+    writer.trigger(availableNow=True).start().awaitTermination()
+    after = store.current()
+    assert after.number == before.number + 20
+    assert after.table("blue.item").parts == before.table("blue.item").parts
+    assert rows(store.read("blue.item").where("code LIKE 'k%'"), "note") == bag(
+        ("17",), ("18",), ("19",)
+    )
+
+
 def test_partial_updates_keep_their_order_and_keys_are_compared_as_stored(spark, store, tmp_path):
     numbered = frame(spark, STORED.replace("code string", "code int"), [(1, 1, "stored")])
     publish(store, ["site_id", "code"], {"blue.item": numbered})

@@ -85,10 +85,12 @@ def _withdraw(store: Store, base: Version, withdrawn: Version) -> Version:
         for slot in slots_in_use(earlier)
         for name in (*slot_tables(earlier, slot), *slot_tables(base, slot))
     )
-    tables = {name: earlier.tables.get(name) for name in (*withdrawn.published, *served)}
+    names = (*withdrawn.published, *served, SERVED_SLOTS)
+    tables = {name: earlier.tables.get(name) for name in names}
     before = {DEFAULT_SLOT: default_slot(earlier), EXCEPTED_SITES: [], **earlier.state}
     moved = (name for name, value in withdrawn.state.items() if value != before.get(name))
-    return publish(store, base, _ROLLBACK, tables, {name: before.get(name) for name in moved})
+    state = {name: before.get(name) for name in (*moved, DEFAULT_SLOT, EXCEPTED_SITES)}
+    return publish(store, base, _ROLLBACK, tables, state)
 
 
 def _switch(
@@ -106,8 +108,10 @@ def _switch(
     excepted = store.read(routes).where(F.col(SERVED_SLOT) != default).take(MAX_LISTED_VALUES + 1)
     listed = sorted(row[SITE] for row in excepted) if len(excepted) <= MAX_LISTED_VALUES else None
     state = {DEFAULT_SLOT: default, EXCEPTED_SITES: listed}
-    tables = {**tables, SERVED_SLOTS: routes}
-    return publish(store, base, job, tables, state, undoable=[SERVED_SLOTS])
+    # Switching twice is switching once, also for the rollback.
+    is_idle = not tables and store.read(routes).where("moved").isEmpty()
+    tables = {**tables, SERVED_SLOTS: routes.without("moved")}
+    return publish(store, base, job, tables, state, undoable=[] if is_idle else [SERVED_SLOTS])
 
 
 def _routes(store: Store, version: Version, moves: Mapping[str, str]) -> DataFrame:
@@ -131,4 +135,5 @@ def _routes(store: Store, version: Version, moves: Mapping[str, str]) -> DataFra
         SITE,
         F.when(has_rows, target).otherwise(served).alias(SERVED_SLOT),
         F.when(has_rows, SWITCHED).otherwise(REFUSED).alias("outcome"),
+        (has_rows & (target != served)).alias("moved"),
     )

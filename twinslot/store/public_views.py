@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import threading
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -71,9 +72,11 @@ def public_rows(store: Store, table: str, version: Version) -> DataFrame:
     return served_rows(store, table, version).drop(SERVED_SLOT)
 
 
-def open_views(store: Store, version: Version | None = None) -> list[str]:
-    """Point this session's temporary ``public_<table>`` views at a version."""
-    views = _public_views(store, version or store.current())
+def open_views(
+    store: Store, version: Version | None = None, only: Collection[str] | None = None
+) -> list[str]:
+    """Point this session's temporary ``public_<table>`` views, or ``only`` some, at a version."""
+    views = _public_views(store, version or store.current(), only)
     with SWITCHING:
         for name, rows in views.items():
             rows.createOrReplaceTempView(name)
@@ -90,6 +93,8 @@ def stale_views(store: Store, version: Version | None = None) -> list[str]:
     ]
 
 
-def _public_views(store: Store, version: Version) -> dict[str, DataFrame]:
-    tables = slot_tables(version, *SLOTS)
+def _public_views(
+    store: Store, version: Version, only: Collection[str] | None = None
+) -> dict[str, DataFrame]:
+    tables = (table for table in slot_tables(version, *SLOTS) if only is None or table in only)
     return {f"public_{table}": public_rows(store, table, version) for table in tables}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict
 from typing import Any
 
@@ -49,8 +49,10 @@ def publish(
         [name for name in in_slots if tables[name]],
     )
     version = store.commit(base, job, tables, state, relies_on, undoable)
-    if in_slots or SERVED_SLOTS in tables:
+    if SERVED_SLOTS in tables:
         show_current(store)
+    elif in_slots:
+        show_current(store, changed={name.partition(".")[2] for name in in_slots})
     return version
 
 
@@ -75,8 +77,11 @@ def offer_views(
     return show_current(store)
 
 
-def show_current(store: Store) -> list[ViewRefresh]:
-    """Point all views at the current version. A template that fails is reported and passed over."""
+def show_current(store: Store, changed: Collection[str] | None = None) -> list[ViewRefresh]:
+    """Point the views at the current version. A template that fails is reported and passed over.
+
+    Of the session's temporary views, only those of the ``changed`` tables are opened, if given.
+    """
     with SWITCHING:
         version = store.current()
         offered = version.state.get(VIEWS)
@@ -85,7 +90,7 @@ def show_current(store: Store) -> list[ViewRefresh]:
             store.spark.catalog.dropTempView(f"public_{table}")
             if offered:
                 store.spark.sql(f"DROP VIEW IF EXISTS {offered['database']}.`{table}`")
-        open_views(store, version)
+        open_views(store, version, changed)
         outcomes = replace_views(store, version, **offered) if offered else []
     for failed in (outcome for outcome in outcomes if outcome.error):
         logger.warning("could not build the view of %s: %s", failed.file_name, failed.error)
