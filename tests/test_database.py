@@ -10,6 +10,7 @@ import pytest
 from tests.helpers import NOON, bag, configured, frame, given, publish, rows
 from twinslot.jobs import database_import
 from twinslot.jobs.database_import import EXTRACT_REPORT, LANDED, REPORT, import_from_databases
+from twinslot.jobs.slot_sync import sync_slots
 from twinslot.plans.configuration import side_queries
 from twinslot.sources import database
 from twinslot.sources.database_snapshot import Snapshot
@@ -96,6 +97,8 @@ def test_a_site_whose_query_failed_imports_nothing(store, sites, config):
         assert rows(open_table(store, 1, "item").selectExpr("int(id)", "note")) == bag(*ITEMS)
         assert open_table(store, 1, "keyless", "green").count() == run * len(ITEMS)
     assert open_table(store, 1, "keyless").isEmpty()
+    sync_slots(store, NOON)
+    assert open_table(store, 1, "keyless", "green").count() == 2 * len(ITEMS)
     assert rows(store.read(REPORT), "site_id", "table_name", "status", "rows_updated") == bag(
         (1, "item", "success", len(ITEMS)),
         (1, "keyless", "success", 0),

@@ -20,6 +20,7 @@ from twinslot.session import concurrently
 from twinslot.store import Store, StoredTable, Version
 from twinslot.store.public_views import SERVED_SLOTS, at_sites_serving, slot_tables
 from twinslot.store.publication import publish
+from twinslot.store.site_tables import ROWS, STRUCTURES, TABLE
 
 REPORT = "report.slot_sync"
 SUMMARY = "report.slot_sync_summary"
@@ -76,7 +77,8 @@ def _copy_table(store: Store, base: Version, name: str) -> tuple[StoredTable, Da
     empty = (blue or green).emptied()
     published = at_sites_serving(store, base, store.read(blue or empty), BLUE)
     staged = store.read(green or empty)
-    kept = attach(staged, published.select(SITE).distinct(), [SITE], "left_anti")
+    scope = TABLE if name in (ROWS, STRUCTURES) else [SITE]
+    kept = attach(staged, published.select(*scope).distinct(), scope, "left_anti")
     target = green or empty
     copies = target.colocated(union_all([published, kept], fill_missing=True))
     written = store.rewrite(qualified(GREEN, name), target, copies)

@@ -93,15 +93,15 @@ def created_specs(store: Store, version: Version, names: DataFrame) -> dict[str,
     """By lower-case name, each table in ``names.table_name`` that setup has created.
 
     A table gets a spec, with which the imports can load it, if all sites created it alike. If they
-    did not, it is None, and only the configured import can load it. The driver gets one structure
-    per name.
+    did not, it is None, and only the configured import can load it. One structure per name is
+    collected.
     """
     if SCHEMAS not in version.tables:
         return {}
     name, columns = F.lower("table_name").alias("name"), F.col("columns")
     own = (F.col("target_slot") == BLUE) & ~F.col("column_name").isin(*PROVENANCE)
     created = (
-        store.read(SCHEMAS, version)
+        store.read(version.table(SCHEMAS).widened({"max_length": "int"}))
         .where(own)
         .groupBy(*_TABLE)
         .agg(F.sort_array(F.collect_list(F.struct("ordinal", *_DESCRIPTION))).alias("columns"))

@@ -7,6 +7,7 @@ database, ``<database>_files``, and the view puts them together as :meth:`Store.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
@@ -22,6 +23,8 @@ from twinslot.store.public_views import (
 )
 from twinslot.store.versions import DELETED, Part, Store, StoredTable, Version
 
+_OWN_TABLE = re.compile("folder_[0-9a-f]{32}")
+
 
 def replace_views(
     store: Store,
@@ -78,8 +81,8 @@ class _Folders:
 
     def forget_unused(self) -> None:
         spark = self.store.spark
-        for entry in spark.sql(f"SHOW TABLES IN {self.database} LIKE 'folder_*'").collect():
-            if not entry.isTemporary and entry.tableName not in self.used:
+        for entry in spark.sql(f"SHOW TABLES IN {self.database}").collect():
+            if _OWN_TABLE.fullmatch(entry.tableName) and entry.tableName not in self.used:
                 spark.sql(f"DROP TABLE {self.database}.{entry.tableName}")
 
 

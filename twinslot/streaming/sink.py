@@ -44,6 +44,6 @@ def commit_batch(
 ) -> Version:
     """Apply a micro-batch exactly once: its id is committed with its rows, and a replay skipped."""
     base, progress = store.current(), f"stream {stream_id}"
-    if batch_id <= base.state.get(progress, -1):
+    if (applied := base.state.get(progress)) is not None and batch_id <= applied:
         return base
     return publish(store, base, progress, write(store, base, batch), {progress: batch_id})
