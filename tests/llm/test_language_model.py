@@ -57,7 +57,8 @@ def test_the_filter_never_falls_short_and_rarely_overshoots(spark):
 
 @pytest.mark.parametrize("order", [2, 3])
 def test_scores_are_near_those_of_exact_counts_by_either_route(spark, order, monkeypatch):
-    monkeypatch.setattr(language_model, "LANE_PROBES", 20_000)
+    monkeypatch.setattr(language_model, "SHARD_TEXT_BYTES", 2000)
+    monkeypatch.setattr(language_model, "CHUNK_BYTES", 100_000)
     counts = Counter()
     for _, text in TRAINING:
         own = [END, *tokens(text)]

@@ -2,7 +2,7 @@
 
 Every n-gram of the training texts is counted, however rare, and the filter is sized for them, so
 it grows with the corpus. While it fits ``max_broadcast_bytes`` it is broadcast and scoring needs no
-shuffle. Beyond that, the probes travel to the slices of the filter instead, with the same scores.
+shuffle. Beyond that, the probes travel to the shards of the filter instead, with the same scores.
 """
 
 from __future__ import annotations
@@ -15,14 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinslot.functions.expressions import or_zero
-from twinslot.llm.arrays import from_lists, offsets_of, owners, ranges, run_offsets, sums, to_lists
-from twinslot.llm.frames import (
-    broadcast_if_small,
-    documents,
-    map_batches,
-    map_group_pairs,
-    map_texts,
-)
+from twinslot.llm.arrays import from_binaries, ranges, sums, to_binaries
+from twinslot.llm.frames import documents, map_group_pairs, map_groups, map_texts
 from twinslot.llm.language_model import bloom
 from twinslot.llm.language_model.tokens import CHUNK_BYTES, keyed_documents, ngram_hashes
 from twinslot.session import materialize
@@ -30,8 +24,6 @@ from twinslot.session import materialize
 MAX_BROADCAST_BYTES = 128 * 2**20
 # The text whose n-grams of one order make one shard of the filter, some four million.
 SHARD_TEXT_BYTES = 24 * 2**20
-SLICE_SHARDS = 16
-LANE_PROBES = 2**22
 
 _SCORES = "doc_id long, text_hash long, n_tokens long, score double"
 
@@ -80,8 +72,7 @@ def train(docs: DataFrame, order: int = 2, shard_text_bytes: int = SHARD_TEXT_BY
     A repeated row counts each time. A model of no documents gives every text probability 1.
     """
     docs = documents(docs)
-    text_bytes = docs.agg(or_zero(F.sum(F.octet_length("text")))).first()[0]
-    n_shards = order * text_bytes // shard_text_bytes + 1
+    n_shards = order * _text_bytes(docs) // shard_text_bytes + 1
 
     def columns(chunk: pa.RecordBatch) -> list:
         hashes, offsets = ngram_hashes(chunk["text"], order)
@@ -123,43 +114,43 @@ def _score_in_place(docs: DataFrame, model: NgramModel) -> DataFrame:
 
 
 def _score_by_routing(docs: DataFrame, model: NgramModel) -> DataFrame:
-    """Send each text's probes to the filter's slices, in lanes of bounded size, and back."""
-    order, n_shards, smoothing = model.order, model.n_shards, model.smoothing
-    text, key = "doc_id long, text_hash long, length long", ["doc_id", "text_hash", "length"]
+    """Deal the texts into chunks, and send each chunk's distinct keys to their shards.
 
-    def ask(chunk: pa.RecordBatch) -> list:
-        hashes, offsets = ngram_hashes(chunk["text"], order)
-        keys, rows = hashes.T.ravel(), owners(order * offsets)
-        routes = rows << 32 | bloom.shard_of(keys, n_shards) // SLICE_SHARDS
-        by_route = np.argsort(routes, kind="stable")
-        runs = run_offsets(routes[by_route])
-        row, target = np.divmod(routes[by_route][runs[:-1]], 2**32)
-        places = to_lists(by_route - order * offsets[rows], runs)
-        asker = [chunk["doc_id"].take(row), chunk["text_hash"].take(row), np.diff(offsets)[row]]
-        return [*asker, target, places, to_lists(keys[by_route].view(np.int64), runs)]
-
-    def answer(probes: pa.Table, shards: pa.Table) -> list:
-        keys, offsets = from_lists(probes["keys"])
-        levels = bloom.FrequencyFilter.of(shards, n_shards).levels(keys.view(np.uint64))
-        return [*probes.select([*key, "places"]).columns, to_lists(levels, offsets)]
-
-    def combine(texts: pa.RecordBatch) -> list:
-        offsets = offsets_of(texts["length"].to_numpy())
-        levels = np.zeros(order * offsets[-1], np.uint8)
-        places = from_lists(texts["places"])[0] + order * offsets[owners(order * offsets)]
-        levels[places] = from_lists(texts["levels"])[0]
-        scores = smoothing.log10_probabilities(levels.reshape(-1, order).T, offsets)
-        return [texts["doc_id"], texts["text_hash"], np.diff(offsets) - 1, scores]
-
-    probes = map_texts(docs, ask, f"{text}, slice long, places array<int>, keys array<long>")
-    probes = materialize(probes.withColumn("n", F.size("keys")))
-    lanes = probes.groupBy("slice").agg(F.ceil(F.sum("n") / LANE_PROBES).alias("lanes"))
-    lanes = broadcast_if_small(lanes)
-    probes = probes.join(lanes, "slice").withColumn("lane", F.expr("pmod(hash(doc_id), lanes)"))
-    shards = model.shards.withColumn("slice", F.expr(f"shard div {SLICE_SHARDS}"))
-    shards = shards.join(lanes, "slice").selectExpr("*", "explode(sequence(0, lanes - 1)) AS lane")
-    schema = f"{text}, places array<int>, levels array<byte>"
-    answers = map_group_pairs(probes, shards, ["slice", "lane"], answer, schema)
-    parts = F.collect_set(F.struct("places", "levels")).alias("parts")
-    lists = (F.flatten(f"parts.{name}").alias(name) for name in ("places", "levels"))
-    return map_batches(answers.groupBy(*key).agg(parts).select(*key, *lists), combine, _SCORES)
+    A chunk's keys are sorted, so the levels that come back need no address. If there are more
+    texts than the model was trained on, each shard answers in several lanes.
+    """
+    order, n_shards, smoothing = model.order, model.n_shards, model.smoothing
+    text_bytes, key = _text_bytes(docs), ["doc_id", "text_hash"]
+    n_lanes = order * text_bytes // (2 * n_shards * SHARD_TEXT_BYTES) + 1
+
+    def ask(texts: pa.Table) -> list:
+        hashes, _ = ngram_hashes(texts["text"], order)
+        probes = bloom.count_by_shard(hashes.ravel(), n_shards, order)
+        return [pa.repeat(texts["chunk"][0], len(probes)), probes["shard"], probes["keys"]]
+
+    def answer(probes: pa.Table, shard: pa.Table) -> list:
+        keys, offsets = from_binaries(probes["keys"])
+        shards = np.repeat(probes["shard"].to_numpy(), np.diff(offsets) // 4)
+        levels = bloom.FrequencyFilter.of(shard, n_shards).levels_in(shards, keys.view("<u4"))
+        return [probes["chunk"], probes["shard"], to_binaries(levels, offsets // 4)]
+
+    def combine(texts: pa.Table, answers: pa.Table) -> list:
+        hashes, offsets = ngram_hashes(texts["text"], order)
+        levels, _ = from_binaries(answers.sort_by("shard")["levels"])
+        places = np.unique(hashes, return_inverse=True)[1].reshape(hashes.shape)
+        scores = smoothing.log10_probabilities(levels[places], offsets)
+        return [*texts.select(key).columns, np.diff(offsets) - 1, scores]
+
+    chunk = F.pmod(F.xxhash64(*key), F.lit(text_bytes // CHUNK_BYTES + 1))
+    chunks = docs.withColumn("chunk", chunk).repartition("chunk").dropDuplicates(["chunk", *key])
+    probes = map_groups(chunks, ["chunk"], ask, "chunk long, shard int, keys binary")
+    probes = probes.withColumn("lane", (F.col("chunk") % n_lanes).cast("int"))
+    shards = model.shards.selectExpr("*", f"explode(sequence(0, {n_lanes - 1})) AS lane")
+    schema = "chunk long, shard int, levels binary"
+    answers = map_group_pairs(probes, shards, ["shard", "lane"], answer, schema)
+    return map_group_pairs(chunks, answers, ["chunk"], combine, _SCORES)
+
+
+def _text_bytes(docs: DataFrame) -> int:
+    """The size of the texts, with a word's worth for each one's end token."""
+    return docs.agg(or_zero(F.sum(F.octet_length("text") + 6))).first()[0]

@@ -28,6 +28,8 @@ ESTIMATES = np.append(0, np.sqrt(THRESHOLDS[:-1] * (THRESHOLDS[1:] - 1)))
 
 COUNTS = "shard int, order int, keys binary, counts binary"
 
+_KEYS_AT_ONCE = 2**16
+
 
 def shard_of(hashes: np.ndarray, n_shards: int) -> np.ndarray:
     """The upper half of a hash picks the shard; the lower half is its key there."""
@@ -56,7 +58,7 @@ def build(counts: DataFrame) -> DataFrame:
         bits = np.zeros(BITS_PER_INSERTION * levels.sum() // 64 + 1, np.uint64)
         for level in range(1, levels.max() + 1):
             keys, levels = keys[levels >= level], levels[levels >= level]
-            for some in np.array_split(keys, len(keys) // 2**17 + 1):
+            for some in np.array_split(keys, len(keys) // _KEYS_AT_ONCE + 1):
                 np.bitwise_or.at(bits, *_probe(some, level, np.uint64(len(bits))))
         shard = rows["shard"][0].as_py()
         return [[shard], [bits.tobytes()], [bits.nbytes], [words[1].sum()], [len(words[0])]]
@@ -96,16 +98,24 @@ class FrequencyFilter:
     def levels(self, hashes: np.ndarray) -> np.ndarray:
         """The level of each hash; ``ESTIMATES`` turns it into a count."""
         which, hashes = pd.factorize(hashes)
-        place = pd.Index(self.shards).get_indexer(shard_of(hashes, self.n_shards))
+        return self.levels_in(shard_of(hashes, self.n_shards), hashes.astype(np.uint32))[which]
+
+    def levels_in(self, shards: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """The level of each key within its shard."""
+        blocks = (np.array_split(each, len(keys) // _KEYS_AT_ONCE + 1) for each in (shards, keys))
+        return np.concatenate([*map(self._climb, *blocks)])
+
+    def _climb(self, shards: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        place = pd.Index(self.shards).get_indexer(shards)
         starts, sizes = self.offsets[:-1][place], np.diff(self.offsets).astype(np.uint64)[place]
-        levels, present = np.zeros(len(hashes), np.uint8), np.arange(len(hashes))
+        levels, present = np.zeros(len(keys), np.uint8), np.arange(len(keys))
         for level in range(1, len(ESTIMATES)):
-            words, masks = _probe(hashes[present].astype(np.uint32), level, sizes[present])
+            words, masks = _probe(keys[present], level, sizes[present])
             present = present[self.bits[starts[present] + words] & masks == masks]
             if not len(present):
                 break
             levels[present] = level
-        return levels[which]
+        return levels
 
 
 def _probe(keys: np.ndarray, level: int, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

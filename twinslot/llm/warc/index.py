@@ -21,7 +21,7 @@ from twinslot.llm.warc import loser_tree
 from twinslot.session import materialize
 
 RANGE_CAPTURES = 2**14
-# Bounds what the driver holds: a splitter and a summary per range.
+# Bounds what is collected: a splitter and a summary per range.
 MAX_RANGES = 2**17
 
 _SAMPLES_PER_RANGE = 32

@@ -34,7 +34,7 @@ from twinslot.session import materialize
 
 BAD, GOOD, ABSTAIN = 0, 1, 2
 FEATURES = 2**16
-# The driver holds one count per pattern of votes, so at most 3 ** MAX_LABELLERS.
+# One count is collected per pattern of votes, so at most 3 ** MAX_LABELLERS.
 MAX_LABELLERS = 12
 
 # The ASCII characters of each class. All other bytes are letters without a known case.
