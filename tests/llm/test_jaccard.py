@@ -78,6 +78,12 @@ def test_a_tie_links_and_the_largest_text_stands_for_an_id(spark):
     assert rows(classes) == bag((1, 5, 1, 1), (2, 4, 1, 1), (3, 2, 3, 0), (4, 3, 4, 0))
 
 
+def test_rows_repeated_beyond_the_size_of_a_region_count_once(spark):
+    records = [(number, " ".join(words(1, 100 + 8 * number))) for number in range(5)] * 20
+    classes = jaccard.similarity_classes(docs_of(spark, records), region_documents=8)
+    assert rows(classes) == brute_force(records, 5, 0.8)
+
+
 def test_a_huge_group_of_near_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
     joined, join = [], regions._join_in_tasks
     monkeypatch.setattr(regions, "_join_in_tasks", lambda *a: joined.append(a[0]) or join(*a))

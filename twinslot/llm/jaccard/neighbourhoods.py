@@ -47,7 +47,7 @@ def signatures(docs: DataFrame, width: int, threshold: float) -> DataFrame:
         sizes = np.diff(offsets)
         levels = commonness.value[shingles % FREQUENCY_CELLS]
         rare_first = np.argsort(owners(offsets) << 8 | levels, kind="stable")
-        # That is also the size of the smallest possible partner, whose spare is the least.
+        # The overlap needed is also the size of the smallest partner, whose spare is the least.
         needed = min_overlap(sizes, threshold)
         lengths = np.minimum(sizes - needed + 1 + _spare(sizes, threshold), sizes)
         prefixes = to_lists(

@@ -50,8 +50,12 @@ def join_regions(sets: DataFrame, threshold: float, region_documents: int) -> Da
         if not large.count():
             return union_all([_join_in_tasks(union_all([*small, rows]), threshold), *settled])
         small.append(rows.join(large, REGION, "left_anti"))
-        rows = materialize(_divide(rows.join(large, REGION).where("has_pairs"), threshold, depth))
-        if depth == 0:
+        rows = rows.join(large, REGION).where("has_pairs")
+        if depth:
+            rows = materialize(_divide(rows, threshold, depth))
+        else:
+            # No pivot could ever part the repeats of one row.
+            rows = materialize(_divide(rows.dropDuplicates([*REGION, "doc_id"]), threshold, 0))
             settled.append(_links_within_cores(rows.where(F.col("side") == RIGHT)))
 
 
@@ -109,11 +113,8 @@ def _around_core(in_core: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarra
 
 
 def _links_within_cores(cores: DataFrame) -> DataFrame:
-    members = cores.select("leader", "doc_id", "copies").distinct()
-    totals = members.groupBy("leader").agg(
-        F.min("doc_id").alias("root"), F.sum("copies").alias("n")
-    )
-    return attach(members, totals, ["leader"]).selectExpr("doc_id", "root", "n - copies AS links")
+    totals = cores.groupBy("leader").agg(F.min("doc_id").alias("root"), F.sum("copies").alias("n"))
+    return attach(cores, totals, ["leader"]).selectExpr("doc_id", "root", "n - copies AS links")
 
 
 def _consensus(sets: Sets) -> np.ndarray:
