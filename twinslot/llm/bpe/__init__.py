@@ -22,7 +22,7 @@ from twinslot.llm.frames import documents, map_batches, map_texts
 __all__ = ["Vocabulary", "decode", "encode", "map_tokens"]
 
 # The larger a chunk, the more of its words are repeats that need no work.
-CHUNK_BYTES = 3 * 2**20
+CHUNK_BYTES = 2 * 2**20
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:

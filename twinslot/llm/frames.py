@@ -24,8 +24,10 @@ from twinslot.session import work_folder
 from twinslot.store.files import Files
 
 CHUNK_BYTES = 2**20
+ARROW_BATCH_BYTES = 4 * 2**20
 MAX_BROADCAST_BYTES = 16 * 2**20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHIPPED: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
@@ -96,8 +98,14 @@ def map_group_pairs(
 
 
 def batch_maker(spark: SparkSession, schema: str) -> Callable[[Sequence], pa.RecordBatch]:
-    """A function for tasks that types columns as ``schema``. No columns stand for no rows."""
+    """A function for tasks that types columns as ``schema``. No columns stand for no rows.
+
+    Spark's large Arrow batches only cost memory here, on both sides, so a session that has not
+    chosen a size gets a small one.
+    """
     ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, ARROW_BATCH_BYTES)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def typed(column, kind: pa.DataType) -> pa.Array:
