@@ -47,13 +47,22 @@ def setting(spark):
         spark.conf.set(name, str(value))
 
     yield change
-    for name, value in changed.items():
+    for name, value in reversed(changed.items()):
         if value is None:
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def shared(setting, tmp_path_factory) -> Path:
+    """An empty ``spark.checkpoint.dir`` of one test's own."""
+    folder = tmp_path_factory.mktemp("shared")
+    setting("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    setting("spark.checkpoint.dir", folder)
+    return folder
+
+
 @pytest.fixture
 def tiny_blocks(setting):
     """Make a few rows count as a group too large for one task."""

@@ -29,7 +29,7 @@ from twinslot.ledger import PAGED_TABLES, TABLES
 from twinslot.model import CORE, SIDE, SLOTS, LoadRefused, TableSpec
 from twinslot.plans.configuration import CONFIG, PENDING
 from twinslot.plans.gate import LoadMarks
-from twinslot.session import build_session
+from twinslot.session import build_session, scratch_scope
 from twinslot.sources.database import JdbcDatabase, Source
 from twinslot.sources.database_snapshot import Snapshot
 from twinslot.sources.inputs import Inputs
@@ -348,7 +348,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     store = Store(spark or build_session(), options.store)
     base = store.current()
     try:
-        version = options.command(Commands(store, base, options))
+        with scratch_scope(store.spark):
+            version = options.command(Commands(store, base, options))
     except (LoadRefused, CommitConflict, LookupError, ValueError, FileNotFoundError) as refusal:
         raise SystemExit(f"twinslot: {refusal}") from refusal
     if version:

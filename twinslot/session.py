@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,6 +18,8 @@ MAX_CONCURRENT_ACTIONS = 8
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_SCRATCH: ContextVar[list[str]] = ContextVar("scratch folders of the innermost scope")
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -48,6 +52,31 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A :func:`work_folder` that lasts until the enclosing :func:`scratch_scope`, if any, ends."""
+    folder = work_folder(spark, purpose)
+    _SCRATCH.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the scratch folders that were made inside, and nothing else.
+
+    DataFrames built inside may read those folders, so write or consume them before leaving.
+    """
+    made: list[str] = []
+    outer = _SCRATCH.set(made)
+    try:
+        yield
+    finally:
+        _SCRATCH.reset(outer)
+        for folder in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            settings = spark._jsparkSession.sessionState().newHadoopConf()
+            path.getFileSystem(settings).delete(path, True)
+
+
 def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them back.
 
@@ -59,13 +88,23 @@ def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> Da
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_result(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`materialize` what ``step`` returns, and release the scratch folders that it made."""
+    path = scratch_folder(spark, "rows")
+    with scratch_scope(spark):
+        rows = step()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:
     """Run one Spark action per item side by side, so that small tables do not idle a cluster."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = {
-            item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items
+            item: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
         }
     return {item: future.result() for item, future in running.items()}
 

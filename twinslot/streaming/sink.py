@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from twinslot.session import scratch_scope
 from twinslot.store import Store, StoredTable, Version
 from twinslot.store.publication import publish
 
@@ -46,4 +47,5 @@ def commit_batch(
     base, progress = store.current(), f"stream {stream_id}"
     if (applied := base.state.get(progress)) is not None and batch_id <= applied:
         return base
-    return publish(store, base, progress, write(store, base, batch), {progress: batch_id})
+    with scratch_scope(store.spark):
+        return publish(store, base, progress, write(store, base, batch), {progress: batch_id})
