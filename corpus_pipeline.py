@@ -19,7 +19,7 @@ from twinslot.llm import bpe, decontamination, jaccard, secret_scan, toxicity
 from twinslot.llm.arrays import to_lists
 from twinslot.llm.frames import without
 from twinslot.llm.queries import default_vocabulary, table
-from twinslot.session import materialize
+from twinslot.session import materialize_result
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,8 +67,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, writing each one's result for the next to read."""
-    docs = table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to ``documents``, writing each one's result for the next to read.
+
+    Once a result is written, the stage's input and scratch folders are released. So the shared
+    folder never holds more than two copies of the corpus.
+    """
+
+    def result_of(stages: list) -> DataFrame:
+        if not stages:
+            return table(spark, sf_dir, "documents")
+        *earlier, (_, last) = stages
+        return materialize_result(spark, lambda: last(spark, result_of(earlier), sf_dir))
+
+    return result_of(STAGES)

@@ -41,7 +41,8 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, fold
     assert rows(decoded) == bag(*((n, text or "") for n, text in CLEAN + outputs[-1]))
 
 
-def test_no_documents_give_no_tokens(spark, folder):
+def test_no_documents_give_no_tokens_and_only_the_result_is_left(spark, folder, shared):
     docs_of(spark, []).write.parquet(f"{folder}/documents.parquet")
     tokens = corpus_pipeline.run(spark, folder)
     assert tokens.isEmpty() and "token_ids" in tokens.columns
+    assert sum(entry.is_dir() for entry in shared.iterdir()) == 1

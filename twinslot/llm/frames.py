@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 import twinslot
 from twinslot.llm import shared_files
 from twinslot.llm.arrays import offsets_of, run_offsets
-from twinslot.session import work_folder
+from twinslot.session import scratch_folder, work_folder
 from twinslot.store.files import Files
 
 CHUNK_BYTES = 2**20
@@ -44,22 +44,22 @@ def map_texts(
     schema: str,
     chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
-    """Like :func:`map_batches`, on chunks of whole texts.
+    """Like :func:`map_batches`, on :func:`text_chunks`."""
+    return map_partitions(
+        rows, lambda batches: map(columns_of, text_chunks(batches, chunk_bytes)), schema
+    )
 
-    A chunk holds ``chunk_bytes`` of ``text`` and at most one text more, which bounds the arrays
-    that a task builds.
-    """
 
-    def chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def text_chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Chunks of ``chunk_bytes`` of ``text`` and at most one text more.
+
+    Texts stay whole, and the arrays that a task builds from a chunk are bounded.
+    """
+    for batch in batches:
         starts = offsets_of(pc.binary_length(batch["text"]).to_numpy())[:-1]
         for first, end in pairwise(run_offsets(starts // chunk_bytes)):
             yield batch.slice(first, end - first)
 
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        return (columns_of(chunk) for batch in batches for chunk in chunks(batch))
-
-    return map_partitions(rows, task, schema)
-
 
 def map_batches(
     rows: DataFrame, columns_of: Callable[[pa.RecordBatch], Sequence], schema: str
@@ -127,7 +127,7 @@ def broadcast_if_small(facts: DataFrame) -> DataFrame:
     ``MAX_BROADCAST_BYTES`` they are broadcast; beyond that, the join shuffles both sides.
     """
     spark = facts.sparkSession
-    path = work_folder(spark, "facts")
+    path = scratch_folder(spark, "facts")
     facts.write.option("parquet.enable.dictionary", "false").parquet(path, compression="none")
     stored = spark.read.schema(facts.schema).parquet(path)
     return F.broadcast(stored) if Files(spark).size(path) <= MAX_BROADCAST_BYTES else stored
