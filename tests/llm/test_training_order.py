@@ -4,7 +4,6 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, docs_of, known, prose
-from twinslot.llm import frames
 from twinslot.llm.feistel import Permutation
 from twinslot.llm.training_order import Layout, iterate_sequences, read_sequences, write_shards
 
@@ -57,10 +56,7 @@ def test_reading_resumes_at_any_slot(spark, written):
     assert [ids for _, ids in sorted(read_sequences(spark, folder, 299).collect())] == rest.tolist()
 
 
-def test_the_bytes_do_not_depend_on_the_layout_of_the_input(
-    spark, vocabulary, written, tmp_path, monkeypatch
-):
-    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 0)
+def test_the_bytes_do_not_depend_on_the_layout_of_the_input(spark, vocabulary, written, tmp_path):
     write_shards(docs_of(spark, RECORDS[::-1]).repartition(3), vocabulary, str(tmp_path), **SHAPE)
     assert (read_all(str(tmp_path)) == read_all(written[0])).all()
 

@@ -3,7 +3,8 @@
 The documents, by ``doc_id`` and each followed by an end token, form one stream, which is cut into
 sequences of equal length. A keyed permutation gives every sequence its global *slot*, and each
 range of slots becomes one shard file with a fixed stride. A trainer reads the shards from front to
-back, and resumes at any slot with one seek.
+back, and resumes at any slot with one seek. The tokens are shuffled once, whatever the size and
+the order of the table.
 
 The folder holds ``shard-NNNNNN.bin`` (little-endian ids), ``index`` (Parquet, one row per slot)
 and ``manifest.json``, which is written last and so marks the output as complete.
@@ -15,7 +16,7 @@ import json
 import zlib
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
-from itertools import accumulate, groupby, pairwise
+from itertools import accumulate, groupby, islice, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -25,21 +26,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from twinslot.llm import shared_files
-from twinslot.llm.arrays import run_offsets, to_binaries, to_lists
-from twinslot.llm.bpe import Vocabulary, map_tokens
+from twinslot.llm.arrays import to_lists
+from twinslot.llm.bpe import Vocabulary
 from twinslot.llm.feistel import Permutation
-from twinslot.llm.frames import broadcast_if_small, map_batches, map_partitions
-from twinslot.session import materialize
+from twinslot.llm.frames import map_partitions
+from twinslot.llm.token_spools import PLACE, Spools
+from twinslot.session import materialize, scratch_folder, scratch_scope
 
-RUN_TOKENS = 2**16
+BATCH_PIECES = 1024
 READ_SEQUENCES = 256
 
-_STAGING = {
-    "compression": "zstd",
-    "parquet.compression.codec.zstd.level": "6",
-    "parquet.block.size": str(16 * 2**20),
-}
-
 
 @dataclass(frozen=True)
 class Layout:
@@ -95,15 +91,15 @@ def write_shards(
     shared_files.require_unused(folder)
     dtype = "<u2" if len(vocabulary.tokens) <= 2**16 else "<u4"
     end_id = vocabulary.specials[end_token.encode()]
-    runs = materialize(_token_runs(docs, vocabulary, end_id, dtype), _STAGING)
-    starts, n_tokens = _run_starts(runs)
-    layout = Layout(n_tokens, sequence_length, shard_sequences, dtype, end_id, key)
-
-    pieces = _pieces(runs.join(broadcast_if_small(starts), "run"), layout)
-    shard = F.expr(f"slot div {shard_sequences}").cast("int")
-    ranged = pieces.repartitionById(max(layout.n_shards, 1), shard)
-    index = _write_ranges(ranged.sortWithinPartitions("slot", "start"), folder, layout)
-    index.write.parquet(f"{folder}/index")
+    with scratch_scope(docs.sparkSession):
+        spools = Spools(scratch_folder(docs.sparkSession, "spools"), dtype)
+        runs, n_tokens = _with_starts(spools.write(docs, vocabulary, end_id))
+        layout = Layout(n_tokens, sequence_length, shard_sequences, dtype, end_id, key)
+
+        shard = F.expr(f"slot div {shard_sequences}").cast("int")
+        ranged = _pieces(runs, spools, layout).repartitionById(max(layout.n_shards, 1), shard)
+        index = _write_ranges(ranged.sortWithinPartitions("slot", "start"), folder, layout)
+        index.write.parquet(f"{folder}/index")
     with shared_files.create(f"{folder}/manifest.json") as file:
         file.write(json.dumps(asdict(layout), indent=1).encode())
     return docs.sparkSession.read.schema(index.schema).parquet(f"{folder}/index")
@@ -143,52 +139,38 @@ def read_sequences(spark: SparkSession, folder: str, first_slot: int = 0) -> Dat
     return map_partitions(shards, task, "slot long, token_ids array<int>")
 
 
-def _token_runs(docs: DataFrame, vocabulary: Vocabulary, end_id: int, dtype: str) -> DataFrame:
-    """The tokens in *runs*: neighbouring rows with consecutive ids, which nothing can come between.
-
-    A table that is stored by id has few runs, so their places in the stream can be broadcast.
-    Any other has up to one per document and costs a second shuffle of the tokens.
-    """
-
-    def columns(_: Vocabulary, doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray) -> list:
-        doc_ids, numbers = doc_ids.to_numpy(), np.arange(len(offsets))
-        ids, offsets = np.insert(ids.astype(dtype), offsets[1:], end_id), offsets + numbers
-        gaps, full = run_offsets(doc_ids - numbers[:-1]), run_offsets(offsets[:-1] // RUN_TOKENS)
-        cuts = np.union1d(gaps, full)
-        return [doc_ids[cuts[:-1]], np.diff(offsets[cuts]), to_binaries(ids, offsets[cuts])]
-
-    runs = map_tokens(docs, vocabulary, columns, "doc_id long, n_tokens long, tokens binary")
-    return runs.withColumn("run", F.monotonically_increasing_id())
-
-
-def _run_starts(runs: DataFrame) -> tuple[DataFrame, int]:
-    """Where each run starts in the stream, and the stream's length: a running sum in two levels."""
-    ordered = runs.select("doc_id", "run", "n_tokens").repartitionByRange("doc_id", "run")
+def _with_starts(runs: DataFrame) -> tuple[DataFrame, int]:
+    """The runs with their ``start`` in the stream, and its length: a running sum in two levels."""
+    ordered = runs.repartitionByRange("doc_id", *PLACE)
     blocks = materialize(ordered.withColumn("block", F.spark_partition_id()))
     sizes = dict(blocks.groupBy("block").sum("n_tokens").collect())
     before = [0, *accumulate(sizes.get(block, 0) for block in range(max(sizes, default=0) + 1))]
-    ends = F.sum("n_tokens").over(Window.partitionBy("block").orderBy("doc_id", "run"))
+    ends = F.sum("n_tokens").over(Window.partitionBy("block").orderBy("doc_id", *PLACE))
     start = F.lit(np.array(before))[F.col("block")] + ends - F.col("n_tokens")
-    return blocks.select("run", start.alias("start")), before[-1]
+    return blocks.select(*runs.columns, start.alias("start")), before[-1]
 
 
-def _pieces(runs: DataFrame, layout: Layout) -> DataFrame:
+def _pieces(runs: DataFrame, spools: Spools, layout: Layout) -> DataFrame:
     """Cut the runs at sequence borders and address each piece, compressed, to its slot."""
-    length, width = layout.sequence_length, np.dtype(layout.dtype).itemsize
-
-    def columns(batch: pa.RecordBatch) -> list:
-        compress, starts, pieces = zstandard.ZstdCompressor().compress, [], []
-        for start, run in zip(batch["start"].to_pylist(), batch["tokens"]):
-            tokens = run.as_buffer()
-            end = start + len(tokens) // width
-            cuts = [start, *range((start // length + 1) * length, end, length), end]
-            starts += cuts[:-1]
-            bounds = pairwise((cut - start) * width for cut in cuts)
-            pieces += [compress(tokens[first:last]) for first, last in bounds]
-        return [layout.permutation.forward(np.array(starts) // length), starts, pieces]
-
-    schema = "slot long, start long, tokens binary"
-    return map_batches(runs.select("start", "tokens"), columns, schema)
+    length = layout.sequence_length
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes]]:
+        compress = zstandard.ZstdCompressor().compress
+        for run, tokens in spools.read(row for batch in batches for row in batch.to_pylist()):
+            start = run["start"]
+            borders = range(length - start % length, len(tokens), length)
+            for first, end in pairwise([0, *borders, len(tokens)]):
+                yield start + first, compress(tokens[first:end])
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        pieces = cut(batches)
+        while some := list(islice(pieces, BATCH_PIECES)):
+            starts, tokens = zip(*some)
+            yield [layout.permutation.forward(np.array(starts) // length), starts, tokens]
+
+    n_tasks = max(layout.n_shards, runs.sparkSession.sparkContext.defaultParallelism)
+    as_spooled = runs.repartitionByRange(n_tasks, *PLACE).sortWithinPartitions(*PLACE)
+    return map_partitions(as_spooled, task, "slot long, start long, tokens binary")
 
 
 def _write_ranges(pieces: DataFrame, folder: str, layout: Layout) -> DataFrame:
