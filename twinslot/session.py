@@ -77,15 +77,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             path.getFileSystem(settings).delete(path, True)
 
 
-def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them back.
 
     The copy outlives lost executors, is read column by column, and has a known size from which
-    Spark can decide whether to broadcast it. ``options`` are the Parquet writer's.
+    Spark can decide whether to broadcast it.
     """
-    path = work_folder(rows.sparkSession, "rows")
-    rows.write.options(**(options or {})).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return materialize_result(rows.sparkSession, lambda: rows)
 
 
 def materialize_result(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
