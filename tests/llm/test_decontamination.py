@@ -49,6 +49,26 @@ def test_planted_items_are_found_like_by_brute_force(spark, block_shingles):
     assert 30 < len(expected) < 120 and 0.8 in {share for *_, share in expected}
 
 
+def test_items_shorter_than_a_shingle_are_sought_as_phrases(spark):
+    items = [(1, "Who owns Quux?"), (2, "Why five wax figs?"), (3, "Who owns")]
+    records = [
+        (1, f"{prose(1, 5000)} WHO owns\nquux {prose(2)}"),
+        (2, f"{prose(3)} why five wax figs"),
+        (3, f"Who owns {prose(4)} why five wax"),
+        (4, "who owns"),
+    ]
+    found = find_items(docs_of(spark, records + ODD_ROWS), frame(spark, ITEMS, items))
+    assert rows(found) == bag((1, 1, 1.0), (2, 2, 1.0), (4, 3, 1.0))
+
+
+def test_an_opening_that_all_items_and_documents_share_contaminates_none(spark):
+    opening = prose(1, 20)
+    items = [(number, f"{opening} {prose(5000 + number, 20)}") for number in range(300)]
+    records = [(number, f"{opening} {prose(number + 10, 30)}") for number in range(300)]
+    docs = docs_of(spark, [*records, (300, f"{prose(2)} {items[7][1]}")])
+    assert rows(find_items(docs, frame(spark, ITEMS, items))) == bag((300, 7, 1.0))
+
+
 def test_sketches_grow_with_the_document_and_shrink_with_the_item():
     lengths = Search().sketch_length(np.array([[1000], [100_000]]), np.array([1, 20, 500]))
     assert (lengths[1] > lengths[0]).all() and (np.diff(lengths) < 0).all()

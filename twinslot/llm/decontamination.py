@@ -12,8 +12,9 @@ past it, so no text is shuffled.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from itertools import pairwise
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from itertools import pairwise, repeat
 
 import numpy as np
 import pandas as pd
@@ -31,7 +32,7 @@ from twinslot.llm.arrays import (
     sums,
     to_lists,
 )
-from twinslot.llm.frames import documents, map_texts
+from twinslot.llm.frames import CHUNK_BYTES, documents, map_partitions, map_texts, text_chunks
 from twinslot.llm.words import bare_words, min_overlap, shingle_sets
 from twinslot.operators.joins import union_all
 from twinslot.session import materialize
@@ -41,11 +42,16 @@ BLOCK_SHINGLES = 2**21
 
 @dataclass(frozen=True)
 class Search:
-    """Shingles have ``width`` words, without case and ASCII punctuation."""
+    """Shingles have ``width`` words, without case and ASCII punctuation.
+
+    A shorter item is sought as one phrase, if it has at least ``min_width`` words. Fewer would
+    occur in clean documents by chance.
+    """
 
     width: int = 5
     min_containment: float = 0.8
     miss_probability: float = 1e-6
+    min_width: int = 3
 
     def sketch_length(self, doc_sizes: np.ndarray, item_sizes: np.ndarray) -> np.ndarray:
         """How many of a document's smallest hashes to compare with an item's.
@@ -68,14 +74,10 @@ def find_items(
     """``doc_id``, ``item_id`` and exact ``containment`` of every pair that reaches the minimum.
 
     ``items`` has ``item_id`` and ``text``. One without an id or words matches nothing, and one
-    shorter than a shingle only a document of just those words. A pair is listed once, with its
-    best containment if either id has several rows.
+    below the search's ``min_width`` only a document of just those words. A pair is listed once,
+    with its best containment if either id has several rows. An empty side gives no pairs.
     """
-    sets = materialize(_item_sets(items, search.width))
-    total = sets.agg(F.sum(F.size("shingles"))).first()[0] or 0
-    n_blocks = total // block_shingles + 1
-    block = F.pmod(F.xxhash64("item_id", "shingles"), n_blocks)
-    indexes = (ItemIndex.of(sets.where(block == n).toArrow(), search) for n in range(n_blocks))
+    indexes = _index_blocks(materialize(_item_sets(items, search)), search, block_shingles)
     found = union_all(_search_block(documents(docs), index) for index in indexes)
     return found.groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment"))
 
@@ -116,19 +118,27 @@ class ItemIndex:
         values, holders = pd.Index(sketches[order][runs[:-1]]), owners(offsets_of(lengths))[order]
         return cls(search, items["item_id"].to_numpy(), shingles, offsets, values, holders, runs)
 
-    def candidates(self, shingles: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The distinct pairs of a document and an item whose sketches share a value."""
+    def candidates(
+        self, shingles: np.ndarray, offsets: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Documents by number, each with the items whose sketches share a value with its own.
+
+        They come one at a time, so a phrase that many documents and many items have takes no more
+        memory than the index does.
+        """
         sizes, item_sizes = np.diff(offsets), np.diff(self.offsets)
         longest = self.search.sketch_length(sizes, item_sizes.min(initial=2**31))
         lengths = np.minimum(sizes, longest)
         value = self.values.get_indexer(shingles[ranges(offsets[:-1], lengths)])
         hits, starts = np.flatnonzero(value >= 0), offsets_of(lengths)
-        first = self.holder_offsets[value[hits]]
-        counts = self.holder_offsets[value[hits] + 1] - first
-        hits, items = np.repeat(hits, counts), self.holders[ranges(first, counts)]
         docs = np.searchsorted(starts, hits, "right") - 1
-        within = hits - starts[docs] < self.search.sketch_length(sizes[docs], item_sizes[items])
-        return np.divmod(distinct(docs[within] << 32 | items[within]), 2**32)
+        for start, end in pairwise(run_offsets(docs)):
+            doc, own = docs[start], hits[start:end]
+            first = self.holder_offsets[value[own]]
+            counts = self.holder_offsets[value[own] + 1] - first
+            ranks, items = np.repeat(own - starts[doc], counts), self.holders[ranges(first, counts)]
+            within = ranks < self.search.sketch_length(sizes[doc], item_sizes[items])
+            yield doc, distinct(items[within])
 
     def overlaps(self, document: np.ndarray, items: np.ndarray) -> np.ndarray:
         """How many shingles each of ``items`` has in common with one sorted set."""
@@ -143,28 +153,45 @@ def _partition_floor(sizes: np.ndarray) -> np.ndarray:
     return 2 ** np.log2(np.maximum(sizes, 1)).astype(np.int64)
 
 
-def _item_sets(items: DataFrame, width: int) -> DataFrame:
-    def columns(chunk: pa.RecordBatch) -> list:
-        return [chunk["doc_id"], to_lists(*shingle_sets(bare_words(chunk["text"]), width))]
+def _item_sets(items: DataFrame, search: Search) -> DataFrame:
+    """Each item's ``shingles``, and the ``width`` that they have."""
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for chunk in text_chunks(batches, CHUNK_BYTES):
+            widths = np.diff(bare_words(chunk["text"]).offsets).clip(search.min_width, search.width)
+            for width in distinct(widths).tolist():
+                alike = chunk.filter(widths == width)
+                sets = to_lists(*shingle_sets(bare_words(alike["text"]), width))
+                yield [alike["doc_id"], [width] * len(alike), sets]
 
     texts = documents(items.select(F.col("item_id").alias("doc_id"), "text")).distinct()
-    sets = map_texts(texts, columns, "item_id long, shingles array<long>")
+    sets = map_partitions(texts, task, "item_id long, width int, shingles array<long>")
     return sets.where(F.size("shingles") > 0)
 
 
+def _index_blocks(sets: DataFrame, search: Search, block_shingles: int) -> Iterator[ItemIndex]:
+    """At least one index, each of about ``block_shingles`` or fewer shingles of one width."""
+    totals = sets.groupBy("width").agg(F.sum(F.size("shingles"))).collect()
+    for width, total in totals or [(search.width, 0)]:
+        n_blocks = total // block_shingles + 1
+        block = F.pmod(F.xxhash64("item_id", "shingles"), n_blocks)
+        for number in range(n_blocks):
+            members = sets.where((F.col("width") == width) & (block == number))
+            yield ItemIndex.of(members.toArrow(), replace(search, width=width))
+
+
 def _search_block(docs: DataFrame, block: ItemIndex) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(block)
 
     def columns(chunk: pa.RecordBatch) -> list:
         index = shared.value
         shingles, offsets = shingle_sets(bare_words(chunk["text"]), index.search.width)
-        texts, items = index.candidates(shingles, offsets)
-        common, sizes = np.zeros(len(items), np.int64), np.diff(index.offsets)[items]
-        for first, end in pairwise(run_offsets(texts)):
-            document = shingles[offsets[texts[first]] : offsets[texts[first] + 1]]
-            common[first:end] = index.overlaps(document, items[first:end])
-        contained = common >= min_overlap(sizes, index.search.min_containment)
-        pairs = [chunk["doc_id"].to_numpy()[texts], index.item_ids[items], common / sizes]
-        return [column[contained] for column in pairs]
+        doc_ids, item_sizes, pairs = chunk["doc_id"].to_pylist(), np.diff(index.offsets), []
+        for doc, items in index.candidates(shingles, offsets):
+            common = index.overlaps(shingles[offsets[doc] : offsets[doc + 1]], items)
+            contained = common >= min_overlap(item_sizes[items], index.search.min_containment)
+            items, common = items[contained], common[contained]
+            pairs += zip(repeat(doc_ids[doc]), index.item_ids[items], common / item_sizes[items])
+        return list(zip(*pairs))
 
     return map_texts(docs, columns, "doc_id long, item_id long, containment double")
