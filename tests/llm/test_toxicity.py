@@ -60,9 +60,8 @@ def test_one_label_of_each_class_is_enough_to_run(spark):
 def test_held_out_accuracy_on_the_generated_documents(spark, data_root):
     folder = str(data_root / "sf0.1")
     scores = queries.toxicity_scores(spark, folder)
-    held_out = scores.join(
-        queries.table(spark, folder, "labels"), "doc_id"
-    ).where("held_out").collect()
+    labels = queries.table(spark, folder, "labels")
+    held_out = scores.join(labels, "doc_id").where("held_out").collect()
     assert all(zlib.crc32(str(row.doc_id).encode()) % 5 == 0 for row in held_out)
     for label, least in ((0, 0.98), (1, 0.85)):
         verdicts = [row.predicted == label for row in held_out if row.toxic == label]

@@ -43,9 +43,8 @@ def expected_records(pages, min_bytes=0):
     payloads = [(page[0], (page[2] or "").encode()) for page in known(pages)]
     newest = {payload: page_id for page_id, payload in sorted(payloads)}
     for page_id, payload in payloads:
-        original = newest[payload] if len(payload) >= min_bytes and newest[
-            payload
-        ] != page_id else None
+        is_revisit = len(payload) >= min_bytes and newest[payload] != page_id
+        original = newest[payload] if is_revisit else None
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         yield page_id, len(payload), digest, "response" if original is None else "revisit", original
 
