@@ -20,7 +20,7 @@ from twinslot.llm.frames import broadcast_if_small, documents, without
 from twinslot.llm.jaccard import neighbourhoods
 from twinslot.llm.jaccard.regions import REGION_DOCUMENTS, join_regions
 from twinslot.operators.joins import attach
-from twinslot.session import materialize
+from twinslot.session import materialize, materialize_result
 
 
 def similarity_classes(
@@ -47,9 +47,12 @@ def similarity_classes(
     originals = members.where("doc_id = original").select(
         "doc_id", "fingerprint", "spare", "copies"
     )
-    sets = neighbourhoods.candidate_sets(docs, signatures, originals, width)
-    found = materialize(join_regions(materialize(sets), threshold, region_documents))
 
+    def join_originals() -> DataFrame:
+        sets = materialize(neighbourhoods.candidate_sets(docs, signatures, originals, width))
+        return join_regions(sets, threshold, region_documents)
+
+    found = materialize_result(docs.sparkSession, join_originals)
     roots = connected_components(found.select("doc_id", "root")).toDF("original", "root")
     links = found.groupBy(F.col("doc_id").alias("original")).agg(F.sum("links").alias("links"))
     return attach(members, links.join(roots, "original", "left"), ["original"]).select(
@@ -65,7 +68,8 @@ def deduplicate(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> Data
 
     Of several rows with that id, the one with the longest text stays.
     """
-    classes = similarity_classes(docs, width, threshold)
+    spark = docs.sparkSession
+    classes = materialize_result(spark, lambda: similarity_classes(docs, width, threshold))
     kept = without(docs, classes.where("doc_id != component_id"))
     counts = docs.select("doc_id").groupBy("doc_id").count()
     repeated = broadcast_if_small(counts.where("count > 1").select("doc_id"))

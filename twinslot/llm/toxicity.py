@@ -26,7 +26,7 @@ from twinslot.llm.arrays import offsets_of, ranges, sigmoid, sums, to_lists
 from twinslot.llm.frames import broadcast_if_small, documents, map_texts
 from twinslot.llm.words import bare_words, hash_spans
 from twinslot.operators.joins import union_all
-from twinslot.session import materialize
+from twinslot.session import materialize, scratch_scope
 
 ORDINARY, TOXIC = CLASSES = (0, 1)
 STEM_BYTES = np.array([4, 5, 6, 8, 12])
@@ -60,6 +60,11 @@ def train(docs: DataFrame, labels: DataFrame, max_per_class: int = 4000) -> Toxi
     with both is toxic. A quarter of the sample calibrates dictionaries trained on the rest; the
     final ones are then trained on all of it. Without both classes, every text scores 0.
     """
+    with scratch_scope(docs.sparkSession):
+        return _fit(docs, labels, max_per_class)
+
+
+def _fit(docs: DataFrame, labels: DataFrame, max_per_class: int) -> ToxicityModel:
     known = labels.where(F.col("toxic").isin(*CLASSES)).groupBy("doc_id")
     known = known.agg(F.max("toxic").cast("int").alias("toxic"))
     known = materialize(known.join(documents(docs).select("doc_id"), "doc_id", "left_semi"))
