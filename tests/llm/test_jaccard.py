@@ -86,12 +86,17 @@ def test_rows_repeated_beyond_the_size_of_a_region_count_once(spark):
 
 def test_a_huge_group_of_near_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
     joined, join = [], regions._join_in_tasks
-    monkeypatch.setattr(regions, "_join_in_tasks", lambda *a: joined.append(a[0]) or join(*a))
+
+    def counting(members, threshold):
+        joined.append(members.count())
+        return join(members, threshold)
+
+    monkeypatch.setattr(regions, "_join_in_tasks", counting)
     text = prose(1, 80)
     docs = docs_of(spark, [(number, f"{text} {number}") for number in range(6000)])
     classes = rows(jaccard.similarity_classes(docs), "component_id", "n_links")
     assert classes == Counter({(0, 5999): 6000})
-    assert joined[0].isEmpty()
+    assert joined == [0]
 
 
 def test_one_row_of_each_class_stays(spark):
