@@ -142,7 +142,9 @@ def _join_in_tasks(rows: DataFrame, threshold: float) -> DataFrame:
         links = linked @ region["copies"].to_numpy()
         return [column[links > 0] for column in (ids, ids[_roots(linked)], links)]
 
-    return map_groups(rows, REGION, columns, "doc_id long, root long, links long")
+    # Ranges hold equally many rows, where hashing would put several full regions into one task.
+    dealt = rows.withColumn("lot", F.xxhash64(*REGION)).repartitionByRange("lot")
+    return map_groups(dealt, ["lot", *REGION], columns, "doc_id long, root long, links long")
 
 
 def _roots(linked: np.ndarray) -> np.ndarray:
