@@ -24,8 +24,7 @@ from twinslot.session import materialize_result
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the documents that a model learnt from the labelled ones calls toxic."""
-    model = toxicity.train(docs, table(spark, sf_dir, "labels"))
-    return without(docs, toxicity.score(docs, model).where("predicted = 1"))
+    return toxicity.remove_toxic(docs, toxicity.train(docs, table(spark, sf_dir, "labels")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@ import zlib
 
 import pytest
 
-from tests.helpers import bag, frame, rows
+from tests.helpers import bag, final_plan, frame, rows
 from tests.llm.corpus import ODD_ROWS, by_id, docs_of, known, prose, words
 from twinslot.llm import queries, toxicity
 
@@ -44,6 +44,16 @@ def test_odd_rows_score_and_a_long_text_is_read_to_its_end(spark, model):
     assert {by_id(scores)[doc_id].score for doc_id in (-1, 1001, 1002)} == {0}
 
 
+def test_toxic_rows_are_removed_where_they_lie(spark, model):
+    clean = [*ODD_ROWS, (1, text_of(401)), (2, text_of(402))]
+    docs = docs_of(spark, [*clean, (2, text_of(405)), (3, text_of(410))])
+    kept = toxicity.remove_toxic(docs, model)
+    assert kept.dtypes == docs.dtypes
+    assert rows(kept) == rows(docs_of(spark, known(clean)))
+    assert "Exchange" not in final_plan(kept)
+    assert toxicity.remove_toxic(docs_of(spark, []), model).isEmpty()
+
+
 @pytest.mark.parametrize("records", [ODD_ROWS[:5], []])
 def test_without_both_classes_nothing_is_toxic(spark, records):
     docs = docs_of(spark, records)

@@ -5,14 +5,15 @@ from __future__ import annotations
 import io
 import weakref
 import zipfile
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -33,9 +34,29 @@ _SHIPPED: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 def documents(docs: DataFrame, *others) -> DataFrame:
     """The ``doc_id``, valid UTF-8 ``text`` and ``others`` of the rows that have an id."""
-    text = F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
     known = docs.where(F.col("doc_id").isNotNull())
-    return known.select(F.col("doc_id").cast("long"), text.alias("text"), *others)
+    return known.select(F.col("doc_id").cast("long"), valid_text().alias("text"), *others)
+
+
+def valid_text() -> Column:
+    """The column ``text`` as valid UTF-8, empty where it is null."""
+    return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
+
+
+def text_condition(spark: SparkSession, holds: Callable[[pa.Array], np.ndarray]) -> Column:
+    """What ``holds`` says of each row's :func:`valid_text`, which it gets in bounded chunks.
+
+    Only the text goes to Python while the row waits in its task, so a filter on this condition
+    reads the table once and shuffles nothing, however many rows it rejects.
+    """
+    _prepare_workers(spark)
+
+    def each(texts: pa.Array) -> pa.Array:
+        chunks = text_chunks([pa.record_batch([texts], ["text"])], CHUNK_BYTES)
+        verdicts = [holds(chunk["text"]) for chunk in chunks]
+        return pa.chunked_array(verdicts, pa.bool_()).combine_chunks()
+
+    return F.arrow_udf(each, "boolean")(valid_text())
 
 
 def map_texts(
@@ -50,7 +71,7 @@ def map_texts(
     )
 
 
-def text_chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.RecordBatch]:
+def text_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.RecordBatch]:
     """Chunks of ``chunk_bytes`` of ``text`` and at most one text more.
 
     Texts stay whole, and the arrays that a task builds from a chunk are bounded.
@@ -98,14 +119,8 @@ def map_group_pairs(
 
 
 def batch_maker(spark: SparkSession, schema: str) -> Callable[[Sequence], pa.RecordBatch]:
-    """A function for tasks that types columns as ``schema``. No columns stand for no rows.
-
-    Spark's large Arrow batches only cost memory here, on both sides, so a session that has not
-    chosen a size gets a small one.
-    """
-    ship_library(spark)
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, ARROW_BATCH_BYTES)
+    """A function for tasks that types columns as ``schema``. No columns stand for no rows."""
+    _prepare_workers(spark)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def typed(column, kind: pa.DataType) -> pa.Array:
@@ -156,3 +171,13 @@ def ship_library(spark: SparkSession) -> None:
             file.write(content.getvalue())
         spark.sparkContext.addPyFile(path)
     _SHIPPED.add(spark.sparkContext)
+
+
+def _prepare_workers(spark: SparkSession) -> None:
+    """Ship the library, and give a session that has not chosen a size of Arrow batch a small one.
+
+    Spark's large batches only cost memory here, on both sides.
+    """
+    ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, ARROW_BATCH_BYTES)

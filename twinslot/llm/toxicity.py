@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from twinslot.llm.arrays import offsets_of, ranges, sigmoid, sums, to_lists
-from twinslot.llm.frames import broadcast_if_small, documents, map_texts
+from twinslot.llm.frames import broadcast_if_small, documents, map_texts, text_condition
 from twinslot.llm.words import bare_words, hash_spans
 from twinslot.operators.joins import union_all
 from twinslot.session import materialize, scratch_scope
@@ -34,6 +34,7 @@ WINDOW_STEMS = 64
 EXCERPT_STEMS = 8
 DICTIONARY_BYTES = 2**16
 GAIN_THRESHOLDS = range(1, 13)
+TOXIC_FROM = 0.5
 
 # A stem sets a class apart if it is so many times as frequent there, with this G statistic.
 MIN_RATE_RATIO = 8
@@ -52,6 +53,13 @@ class ToxicityModel:
     min_gain: int
     weights: tuple[float, ...]
 
+    def judge(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's score, its number of windows, and how many of these are toxic."""
+        gains, offsets = window_gains(texts, self.dictionaries)
+        windows, hits = np.diff(offsets), sums(gains >= self.min_gain, offsets)
+        logits = (_features(hits, windows) * self.weights).sum(axis=1)
+        return sigmoid(logits) * (windows > 0), windows, hits
+
 
 def train(docs: DataFrame, labels: DataFrame, max_per_class: int = 4000) -> ToxicityModel:
     """Fit on at most ``max_per_class`` toxic and as many ordinary documents, chosen by hash.
@@ -92,16 +100,22 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
 
     def columns(chunk: pa.RecordBatch) -> list:
-        gains, offsets = window_gains(chunk["text"], model.dictionaries)
-        windows, hits = np.diff(offsets), sums(gains >= model.min_gain, offsets)
-        logits = (_features(hits, windows) * model.weights).sum(axis=1)
-        scores = sigmoid(logits) * (windows > 0)
-        return [chunk["doc_id"], scores, (scores >= 0.5).astype(int), windows, hits]
+        scores, windows, hits = model.judge(chunk["text"])
+        return [chunk["doc_id"], scores, (scores >= TOXIC_FROM).astype(int), windows, hits]
 
     schema = "doc_id long, score double, predicted int, n_windows long, n_toxic_windows long"
     return map_texts(documents(docs), columns, schema)
 
 
+def remove_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The rows of ``docs`` that have a ``doc_id`` and that :func:`score` does not call toxic.
+
+    Each row is judged by its own text, where it lies, and keeps all its columns.
+    """
+    toxic = text_condition(docs.sparkSession, lambda texts: model.judge(texts)[0] >= TOXIC_FROM)
+    return docs.where(F.col("doc_id").isNotNull() & ~toxic)
+
+
 def window_gains(
     texts: pa.Array, dictionaries: tuple[bytes, bytes]
 ) -> tuple[np.ndarray, np.ndarray]:
