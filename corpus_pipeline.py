@@ -4,8 +4,9 @@ Each stage is a function of a session, the documents that the stage before kept,
 tables, from which it may read ``labels`` and ``benchmark``. All but the last return the columns
 that they were given, whatever their names.
 
-A null or empty text is clean and stays. A row without a ``doc_id`` cannot be judged and goes. Rows
-with the same id share the verdict of a filter. An empty table stays empty.
+A null or empty text is clean and stays. A row without a ``doc_id`` cannot be judged and goes. The
+filters judge each row by its own text, and the search for near duplicates leaves one row per id.
+An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ from pyspark.sql import functions as F
 
 from twinslot.llm import bpe, decontamination, jaccard, secret_scan, toxicity
 from twinslot.llm.arrays import to_lists
-from twinslot.llm.frames import without
 from twinslot.llm.queries import default_vocabulary, table
 from twinslot.session import materialize_result
 
@@ -34,7 +34,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the documents that contain a benchmark item."""
-    return without(docs, decontamination.find_items(docs, table(spark, sf_dir, "benchmark")))
+    return decontamination.remove_contaminated(docs, table(spark, sf_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,10 +4,10 @@ import re
 import numpy as np
 import pytest
 
-from tests.helpers import bag, frame, rows
+from tests.helpers import bag, final_plan, frame, rows
 from tests.llm.corpus import ODD_ROWS, docs_of, known, prose, words
 from twinslot.llm import queries
-from twinslot.llm.decontamination import Search, contamination, find_items
+from twinslot.llm.decontamination import Search, contamination, find_items, remove_contaminated
 
 ITEMS = "item_id long, text string, doc_id long"
 
@@ -49,7 +49,7 @@ def test_planted_items_are_found_like_by_brute_force(spark, block_shingles):
     assert 30 < len(expected) < 120 and 0.8 in {share for *_, share in expected}
 
 
-def test_items_shorter_than_a_shingle_are_sought_as_phrases(spark):
+def test_items_shorter_than_a_shingle_are_sought_as_phrases_in_the_same_pass(spark):
     items = [(1, "Who owns Quux?"), (2, "Why five wax figs?"), (3, "Who owns")]
     records = [
         (1, f"{prose(1, 5000)} WHO owns\nquux {prose(2)}"),
@@ -59,6 +59,19 @@ def test_items_shorter_than_a_shingle_are_sought_as_phrases(spark):
     ]
     found = find_items(docs_of(spark, records + ODD_ROWS), frame(spark, ITEMS, items))
     assert rows(found) == bag((1, 1, 1.0), (2, 2, 1.0), (4, 3, 1.0))
+    assert final_plan(found).count("MapInArrow") == 1
+
+
+@pytest.mark.parametrize(("block_shingles", "joins"), [(40, True), (10**6, False)])
+def test_the_same_rows_are_removed_with_any_number_of_blocks(spark, block_shingles, joins):
+    items = [(number, prose(900 + number, 20)) for number in range(6)] + [(6, "Who owns Quux?")]
+    clean = [*ODD_ROWS, *((number, prose(100 + number)) for number, _ in items)]
+    leaks = [(number, f"{prose(number)} {item}") for number, item in items]
+    docs = docs_of(spark, clean + leaks)
+    kept = remove_contaminated(docs, frame(spark, ITEMS, items), Search(), block_shingles)
+    assert kept.dtypes == docs.dtypes
+    assert rows(kept) == rows(docs_of(spark, known(clean)))
+    assert ("Exchange" in final_plan(kept)) == joins
 
 
 def test_an_opening_that_all_items_and_documents_share_contaminates_none(spark):
@@ -77,8 +90,10 @@ def test_sketches_grow_with_the_document_and_shrink_with_the_item():
 
 @pytest.mark.parametrize(("records", "items"), [(ODD_ROWS, []), ([], [(1, prose(1))])])
 def test_an_empty_side_contaminates_nothing(spark, records, items):
-    verdicts = contamination(docs_of(spark, records), frame(spark, ITEMS, items))
+    docs, items = docs_of(spark, records), frame(spark, ITEMS, items)
+    verdicts = contamination(docs, items)
     assert rows(verdicts) == bag(*((doc_id, False, 0, 0.0) for doc_id, _ in known(records)))
+    assert rows(remove_contaminated(docs, items), "doc_id", "text") == bag(*known(records))
 
 
 def test_the_generated_documents_equal_brute_force(spark, data_root):

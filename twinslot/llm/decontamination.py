@@ -7,7 +7,7 @@ gets the length of bottom-k MinHash sketch with which a contained item is missed
 given probability. Pairs whose sketches share a value are then verified on their whole sets.
 
 The items are indexed in blocks of bounded size. Each block is broadcast and the documents stream
-past it, so no text is shuffled.
+past it once, whatever the lengths of its items, so the search shuffles no text.
 """
 
 from __future__ import annotations
@@ -19,9 +19,11 @@ from itertools import pairwise, repeat
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from twinslot.functions.expressions import or_zero
 from twinslot.llm.arrays import (
     distinct,
     from_lists,
@@ -32,8 +34,17 @@ from twinslot.llm.arrays import (
     sums,
     to_lists,
 )
-from twinslot.llm.frames import CHUNK_BYTES, documents, map_partitions, map_texts, text_chunks
-from twinslot.llm.words import bare_words, min_overlap, shingle_sets
+from twinslot.llm.frames import (
+    CHUNK_BYTES,
+    broadcast_if_small,
+    documents,
+    map_partitions,
+    map_texts,
+    text_chunks,
+    text_condition,
+    valid_text,
+)
+from twinslot.llm.words import Words, bare_words, min_overlap, shingle_sets
 from twinslot.operators.joins import union_all
 from twinslot.session import materialize
 
@@ -77,8 +88,8 @@ def find_items(
     below the search's ``min_width`` only a document of just those words. A pair is listed once,
     with its best containment if either id has several rows. An empty side gives no pairs.
     """
-    indexes = _index_blocks(materialize(_item_sets(items, search)), search, block_shingles)
-    found = union_all(_search_block(documents(docs), index) for index in indexes)
+    blocks = _shared_blocks(items, search, block_shingles)
+    found = union_all(_search_block(documents(docs), block) for block in blocks)
     return found.groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment"))
 
 
@@ -94,9 +105,31 @@ def contamination(docs: DataFrame, items: DataFrame, search: Search = Search())
     return every.select("doc_id", flag, "n_items", "max_containment")
 
 
+def remove_contaminated(
+    docs: DataFrame,
+    items: DataFrame,
+    search: Search = Search(),
+    block_shingles: int = BLOCK_SHINGLES,
+) -> DataFrame:
+    """The rows of ``docs`` that have a ``doc_id`` and whose own text contains no item.
+
+    The first block of items filters the rows where they lie. A task should hold only one block,
+    so each further one is a pass of its own, whose findings are removed by a join.
+    """
+    blocks = _shared_blocks(items, search, block_shingles)
+    first, *further = (_holds_an_item(docs.sparkSession, block) for block in blocks)
+    kept = docs.where(F.col("doc_id").isNotNull() & ~first)
+    if not further:
+        return kept
+    identity = F.struct(F.col("doc_id").cast("long"), F.xxhash64(valid_text())).alias("identity")
+    found = union_all(docs.where(holds).select(identity) for holds in further)
+    keyed = kept.select(identity, F.struct("*").alias("row"))
+    return keyed.join(broadcast_if_small(found), "identity", "left_anti").select("row.*")
+
+
 @dataclass(frozen=True)
 class ItemIndex:
-    """A block of items: their sorted shingle sets, and the items that have each sketch value."""
+    """Items of one shingle width: their sorted sets, and the items that have each sketch value."""
 
     search: Search
     item_ids: np.ndarray
@@ -118,6 +151,16 @@ class ItemIndex:
         values, holders = pd.Index(sketches[order][runs[:-1]]), owners(offsets_of(lengths))[order]
         return cls(search, items["item_id"].to_numpy(), shingles, offsets, values, holders, runs)
 
+    def matches(self, words: Words) -> Iterator[tuple[int, int, float]]:
+        """The text's number, the item's id and the containment of every verified pair."""
+        shingles, offsets = shingle_sets(words, self.search.width)
+        item_sizes = np.diff(self.offsets)
+        for doc, items in self.candidates(shingles, offsets):
+            common = self.overlaps(shingles[offsets[doc] : offsets[doc + 1]], items)
+            contained = common >= min_overlap(item_sizes[items], self.search.min_containment)
+            items, common = items[contained], common[contained]
+            yield from zip(repeat(doc), self.item_ids[items], common / item_sizes[items])
+
     def candidates(
         self, shingles: np.ndarray, offsets: np.ndarray
     ) -> Iterator[tuple[int, np.ndarray]]:
@@ -169,29 +212,36 @@ def _item_sets(items: DataFrame, search: Search) -> DataFrame:
     return sets.where(F.size("shingles") > 0)
 
 
-def _index_blocks(sets: DataFrame, search: Search, block_shingles: int) -> Iterator[ItemIndex]:
-    """At least one index, each of about ``block_shingles`` or fewer shingles of one width."""
-    totals = sets.groupBy("width").agg(F.sum(F.size("shingles"))).collect()
-    for width, total in totals or [(search.width, 0)]:
-        n_blocks = total // block_shingles + 1
-        block = F.pmod(F.xxhash64("item_id", "shingles"), n_blocks)
-        for number in range(n_blocks):
-            members = sets.where((F.col("width") == width) & (block == number))
-            yield ItemIndex.of(members.toArrow(), replace(search, width=width))
+def _shared_blocks(items: DataFrame, search: Search, block_shingles: int) -> Iterator[Broadcast]:
+    """At least one block of about ``block_shingles`` or fewer shingles, as an index per width."""
+    sets = materialize(_item_sets(items, search))
+    n_blocks = sets.agg(or_zero(F.sum(F.size("shingles")))).first()[0] // block_shingles + 1
+    block = F.pmod(F.xxhash64("item_id", "shingles"), n_blocks)
+    for number in range(n_blocks):
+        members = sets.where(block == number).toArrow()
+        widths = members["width"].to_numpy()
+        indexes = [
+            ItemIndex.of(members.filter(widths == width), replace(search, width=width))
+            for width in distinct(widths).tolist()
+        ]
+        yield items.sparkSession.sparkContext.broadcast(indexes)
+
 
+def _matches(block: Broadcast, texts: pa.Array) -> list[tuple[int, int, float]]:
+    words = bare_words(texts)
+    return [match for index in block.value for match in index.matches(words)]
 
-def _search_block(docs: DataFrame, block: ItemIndex) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(block)
 
+def _search_block(docs: DataFrame, block: Broadcast) -> DataFrame:
     def columns(chunk: pa.RecordBatch) -> list:
-        index = shared.value
-        shingles, offsets = shingle_sets(bare_words(chunk["text"]), index.search.width)
-        doc_ids, item_sizes, pairs = chunk["doc_id"].to_pylist(), np.diff(index.offsets), []
-        for doc, items in index.candidates(shingles, offsets):
-            common = index.overlaps(shingles[offsets[doc] : offsets[doc + 1]], items)
-            contained = common >= min_overlap(item_sizes[items], index.search.min_containment)
-            items, common = items[contained], common[contained]
-            pairs += zip(repeat(doc_ids[doc]), index.item_ids[items], common / item_sizes[items])
-        return list(zip(*pairs))
+        doc_ids, found = chunk["doc_id"].to_pylist(), _matches(block, chunk["text"])
+        return list(zip(*((doc_ids[doc], *match) for doc, *match in found)))
 
     return map_texts(docs, columns, "doc_id long, item_id long, containment double")
+
+
+def _holds_an_item(spark: SparkSession, block: Broadcast) -> Column:
+    def holds(texts: pa.Array) -> np.ndarray:
+        return np.isin(np.arange(len(texts)), [doc for doc, *_ in _matches(block, texts)])
+
+    return text_condition(spark, holds)
