@@ -4,7 +4,7 @@ import hashlib
 import random
 import re
 
-from tests.helpers import bag, rows
+from tests.helpers import bag, final_plan, rows
 from tests.llm.corpus import ODD_ROWS, by_id, docs_of, known
 from twinslot.llm import queries, secret_scan
 
@@ -94,5 +94,16 @@ def test_only_live_spans_are_masked(spark):
     assert rows(redacted) == rows(docs_of(spark, examples + masked + ODD_ROWS))
 
 
+def test_texts_without_a_candidate_pass_by_a_shuffled_join(spark, setting, monkeypatch):
+    monkeypatch.setattr("twinslot.llm.frames.MAX_BROADCAST_BYTES", 0)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    # The password is made up.
+    docs = docs_of(spark, [*ODD_ROWS, (1, "password=k3Xw9qLz7 stays out")])
+    redacted = secret_scan.redact(docs, secret_scan.scan(docs), "n_chars")
+    assert rows(redacted) == rows(docs_of(spark, [*ODD_ROWS, (1, "password=<SECRET> stays out")]))
+    passed_by, joined = final_plan(redacted).split("SortMergeJoin")
+    assert "Filter NOT" in passed_by and "Exchange" not in passed_by and "Exchange" in joined
+
+
 def test_no_documents(spark):
     assert secret_scan.scan(docs_of(spark, [])).isEmpty()

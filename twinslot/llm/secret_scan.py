@@ -13,12 +13,13 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinslot.llm.frames import broadcast_if_small, documents, map_texts, ship_library
+from twinslot.llm.frames import broadcast_if_small, documents, map_texts, text_condition
 from twinslot.operators.joins import attach
 from twinslot.session import materialize
 
@@ -53,6 +54,7 @@ DETECTORS = (
     Detector("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Detector("stripe", r"[rs]k_live_[A-Za-z0-9]{16,}"),
 )
+_ANY_CANDIDATE = "|".join(f"(?:{detector.pattern})" for detector in DETECTORS)
 _STAND_IN = re.compile("changeme|dummy|example|placeholder|redacted|sample|your[_-]|xxxx", re.I)
 _SPANS = "array<struct<start:int, detector:int, kind:string, end:int, hash:string, random:boolean>>"
 
@@ -100,7 +102,8 @@ def ownership(candidates: DataFrame) -> DataFrame:
 def redact(docs: DataFrame, scanned: DataFrame, length_column: str | None = None) -> DataFrame:
     """``docs`` with every live span masked, overlapping ones as one.
 
-    Where a text changes, ``length_column`` gets its new length. Nothing else changes.
+    Where a text changes, ``length_column`` gets its new length. Nothing else changes. Only the
+    texts with a candidate are joined with the spans, so the others are never shuffled.
     """
     live = F.filter("spans", lambda span: span["verdict"] == LIVE)
     bounds = F.transform(live, lambda span: F.array(span["start"], span["end"])).alias("bounds")
@@ -108,21 +111,24 @@ def redact(docs: DataFrame, scanned: DataFrame, length_column: str | None = None
     masks = broadcast_if_small(masks)
     text = F.make_valid_utf8(docs["text"])
     same = (docs["doc_id"] == masks["doc_id"]) & (F.xxhash64(text) == masks["text_hash"])
-    ship_library(docs.sparkSession)
+    suspect = text_condition(docs.sparkSession, _are_suspect)
     masked = _masked(F.when(masks["bounds"].isNotNull(), text), masks["bounds"])
     columns = {name: docs["`" + name.replace("`", "``") + "`"] for name in docs.columns}
     for name, value in (("text", masked), (length_column, F.length(masked))):
         if name in columns:
             columns[name] = F.coalesce(value, columns[name]).alias(name)
-    return docs.join(masks, same, "left").select(*columns.values())
+    redacted = docs.where(suspect).join(masks, same, "left").select(*columns.values())
+    return docs.where(~suspect).union(redacted)
 
 
-def _candidates(docs: DataFrame) -> DataFrame:
-    any_pattern = "|".join(f"(?:{detector.pattern})" for detector in DETECTORS)
+def _are_suspect(texts: pa.Array) -> np.ndarray:
+    """One fast pass that finds the few texts which the detectors have to look at."""
+    return pc.match_substring_regex(texts, _ANY_CANDIDATE).to_numpy(zero_copy_only=False)
+
 
+def _candidates(docs: DataFrame) -> DataFrame:
     def columns(chunk: pa.RecordBatch) -> list:
-        # One fast pass finds the few texts that the detectors have to look at.
-        suspect = pc.match_substring_regex(chunk["text"], any_pattern).to_pylist()
+        suspect = _are_suspect(chunk["text"])
         spans = [_spans(text.as_py()) if hit else [] for text, hit in zip(chunk["text"], suspect)]
         return [*chunk.drop_columns("text").columns, spans]
 
