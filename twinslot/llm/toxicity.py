@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from twinslot.llm.arrays import offsets_of, ranges, sigmoid, sums, to_lists
 from twinslot.llm.frames import broadcast_if_small, documents, map_texts, text_condition
+from twinslot.llm.sampling import lowest_hashes
 from twinslot.llm.words import bare_words, hash_spans
 from twinslot.operators.joins import union_all
 from twinslot.session import materialize, scratch_scope
@@ -80,8 +81,10 @@ def _fit(docs: DataFrame, labels: DataFrame, max_per_class: int) -> ToxicityMode
     if len(population) < len(CLASSES):
         return ToxicityModel((b"", b""), 1, (-np.inf, 0, 0, 0))
 
-    in_turn = known.orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = union_all(in_turn.where(F.col("toxic") == c).limit(max_per_class) for c in CLASSES)
+    chosen = union_all(
+        lowest_hashes(known.where(F.col("toxic") == label), max_per_class, population[label])
+        for label in CLASSES
+    )
     sample = documents(docs).join(broadcast_if_small(chosen), "doc_id").groupBy("doc_id", "toxic")
     sample = sample.agg(F.max("text").alias("text"))
     # By text, so that copies of a text stay on one side.

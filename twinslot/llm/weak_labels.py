@@ -29,6 +29,7 @@ from twinslot.llm.arrays import (
     to_lists,
 )
 from twinslot.llm.frames import broadcast_if_small, documents, map_texts
+from twinslot.llm.sampling import lowest_hashes
 from twinslot.llm.words import Words, fold_shingles, spaced_words
 from twinslot.session import materialize
 
@@ -142,7 +143,7 @@ def train(
     if not len(tally):
         return QualityModel(labels, np.zeros(FEATURES), 0.0)
 
-    chosen = votes.orderBy(F.xxhash64("doc_id"), "votes").limit(max_training_docs).distinct()
+    chosen = lowest_hashes(votes, max_training_docs, int(tally[:, -1].sum())).distinct()
     sample = documents(docs).join(broadcast_if_small(chosen), "doc_id").groupBy("doc_id", "votes")
     examples = materialize(_examples(sample.agg(F.max("text").alias("text")), labels))
     learner = LogisticRegression(weightCol="weight", regParam=1e-4, standardization=False)
