@@ -23,7 +23,7 @@ GENERAL = [
 
 def by_hand(text):
     spans = sorted(
-        (match.start(group), place, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), place, f"{kind}:{match.start()}:{match.end()}")
         for place, (kind, pattern, group, least) in enumerate(GENERAL)
         for match in re.finditer(pattern, text or "", re.ASCII)
         if len(match[group]) >= least
@@ -56,6 +56,17 @@ def test_the_general_spans_equal_plain_python(spark, tmp_path):
     assert rows(found) == bag(*((doc_id, *by_hand(text)) for doc_id, text in known(records)))
 
 
+def test_an_assignment_is_listed_from_its_name_on(spark, tmp_path):
+    # In the second text, the hexadecimal run ends with the first letter of the name.
+    records = [(1, f"\N{KEY} Token = '{KEY}'"), (2, f"{HEX}api_key:{HEX}"), (3, "password=short")]
+    docs_of(spark, records).write.parquet(f"{tmp_path}/documents.parquet")
+    listed = {1: "assign:2:31,access:11:31", 2: "hex:0:41,assign:40:88,hex:48:88", 3: ""}
+    found = queries.secret_findings(spark, str(tmp_path))
+    assert rows(found, "doc_id", "spans", "base_sha256") == bag(
+        *((n, spans, hashlib.sha256(spans.encode()).hexdigest()) for n, spans in listed.items())
+    )
+
+
 def test_owners_tell_examples_from_live_credentials(spark):
     records = [(number, f"see {KEY}", None, f"owner {number % 5}") for number in range(10)]
     records += [

@@ -118,11 +118,18 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """List every document's secrets, and count those that look live and those that many copy.
 
-    A source is taken as an owner, and each of its documents as a repository.
+    A source is taken as an owner, and each of its documents as a repository. A secret of a general
+    kind is listed with its whole match, so an assignment begins at its name.
     """
 
+    def placed(span: Column) -> Column:
+        is_general = span.kind.isin(*GENERAL_SECRET_KINDS)
+        start = F.when(is_general, span.match_start).otherwise(span.start).alias("start")
+        return F.struct(start, *(span[name].alias(name) for name in ("detector", "kind", "end")))
+
     def listed(spans: Column) -> Column:
-        parts = F.transform(spans, lambda one: F.concat_ws(":", one.kind, one.start, one.end))
+        ordered = F.sort_array(F.transform(spans, placed))
+        parts = F.transform(ordered, lambda one: F.concat_ws(":", one.kind, one.start, one.end))
         return F.array_join(parts, ",")
 
     def counted(field: str, value: str) -> Column:
