@@ -116,5 +116,13 @@ def test_texts_without_a_candidate_pass_by_a_shuffled_join(spark, setting, monke
     assert "Filter NOT" in passed_by and "Exchange" not in passed_by and "Exchange" in joined
 
 
+def test_the_task_that_masks_needs_no_second_worker(spark):
+    docs = docs_of(spark, [(1, "password=k3Xw9qLz7"), (2, "nothing to hide")])
+    redacted = secret_scan.redact(docs, secret_scan.scan(docs))
+    assert rows(redacted, "text") == bag(("password=<SECRET>",), ("nothing to hide",))
+    _, below_the_join = final_plan(redacted).split("BroadcastHashJoin")
+    assert "EvalPython" not in below_the_join
+
+
 def test_no_documents(spark):
     assert secret_scan.scan(docs_of(spark, [])).isEmpty()

@@ -113,15 +113,17 @@ def redact(docs: DataFrame, scanned: DataFrame, length_column: str | None = None
     bounds = F.transform(live, lambda span: F.array(span["start"], span["end"])).alias("bounds")
     masks = scanned.select("doc_id", "text_hash", bounds).where(F.size("bounds") > 0).distinct()
     masks = broadcast_if_small(masks)
-    text = F.make_valid_utf8(docs["text"])
-    same = (docs["doc_id"] == masks["doc_id"]) & (F.xxhash64(text) == masks["text_hash"])
     suspect = text_condition(docs.sparkSession, _are_suspect)
+    # A task that both filtered and masked would need two Python workers, which its executor keeps.
+    suspects = materialize(docs.where(suspect))
+    text = F.make_valid_utf8(suspects["text"])
+    same = (suspects["doc_id"] == masks["doc_id"]) & (F.xxhash64(text) == masks["text_hash"])
     masked = _masked(F.when(masks["bounds"].isNotNull(), text), masks["bounds"])
-    columns = {name: docs["`" + name.replace("`", "``") + "`"] for name in docs.columns}
+    columns = {name: suspects["`" + name.replace("`", "``") + "`"] for name in docs.columns}
     for name, value in (("text", masked), (length_column, F.length(masked))):
         if name in columns:
             columns[name] = F.coalesce(value, columns[name]).alias(name)
-    redacted = docs.where(suspect).join(masks, same, "left").select(*columns.values())
+    redacted = suspects.join(masks, same, "left").select(*columns.values())
     return docs.where(~suspect).union(redacted)
 
 
