@@ -6,13 +6,21 @@ from collections.abc import Sequence
 from datetime import datetime
 from posixpath import basename
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from twinslot.functions.expressions import or_zero
 from twinslot.model import PROVENANCE, select_tables
+from twinslot.operators.joins import union_all
 from twinslot.operators.provenance import ensure_provenance, owned_by
 from twinslot.store import Store, StoredTable, Version
 from twinslot.store.publication import publish
 
+# A task sorts a whole bucket, whose rows take many times their size in Parquet. So a bucket is
+# sized as it lies in memory: its texts, and for each field a slot, padding and a share of the sort.
+BUCKET_MEMORY_BYTES = 64 * 2**20
+_FIELD_BYTES = 16
+
 
 def add_provenance(store: Store, names: Sequence[str], source: str, load_time: datetime) -> Version:
     """Give old tables the provenance columns. Tables that have both are not rewritten."""
@@ -40,10 +48,25 @@ def split_by_source(store: Store, name: str, source: str) -> Version:
     return store.commit(base, f"split {source}", subsets)
 
 
+def buckets_for(stored: DataFrame, *deliveries: DataFrame) -> int:
+    """So many buckets that all cores have one, and each stays small with ``deliveries`` merged."""
+
+    def sizes(rows: DataFrame) -> DataFrame:
+        texts = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
+        fixed = F.lit(_FIELD_BYTES * len(rows.columns)).cast("long")
+        size = sum((or_zero(F.octet_length(f"`{name}`")) for name in texts), fixed)
+        return rows.select(size.alias("size"))
+
+    spark = stored.sparkSession
+    (total,) = union_all(map(sizes, (stored, *deliveries))).agg(or_zero(F.sum("size"))).first()
+    needed = max(-(-total // BUCKET_MEMORY_BYTES), spark.sparkContext.defaultParallelism)
+    return min(needed, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+
+
 def bucket_by_key(store: Store, name: str, buckets: int) -> Version:
     """Shuffle a table by its key once, so that no later merge or read of a patch has to.
 
-    Every job keeps the buckets. Choose so many that each holds at most about a gigabyte.
+    Every job keeps the buckets. :func:`buckets_for` tells how many a table needs.
     """
     base = store.current()
     table = base.table(name)

@@ -22,7 +22,6 @@ from twinslot.sources.inputs import Inputs
 LINES = "blue.bseg"
 PROTECT_CORE = MergeRule(protected_source=CORE)
 LAST_DELIVERY_DAY = datetime(2026, 3, 14)
-BUCKET_BYTES = 2**30
 
 
 def merge_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,9 +83,9 @@ def merge_bucketed(spark: SparkSession, folder: str) -> DataFrame:
     """The lines after they were bucketed once, and both sources merged without moving them."""
     inputs = Inputs(spark, folder)
     store = fresh_store(inputs, ["bseg"])
-    needed = store.files.size(inputs.path("bseg")) // BUCKET_BYTES
-    maintenance.bucket_by_key(store, LINES, max(needed, spark.sparkContext.defaultParallelism))
     turns = [(_core(inputs), UPSERT), (_side(inputs), PROTECT_CORE)]
+    buckets = maintenance.buckets_for(store.read(LINES), *(delivery.rows for delivery, _ in turns))
+    maintenance.bucket_by_key(store, LINES, buckets)
     return store.read(LINES, loading.merge_deliveries(store, LINES, turns))
 
 
