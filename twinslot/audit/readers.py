@@ -2,41 +2,87 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import re
+from collections import Counter
+from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinslot.model import SITE
 from twinslot.operators.joins import union_all
-from twinslot.session import work_folder
+from twinslot.session import concurrently, work_folder
 
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-_ROW = [SITE, "view_name", "digest"]
+# The types whose values Spark groups together only if they are identical.
+_PLAIN_TYPE = re.compile(r"(tiny|small|big)?int|decimal.*|string|binary|boolean|date|timestamp.*")
+_STAGE = "_reading_stage"
 
 
-def read_as_stranger(spark: SparkSession, database: str, views: Sequence[str]) -> DataFrame:
-    """Read the views by name in a new session, and keep the SHA-256 and count of each row."""
-    reader = spark.newSession()
-    digest = F.unhex(F.sha2(F.to_json(F.struct("*"), _EXACT_TIMES), 256))
-    rows = union_all(
-        reader.table(f"{database}.{name}").select(SITE, F.lit(name), digest).toDF(*_ROW)
-        for name in views
-    )
-    counted, path = rows.groupBy(*_ROW).count(), work_folder(spark, "views")
-    counted.write.parquet(path)
-    return spark.read.schema(counted.schema).parquet(path)
+def read_as_stranger(
+    spark: SparkSession, database: str, views: Sequence[str]
+) -> dict[str, DataFrame]:
+    """Read the views by name in a new session, and keep a copy of each one's rows.
+
+    Floating-point, nested and other columns that cannot be grouped exactly are kept as JSON.
+    """
+    reader, folder = spark.newSession(), work_folder(spark, "views")
+
+    def keep(name: str) -> DataFrame:
+        rows, path = reader.table(f"{database}.{name}"), f"{folder}/{views.index(name)}"
+        others = [column for column, kind in rows.dtypes if not _PLAIN_TYPE.fullmatch(kind)]
+        rows = _with_json(rows, others)
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    return concurrently(spark, keep, dict.fromkeys(views))
 
 
-def changes_by_stage(readings: Mapping[str, DataFrame]) -> DataFrame:
+def changes_by_stage(readings: Mapping[str, Mapping[str, DataFrame]]) -> DataFrame:
     """Per stage, site and view: its rows, and those that the first stage had no equal of."""
-    first = next(iter(readings.values())).select(*_ROW, F.lit(0).alias("differing"))
-    stages = union_all(rows.withColumn("stage", F.lit(name)) for name, rows in readings.items())
-    return (
-        stages.join(first, _ROW, "left")
-        .groupBy("stage", SITE, "view_name")
-        .agg(
-            F.sum("count").alias("row_count"),
-            F.sum(F.coalesce("differing", "count")).alias("rows_differing"),
+    views = dict.fromkeys(name for reading in readings.values() for name in reading)
+    return union_all(_changes(readings, name) for name in views)
+
+
+def _changes(readings: Mapping[str, Mapping[str, DataFrame]], view: str) -> DataFrame:
+    """Equal rows of all stages meet in one shuffle, where they are counted per stage."""
+    held = {n: reading[view] for n, reading in enumerate(readings.values()) if view in reading}
+    kinds = Counter(name for name, _ in {typed for rows in held.values() for typed in rows.dtypes})
+    retyped = [name for name, count in kinds.items() if count > 1]
+    staged = (_with_json(rows, retyped).withColumn(_STAGE, F.lit(n)) for n, rows in held.items())
+
+    row = [_column(name) for name in sorted(kinds)]
+    counts = {stage: f"{_STAGE}_{n}" for n, stage in enumerate(readings)}
+    copies = (F.count_if(F.col(_STAGE) == n).alias(name) for n, name in enumerate(counts.values()))
+    is_new = F.col(f"{_STAGE}_0") == 0
+    totals = (
+        F.struct(
+            F.lit(stage).alias("stage"),
+            F.sum(count).alias("row_count"),
+            F.sum(F.when(is_new, F.col(count)).otherwise(0)).alias("rows_differing"),
         )
+        for stage, count in counts.items()
     )
+    return (
+        union_all(staged, fill_missing=True)
+        # Rows seldom repeat within a stage, so counting before the shuffle would only fill memory.
+        .repartition(*row)
+        .groupBy(*row)
+        .agg(*copies)
+        .groupBy(SITE)
+        .agg(F.array(*totals).alias("stages"))
+        .select(SITE, F.inline("stages"))
+        .where("row_count > 0")
+        .select("stage", SITE, F.lit(view).alias("view_name"), "row_count", "rows_differing")
+    )
+
+
+def _with_json(rows: DataFrame, names: Collection[str]) -> DataFrame:
+    def text(value: Column) -> Column:
+        return F.when(value.isNotNull(), F.to_json(F.struct(value), _EXACT_TIMES))
+
+    return rows.withColumns({name: text(_column(name)) for name in names})
+
+
+def _column(name: str) -> Column:
+    return F.col("`" + name.replace("`", "``") + "`")
