@@ -1,11 +1,23 @@
-from tests.helpers import bag, final_plan, rows
+import pytest
+
+from tests.helpers import bag, final_plan, frame, rows
 from twinslot.audit.readers import changes_by_stage, read_as_stranger
 
+ITEM = "site_id int, code string"
+COUNTS = ("stage", "site_id", "row_count", "rows_differing")
+
+
+@pytest.fixture
+def items(spark, tmp_path):
+    folder = str(tmp_path / "items")
+    frame(spark, ITEM, [(1, "a"), (1, "a"), (1, None), (None, "")]).write.parquet(folder)
+    return folder
 
-def reading(spark, query):
+
+def reading(spark, query, copies=None):
     spark.sql(query).createOrReplaceGlobalTempView("watched")
     try:
-        return read_as_stranger(spark, "global_temp", ["watched"])
+        return read_as_stranger(spark, "global_temp", ["watched"], copies)
     finally:
         spark.catalog.dropGlobalTempView("watched")
 
@@ -41,3 +53,51 @@ def test_a_view_may_hold_any_type_and_change_its_columns(spark):
     assert rows(changes_by_stage(readings), "stage", "rows_differing") == bag(
         ("before", 0), ("wider", 0), ("noted", 1), ("as text", 1)
     )
+
+
+def test_an_unchanged_view_is_copied_and_counted_once(spark, items):
+    query, copies = f"WITH item AS (SELECT * FROM parquet.`{items}`) SELECT * FROM item", []
+    changes = changes_by_stage({stage: reading(spark, query, copies) for stage in ("one", "two")})
+    assert rows(changes, *COUNTS) == bag(
+        ("one", 1, 3, 0), ("one", None, 1, 0), ("two", 1, 3, 0), ("two", None, 1, 0)
+    )
+    plan = final_plan(changes)
+    assert len(copies) == plan.count("FileScan") == plan.count("Exchange hashpartitioning") == 1
+
+
+def test_a_view_that_is_put_back_shares_its_first_copy(spark, items):
+    whole, copies = f"SELECT * FROM parquet.`{items}`", []
+    queries = {
+        "before": whole,
+        "changed": f"SELECT site_id, upper(code) AS code FROM ({whole})",
+        "renamed": f"SELECT site_id, code AS name FROM ({whole})",
+        "emptied": f"{whole} WHERE site_id = 2",
+        "back": whole,
+    }
+    shared = {stage: reading(spark, query, copies) for stage, query in queries.items()}
+    apart = {stage: reading(spark, query) for stage, query in queries.items()}
+    assert rows(changes_by_stage(shared)) == rows(changes_by_stage(apart))
+    assert len(copies) == final_plan(changes_by_stage(shared)).count("FileScan") == 4
+
+
+def test_a_view_is_read_again_when_its_folder_has_other_files(spark, items):
+    query, copies = f"SELECT * FROM parquet.`{items}`", []
+    before = reading(spark, query, copies)
+    frame(spark, ITEM, [(1, None), (1, "b")]).write.parquet(items, mode="overwrite")
+    changes = changes_by_stage({"before": before, "after": reading(spark, query, copies)})
+    assert rows(changes, *COUNTS) == bag(
+        ("before", 1, 3, 0), ("before", None, 1, 0), ("after", 1, 2, 1)
+    )
+
+
+@pytest.mark.parametrize("value", ["uuid()", "current_timestamp()"])
+def test_a_view_that_depends_on_chance_or_time_is_read_again(spark, items, value):
+    query, copies = f"SELECT site_id, {value} AS value FROM parquet.`{items}`", []
+    changes = changes_by_stage({stage: reading(spark, query, copies) for stage in ("one", "two")})
+    assert rows(changes.where("stage = 'two'"), "rows_differing") == bag((3,), (1,))
+
+
+def test_all_rows_differ_in_a_view_that_the_first_stage_lacked(spark, items):
+    later = reading(spark, f"SELECT * FROM parquet.`{items}`")
+    changes = changes_by_stage({"before": {}, "after": later})
+    assert rows(changes, *COUNTS) == bag(("after", 1, 3, 3), ("after", None, 1, 1))

Copy and count unchanged views once in import_rollback

Symptom: import_rollback computed and copied all seven views at each of its four stages, then read and shuffled all 28 copies, although 15 of them were the same query over the same files as an earlier one.
Evidence: On sf0.01 it read 352,510 rows in 156 scans and 189 stages, and shuffled 5.5 MB. It then passed the 1,500 MB limit of Spark's driver on 0.01 GB, so these runs have no figures from before at larger sizes.
Fix: Each stage's new session still opens every view by name, but takes the earlier copy when plan, columns and files are the same. The comparison reads each copy once, and shuffles no rows for a view with a single copy.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2386 -> 1695 s, shuffle 5.27 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 4.13 -> 2.19 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 7444 -> 5279 s, shuffle 35.63 -> 14.48 GB, spill 0.00 -> 0.00 GB, read 24.07 -> 12.32 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 508 -> 575 MB; with hot keys, at 1 GB of input CPU 2199 -> 1705 s, shuffle 4.94 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 2.07 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,24 +17,52 @@ from twinslot.session import concurrently, work_folder
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 # The types whose values Spark groups together only if they are identical.
 _PLAIN_TYPE = re.compile(r"(tiny|small|big)?int|decimal.*|string|binary|boolean|date|timestamp.*")
-_STAGE = "_reading_stage"
+_COPY = "_reading_copy"
+
+
+@dataclass(frozen=True)
+class ViewCopy:
+    """The ``rows`` that a view's ``query`` gave when it read ``files``."""
+
+    query: DataFrame
+    files: frozenset[str]
+    rows: DataFrame
+
+    def answers(self, query: DataFrame, files: frozenset[str]) -> bool:
+        """Spark's comparison of two plans sees neither column names nor a folder's files."""
+        if not files or files != self.files or query.schema != self.query.schema:
+            return False
+        # Unlike those that ``sameSemantics`` compares, optimised plans have their WITH clauses
+        # inlined, and the current time filled in.
+        plan, own = (rows._jdf.queryExecution().optimizedPlan() for rows in (query, self.query))
+        return plan.deterministic() and plan.sameResult(own)
 
 
 def read_as_stranger(
-    spark: SparkSession, database: str, views: Sequence[str]
+    spark: SparkSession, database: str, views: Sequence[str], copies: list[ViewCopy] | None = None
 ) -> dict[str, DataFrame]:
     """Read the views by name in a new session, and keep a copy of each one's rows.
 
     Floating-point, nested and other columns that cannot be grouped exactly are kept as JSON.
+
+    Readings may share a list of ``copies``, which each one extends. A view that the new session
+    finds to be the same query over the same files as before then gets the earlier copy. That suits
+    views which depend only on files that are never overwritten, as those of a store are.
     """
     reader, folder = spark.newSession(), work_folder(spark, "views")
+    copies = [] if copies is None else copies
 
     def keep(name: str) -> DataFrame:
-        rows, path = reader.table(f"{database}.{name}"), f"{folder}/{views.index(name)}"
-        others = [column for column, kind in rows.dtypes if not _PLAIN_TYPE.fullmatch(kind)]
-        rows = _with_json(rows, others)
+        query, path = reader.table(f"{database}.{name}"), f"{folder}/{views.index(name)}"
+        files = frozenset(query.inputFiles())
+        if earlier := next((copy for copy in copies if copy.answers(query, files)), None):
+            return earlier.rows
+        others = [column for column, kind in query.dtypes if not _PLAIN_TYPE.fullmatch(kind)]
+        rows = _with_json(query, others)
         rows.write.parquet(path)
-        return spark.read.schema(rows.schema).parquet(path)
+        kept = spark.read.schema(rows.schema).parquet(path)
+        copies.append(ViewCopy(query, files, kept))
+        return kept
 
     return concurrently(spark, keep, dict.fromkeys(views))
 
@@ -45,30 +74,21 @@ def changes_by_stage(readings: Mapping[str, Mapping[str, DataFrame]]) -> DataFra
 
 
 def _changes(readings: Mapping[str, Mapping[str, DataFrame]], view: str) -> DataFrame:
-    """Equal rows of all stages meet in one shuffle, where they are counted per stage."""
-    held = {n: reading[view] for n, reading in enumerate(readings.values()) if view in reading}
-    kinds = Counter(name for name, _ in {typed for rows in held.values() for typed in rows.dtypes})
-    retyped = [name for name, count in kinds.items() if count > 1]
-    staged = (_with_json(rows, retyped).withColumn(_STAGE, F.lit(n)) for n, rows in held.items())
-
-    row = [_column(name) for name in sorted(kinds)]
-    counts = {stage: f"{_STAGE}_{n}" for n, stage in enumerate(readings)}
-    copies = (F.count_if(F.col(_STAGE) == n).alias(name) for n, name in enumerate(counts.values()))
-    is_new = F.col(f"{_STAGE}_0") == 0
+    """Each copy of the view is counted once, however many stages share it."""
+    held = {stage: reading[view] for stage, reading in readings.items() if view in reading}
+    counts = {rows: f"{_COPY}_{n}" for n, rows in enumerate(dict.fromkeys(held.values()))}
+    first = next(iter(readings))
+    is_new = F.col(counts[held[first]]) == 0 if first in held else F.lit(True)
     totals = (
         F.struct(
             F.lit(stage).alias("stage"),
-            F.sum(count).alias("row_count"),
-            F.sum(F.when(is_new, F.col(count)).otherwise(0)).alias("rows_differing"),
+            F.sum(counts[rows]).alias("row_count"),
+            F.sum(F.when(is_new, F.col(counts[rows])).otherwise(0)).alias("rows_differing"),
         )
-        for stage, count in counts.items()
+        for stage, rows in held.items()
     )
     return (
-        union_all(staged, fill_missing=True)
-        # Rows seldom repeat within a stage, so counting before the shuffle would only fill memory.
-        .repartition(*row)
-        .groupBy(*row)
-        .agg(*copies)
+        _occurrences(counts)
         .groupBy(SITE)
         .agg(F.array(*totals).alias("stages"))
         .select(SITE, F.inline("stages"))
@@ -77,6 +97,29 @@ def _changes(readings: Mapping[str, Mapping[str, DataFrame]], view: str) -> Data
     )
 
 
+def _occurrences(counts: Mapping[DataFrame, str]) -> DataFrame:
+    """How often each copy holds a row, in the column that ``counts`` names for that copy.
+
+    Equal rows of all copies meet in one shuffle. A single copy has nothing to meet.
+    """
+    if len(counts) == 1:
+        [(rows, count)] = counts.items()
+        return rows.withColumn(count, F.lit(1))
+    kinds = Counter(name for name, _ in {typed for rows in counts for typed in rows.dtypes})
+    retyped = [name for name, count in kinds.items() if count > 1]
+    numbered = (
+        _with_json(rows, retyped).withColumn(_COPY, F.lit(n)) for n, rows in enumerate(counts)
+    )
+    row = [_column(name) for name in sorted(kinds)]
+    return (
+        union_all(numbered, fill_missing=True)
+        # Rows seldom repeat within a copy, so counting before the shuffle would only fill memory.
+        .repartition(*row)
+        .groupBy(*row)
+        .agg(*(F.count_if(F.col(_COPY) == n).alias(name) for n, name in enumerate(counts.values())))
+    )
+
+
 def _with_json(rows: DataFrame, names: Collection[str]) -> DataFrame:
     def text(value: Column) -> Column:
         return F.when(value.isNotNull(), F.to_json(F.struct(value), _EXACT_TIMES))

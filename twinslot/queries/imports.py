@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinslot.audit.readers import changes_by_stage, read_as_stranger
+from twinslot.audit.readers import ViewCopy, changes_by_stage, read_as_stranger
 from twinslot.functions.expressions import or_zero
 from twinslot.jobs import configured_import as configured_job
 from twinslot.jobs import database_import as database_job
@@ -44,10 +44,11 @@ def import_rollback(spark: SparkSession, folder: str) -> DataFrame:
         "rolled_back": roll_back,
         "reimported": lambda store: _nightly_run(inputs, store, "repeat").finish(),
     }
-    readings = {"before": read_as_stranger(spark, database, views)}
+    copies: list[ViewCopy] = []
+    readings = {"before": read_as_stranger(spark, database, views, copies)}
     for stage, job in jobs.items():
         job(Store(spark, root))
-        readings[stage] = read_as_stranger(spark, database, views)
+        readings[stage] = read_as_stranger(spark, database, views, copies)
     return changes_by_stage(readings)
 
 
