@@ -4,9 +4,10 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import bag, final_plan, frame, rows
-from twinslot.operators import dedupe
+from twinslot.operators import backlog, dedupe
 from twinslot.operators.backlog import replay_counts
 from twinslot.operators.merge import (
     ACTION,
@@ -150,3 +151,53 @@ def test_backlog_counts_equal_a_replay_load_by_load(spark):
         counts = (len(keys), rejected, len(keys) - rejected - actions.total())
         expected[(*load, *counts, actions["insert"], actions["update"], actions["skip"])] += 1
     assert rows(replay_counts(base, replayed, ["id"], ["day", "origin"], "core")) == expected
+
+
+@pytest.mark.parametrize("hot", ["false", "true", "id <=> 1 OR id IS NULL"])
+def test_backlog_counts_of_odd_rows_do_not_depend_on_which_keys_are_hot(spark, monkeypatch, hot):
+    monkeypatch.setattr(backlog, "is_hot_key", lambda *_: F.expr(hot), raising=False)
+    base = frame(spark, "id int, _source string", [(None, "core"), (3, "side"), (3, "side")])
+    delivered = [
+        (None, 1, "core", 1),
+        (1, 2, "side", 1),
+        (1, 2, "side", 1),
+        (None, 2, "side", 1),
+        (1, 2, "side", 2),
+        (2, 2, "side", None),
+        (3, None, None, 2),
+        (4, 3, "side", 3),
+    ]
+    feed = frame(spark, "row_id int, day int, origin string, id int", delivered)
+    assert rows(replay_counts(base, feed, ["id"], ["day", "origin"], "core")) == bag(
+        (None, None, 1, 0, 0, 1, 0, 0),
+        # A row without an id is not counted as fetched, and inserts nothing.
+        (1, "core", 0, 0, -1, 0, 1, 0),
+        (2, "side", 3, 1, 0, 1, 0, 1),
+        # A key that is stored twice counts twice.
+        (3, "side", 2, 0, 0, 0, 2, 0),
+    )
+
+
+def test_an_empty_backlog_has_no_loads(spark):
+    base = frame(spark, "id int, _source string", [(1, "core")])
+    feed = frame(spark, "row_id int, origin string, id int", [])
+    assert not rows(replay_counts(base, feed, ["id"], ["origin"], "core"))
+
+
+def test_a_backlog_is_shuffled_and_sorted_once(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    base = spark.range(50).selectExpr("id", "'core' AS _source")
+    feed = spark.range(300).selectExpr("id row_id", "id % 7 day", "'side' origin", "id % 90 id")
+    plan = final_plan(replay_counts(base, feed, ["id"], ["day", "origin"], "core"))
+    # The others are those of the stored keys, and the shuffle of each load's totals.
+    assert (plan.count("Exchange hashpartitioning"), plan.count("Sort [")) == (3, 2)
+
+
+def test_a_hot_key_of_a_backlog_is_counted_before_its_rows_meet(spark):
+    base = frame(spark, "id bigint, _source string", [(0, "core")])
+    feed = spark.range(60_000).selectExpr(
+        "id AS row_id", "id % 2 AS day", "'side' AS origin", "if(id < 40000, 0, id) AS id"
+    )
+    counts = replay_counts(base, feed, ["id"], ["day", "origin"], "core")
+    assert rows(counts) == bag(*((day, "side", 30_000, 0, 19_999, 10_000, 0, 1) for day in (0, 1)))
+    assert "partial_count(distinct" in final_plan(counts)

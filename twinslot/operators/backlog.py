Shuffle the feed once in merge_counts

Symptom: merge_counts shuffled about three times its input, because the feed's keys went through five shuffles, each hardly smaller than the one before.
Evidence: On 0.05 GB it wrote 169 MB of shuffle and read 200 MB, with 9 exchanges and 5 sorts; the largest task held 84 MB.
Fix: The feed is shuffled and sorted once by key, and distinct ids, first load and the join with the stored keys all use that order. Hot keys, found by a scan of the key columns, keep the aggregates that spread them over many tasks.
Effect: at 1 GB of input CPU 630 -> 414 s, shuffle 2.01 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.11 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 336 -> 201 MB; at 6 GB of input CPU 2224 -> 1170 s, shuffle 13.05 -> 4.73 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.67 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 705 -> 436 MB; with hot keys, at 1 GB of input CPU 614 -> 394 s, shuffle 1.98 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.13 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 369 -> 201 MB.

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinslot.functions.expressions import any_null
 from twinslot.model import ORIGIN, ROW_ID, SOURCE
-from twinslot.operators.joins import attach
+from twinslot.operators.joins import attach, is_hot_key
 from twinslot.operators.merge import ACTION, INSERT, SKIPPED, UPDATE, action_counts, is_protected
 from twinslot.operators.pairs import is_stored, new, old, pair_rows
 
@@ -24,29 +24,20 @@ def replay_counts(
     the stored row or else by the first load to bring it. That makes the cost independent of the
     number of loads.
     """
-    this_load = F.struct(*load)
-    deliveries = feed.groupBy(*dict.fromkeys([*load, *key])).agg(
-        F.count_distinct(ROW_ID).alias("row_count")
-    )
-    # Using the count here too keeps both uses of the deliveries alike, so they share one scan.
-    first_load = F.min(F.when(F.col("row_count") > 0, this_load)).alias("first_load")
-    first_loads = deliveries.groupBy(*key).agg(first_load)
-    owners = pair_rows(base, first_loads, key, "right").select(
-        *key,
-        F.when(is_stored(), old(SOURCE)).otherwise(new("first_load")[ORIGIN]).alias("owner"),
-        F.when(~is_stored(), new("first_load")).alias("inserted_by"),
-    )
+    is_hot = is_hot_key(feed, key)
+    usual = _gathered_deliveries(base, feed.where(~is_hot), key, load)
+    hot = _spread_deliveries(base.where(is_hot), feed.where(is_hot), key, load)
 
     rejected, row_count = any_null(key), F.col("row_count")
     spared = (F.col(ORIGIN) != protected_source) & is_protected(F.col("owner"), protected_source)
     action = (
         F.when(rejected, None)
-        .when(F.col("inserted_by") == this_load, INSERT)
+        .when(F.col("inserted_by") == F.struct(*load), INSERT)
         .when(spared, SKIPPED)
         .otherwise(UPDATE)
     )
     return (
-        attach(deliveries, owners, key)
+        usual.unionByName(hot)
         .withColumn(ACTION, action)
         .groupBy(*load)
         .agg(
@@ -56,3 +47,53 @@ def replay_counts(
             *action_counts(),
         )
     )
+
+
+def _gathered_deliveries(
+    base: DataFrame, feed: DataFrame, key: Sequence[str], load: Sequence[str]
+) -> DataFrame:
+    """One row per key and load, with its ``row_count`` and the key's :func:`_ownership`.
+
+    A key's rows meet in one task, so both windows and the join share one shuffle and one sort of
+    the feed. An aggregate would hold hash tables of these rows beside that sort.
+    """
+    delivery = list(dict.fromkeys([*key, *load]))
+    by_id = Window.partitionBy(*delivery).orderBy(F.asc_nulls_last(ROW_ID))
+    ids_so_far = F.dense_rank().over(by_id) - F.col(ROW_ID).isNull().cast("int")
+    is_last = F.lead(F.lit(True)).over(by_id).isNull()
+    # Each task sorts its rows of both tables, so it gets half the usual share of either.
+    partitions = 2 * int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    deliveries = (
+        feed.repartition(partitions, *key)
+        .select(*delivery, ids_so_far.alias("row_count"), is_last.alias("is_last"))
+        .where("is_last")
+        .withColumn("first_load", _first_load(load).over(Window.partitionBy(*key)))
+    )
+    return pair_rows(base, deliveries, key, "right").select(
+        *(name if name in key else new(name) for name in delivery), new("row_count"), *_ownership()
+    )
+
+
+def _spread_deliveries(
+    base: DataFrame, feed: DataFrame, key: Sequence[str], load: Sequence[str]
+) -> DataFrame:
+    """:func:`_gathered_deliveries` for keys with too many rows for one task, in more shuffles."""
+    deliveries = feed.groupBy(*dict.fromkeys([*load, *key])).agg(
+        F.count_distinct(ROW_ID).alias("row_count")
+    )
+    first_loads = deliveries.groupBy(*key).agg(_first_load(load).alias("first_load"))
+    owners = pair_rows(base, first_loads, key, "right").select(*key, *_ownership())
+    return attach(deliveries, owners, key)
+
+
+def _first_load(load: Sequence[str]) -> Column:
+    # Using the count here too keeps all uses of the deliveries alike, so they share one scan.
+    return F.min(F.when(F.col("row_count") > 0, F.struct(*load)))
+
+
+def _ownership() -> list[Column]:
+    """A key's ``owner``, and the load that it is ``inserted_by`` unless it is stored."""
+    return [
+        F.when(is_stored(), old(SOURCE)).otherwise(new("first_load")[ORIGIN]).alias("owner"),
+        F.when(~is_stored(), new("first_load")).alias("inserted_by"),
+    ]

@@ -55,6 +55,14 @@ def hot_key_hashes(rows: DataFrame, key: Sequence[str]) -> list[int]:
     return [row.hash for row in hot.take(MAX_HOT_KEYS)]
 
 
+def is_hot_key(rows: DataFrame, key: Sequence[str]) -> Column:
+    """A condition that holds for all rows of the :func:`hot_key_hashes` of ``rows``.
+
+    Without hot keys it is constantly false, and Spark drops the part of a plan that it filters.
+    """
+    return _key_hash(key).isin(hot_key_hashes(rows, key))
+
+
 def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
     """Stack frames by column name. With ``fill_missing``, a column that one lacks is null there."""
     return reduce(lambda stacked, frame: stacked.unionByName(frame, fill_missing), frames)
