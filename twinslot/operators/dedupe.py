Find the latest row and its versions in one shuffle in dedupe_last_wins

Symptom: dedupe_last_wins shuffled over six times its input: the whole rows once, and their keys and ids twice more to count versions, which it then joined back.
Evidence: On 0.02 GB it wrote and read 140 MB of shuffle, and the largest task held 78 MB. Sorting before the shuffle only reduced 1,194,709 rows to 1,113,562.
Fix: The rows are shuffled once by key, and one aggregate gives the latest row and the versions. A scan of the key columns finds hot keys, and feeds that each task can at least halve; those are still reduced before the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 438 -> 363 s, shuffle 1.49 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.23 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 319 -> 235 MB; at 6 GB of input CPU 1841 -> 986 s, shuffle 9.03 -> 6.06 GB, spill 0.00 -> 0.00 GB, read 1.58 -> 1.38 GB, longest task 28 -> 12 s, peak JVM execution memory of a task 872 -> 235 MB; with hot keys, at 1 GB of input CPU 401 -> 283 s, shuffle 1.36 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.25 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 352 -> 235 MB.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from twinslot.functions.expressions import any_null
 from twinslot.functions.text import trimmed
+from twinslot.operators.joins import HOT_KEY_ROWS, MAX_HOT_KEYS
 
 
 def with_full_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -37,6 +38,22 @@ def last_per_key(
     return _one_per_key(F.max, rows, key, order, aggregates)
 
 
+def last_with_versions(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], row_id: str
+) -> DataFrame:
+    """:func:`last_per_key` of each full key, with its number of distinct ids as ``versions``.
+
+    Reducing rows before the shuffle loses their ids, and counting those apart takes two more
+    shuffles. That pays only for keys that repeat often; the others are shuffled once, as they are.
+    """
+    rows, versions = with_full_key(rows, key), F.count_distinct(row_id).alias("versions")
+    is_frequent = _is_frequent(rows, key)
+    rare, frequent = rows.where(~is_frequent), rows.where(is_frequent)
+    counted = frequent.groupBy(*key).agg(versions)
+    reduced_first = last_per_key(frequent, key, order).join(counted, list(key))
+    return last_per_key(rare.repartition(*key), key, order, versions).unionByName(reduced_first)
+
+
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole row with the least ``order`` of each key."""
     return _one_per_key(F.min, rows, key, order, ())
@@ -53,6 +70,23 @@ def last_values_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str
     return rows.groupBy(*key).agg(*latest)
 
 
+def _is_frequent(rows: DataFrame, key: Sequence[str]) -> Column:
+    """Holds for the hot keys, or for all if reducing each task's rows would at least halve them.
+
+    One scan of the key estimates both. That steers the plan, never the result.
+    """
+    key_hash = F.xxhash64(*key)
+    hashes = rows.select(key_hash.alias("hash"), F.spark_partition_id().alias("task"))
+    total, reduced, commonest = hashes.agg(
+        F.count("*"),
+        F.approx_count_distinct(F.xxhash64("task", "hash")),
+        F.expr(f"approx_top_k(hash, {MAX_HOT_KEYS}, {10 * MAX_HOT_KEYS})"),
+    ).first()
+    if 2 * reduced <= total:
+        return F.lit(True)
+    return key_hash.isin([value for value, count in commonest if count > HOT_KEY_ROWS])
+
+
 def _one_per_key(
     choose: Callable[[Column], Column],
     rows: DataFrame,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from twinslot.ledger import DOCUMENT_LINES as LINES
 from twinslot.model import CORE, DELIVERY_ORDER, EXTRACT_SCOPE, ROW_ID, SIDE, SITE
 from twinslot.operators import duplicates
-from twinslot.operators.dedupe import last_per_key, with_full_key
+from twinslot.operators.dedupe import last_with_versions, with_full_key
 from twinslot.operators.delivery import Delivery
 from twinslot.operators.diff import beside_stored, changed_values
 from twinslot.operators.lookup import match_as_text, rows_for_keys
@@ -60,10 +60,7 @@ def conflict_samples(spark: SparkSession, folder: str) -> DataFrame:
 def dedupe_last_wins(spark: SparkSession, folder: str) -> DataFrame:
     """The latest delivery of each key, with the number of its versions."""
     feed = with_full_key(Inputs(spark, folder).table("bseg_feed"), LINES.key)
-    key = list(LINES.site_key)
-    versions = feed.groupBy(*key).agg(F.count_distinct(ROW_ID).alias("versions"))
-    latest = last_per_key(feed, key, DELIVERY_ORDER)
-    return latest.join(versions, key).select(
+    return last_with_versions(feed, LINES.site_key, DELIVERY_ORDER, ROW_ID).select(
         SITE, *LINES.columns, ROW_ID, "extract_id", "origin", "extracted_at", "versions"
     )
 
